@@ -1,0 +1,49 @@
+"""Between an Arrow batch of series and numpy matrices that hold one series per row.
+
+Methods that need linear algebra fit all the series of a matrix at once, so Python runs per batch
+and not per series.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+CELLS_PER_MATRIX = 1 << 15
+
+
+def series_matrices(
+    rates: pa.ListArray, width_step: int = 1
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (positions in the batch, matrix) for the series whose values are all finite.
+
+    A series is padded on the left with NaN to a multiple of `width_step`. Its padding depends on
+    its own length alone, so its result does not depend on the series it is batched with.
+    """
+    lengths = rates.value_lengths().fill_null(0).to_numpy()
+    values = rates.flatten().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths)
+    faults = np.concatenate([[0], np.cumsum(~np.isfinite(values))])
+    usable = (lengths > 0) & (faults[ends] == faults[ends - lengths])
+    widths = -(-lengths // width_step) * width_step
+    for width in np.unique(widths[usable]):
+        alike = np.flatnonzero(usable & (widths == width))
+        size = max(1, CELLS_PER_MATRIX // width)
+        months_back = np.arange(width, 0, -1)
+        for positions in np.split(alike, range(size, len(alike), size)):
+            matrix = values.take(ends[positions, None] - months_back, mode="clip")
+            yield positions, np.where(months_back <= lengths[positions, None], matrix, np.nan)
+
+
+def leading_values(matrix: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """The first `counts[i]` values of each row i, as an array column."""
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix[np.arange(matrix.shape[1]) < counts[:, None]])
+
+
+def solve_each(gram: np.ndarray, moments: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Ridge coefficients for a stack of normal equations, with a positive penalty per term."""
+    penalised = gram + penalty[..., None] * np.eye(moments.shape[-1])
+    return np.linalg.solve(penalised, moments[..., None])[..., 0]
