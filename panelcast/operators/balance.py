@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from panelcast.sources.scratch import materialize
 
 SHARD = "_shard"
-ROWS_PER_SHARD = 500_000
+ROWS_PER_SHARD = 200_000
+SHARDS_PER_CORE = 4
 BROADCAST_BYTES = 32 << 20
 SMALL_BYTES_PER_CORE = 16 << 20
 
@@ -20,11 +21,25 @@ SMALL_BYTES_PER_CORE = 16 << 20
 MOST_FREQUENT_KEYS = 1000
 
 
+def core_count(rows: DataFrame) -> int:
+    """How many tasks the cluster runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether tasks sized by bytes, as Spark sizes them, would leave cores idle."""
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes < core_count(rows) * SMALL_BYTES_PER_CORE
+
+
 def fill_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over all cores ahead of costly work. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(core_count(rows)) if _is_small(rows) else rows
+
+
+def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by keys ahead of costly work, over all cores even if the input is small."""
+    return rows.repartition(core_count(rows), *keys) if _is_small(rows) else rows.repartition(*keys)
 
 
 def shard_hot_keys(
@@ -41,7 +56,9 @@ def shard_hot_keys(
     if not hot:
         return rows, lookup, list(keys)
 
-    shards_of = {digest: math.ceil(count / rows_per_shard) for digest, count in hot}
+    fair_share = sum(count for _, count in hot) / (SHARDS_PER_CORE * core_count(rows))
+    shard_size = max(rows_per_shard, fair_share)
+    shards_of = {digest: math.ceil(count / shard_size) for digest, count in hot}
     table = F.from_json(F.lit(json.dumps(shards_of)), "map<string, int>")
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     shards = F.when(key_hash.isin(list(shards_of)), table[key_hash.cast("string")]).otherwise(1)

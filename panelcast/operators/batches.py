@@ -37,10 +37,14 @@ def series_matrices(
             yield positions, np.where(months_back <= lengths[positions, None], matrix, np.nan)
 
 
+def nested(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of `counts[i]` values, as an array column."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
+
+
 def leading_values(matrix: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """The first `counts[i]` values of each row i, as an array column."""
-    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix[np.arange(matrix.shape[1]) < counts[:, None]])
+    return nested(matrix[np.arange(matrix.shape[1]) < counts[:, None]], counts)
 
 
 def solve_each(gram: np.ndarray, moments: np.ndarray, penalty: np.ndarray) -> np.ndarray:

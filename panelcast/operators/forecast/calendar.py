@@ -6,7 +6,7 @@ forecast, follows the last month in which any series has history, so it may prec
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.months import month_number, month_start
@@ -19,27 +19,34 @@ def period(month: Column) -> Column:
     return month - F.col("calendar_start") + 1
 
 
+def origin_period(series: DataFrame) -> int | None:
+    """The `t` of the origin of one request's prepared series; None without any history."""
+    any_series = series.select(period(F.col("origin"))).first()
+    return any_series[0] if any_series else None
+
+
 def source_calendar(facts: DataFrame, request: ForecastRequest) -> DataFrame:
-    """The calendar of a request, from a scan that needs neither the series key nor a shuffle."""
-    bounds = facts.where(in_scope() & before_month(request.cutoff_month)).agg(
-        month_number(F.min("renewal_month")).alias("calendar_start"),
-        (month_number(F.max("renewal_month")) + 1).alias("origin"),
-        F.lit(request.horizon).alias("horizon"),
-    )
-    return _months_between(bounds)
+    """The calendar of a request, from one scan that does not read the series key."""
+    history = facts.where(in_scope() & before_month(request.cutoff_month))
+    start, origin = history.agg(
+        month_number(F.min("renewal_month")), month_number(F.max("renewal_month")) + 1
+    ).first()
+    return _calendar(facts.sparkSession, start, origin, request.horizon)
 
 
 def series_calendar(series: DataFrame) -> DataFrame:
     """The calendar of one request's prepared series, all of which carry the same bounds."""
-    return _months_between(series.select("calendar_start", "origin", "horizon").distinct())
-
-
-def _months_between(bounds: DataFrame) -> DataFrame:
-    origin = F.col("origin")
-    months = F.sequence("calendar_start", origin + F.col("horizon") - 1)
-    return bounds.withColumn("month", F.explode(months)).select(
-        month_start(F.col("month")).alias("renewal_month"),
-        period(F.col("month")).alias("t"),
-        period(origin - 1).alias("act_max_t"),
-        period(origin).alias("origin_t"),
+    bounds = series.select("calendar_start", "origin", "horizon").first()
+    return _calendar(series.sparkSession, *(bounds or (None, None, 0)))
+
+
+def _calendar(spark: SparkSession, start: int | None, origin: int | None, horizon: int) -> DataFrame:
+    if start is None:
+        start = origin = horizon = 0
+    month = F.col("id").cast("int")
+    return spark.range(start, origin + horizon, numPartitions=1).select(
+        month_start(month).alias("renewal_month"),
+        (month - start + 1).alias("t"),
+        F.lit(origin - start).alias("act_max_t"),
+        F.lit(origin - start + 1).alias("origin_t"),
     )

@@ -130,6 +130,13 @@ def volume_rows(rows: DataFrame, volumes: Column, carry: Sequence[Column | str])
     )
 
 
+def fallback_rows(series: DataFrame) -> DataFrame:
+    """The fallback forecast of every prepared series, as if no model covered any."""
+    return volume_rows(series, fallback_volumes(), ["budget_case", "series_key"]).select(
+        "budget_case", "series_key.*", "renewal_month", "renewal_rate", "expiries", "renewal"
+    )
+
+
 def model_scores(contest: DataFrame) -> DataFrame:
     """A row per series and model, with its error, first forecast and rank."""
     return contest.select("*", F.inline("candidates")).select(

@@ -14,8 +14,12 @@ from panelcast.functions.numbers import is_finite, snap_to_zero
 from panelcast.functions.rates import renewal_rate
 from panelcast.operators.balance import fill_cores
 from panelcast.operators.forecast.calendar import period
+from panelcast.operators.forecast.contest import hold_contest
 from panelcast.operators.forecast.series import RateRule, dense_rates, is_long_enough
 
+# Errors that agree to this many places are a tie, so rounding noise does not pick the winner.
+RANKING_DECIMALS = 12
+
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -66,8 +70,8 @@ def _if_finite(fit: Column, rmse: Column) -> Column:
     return F.when(succeeded, cleaned.withField("rmse", snap_to_zero(rmse)))
 
 
-def fitted_candidates(forecasters: Sequence[Forecaster]) -> Column:
-    """The `fits` of a long enough series as candidates for `contest.hold_contest`."""
+def fit_contest(series: DataFrame, forecasters: Sequence[Forecaster]) -> DataFrame:
+    """Fit the forecasters to every long enough series and rank them as its `candidates`."""
 
     def dated(forecast: Column, step: Column) -> Column:
         return F.struct((F.col("origin") + step).alias("month"), forecast.alias("forecast"))
@@ -81,18 +85,19 @@ def fitted_candidates(forecasters: Sequence[Forecaster]) -> Column:
 
     names = [forecaster.name for forecaster in forecasters]
     candidates = let(F.col("fits"), lambda fits: F.array([candidate(n, fits[n]) for n in names]))
-    return F.when(is_long_enough(), candidates)
+    fitted = fit_forecasters(series, forecasters)
+    return hold_contest(fitted, F.when(is_long_enough(), candidates), RANKING_DECIMALS).drop("fits")
 
 
-def forecast_rows(fitted: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """Unfold the column `fit` into a row per forecast month. A failed fit gives rows of nulls."""
-    month = F.col("origin") + F.col("step")
-    steps = fitted.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("horizon") - 1)))
-    return steps.select(
+def forecast_rows(fitted: DataFrame, name: str, details: Sequence[str] = ()) -> DataFrame:
+    """Unfold one forecaster's `fits` into a row per month. A failed fit gives rows of nulls."""
+    fit, month = F.col("fits")[name], F.col("origin") + F.col("step")
+    steps = F.explode(F.sequence(F.lit(0), F.col("horizon") - 1)).alias("step")
+    return fitted.select("*", steps).select(
         "series_id",
+        F.lit(name).alias("model_name"),
         period(month).alias("t"),
         month_start(month).alias("renewal_month"),
-        F.get("fit.forecast", "step").alias("forecast"),
-        "fit.rmse",
-        *[f"fit.{name}" for name in details],
+        F.get(fit["forecast"], "step").alias("forecast"),
+        *[fit[field].alias(field) for field in ("rmse", *details)],
     )

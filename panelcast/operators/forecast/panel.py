@@ -1,8 +1,4 @@
-"""Which source rows count, and their totals per series and month.
-
-From here on the key columns travel as the one struct column `series_key`. Structs compare field
-by field with nulls as values, which is how series are told apart and ordered.
-"""
+"""Which source rows count, and their totals per series and month."""
 
 from __future__ import annotations
 
@@ -12,7 +8,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from panelcast.functions.months import month_start
 from panelcast.operators.forecast.requests import ForecastRequest
@@ -23,14 +18,14 @@ from panelcast.sources.schemas import SERIES_KEY
 EXCLUDED_CUSTOMER_TYPE = "Not Evaluated"
 REQUIRED_FLAGS = {"is_primary_product": 1, "is_free_revenue": 0, "free_trial_flag": 0}
 
-MEASURES = ("renewal_month", "expiration_units", "renewal_units")
+UNITS = ("expiration_units", "renewal_units")
 
 
 def check_source(facts: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Return the source, or raise if it lacks a column that the forecast needs."""
     if not keys:
         raise ValueError("a series needs at least one key column")
-    needed = [*keys, *MEASURES, "customer_type", *REQUIRED_FLAGS]
+    needed = [*keys, "renewal_month", *UNITS, "customer_type", *REQUIRED_FLAGS]
     return require_columns(facts, needed, "the renewal source")
 
 
@@ -56,34 +51,34 @@ def before_month(number: int) -> Column:
 
 
 def series_key(keys: Sequence[str] = SERIES_KEY) -> Column:
-    """The key columns as one struct."""
+    """The key columns as one struct. Structs compare field by field, with nulls as values."""
     return F.struct(*keys).alias("series_key")
 
 
-def has_full_key(rows: DataFrame) -> Column:
-    """Whether no part of the rows' `series_key` is null. Only such series are forecast."""
-    names = rows.schema["series_key"].dataType.names
-    return F.expr(" AND ".join(f"series_key.`{name}` IS NOT NULL" for name in names))
+def has_full_key(keys: Sequence[str] = SERIES_KEY) -> Column:
+    """Whether no key column is null. Only such series are forecast."""
+    return reduce(operator.and_, map(F.isnotnull, keys))
 
 
 def monthly_totals(facts: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Sum the in-scope units per `series_key` and month, and count the rows in `n_rows`.
+    """Sum the in-scope units per series and month, and count the rows in `n_rows`.
 
-    This is the only step that shuffles source rows, and it sums within each task first. After
-    it no series, however many rows it had, is larger than the calendar.
+    Each task sums its own rows before the shuffle, so a frequent series is no heavier than others.
     """
     month = F.trunc("renewal_month", "month").alias("renewal_month")
     return (
         facts.where(in_scope())
         .groupBy(series_key(keys), month)
-        .agg(
-            F.sum("expiration_units").alias("expiration_units"),
-            F.sum("renewal_units").alias("renewal_units"),
-            F.count("*").alias("n_rows"),
-        )
+        .agg(*[F.sum(units).alias(units) for units in UNITS], F.count("*").alias("n_rows"))
+        .select("series_key.*", "renewal_month", *UNITS, "n_rows")
     )
 
 
+def actual_totals(facts: DataFrame, request: ForecastRequest) -> DataFrame:
+    """The monthly totals before a request's cutoff, of the series that have a full key."""
+    return monthly_totals(facts.where(before_month(request.cutoff_month) & has_full_key()))
+
+
 def loose_key_panel(
     facts: DataFrame, request: ForecastRequest, keys: Sequence[str] = SERIES_KEY
 ) -> DataFrame:
@@ -100,23 +95,20 @@ def loose_key_panel(
         & (fold(F.col("customer_type")) != EXCLUDED_CUSTOMER_TYPE.lower())
     )
     spellings = monthly_totals(counted, keys)
-    folded_key = []
-    for field in spellings.schema["series_key"].dataType:
-        part = F.col("series_key")[field.name]
-        is_text = isinstance(field.dataType, StringType)
-        folded_key.append((fold(part) if is_text else part).alias(field.name))
-
+    folded_key = [
+        fold(F.col(name)).alias(name) if data_type == "string" else name
+        for name, data_type in spellings.select(*keys).dtypes
+    ]
     is_history = before_month(request.cutoff_month)
-    panel = spellings.groupBy(F.struct(folded_key).alias("series_key"), "renewal_month").agg(
-        F.sum("expiration_units").alias("tot_expiration_units"),
-        F.sum(F.when(is_history, F.col("renewal_units"))).alias("tot_renewal_units"),
-        F.count("*").alias("n_spellings"),
-    )
-    return panel.select(
-        "series_key.*",
-        "renewal_month",
-        "tot_expiration_units",
-        "tot_renewal_units",
-        F.sum(F.when(is_history, 1)).over(Window.partitionBy("series_key")).alias("hist_cnt"),
-        "n_spellings",
+    return (
+        # One shuffle by series serves both the sums per month and the count per series.
+        spellings.select(*folded_key, "renewal_month", *UNITS)
+        .repartition(*keys)
+        .groupBy(*keys, "renewal_month")
+        .agg(
+            F.sum("expiration_units").alias("tot_expiration_units"),
+            F.when(is_history, F.sum("renewal_units")).alias("tot_renewal_units"),
+            F.sum(F.when(is_history, 1)).over(Window.partitionBy(*keys)).alias("hist_cnt"),
+            F.count("*").alias("n_spellings"),
+        )
     )

@@ -39,18 +39,21 @@ class ForecastRequest:
     """One budget case to forecast. Invalid values raise a ValueError that says why.
 
     Renewals from `cutoff` on are hidden from the run. It forecasts `horizon` months and judges
-    each model on the last `valid_months` months of history.
+    each model on the last `valid_months` months of history. `budget_case` defaults to the cutoff's
+    year and month followed by the scenario digit 0.
     """
 
-    budget_case: int
     cutoff: date | str
     horizon: int = 12
     valid_months: int = 3
+    budget_case: int | None = None
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "cutoff", parse_cutoff(self.cutoff))
+        if self.budget_case is None:
+            object.__setattr__(self, "budget_case", int(f"{self.cutoff:%Y%m}0"))
         if not isinstance(self.budget_case, int):
             raise ValueError(f"budget case {self.budget_case!r} is no integer")
-        object.__setattr__(self, "cutoff", parse_cutoff(self.cutoff))
         _check_months("horizon", self.horizon, MAX_HORIZON)
         _check_months("validation length", self.valid_months, MAX_VALID_MONTHS)
 
@@ -70,12 +73,12 @@ def read_requests(cases: DataFrame) -> tuple[list[ForecastRequest], dict[int, st
 
     The table is configuration, a row per planning scenario. One of implausible size is refused.
     """
-    columns = cases.select("budget_case", "cutoff", "horizon", "valid_months")
+    columns = cases.select("cutoff", "horizon", "valid_months", "budget_case")
     listed = columns.take(MAX_REQUESTS + 1)
     if len(listed) > MAX_REQUESTS:
         raise ValueError(f"more than {MAX_REQUESTS} budget cases are requested at once")
     requests, rejections = [], {}
-    for case in listed:
+    for case in sorted(listed, key=lambda case: case.budget_case):
         try:
             requests.append(ForecastRequest(*case))
         except ValueError as error:

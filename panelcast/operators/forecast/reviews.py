@@ -1,0 +1,147 @@
+"""Looking back at a contest: who was left out, what was zeroed, and how far off it was."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.functions.arrays import array_rmse, first_match
+from panelcast.functions.labels import first_label
+from panelcast.functions.months import month_start
+from panelcast.functions.numbers import snap_to_zero, total_where
+from panelcast.functions.rates import rate_verdict, renewal_rate, valid_rate
+from panelcast.operators.forecast.contest import (
+    FALLBACK,
+    champion,
+    fallback_months,
+    is_covered,
+    model_volumes,
+    trailing_mean_rate,
+)
+from panelcast.operators.forecast.fitting import Forecaster, fit_forecasters
+from panelcast.operators.forecast.series import has_history, is_long_enough
+
+TIE_TOLERANCE = 1e-12
+
+
+def explain_uncovered(contest: DataFrame) -> DataFrame:
+    """The series with history that no outside champion covers, each with the first reason why."""
+    reason = first_label(
+        {
+            "unregistered": F.col("series_id").isNull(),
+            "short": ~is_long_enough(),
+            "not_returned": F.col("candidates").isNull(),
+            "unscored": champion().isNull(),
+            "no_forecast": champion()["n_forecasts"] == 0,
+        },
+        otherwise="no_exposure",
+    )
+    return contest.where(has_history() & ~is_covered()).select(
+        "series_key.*",
+        "dense_months",
+        reason.alias("reason"),
+        F.size(fallback_months()).cast("bigint").alias("fallback_rows"),
+    )
+
+
+def count_zeroed(contest: DataFrame) -> DataFrame:
+    """How many forecasts and expiring units fall under each verdict of the validity rule."""
+    won = F.col("model_rnk") == 1
+    return (
+        model_volumes(contest)
+        .groupBy("pnl_group", "model_name", rate_verdict(F.col("forecast")).alias("verdict"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("series_id").alias("n_series"),
+            F.zeroifnull(F.sum("expiries")).alias("expiries"),
+            F.count_if(won).alias("champion_rows"),
+            total_where(won, F.col("expiries")).alias("champion_expiries"),
+        )
+    )
+
+
+def _with_outcomes(series: DataFrame, later: DataFrame) -> DataFrame:
+    """Add `outcomes`, the series' history as prepared at a later cutoff."""
+    known = later.where(has_history()).select("series_key", F.col("history").alias("outcomes"))
+    return series.join(known, "series_key")
+
+
+def judge_champions(contest: DataFrame, later: DataFrame, months: int = 3) -> DataFrame:
+    """Each champion's error over the first `months` from the cutoff, beside the best model's.
+
+    `later` holds the same series prepared at a later cutoff. A model is judged only if it has a
+    forecast, and the series an observed rate, in every one of those months.
+    """
+
+    def is_judged(entry: Column) -> Column:
+        return (entry["month"] - F.col("cutoff_month")).between(0, months - 1)
+
+    def realised(candidate: Column) -> Column:
+        rates = F.transform(F.filter(candidate["volumes"], is_judged)["forecast"], valid_rate)
+        return F.struct(
+            candidate["model_name"].alias("model"),
+            array_rmse(F.col("observed"), rates).alias("error"),
+            (candidate["model_rnk"] == 1).alias("won"),
+        )
+
+    observed = F.transform(
+        F.filter("outcomes", is_judged),
+        lambda entry: renewal_rate(entry["renewal_units"], entry["expiration_units"]),
+    )
+    errors = F.filter(F.transform("candidates", realised), lambda entry: entry["error"].isNotNull())
+    winner = first_match(F.col("errors"), lambda entry: entry["won"])
+    limit = F.array_min("errors.error") + TIE_TOLERANCE
+    best = first_match(F.col("errors"), lambda entry: entry["error"] <= limit)
+    return (
+        _with_outcomes(contest, later)
+        .withColumn("observed", observed)
+        .where(F.size("observed") == months)
+        .withColumn("errors", F.sort_array(errors))
+        .where(winner.isNotNull())
+        .select(
+            F.col("series_id").alias("series_ref"),
+            winner["model"].alias("champion_model"),
+            snap_to_zero(winner["error"]).alias("champion_error"),
+            best["model"].alias("best_model"),
+            snap_to_zero(best["error"]).alias("best_error"),
+            F.size("errors").alias("n_models"),
+        )
+    )
+
+
+def backtest(series: DataFrame, later: DataFrame, forecasters: Sequence[Forecaster]) -> DataFrame:
+    """Errors of the forecasters and of the fallback, by cutoff and months ahead.
+
+    `series` is prepared at the cutoffs to test, and `later` at one that reveals what happened.
+    """
+    step = F.col("month") - F.col("origin")
+    expired, renewed = F.col("expiration_units"), F.col("renewal_units")
+    fitted = _with_outcomes(fit_forecasters(series.where(is_long_enough()), forecasters), later)
+    forecasts = {FALLBACK: F.array_repeat(trailing_mean_rate(), "horizon")}
+    forecasts |= {method.name: F.col("fits")[method.name]["forecast"] for method in forecasters}
+    by_model = F.map_from_arrays(F.lit(list(forecasts)), F.array(*forecasts.values()))
+    ahead = F.filter(
+        "outcomes",
+        lambda entry: (entry["month"] - F.col("origin")).between(0, F.col("horizon") - 1),
+    )
+    pairs = (
+        fitted.select("cutoff_month", "origin", ahead.alias("ahead"), by_model.alias("by_model"))
+        .select("*", F.explode("by_model").alias("model_name", "rates"))
+        .select("*", F.inline_outer("ahead"))
+        .where((expired > 0) & renewed.isNotNull() & F.col("rates").isNotNull())
+        .withColumn("rate", valid_rate(F.get("rates", step)))
+    )
+    rate = F.col("rate")
+    return pairs.groupBy(
+        month_start(F.col("cutoff_month")).alias("cutoff"),
+        "model_name",
+        (step + 1).alias("months_ahead"),
+    ).agg(
+        F.count("*").alias("n_pairs"),
+        F.sqrt(F.avg(F.pow(rate - renewed / expired, 2))).alias("rate_rmse"),
+        F.sum(rate * expired).alias("forecast_units"),
+        F.sum(renewed).alias("actual_units"),
+        F.sum(F.abs(rate * expired - renewed)).alias("abs_error_units"),
+    )

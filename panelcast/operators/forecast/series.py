@@ -27,10 +27,12 @@ from panelcast.functions.months import month_number, month_start
 from panelcast.functions.rates import renewal_rate, rounded_rate
 from panelcast.operators.forecast.calendar import period
 from panelcast.operators.forecast.panel import (
+    UNITS,
     before_month,
     check_source,
     has_full_key,
-    monthly_totals,
+    in_scope,
+    series_key,
 )
 from panelcast.operators.forecast.requests import ForecastRequest
 from panelcast.operators.numbering import number_rows
@@ -54,14 +56,24 @@ def prepare_series(
     `series_id` numbers each case's series from 1 in key order. It costs a sort, so callers that
     have no use for it pass `numbered=False`.
     """
+    return series_from_units(check_source(facts, keys).where(in_scope()), requests, keys, numbered)
+
+
+def series_from_units(
+    units: DataFrame,
+    requests: Sequence[ForecastRequest],
+    keys: Sequence[str] = SERIES_KEY,
+    numbered: bool = True,
+) -> DataFrame:
+    """`prepare_series` for rows that all count, such as stored monthly totals."""
     requests = sorted(requests, key=lambda request: request.budget_case)
     cases = [request.budget_case for request in requests]
     if not cases or len(set(cases)) < len(cases):
         raise ValueError(f"budget cases must be given, each once: {cases}")
 
     end_month = max(request.end_month for request in requests)
-    totals = monthly_totals(check_source(facts, keys).where(before_month(end_month)), keys)
-    series = _split_at_cutoffs(_one_row_per_series(totals), requests)
+    months = _one_row_per_series(units.where(before_month(end_month)), keys)
+    series = _split_at_cutoffs(months, requests)
     extents = F.array([_extent(case) for case in cases])
     if numbered:
         stored = number_rows(series, ["budget_case", "series_key"], "series_id", extents=extents)
@@ -85,17 +97,28 @@ def prepare_series(
     return stored.rows.withColumns(columns)
 
 
-def _one_row_per_series(totals: DataFrame) -> DataFrame:
-    month = month_number(F.col("renewal_month")).alias("month")
-    months = F.sort_array(F.collect_list(F.struct(month, "expiration_units", "renewal_units")))
-    # Lists are gathered by sorting. That is done once, after the shuffle, and on a hash first,
-    # which settles nearly every comparison without reading the key's texts.
-    return (
-        totals.withColumn("key_hash", F.xxhash64("series_key"))
-        .repartition("key_hash")
-        .groupBy("key_hash", "series_key")
-        .agg(months.alias("months"))
-        .drop("key_hash")
+def _one_row_per_series(units: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum the units of each series into `months`, an ordered array with an entry per month.
+
+    This is the only step that shuffles source rows, and each task sums its own rows first. It
+    keeps a year's twelve sums in one row, so the long key is shuffled per year and not per month.
+    """
+
+    def entry(month: int) -> str:
+        in_month = f"FILTER (WHERE month_of_year = {month})"
+        sums = ", ".join(f"sum({name}) {in_month} AS {name}" for name in UNITS)
+        return f"if(count(*) {in_month} > 0, struct(january + {month} AS month, {sums}), NULL)"
+
+    month_of_year = F.month("renewal_month") - 1
+    years = (
+        units.withColumn("month_of_year", month_of_year)
+        .withColumn("january", month_number(F.col("renewal_month")) - month_of_year)
+        .groupBy(series_key(keys), "january")
+        .agg(F.array([F.expr(entry(month)) for month in range(12)]).alias("months"))
+    )
+    return years.groupBy("series_key").agg(
+        F.sort_array(F.flatten(F.collect_list(F.array_compact("months")))).alias("months"),
+        has_full_key([f"series_key.{key}" for key in keys]).alias("has_full_key"),
     )
 
 
@@ -119,13 +142,8 @@ def _split_at_cutoffs(series: DataFrame, requests: Sequence[ForecastRequest]) ->
     return (
         series.select("*", F.inline(F.array(settings)))
         .where(_month_at("months", 1) <= last)
-        .withColumns(
-            {
-                "history": F.filter("months", lambda entry: entry["month"] < cutoff),
-                "future": F.transform(future, hide_renewals),
-                "has_full_key": has_full_key(series),
-            }
-        )
+        .withColumn("history", F.filter("months", lambda entry: entry["month"] < cutoff))
+        .withColumn("future", F.transform(future, hide_renewals))
         .drop("months")
     )
 

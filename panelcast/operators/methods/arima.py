@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelcast.functions.rates import rounded_rate
+from panelcast.operators.batches import leading_values, series_matrices, solve_each
 from panelcast.operators.forecast.fitting import Forecaster
-from panelcast.operators.methods.batches import leading_values, series_matrices, solve_each
 
 MAX_DIFFERENCES = 2
 MAX_ORDER = 3

@@ -1,165 +1,127 @@
-"""The optimised Theta method (Fiorucci et al. 2016), in Spark's own array functions.
+"""The optimised Theta method (Fiorucci et al. 2016).
 
 The method smooths theta * y + (1 - theta) * line, where the line is the least-squares trend of the
 series y, and blends the smoothed level with that line. Smoothing is linear, so this is the same as
 smoothing y itself and adding a drift:
 
-    prediction = level + (1 - 1 / theta) * slope * lag
+    prediction = level + drift * lag,    drift = (1 - 1 / theta) * slope
 
 where `lag` is how many months the level trails behind a straight line. The squared one-step error
 is thus a parabola in the drift, and one pass per smoothing constant serves every theta.
 """
 
-from __future__ import annotations
-
-from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrays import array_sum, let
-from panelcast.functions.numbers import snap_to_zero
+from panelcast.operators.batches import leading_values, series_matrices
 from panelcast.operators.forecast.fitting import Forecaster
 
-THETA_GRID = (1.0, 1.5, 2.0, 3.0, 5.0)
-ALPHA_GRID = tuple(tenths / 10 for tenths in range(1, 10))
+THETA_GRID = np.array([1, 1.5, 2, 3, 5])
+ALPHA_GRID = np.arange(1, 10) / 10
 TIE_TOLERANCE = 1e-12
 
 THETA_RANGE = (1.0, 10.0)
 ALPHA_RANGE = (0.05, 0.95)
-# The continuous search also starts between the grid's points, most densely at small constants,
-# where the error changes fastest. It then narrows in on the best one by these steps.
-EXTRA_ALPHAS = (0.065, 0.08, 0.125, *(odd / 20 for odd in range(1, 20, 2)))
-NARROWING_STEPS = tuple(0.025 / 2**halvings for halvings in range(6))
-
-
-def _doubles(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
-
-
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
-def _slope(rates: Column) -> Column:
-    n = F.size(rates).cast("double")
-    moments = F.transform(rates, lambda rate, index: (index - (n - 1) / 2) * (rate - rates[0]))
-    return array_sum(moments) * 12 / (n * (n * n - 1))
-
-
-def _smooth(rates: Column, alpha: Column) -> Column:
-    """Smooth a series once, summing the products of its one-step errors and lags."""
-
-    def state(**fields: Column) -> Column:
-        return F.struct([value.alias(name) for name, value in fields.items()])
-
-    def advance(before: Column, rate: Column) -> Column:
-        error, lag = rate - before["level"], before["lag"]
-        return state(
-            level=before["level"] + alpha * error,
-            lag=1 + (1 - alpha) * lag,
-            error_error=before["error_error"] + error * error,
-            error_lag=before["error_lag"] + error * lag,
-            lag_lag=before["lag_lag"] + lag * lag,
-        )
+# The continuous search scans most densely at small constants, where the error changes fastest,
+# and then looks again between the neighbours of the best one.
+ALPHA_SCAN = np.union1d(ALPHA_GRID, np.geomspace(*ALPHA_RANGE, 40))
+ALPHA_CLOSE_UP = 1.08 ** np.linspace(-1, 1, 17)
+
+
+class Smoothed(NamedTuple):
+    """Per smoothing constant and series: the final state, and sums of error and lag products."""
+
+    level: np.ndarray
+    lag: np.ndarray
+    error_error: np.ndarray
+    error_lag: np.ndarray
+    lag_lag: np.ndarray
+
+    def squared_error(self, drift: np.ndarray) -> np.ndarray:
+        """The summed squared one-step error under a drift."""
+        return np.maximum(self.error_error - drift * (2 * self.error_lag - drift * self.lag_lag), 0)
+
+
+def _smooth(series: np.ndarray, alpha: np.ndarray) -> Smoothed:
+    level, lag = np.tile(series[:, 0], (len(alpha), 1)), np.zeros_like(alpha)
+    error_error, error_lag, lag_lag = np.zeros((3, *level.shape))
+    for rate in series.T:
+        error = rate - level
+        error_error += error * error
+        error_lag += error * lag
+        lag_lag += lag * lag
+        level, lag = level + alpha * error, 1 + (1 - alpha) * lag
+    return Smoothed(level, lag, error_error, error_lag, lag_lag)
+
+
+def _slope(series: np.ndarray) -> np.ndarray:
+    months = np.arange(series.shape[1]) - (series.shape[1] - 1) / 2
+    return ((series - series[:, :1]) * months).sum(axis=1) / (months**2).sum()
+
+
+def _fit(series: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    smoothed = _smooth(series, ALPHA_GRID[:, None])
+    drifts = (1 - 1 / THETA_GRID[:, None]) * _slope(series)
+    errors = smoothed.squared_error(drifts[:, None]).reshape(-1, len(series))
+    first_best = (errors <= errors.min(axis=0) + TIE_TOLERANCE).argmax(axis=0)
+    theta, alpha = np.divmod(first_best, len(ALPHA_GRID))
+    each = np.arange(len(series))
+    lags = smoothed.lag[alpha] + np.arange(steps)
+    forecast = smoothed.level[alpha, each, None] + drifts[theta, each, None] * lags
+    return forecast, THETA_GRID[theta], ALPHA_GRID[alpha]
+
+
+def _best_of(series: np.ndarray, alpha: np.ndarray) -> np.ndarray:
+    """Each series' best (theta, alpha, error), with theta at the vertex of the error parabola."""
+    smoothed, slope = _smooth(series, alpha), _slope(series)
+    curvature = slope * smoothed.lag_lag
+    vertex = smoothed.error_lag / np.where(curvature == 0, np.inf, curvature)
+    low, high = THETA_RANGE
+    theta = 1 / np.clip(1 - vertex, 1 / high, 1 / low)
+    errors = smoothed.squared_error((1 - 1 / theta) * slope)
+    choices = np.stack(np.broadcast_arrays(theta, alpha, errors))
+    return choices[:, errors.argmin(axis=0), np.arange(len(series))]
 
-    zero = F.lit(0.0)
-    start = state(level=rates[0], lag=zero, error_error=zero, error_lag=zero, lag_lag=zero)
-    return F.aggregate(rates, start, advance)
 
+def _search(series: np.ndarray) -> np.ndarray:
+    _, alpha, _ = _best_of(series, ALPHA_SCAN[:, None])
+    best = _best_of(series, np.clip(ALPHA_CLOSE_UP[:, None] * alpha, *ALPHA_RANGE))
+    drifts = (1 - 1 / THETA_GRID[:, None, None]) * _slope(series)
+    grid_errors = _smooth(series, ALPHA_GRID[:, None]).squared_error(drifts)
+    return np.vstack([best, grid_errors.min(axis=(0, 1))])
 
-def _model(smoothed: Column, slope: Column, theta: Column, alpha: Column) -> Column:
-    """One choice of parameters. Its first field is its error, so the least struct is the best."""
-    drift = (1 - 1 / theta) * slope
-    saved = drift * (2 * smoothed["error_lag"] - drift * smoothed["lag_lag"])
-    return F.struct(
-        F.greatest(smoothed["error_error"] - saved, F.lit(0.0)).alias("sse"),
-        theta.alias("theta"),
-        alpha.alias("alpha"),
-        (smoothed["level"] + drift * smoothed["lag"]).alias("next_rate"),
-        drift.alias("drift"),
-    )
 
+def _fit_batch(rates: pa.Array, steps: pa.Array) -> pa.Array:
+    counts = steps.to_numpy()
+    forecast = np.full((len(rates), counts.max(initial=0)), np.nan)
+    theta, alpha = np.full((2, len(rates)), np.nan)
+    for positions, series in series_matrices(rates):
+        forecast[positions], theta[positions], alpha[positions] = _fit(series, forecast.shape[1])
+    fields = [leading_values(forecast, counts), theta, alpha]
+    return pa.StructArray.from_arrays(fields, ["forecast", "theta", "alpha"])
 
-def _grid_models(smoothed: Column, slope: Column, alpha: Column) -> Column:
-    return F.transform(_doubles(THETA_GRID), lambda theta: _model(smoothed, slope, theta, alpha))
 
-
-def _best_theta_model(smoothed: Column, slope: Column, alpha: Column) -> Column:
-    """The model at the vertex of the error parabola, kept within the range of theta."""
-    vertex = F.try_divide(smoothed["error_lag"], slope * smoothed["lag_lag"])
-    low, high = THETA_RANGE
-    theta = 1 / _clamp(1 - F.coalesce(vertex, F.lit(0.0)), 1 / high, 1 / low)
-    return let(theta, lambda best: _model(smoothed, slope, best, alpha))
+def _search_batch(rates: pa.Array) -> pa.Array:
+    found = np.full((4, len(rates)), np.nan)
+    for positions, series in series_matrices(rates):
+        found[:, positions] = _search(series)
+    return pa.StructArray.from_arrays(list(found), ["theta", "alpha", "sse", "grid_sse"])
 
 
 def fit_theta(rates: Column, steps: Column) -> Column:
     """Forecast with the best grid point. Ties go to the smaller theta, then the smaller alpha."""
-
-    def grid(slope: Column) -> Column:
-        def at(alpha: Column) -> Column:
-            return let(_smooth(rates, alpha), lambda state: _grid_models(state, slope, alpha))
-
-        return F.flatten(F.transform(_doubles(ALPHA_GRID), at))
-
-    def choose(models: Column) -> Column:
-        tied = let(
-            F.array_min(models["sse"]) + TIE_TOLERANCE,
-            lambda limit: F.filter(models, lambda model: model["sse"] <= limit),
-        )
-        return F.array_min(F.transform(tied, lambda model: model.dropFields("sse")))
-
-    def extend(model: Column) -> Column:
-        forecast = F.transform(
-            F.sequence(F.lit(0), steps - 1), lambda step: model["next_rate"] + step * model["drift"]
-        )
-        return F.struct(
-            forecast.alias("forecast"), model["theta"].alias("theta"), model["alpha"].alias("alpha")
-        )
-
-    return F.when(rates.isNotNull(), let(let(let(_slope(rates), grid), choose), extend))
+    schema = "forecast array<double>, theta double, alpha double"
+    return F.arrow_udf(_fit_batch, schema)(rates, steps)
 
 
 def search_theta(rates: Column) -> Column:
-    """Minimise the one-step error over continuous ranges: struct(theta, alpha, sse, grid_sse).
-
-    For a given alpha the best theta has a closed form, which leaves a search over alpha alone.
-    """
-
-    def search(slope: Column) -> Column:
-        def best_at(alpha: Column) -> Column:
-            return let(_smooth(rates, alpha), lambda state: _best_theta_model(state, slope, alpha))
-
-        def grid_point(alpha: Column) -> Column:
-            return let(
-                _smooth(rates, alpha),
-                lambda state: F.struct(
-                    F.array_min(_grid_models(state, slope, alpha))["sse"].alias("grid_sse"),
-                    _best_theta_model(state, slope, alpha).alias("model"),
-                ),
-            )
-
-        def narrow(best: Column, step: Column) -> Column:
-            nearby = [_clamp(best["alpha"] + offset, *ALPHA_RANGE) for offset in (-step, step)]
-            return F.least(best, F.array_min(F.transform(F.array(nearby), best_at)))
-
-        def refine(points: Column) -> Column:
-            starts = F.concat(points["model"], F.transform(_doubles(EXTRA_ALPHAS), best_at))
-            return F.aggregate(
-                _doubles(NARROWING_STEPS),
-                F.array_min(starts),
-                narrow,
-                lambda best: F.struct(
-                    best["theta"].alias("theta"),
-                    best["alpha"].alias("alpha"),
-                    snap_to_zero(best["sse"]).alias("sse"),
-                    snap_to_zero(F.array_min(points["grid_sse"])).alias("grid_sse"),
-                ),
-            )
-
-        return let(F.transform(_doubles(ALPHA_GRID), grid_point), refine)
-
-    return let(_slope(rates), search)
+    """Minimise the one-step error over continuous ranges; `grid_sse` is the grid's least error."""
+    schema = "theta double, alpha double, sse double, grid_sse double"
+    return F.arrow_udf(_search_batch, schema)(rates)
 
 
 THETA = Forecaster("Theta", fit_theta)

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelcast.operators.batches import leading_values, series_matrices, solve_each
 from panelcast.operators.forecast.fitting import Forecaster
-from panelcast.operators.methods.batches import leading_values, series_matrices, solve_each
 
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_SPAN = 0.8

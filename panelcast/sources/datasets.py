@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
+    """Make input tables known to SQL text under their names."""
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def require_columns(rows: DataFrame, needed: Iterable[str], what: str) -> DataFrame:
     """Return the rows, or raise a ValueError that names every column they lack."""
     present = {name.lower() for name in rows.columns}
@@ -27,11 +34,17 @@ def require_columns(rows: DataFrame, needed: Iterable[str], what: str) -> DataFr
     return rows
 
 
-def from_query(
-    spark: SparkSession,
-    sql: str,
-    parameters: Mapping[str, Any] | None = None,
-    needed: Iterable[str] = (),
-) -> DataFrame:
-    """The rows of a caller's SQL text. `parameters` are bound to its `:name` markers."""
-    return require_columns(spark.sql(sql, args=dict(parameters or {})), needed, "the dataset")
+@dataclass(frozen=True)
+class Dataset:
+    """Rows defined by SQL text over the session's tables and views.
+
+    `parameters` are bound to its `:name` markers, for example to choose folds.
+    """
+
+    sql: str
+    parameters: Mapping[str, Any] = field(default_factory=dict)
+
+    def load(self, spark: SparkSession, needed: Iterable[str] = ()) -> DataFrame:
+        """The rows, or a ValueError if they lack a needed column."""
+        rows = spark.sql(self.sql, args=dict(self.parameters))
+        return require_columns(rows, needed, "the dataset")

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources import files
@@ -18,17 +18,6 @@ DELIVERY_NAME = re.compile(r"[A-Za-z0-9_.-]{1,128}")
 READY = "_READY-"
 
 
-def upsert_on(keys: Sequence[str]) -> Combine:
-    """Combine by letting changed rows take the place of stored rows with the same keys."""
-
-    def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(F.struct(*keys).alias("changed_key"))
-        kept = stored.join(changed, F.struct(*keys) == F.col("changed_key"), "left_anti")
-        return kept.unionByName(changes)
-
-    return upsert
-
-
 class MergeTable(SlicedTable):
     """A sliced table whose new content is computed from its old content.
 
@@ -37,9 +26,16 @@ class MergeTable(SlicedTable):
     swap. Either way no delivery is lost or counted twice.
     """
 
-    def merge(self, delivery: str | int, changes: DataFrame, combine: Combine) -> bool:
+    def merge(
+        self,
+        delivery: str | int,
+        changes: DataFrame,
+        combine: Combine,
+        slices: Collection[Any] | None = None,
+    ) -> bool:
         """Set the slices that `changes` touches to `combine(their stored rows, changes)`.
 
+        A caller who knows those `slices` saves a pass over the changes.
         Returns False, and changes nothing, if a delivery of this name was merged before.
         """
         if not DELIVERY_NAME.fullmatch(str(delivery)):
@@ -47,7 +43,7 @@ class MergeTable(SlicedTable):
         self.recover()
         if self.has_merged(delivery):
             return False
-        slices = self._slices_of(changes)
+        slices = slices or self._slices_of(changes)
         merged = combine(self.read(slices), changes)
         typed = merged.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         pending = replace_table(typed, self._pending_path).rows
@@ -91,3 +87,40 @@ class MergeTable(SlicedTable):
     def _swap_in(self, delivery: str | int, pending: DataFrame, slices: Collection[Any]) -> None:
         super().replace(pending, slices)
         files.touch(self.spark, self._receipt_path(delivery))
+
+
+class LatestRows:
+    """A stored table with one row per key: of all those delivered, the greatest by `precedence`.
+
+    The order of deliveries therefore makes no difference.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        precedence: Sequence[str],
+    ):
+        # Any sizeable delivery touches keys all over the table, so slicing would save nothing.
+        self._table = MergeTable(spark, path, f"{schema}, slice int", "slice")
+        self._keys = list(keys)
+        others = [name for name in self._table.schema.names if name not in (*keys, *precedence)]
+        self._values = [*precedence, *others]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._table.read().drop("slice")
+
+    def upsert(self, delivery: str | int, rows: DataFrame) -> bool:
+        """Update known keys and insert new ones. Returns False for a delivery merged before."""
+        return self._table.merge(delivery, rows.withColumn("slice", F.lit(0)), self._latest, [0])
+
+    def _latest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(changes)
+            .groupBy(self._keys)
+            .agg(F.max(F.struct(self._values)).alias("latest"))
+            .select(*self._keys, "latest.*")
+        )

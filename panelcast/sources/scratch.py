@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -14,8 +13,7 @@ from panelcast.sources import files
 from panelcast.sources.tables import Stored, replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+SCOPE_PROPERTY = "panelcast.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that lasts as long as the enclosing `scratch_scope` or the application."""
-    scope = _scope.get()
+    scope = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY)
     path = f"{scope or shared_folder(spark)}/panelcast-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, path)
     file_system.mkdirs(location)
@@ -46,12 +44,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     For jobs whose results are stored elsewhere, and for streams, which never exit.
     """
-    path = scratch_folder(spark)
-    token = _scope.set(path)
+    context = spark.sparkContext
+    enclosing, path = context.getLocalProperty(SCOPE_PROPERTY), scratch_folder(spark)
+    context.setLocalProperty(SCOPE_PROPERTY, path)
     try:
         yield
     finally:
-        _scope.reset(token)
+        context.setLocalProperty(SCOPE_PROPERTY, enclosing)
         file_system, location = files.locate(spark, path)
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)

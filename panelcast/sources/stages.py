@@ -57,27 +57,29 @@ class Stages:
         self._report = report
         self._marker = identity and f"_FINISHED-{hashlib.sha256(identity.encode()).hexdigest()}-"
 
-    def derive(
-        self, source: Callable[[], DataFrame], **steps: Callable[[DataFrame], DataFrame]
-    ) -> dict[str, DataFrame]:
-        """Store `step(source())` under each step's name. `source` is called at most once."""
-        stored = {name: found for name in steps if (found := self._finished(name))}
-        missing = [name for name in steps if name not in stored]
-        if missing:
-            rows = source()
-            stored |= replace_tables(self.folder, {name: steps[name](rows) for name in missing})
-        if self._marker:
-            for name in missing:
-                files.touch(self.spark, f"{self.folder}/{name}/{self._marker}{stored[name].count}")
-        for name in steps:
-            self.record(name, stored[name].count)
-        return {name: table.rows for name, table in stored.items()}
+    def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Store one stage and return it as read back. `build` is not called if it is reused."""
+        stored = self._finished(name) or replace_table(build(), f"{self.folder}/{name}")
+        return self._close(name, stored)
+
+    def keep_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Store independent stages side by side and return them as read back."""
+        stored = {name: found for name in tables if (found := self._finished(name))}
+        missing = {name: rows for name, rows in tables.items() if name not in stored}
+        stored |= replace_tables(self.folder, missing)
+        return {name: self._close(name, stored[name]) for name in tables}
 
     def record(self, name: str, row_count: int) -> None:
         """Note and report the size of a stage."""
         self.row_counts[name] = row_count
         self._report(name, row_count)
 
+    def _close(self, name: str, stored: Stored) -> DataFrame:
+        if self._marker:
+            files.touch(self.spark, f"{self.folder}/{name}/{self._marker}{stored.count}")
+        self.record(name, stored.count)
+        return stored.rows
+
     def _finished(self, name: str) -> Stored | None:
         path = f"{self.folder}/{name}"
         counts = self._marker and files.names_after(self.spark, path, self._marker)
