@@ -1,0 +1,199 @@
+"""Gradient boosting on histograms, with logistic loss (Chen and Guestrin 2016).
+
+Trees grow level by level from sums of gradients per node, feature and bin. Sums add up across any
+division of the rows, so the same steps serve rows in one task (`LocalRows`) and rows all over the
+cluster (`cluster_training.ClusterRows`). Several groups, each with its own model, grow in step.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple, Protocol
+
+import numpy as np
+
+from panelcast.operators.models.settings import Hyperparameters
+
+BINS = 64
+MISSING_BIN = BINS
+L2_PENALTY = 1.0
+MIN_CHILD_HESSIAN = 1.0
+MIN_GAIN = 1e-6
+# Gradients are multiples of this, which makes their sums exact and thus free of row order.
+GRADIENT_STEP = 2.0**-20
+
+# Rows whose bin is at most `cut` go to the node `yes`, others to the one after it. A leaf is its
+# own `yes` and `missing` and has a cut that no bin exceeds, so rows stay there.
+NODE = np.dtype(
+    [(name, np.intp) for name in ("group", "feature", "cut", "yes", "missing")] + [("leaf", float)]
+)
+
+
+def row_layout(feature_count: int) -> np.dtype:
+    """A training row whose features are replaced by their bins."""
+    flags = [("label", bool), ("held_out", bool)]
+    return np.dtype([("group", "i4"), *flags, ("margin", "f8"), ("bins", "u1", (feature_count,))])
+
+
+class Rows(Protocol):
+    """The training rows of numbered groups. Node g of a set of trees is the root for group g."""
+
+    def histograms(self, nodes: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
+        """Sums for the `wanted` nodes of the last level: [gradient or hessian, node, feature, bin]."""
+
+    def add_trees(self, nodes: np.ndarray, depth: int) -> None:
+        """Add each row's leaf in a finished set of trees to its margin."""
+
+    def losses(self, group_count: int) -> np.ndarray:
+        """Summed logistic loss: [group, training or held-out]."""
+
+
+class LocalRows:
+    """`Rows` in a task's memory."""
+
+    def __init__(self, rows: np.ndarray):
+        self.group, self.label, self.held_out, self.margin, self.bins = (
+            rows[name].copy() for name in rows.dtype.names
+        )
+        self._row_starts = np.arange(len(rows)) * self.bins.shape[1]
+        self._return_to_roots()
+
+    def histograms(self, nodes: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
+        self._descend(nodes, depth)
+        if self._gradients is None:
+            self._gradients = _gradients(self.margin, self.label) * ~self.held_out
+        shape = (len(wanted), self.bins.shape[1], BINS + 1)
+        first_cell = np.full(len(nodes), -1)
+        first_cell[wanted] = np.arange(len(wanted)) * shape[1] * shape[2]
+        first_cell = first_cell.take(self._node)
+        counted = np.flatnonzero(first_cell >= 0)
+        cells = first_cell.take(counted) + np.arange(shape[1])[:, None] * shape[2]
+        cells += self.bins.take(counted, axis=0).T
+        sums = [
+            np.bincount(cells.ravel(), np.tile(values.take(counted), shape[1]), np.prod(shape))
+            for values in self._gradients
+        ]
+        return np.array(sums, float).reshape(2, *shape)
+
+    def add_trees(self, nodes: np.ndarray, depth: int) -> None:
+        self._descend(nodes, depth)
+        self.margin += nodes["leaf"].take(self._node)
+        self._return_to_roots()
+
+    def losses(self, group_count: int) -> np.ndarray:
+        loss = np.logaddexp(0, np.where(self.label, -self.margin, self.margin))
+        return np.bincount(2 * self.group + self.held_out, loss, 2 * group_count).reshape(-1, 2)
+
+    def _return_to_roots(self) -> None:
+        self._node, self._depth, self._gradients = self.group.astype(np.intp), 0, None
+
+    def _descend(self, nodes: np.ndarray, depth: int) -> None:
+        for _ in range(self._depth, depth):
+            at = self._node
+            bins = self.bins.take(self._row_starts + nodes["feature"].take(at))
+            self._node = nodes["yes"].take(at) + (bins > nodes["cut"].take(at))
+            missing = np.flatnonzero(bins == MISSING_BIN)
+            self._node[missing] = nodes["missing"].take(at[missing])
+        self._depth = depth
+
+
+def _gradients(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
+    probability = (1 + np.tanh(margin / 2)) / 2
+    gradient = np.rint((probability - label) / GRADIENT_STEP)
+    hessian = np.maximum(np.rint(probability * (1 - probability) / GRADIENT_STEP), 1)
+    return np.array([gradient, hessian]) * GRADIENT_STEP
+
+
+class Splits(NamedTuple):
+    """The nodes worth splitting, by position among the histograms, and how to split each."""
+
+    position: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    missing_goes_no: np.ndarray
+    child_sums: np.ndarray
+
+
+def _best_splits(histograms: np.ndarray) -> Splits:
+    def score(sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + L2_PENALTY)
+
+    totals = histograms[:, :, 0].sum(axis=-1)
+    heavy = np.flatnonzero(totals[1] >= 2 * MIN_CHILD_HESSIAN)
+    histograms, totals = histograms[:, heavy], totals[:, heavy]
+    below, missing = histograms[..., : BINS - 1].cumsum(axis=-1), histograms[..., MISSING_BIN]
+    yes = np.stack([below + missing[..., None], below], axis=2)
+    no = totals[..., None, None, None] - yes
+    scores = (score(yes) + score(no)) * (np.minimum(yes[1], no[1]) >= MIN_CHILD_HESSIAN)
+
+    choices = scores.shape[1:]
+    best = scores.reshape(len(heavy), np.prod(choices)).argmax(axis=1)
+    chosen = np.array([np.arange(len(heavy)), *np.unravel_index(best, choices)])
+    node, direction, feature, cut = chosen[:, scores[tuple(chosen)] > score(totals) + MIN_GAIN]
+    yes, no = (sums[:, node, direction, feature, cut] for sums in (yes, no))
+    # Where no training value was missing, later ones follow the heavier branch.
+    goes_no = np.where(missing[1, node, feature] > 0, direction, no[1] > yes[1])
+    return Splits(heavy[node], feature, cut, goes_no, np.stack([yes, no], axis=-1))
+
+
+def _leaves(numbers: np.ndarray, groups: np.ndarray, sums: np.ndarray, eta: float) -> np.ndarray:
+    leaves = np.zeros(len(numbers), NODE)
+    leaves["group"], leaves["cut"] = groups, MISSING_BIN
+    leaves["yes"] = leaves["missing"] = numbers
+    leaves["leaf"] = -eta * sums[0] / (sums[1] + L2_PENALTY)
+    return leaves
+
+
+def _grow_trees(rows: Rows, growing: np.ndarray, settings: Hyperparameters) -> np.ndarray:
+    """Grow one tree for each group that is still `growing`, and add them to the rows' margins."""
+    roots, frontier = np.arange(len(growing)), np.flatnonzero(growing)
+    nodes = _leaves(roots, roots, np.zeros(2), settings.eta)
+    histograms = rows.histograms(nodes, 0, frontier)
+    nodes[frontier] = _leaves(frontier, frontier, histograms[:, :, 0].sum(axis=-1), settings.eta)
+    depth = 0
+    while len((splits := _best_splits(histograms)).position):
+        depth += 1
+        parents = frontier[splits.position]
+        children = len(nodes) + np.arange(2 * len(parents))
+        yes = children[::2]
+        nodes["feature"][parents], nodes["cut"][parents] = splits.feature, splits.cut
+        nodes["yes"][parents], nodes["missing"][parents] = yes, yes + splits.missing_goes_no
+        groups, sums = nodes["group"][parents].repeat(2), splits.child_sums.reshape(2, -1)
+        nodes = np.concatenate([nodes, _leaves(children, groups, sums, settings.eta)])
+        if depth == settings.max_depth:
+            break
+        # Only the lighter child's rows are summed. Its sibling has what is left of the parent's.
+        lighter = splits.child_sums[1].argmin(axis=1)
+        summed = rows.histograms(nodes, depth, yes + lighter)
+        histograms = np.concatenate([summed, histograms[:, splits.position] - summed], axis=1)
+        frontier = np.concatenate([yes + lighter, yes + 1 - lighter])
+    rows.add_trees(nodes, depth)
+    return nodes
+
+
+class Boosted(NamedTuple):
+    """The nodes of every set of trees, and per group how many trees were grown and are kept.
+
+    `losses` holds the mean losses [group, training or held-out, tree], if stopping needed them.
+    """
+
+    tree_sets: list[np.ndarray]
+    grown: np.ndarray
+    kept: np.ndarray
+    losses: np.ndarray
+
+
+def boost(rows: Rows, sizes: np.ndarray, settings: Hyperparameters) -> Boosted:
+    """Boost every group's classifier. `sizes` counts the rows: [group, training or held-out]."""
+    tree_sets = []
+    grown, kept = np.zeros((2, len(sizes)), int)
+    losses = np.zeros((*sizes.shape, settings.n_trees if settings.patience else 0))
+    growing = sizes[:, 0] > 0
+    while growing.any() and len(tree_sets) < settings.n_trees:
+        tree_sets.append(_grow_trees(rows, growing, settings))
+        grown[growing] = kept[growing] = count = len(tree_sets)
+        if settings.patience:
+            losses[..., count - 1] = rows.losses(len(sizes)) / np.maximum(sizes, 1)
+            watched = growing & (sizes[:, 1] > 0)
+            kept[watched] = losses[watched, 1, :count].argmin(axis=1) + 1
+            growing &= grown - kept < settings.patience
+    return Boosted(tree_sets, grown, kept, losses)
