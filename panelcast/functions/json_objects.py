@@ -15,14 +15,19 @@ def parse_object(text: Column, schema: str) -> Column:
     """Parse text as the struct type `schema`; null unless it is exactly one JSON object.
 
     Spark stops reading at an object's closing brace and keeps what it has of a cut-off text.
-    The text is therefore parsed inside an envelope whose last field must be reached.
+    The text is therefore parsed as the only item of a list, in an envelope whose last field must
+    be reached.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"content":'), text, F.lit(',"envelope_end":true}')),
-        f"content {schema}, envelope_end boolean",
+        F.concat(F.lit('{"items":['), text, F.lit('],"envelope_end":true}')),
+        f"items array<{schema}>, envelope_end boolean",
         STANDARD_JSON_ONLY,
     )
-    return let(envelope, lambda parsed: F.when(parsed["envelope_end"], parsed["content"]))
+
+    def only_item(parsed: Column) -> Column:
+        return F.when(parsed["envelope_end"] & (F.size(parsed["items"]) == 1), parsed["items"][0])
+
+    return let(envelope, only_item)
 
 
 def variant_number(value: Column, data_type: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.rates import rounded_rate
 from panelcast.operators.batches import leading_values, series_matrices, solve_each
 from panelcast.operators.forecast.fitting import Forecaster
+from panelcast.operators.methods.spikes import without_spikes
 
 MAX_DIFFERENCES = 2
 MAX_ORDER = 3
@@ -185,7 +186,7 @@ def _fit_batch(rates: pa.Array, steps: pa.Array) -> pa.Array:
     fits = np.zeros(len(rates), [*layout, ("variance", "f8"), ("aicc", "f8")])
     failed = np.ones(len(rates), bool)
     for positions, series in series_matrices(rates, WIDTH_STEP):
-        for name, values in _fit(series, most_steps).items():
+        for name, values in _fit(without_spikes(series), most_steps).items():
             fits[name][positions] = values
         failed[positions] = False
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.batches import leading_values, series_matrices, solve_each
 from panelcast.operators.forecast.fitting import Forecaster
+from panelcast.operators.methods.spikes import without_spikes
 
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_SPAN = 0.8
@@ -18,7 +19,9 @@ CHANGEPOINT_SCALE = 0.05
 WIDE_PRIOR_SCALE = 10.0
 YEARLY_HARMONICS = 3
 MIN_SEASONAL_MONTHS = 24
-MIN_NOISE_VARIANCE = 1e-8
+# A short series has about as many terms as months, so its residuals understate the noise. At
+# least half a percent of its scale is assumed, or the fit would follow mere rounding.
+MIN_NOISE_VARIANCE = 0.005**2
 REWEIGHTINGS = 8
 
 
@@ -58,7 +61,7 @@ def _fit_batch(rates: pa.Array, steps: pa.Array) -> pa.Array:
     counts = steps.to_numpy()
     forecasts = np.full((len(rates), counts.max(initial=0)), np.nan)
     for positions, series in series_matrices(rates):
-        forecasts[positions] = _forecast(series, forecasts.shape[1])
+        forecasts[positions] = _forecast(without_spikes(series), forecasts.shape[1])
     return pa.StructArray.from_arrays([leading_values(forecasts, counts)], ["forecast"])
 
 

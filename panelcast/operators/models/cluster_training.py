@@ -23,7 +23,7 @@ from panelcast.operators.models.settings import Hyperparameters
 from panelcast.operators.models.trees import BINS, LocalRows, boost, row_layout
 from panelcast.operators.numbering import number_rows
 from panelcast.sources.scratch import scratch_folder, scratch_scope
-from panelcast.sources.tables import replace_table
+from panelcast.sources.tables import read_back, replace_table
 
 # Groups are trained in waves whose trees have at most this many nodes, which bounds everything
 # that is collected or broadcast here.
@@ -49,7 +49,7 @@ def fit_across_cluster(
             with scratch_scope(spark):
                 fitted = pa.Table.from_batches([_fit_wave(rows, by, wave, settings)])
             spark.createDataFrame(fitted, schema).write.mode("append").parquet(folder)
-        results.append(spark.read.schema(schema).parquet(folder))
+        results.append(read_back(spark, folder, schema))
     return results
 
 

@@ -13,6 +13,8 @@ from panelcast.operators.models.scoring import predicted_class
 
 ERROR_METRICS = ("mae", "mse", "r2")
 
+# Losses are rounded so that equal models tie, in whatever order their rows were summed.
+LOSS_DECIMALS = 12
 # Each class's margins are summarised by this many quantiles, which puts the AUC within 0.003.
 AUC_QUANTILES = 500
 
@@ -39,7 +41,7 @@ def measure_errors(scored: DataFrame, by: Sequence[str], label: str) -> DataFram
             F.count("*").alias("num_rows"),
             F.count_if(F.col(label) == 1).alias("n_positive"),
             F.count_if(F.col(label) != predicted_class()).alias("n_errors"),
-            F.avg(loss).alias("log_loss"),
+            F.round(F.avg(loss), LOSS_DECIMALS).alias("log_loss"),
         )
         .withColumns(_error_metrics(*map(F.col, ("num_rows", "n_positive", "n_errors"))))
     )

@@ -20,6 +20,7 @@ from panelcast.operators.forecast.requests import ForecastRequest, read_requests
 from panelcast.operators.forecast.series import dense_history, prepare_series, rate_history
 from panelcast.operators.methods import CONTESTANTS
 from panelcast.plans.publishing import PublishedForecasts
+from panelcast.sources.datasets import is_path, open_source
 from panelcast.sources.files import files_version
 from panelcast.sources.scratch import scratch_scope
 from panelcast.sources.stages import Reporter, Stages, log_stage
@@ -55,12 +56,10 @@ def run_forecast(
     """
     spark = target.spark
     requests = [requests] if isinstance(requests, ForecastRequest) else list(requests)
-    facts, identity = source, None
-    if isinstance(source, str):
-        facts = spark.read.parquet(source)
+    facts, identity = check_source(open_source(spark, source), target.keys), None
+    if is_path(source):
         names = [forecaster.name for forecaster in forecasters]
         identity = repr((__version__, files_version(spark, source), target.keys, requests, names))
-    check_source(facts, target.keys)
 
     stages = Stages(spark, work_dir, identity, report)
     with scratch_scope(spark):

@@ -14,6 +14,7 @@ from panelcast.operators.forecast.calendar import series_calendar
 from panelcast.operators.forecast.contest import fallback_rows
 from panelcast.operators.forecast.panel import UNITS, check_source, monthly_totals, series_key
 from panelcast.operators.forecast.requests import ForecastRequest
+from panelcast.sources.files import literal
 from panelcast.sources.merging import MergeTable
 from panelcast.sources.schemas import MONTHLY_TOTALS, SERIES_KEY
 from panelcast.sources.tables import refuse_foreign_folder
@@ -83,7 +84,7 @@ def export_model_input(series: DataFrame, folder: str) -> DataFrame:
     rows = prepared.model_input(series).drop("budget_case")
     refuse_foreign_folder(series.sparkSession, folder)
     rows.write.csv(folder, mode="overwrite", header=True)
-    return series.sparkSession.read.csv(folder, rows.schema, header=True, mode="FAILFAST")
+    return series.sparkSession.read.csv(literal(folder), rows.schema, header=True, mode="FAILFAST")
 
 
 class MonthlyTotals:

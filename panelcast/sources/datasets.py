@@ -8,6 +8,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+CATALOG_PREFIX = "table:"
+
+
+def is_path(source: DataFrame | str) -> bool:
+    """Whether a source names Parquet files."""
+    return isinstance(source, str) and not source.startswith(CATALOG_PREFIX)
+
+
+def open_source(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    """The rows of a Parquet path, of `table:NAME` in the catalog, or of a DataFrame."""
+    if is_path(source):
+        return spark.read.parquet(source)
+    return spark.table(source.removeprefix(CATALOG_PREFIX)) if isinstance(source, str) else source
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: `<name>.parquet`, which may be a file or a folder."""

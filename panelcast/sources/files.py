@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers, which unlike its writers take brackets and stars as patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
-    file_system, location = locate(spark, f"{folder}/{pattern}")
+    file_system, location = locate(spark, f"{literal(folder)}/{pattern}")
     return file_system.globStatus(location) or []
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources import files
-from panelcast.sources.tables import SlicedTable, replace_table
+from panelcast.sources.tables import SlicedTable, read_back, replace_table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -59,7 +59,7 @@ class MergeTable(SlicedTable):
         """Finish a merge that was stopped after its result was complete."""
         for delivery in files.names_after(self.spark, self._pending_path, READY):
             if not self.has_merged(delivery):
-                pending = self.spark.read.schema(self.schema).parquet(self._pending_path)
+                pending = read_back(self.spark, self._pending_path, self.schema)
                 self._swap_in(delivery, pending, self._slices_of(pending))
 
     def append(self, rows: DataFrame) -> None:

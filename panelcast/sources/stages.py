@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources import files
-from panelcast.sources.tables import Stored, replace_table
+from panelcast.sources.tables import Stored, read_back, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -83,4 +83,4 @@ class Stages:
     def _finished(self, name: str) -> Stored | None:
         path = f"{self.folder}/{name}"
         counts = self._marker and files.names_after(self.spark, path, self._marker)
-        return Stored(self.spark.read.parquet(path), int(counts[0]), {}) if counts else None
+        return Stored(read_back(self.spark, path), int(counts[0]), {}) if counts else None

@@ -44,6 +44,11 @@ def _measured(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFram
     return rows.observe(observation, F.count("*").alias("count"), *named), observation
 
 
+def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a written table. A known schema saves Spark a look into its files."""
+    return spark.read.load(files.literal(path), "parquet", schema)
+
+
 def replace_table(rows: DataFrame, path: str, **measures: Column) -> Stored:
     """Write a table in place of any earlier one. `measures` are aggregated in the same pass."""
     spark = rows.sparkSession
@@ -51,7 +56,7 @@ def replace_table(rows: DataFrame, path: str, **measures: Column) -> Stored:
     measured, observation = _measured(rows, measures)
     measured.write.mode("overwrite").parquet(path)
     values = observation.get
-    return Stored(spark.read.schema(rows.schema).parquet(path), values.pop("count"), values)
+    return Stored(read_back(spark, path, rows.schema), values.pop("count"), values)
 
 
 class SlicedTable:
@@ -85,7 +90,7 @@ class SlicedTable:
         if self._sliced_by_text:
             fields.append(StructField(self._folder_column, StringType()))
         reader = self.spark.read.schema(StructType(fields)).option("basePath", self.path)
-        return reader.parquet(*paths).select(self.schema.names)
+        return reader.parquet(*map(files.literal, paths)).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their slices, creating the table if it is absent."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.sources import schemas
-from panelcast.sources.scratch import scratch_scope
+from panelcast.sources.scratch import materialize, scratch_scope
 
 # The tables that can arrive as files: their columns, and a number that tells a row's turn.
 ARRIVING_TABLES = {
@@ -29,9 +29,13 @@ class StreamJob(ABC):
 
     Progress is saved in the same folder as the result. Spark hands a batch over again after a
     stop, so `_store` must treat a batch number that it has seen before as the same batch.
+
+    Spark saves a stream's state as a side effect of computing the batch. If a job `keeps_state`,
+    each batch is therefore computed once and in full, whatever `_store` then does with it.
     """
 
     output_mode = "append"
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
@@ -55,7 +59,7 @@ class StreamJob(ABC):
 
         def store(batch: DataFrame, batch_no: int) -> None:
             with scratch_scope(self.spark):
-                self._store(batch, batch_no)
+                self._store(materialize(batch).rows if self.keeps_state else batch, batch_no)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

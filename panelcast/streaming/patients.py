@@ -58,6 +58,8 @@ class EvaluationStream(StreamJob):
     sides in Spark's state store. Run it with the RocksDB provider, which is not bound by the heap.
     """
 
+    keeps_state = True
+
     def __init__(
         self, spark: SparkSession, inbox: str, folder: str, models: DataFrame, spec: ModelSpec
     ):

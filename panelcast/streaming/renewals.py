@@ -78,6 +78,7 @@ class LateLoadsStream(StreamJob):
     """Per load day and product group, the rows that restate closed months."""
 
     output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
@@ -116,6 +117,7 @@ class ChampionStream(StreamJob):
     """Each registered series' best outside model, by the latest error that each has reported."""
 
     output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, register: DataFrame):
         super().__init__(spark, inbox, folder)
