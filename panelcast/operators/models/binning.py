@@ -8,26 +8,30 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from panelcast.operators.batches import leading_values, nested
 from panelcast.operators.models.artefacts import TREES
-from panelcast.operators.models.trees import BINS, MISSING_BIN, NODE, Boosted, row_layout
+from panelcast.operators.models.boosting import Boosted
+from panelcast.operators.models.histograms import BINS, MISSING_BIN, NODE, row_layout
 
 QUANTILE_LEVELS = np.linspace(0, 1, BINS)
 
 FITTED_COLUMNS = (
-    f"num_rows bigint, test_rows bigint, lowest array<double>, highest array<double>, "
+    "num_rows bigint, test_rows bigint, lowest array<double>, highest array<double>, "
     f"trees {TREES}, train_loss array<double>, test_loss array<double>"
 )
 
 
-def feature_matrix(rows: pa.RecordBatch) -> np.ndarray:
+def _feature_matrix(rows: pa.RecordBatch) -> np.ndarray:
     """The struct column `features` as [feature, row], with NaN for missing values."""
     return np.array([part.to_numpy(zero_copy_only=False) for part in rows["features"].flatten()])
 
 
-def exact_quantiles(values: np.ndarray) -> np.ndarray:
-    """The quantiles of [feature, row] values by nearest rank; 0 for a feature that has none."""
+def exact_quantiles(rows: pa.RecordBatch) -> np.ndarray:
+    """The quantiles of the rows' features by nearest rank; 0 for a feature without values."""
+    values = _feature_matrix(rows)
     ordered = np.sort(np.pad(values, ((0, 0), (0, 1)), constant_values=np.nan))
     ranks = np.ceil(QUANTILE_LEVELS * np.isfinite(values).sum(axis=1, keepdims=True)).astype(int)
     return np.nan_to_num(np.take_along_axis(ordered, np.maximum(ranks - 1, 0), axis=1))
@@ -45,7 +49,7 @@ def _thresholds(quantiles: np.ndarray) -> np.ndarray:
 
 def bin_rows(rows: pa.RecordBatch, group: int, quantiles: np.ndarray) -> np.ndarray:
     """One group's rows (features, label, held_out) in the layout that trees are grown on."""
-    scaled = min_max_scale(feature_matrix(rows), quantiles[:, :1], quantiles[:, -1:])
+    scaled = min_max_scale(_feature_matrix(rows), quantiles[:, :1], quantiles[:, -1:])
     binned = np.zeros(len(rows), row_layout(len(quantiles)))
     binned["group"] = group
     for flag in ("label", "held_out"):
@@ -56,6 +60,11 @@ def bin_rows(rows: pa.RecordBatch, group: int, quantiles: np.ndarray) -> np.ndar
     return binned
 
 
+def fitted_schema(rows: DataFrame, by: list[str]) -> StructType:
+    """The schema of `fitted_batch` for groups of these rows."""
+    return StructType([*rows.select(by).schema, *StructType.fromDDL(FITTED_COLUMNS)])
+
+
 def fitted_batch(
     keys: pa.RecordBatch, sizes: np.ndarray, quantiles: np.ndarray, boosted: Boosted
 ) -> pa.RecordBatch:

@@ -1,166 +1,209 @@
 """Training groups that are too large for one task.
 
-Their rows are never shuffled. They are binned where they lie and stored as compact blocks. Each
-tree level is then one aggregation: tasks sum the gradients of their blocks per node, feature and
-bin, and Spark adds up those sums. The size of that result does not depend on the number of rows.
+Their rows are spread evenly, binned, and stored as compact blocks. A pass is then one aggregation:
+tasks sum their blocks into a histogram per node, the histograms are shuffled and added up by node,
+and only each node's best split comes back.
+
+Passes are costly, so a tree does not wait for the one before it: it follows one level behind, and
+a hundred trees take about a hundred passes instead of six hundred. Every choice rests on all rows.
+Upper splits are chosen before the last few trees have their deepest levels; the last level is not.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from panelcast.operators.balance import fill_cores
-from panelcast.operators.models import binning
+from panelcast.operators.balance import join_lookup
+from panelcast.operators.models.binning import (
+    QUANTILE_LEVELS,
+    bin_rows,
+    fitted_batch,
+    fitted_schema,
+)
+from panelcast.operators.models.boosting import TreeSet, boost
+from panelcast.operators.models.histograms import BINS, SPLIT, BinnedRows, best_splits, row_layout
 from panelcast.operators.models.settings import Hyperparameters
-from panelcast.operators.models.trees import BINS, LocalRows, boost, row_layout
 from panelcast.operators.numbering import number_rows
-from panelcast.sources.scratch import scratch_folder, scratch_scope
+from panelcast.sources.scratch import materialize, scratch_folder, scratch_scope
 from panelcast.sources.tables import read_back, replace_table
 
 # Groups are trained in waves whose trees have at most this many nodes, which bounds everything
-# that is collected or broadcast here.
+# that is collected or sent to the tasks here.
 NODES_PER_WAVE = 2_000_000
-ROWS_PER_BLOCK = 10_000
+BATCHES_PER_BLOCK = 5
 # Margins are stored after this many trees; until then every pass walks those trees again.
-TREES_PER_CHECKPOINT = 3
+TREES_PER_CHECKPOINT = 8
+
+BLOCKS = "block binary"
+SUMS = "slot bigint, sums binary"
+
+Batches = Iterable[pa.RecordBatch]
+SlotSums = Iterable[tuple[int, np.ndarray]]
 
 
 def fit_across_cluster(
-    rows: DataFrame, by: list[str], candidates: Sequence[Hyperparameters], schema: StructType
+    rows: DataFrame, groups: DataFrame, candidates: Sequence[Hyperparameters], tasks: int
 ) -> list[DataFrame]:
-    """For each candidate, a row of `schema` per group of the rows (features, label, held_out)."""
-    spark = rows.sparkSession
-    profiles = number_rows(_profile(rows, by), by, "group_no")
-    results = []
-    for settings in candidates:
-        folder = f"{scratch_folder(spark)}/fitted"
-        wave_size = max(NODES_PER_WAVE // (settings.n_trees << settings.max_depth + 1), 1)
-        for first in range(1, profiles.count + 1, wave_size):
-            wave = profiles.rows.withColumn("group_no", F.col("group_no") - first)
-            wave = wave.where(F.col("group_no").between(0, wave_size - 1))
-            with scratch_scope(spark):
-                fitted = pa.Table.from_batches([_fit_wave(rows, by, wave, settings)])
-            spark.createDataFrame(fitted, schema).write.mode("append").parquet(folder)
-        results.append(read_back(spark, folder, schema))
-    return results
-
-
-def _profile(rows: DataFrame, by: list[str]) -> DataFrame:
+    """For each candidate, a fitted row for each of the `groups` of (features, label, held_out)."""
+    spark, by = rows.sparkSession, groups.columns
+    schema = fitted_schema(rows, by)
+    folders = [f"{scratch_folder(spark)}/fitted" for _ in candidates]
+    with scratch_scope(spark):
+        numbered = number_rows(groups, by, "group_no")
+        # Stored in order of their groups, so that a wave reads only its own part of the files.
+        members = materialize(
+            join_lookup(rows, numbered.rows, by)
+            .withColumn("salt", F.hash("features", F.spark_partition_id()))
+            .repartitionByRange(tasks, "group_no", "salt")
+            .sortWithinPartitions("group_no")
+        ).rows
+        profiles = materialize(_profile(members, by)).rows
+        for settings, folder in zip(candidates, folders, strict=True):
+            wave_size = max(NODES_PER_WAVE // (settings.n_trees * 2 ** (settings.max_depth + 1)), 1)
+            for first in range(1, numbered.count + 1, wave_size):
+                in_wave = F.col("group_no").between(first, first + wave_size - 1)
+                fitted = _fit_wave(members.where(in_wave), profiles.where(in_wave), by, settings)
+                spark.createDataFrame(pa.table(fitted), schema).write.mode("append").parquet(folder)
+    return [read_back(spark, folder, schema) for folder in folders]
+
+
+def _profile(members: DataFrame, by: list[str]) -> DataFrame:
     """Per group, its numbers of training and held-out rows and the quantiles of the former."""
     trains = ~F.col("held_out")
-    levels = F.lit(binning.QUANTILE_LEVELS)
     quantiles = [
         F.coalesce(
-            F.percentile_approx(F.when(trains, F.col("features")[name]), levels),
+            F.percentile_approx(F.when(trains, F.col("features")[name]), F.lit(QUANTILE_LEVELS)),
             F.array_repeat(F.lit(0.0), BINS),
         )
-        for name in rows.schema["features"].dataType.names
+        for name in members.schema["features"].dataType.names
     ]
-    return rows.groupBy(by).agg(
+    return members.groupBy("group_no", *by).agg(
         F.array(F.count_if(trains), F.count_if(~trains)).alias("sizes"),
         F.array(quantiles).alias("quantiles"),
     )
 
 
 def _fit_wave(
-    rows: DataFrame, by: list[str], wave: DataFrame, settings: Hyperparameters
+    members: DataFrame, profiles: DataFrame, by: list[str], settings: Hyperparameters
 ) -> pa.RecordBatch:
-    (profiles,) = wave.toArrow().sort_by("group_no").combine_chunks().to_batches()
-    sizes, quantiles = (np.array(profiles[name].to_pylist()) for name in ("sizes", "quantiles"))
+    (wave,) = profiles.toArrow().sort_by("group_no").combine_chunks().to_batches()
+    sizes, quantiles = (np.array(wave[name].to_pylist()) for name in ("sizes", "quantiles"))
+    first = wave["group_no"][0].as_py()
 
-    def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            groups = batch["group_no"].to_numpy()
-            binned = [
-                binning.bin_rows(batch.filter(groups == group), group, quantiles[group])
-                for group in np.unique(groups)
-            ]
-            yield _as_blocks(np.concatenate(binned))
+    def to_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.concat_batches, batched(batches, BATCHES_PER_BLOCK)):
+            groups = rows["group_no"].to_numpy() - first
+            for group in np.unique(groups):
+                yield _as_block(bin_rows(rows.filter(groups == group), group, quantiles[group]))
 
-    members = fill_cores(rows).join(F.broadcast(wave.select(*by, "group_no")), by).drop(*by)
-    blocks = members.mapInArrow(to_blocks, "block binary")
-    with closing(ClusterRows(blocks, quantiles.shape[1])) as cluster_rows:
-        boosted = boost(cluster_rows, sizes, settings)
-    return binning.fitted_batch(profiles.select(by), sizes, quantiles, boosted)
+    blocks = members.drop(*by, "salt").mapInArrow(to_blocks, BLOCKS)
+    with (
+        scratch_scope(members.sparkSession),
+        closing(ClusterRows(blocks, quantiles.shape[1], settings.max_depth)) as rows,
+    ):
+        boosted = boost(rows, sizes, settings)
+    return fitted_batch(wave.select(by), sizes, quantiles, boosted)
 
 
 class ClusterRows:
-    """`trees.Rows` as blocks in the shared folder, from which a lost executor's are read again."""
+    """`boosting.TrainingRows` as blocks of one group each.
+
+    They are cached, and also kept in the shared folder in case an executor is lost.
+    """
 
-    def __init__(self, blocks: DataFrame, feature_count: int):
+    def __init__(self, blocks: DataFrame, feature_count: int, overlap: int):
+        self.overlap = overlap
         folder = scratch_folder(blocks.sparkSession)
         self._paths = [f"{folder}/even", f"{folder}/odd"]
         self._feature_count = feature_count
-        self._unsaved_trees: list[tuple[np.ndarray, int]] = []
+        self._unsaved: list[TreeSet] = []
         self._blocks = replace_table(blocks, self._paths[0]).rows.persist()
 
-    def histograms(self, nodes: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
-        shape = (2, len(wanted), self._feature_count, BINS + 1)
-        return self._sum(lambda rows: rows.histograms(nodes, depth, wanted), shape)
+    def best_splits(self, growing: Sequence[TreeSet]) -> list[np.ndarray]:
+        starts = np.cumsum([0, *(len(trees.frontier) for trees in growing)])
+        shape = (-1, 2, self._feature_count, BINS + 1)
+
+        def histograms(rows: BinnedRows) -> SlotSums:
+            for start, trees in zip(starts, growing):
+                own = np.flatnonzero(trees.nodes["group"][trees.frontier] == rows.group[0])
+                at = rows.descend(trees.nodes, rows.group, trees.depth)
+                slots = trees.slots(trees.frontier[own]).take(at)
+                yield from zip(start + own, rows.histograms(rows.gradients(), slots, len(own)))
+                rows.margin += trees.nodes["leaf"].take(at)
+
+        splits = self._aggregate(histograms, lambda sums: best_splits(sums.reshape(shape)))
+        return np.split(np.frombuffer(splits, SPLIT), starts[1:-1])
 
     def losses(self, group_count: int) -> np.ndarray:
-        return self._sum(lambda rows: rows.losses(group_count), (group_count, 2))
+        def own_losses(rows: BinnedRows) -> SlotSums:
+            yield rows.group[0], rows.losses(group_count)[rows.group[0]]
+
+        return np.frombuffer(self._aggregate(own_losses, np.asarray)).reshape(group_count, 2)
 
-    def add_trees(self, nodes: np.ndarray, depth: int) -> None:
-        self._unsaved_trees.append((nodes, depth))
-        if len(self._unsaved_trees) < TREES_PER_CHECKPOINT:
+    def add_trees(self, trees: TreeSet) -> None:
+        self._unsaved.append(trees)
+        if len(self._unsaved) < TREES_PER_CHECKPOINT:
             return
         load = self._loader()
-        advanced = self._blocks.mapInArrow(
-            lambda batches: (_as_blocks(load(batch)) for batch in batches), "block binary"
-        )
+        advanced = self._blocks.mapInArrow(lambda batches: map(_as_block, load(batches)), BLOCKS)
         self._paths.reverse()
         saved = replace_table(advanced, self._paths[0]).rows
         self.close()
-        self._blocks, self._unsaved_trees = saved.persist(), []
+        self._blocks, self._unsaved = saved.persist(), []
 
     def close(self) -> None:
         """Free the cached blocks."""
         self._blocks.unpersist()
 
-    def _loader(self) -> Callable[[pa.RecordBatch], np.ndarray]:
-        """A task function that unpacks a batch of blocks and brings their margins up to date."""
-        layout, unsaved_trees = row_layout(self._feature_count), list(self._unsaved_trees)
+    def _loader(self) -> Callable[[Batches], Iterator[np.ndarray]]:
+        """A task function that unpacks blocks and brings their margins up to date."""
+        layout, unsaved = row_layout(self._feature_count), list(self._unsaved)
 
-        def load(batch: pa.RecordBatch) -> np.ndarray:
-            rows = np.frombuffer(bytearray().join(batch["block"].to_pylist()), layout)
-            walker = LocalRows(rows)
-            for trees in unsaved_trees:
-                walker.add_trees(*trees)
-            rows["margin"] = walker.margin
-            return rows
+        def load(batches: Batches) -> Iterator[np.ndarray]:
+            for block in (block for batch in batches for block in batch["block"]):
+                stored = np.frombuffer(bytearray(block.as_buffer()), layout)
+                rows = BinnedRows(stored)
+                for nodes, depth, _ in unsaved:
+                    stored["margin"] += nodes["leaf"].take(rows.descend(nodes, rows.group, depth))
+                yield stored
 
         return load
 
-    def _sum(self, measure: Callable[[LocalRows], np.ndarray], shape: Sequence[int]) -> np.ndarray:
-        load, size = self._loader(), math.prod(shape)
+    def _aggregate(
+        self, measure: Callable[[BinnedRows], SlotSums], finish: Callable[[np.ndarray], np.ndarray]
+    ) -> bytes:
+        """Add up every block's measures by slot, and collect `finish` of them in slot order."""
+        load = self._loader()
 
-        def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (measure(LocalRows(load(batch))).ravel() for batch in batches)
-            sums = sum(parts, np.zeros(size))
-            cells = np.flatnonzero(sums)
-            yield pa.record_batch({"cell": cells, "value": sums[cells]})
+        def within_task(batches: Batches) -> Iterator[pa.RecordBatch]:
+            parts = (part for block in load(batches) for part in measure(BinnedRows(block)))
+            return _add_up(parts, np.asarray)
 
-        cells = (
-            self._blocks.mapInArrow(partial_sums, "cell bigint, value double")
-            .groupBy("cell")
-            .sum("value")
-            .toArrow()
-        )
-        totals = np.zeros(size)
-        totals[cells[0].to_numpy()] = cells[1].to_numpy()
-        return totals.reshape(shape)
+        def across_tasks(batches: Batches) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            return _add_up(((row["slot"], np.frombuffer(row["sums"])) for row in rows), finish)
+
+        partial_sums = self._blocks.mapInArrow(within_task, SUMS)
+        results = partial_sums.repartition("slot").mapInArrow(across_tasks, SUMS).toArrow()
+        return b"".join(results.sort_by("slot")["sums"].to_pylist())
+
+
+def _add_up(parts: SlotSums, finish: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(float)
+    for slot, sums in parts:
+        totals[slot] += sums
+    if totals:
+        results = finish(np.array(list(totals.values())))
+        yield pa.record_batch({"slot": list(totals), "sums": [row.tobytes() for row in results]})
 
 
-def _as_blocks(rows: np.ndarray) -> pa.RecordBatch:
-    starts = range(0, len(rows), ROWS_PER_BLOCK)
-    blocks = [rows[start : start + ROWS_PER_BLOCK].tobytes() for start in starts]
-    return pa.record_batch({"block": pa.array(blocks, pa.binary())})
+def _as_block(rows: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": [rows.tobytes()]})

@@ -1,33 +1,28 @@
 """Training a scaler and a boosted-tree classifier for every group, whatever its size.
 
-Groups are counted first. Those that fit a task are packed into evenly loaded tasks and trained
-there. Larger ones are never brought together: see `cluster_training`. Both ways use every row.
+Groups are counted first. Small ones go to `task_training`. Large ones are never brought together
+and go to `cluster_training`. Both use every row and give the same kind of model.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
-from itertools import pairwise
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelcast.operators.balance import core_count, join_lookup
-from panelcast.operators.grouped import map_group_packs
-from panelcast.operators.models import binning
 from panelcast.operators.models.artefacts import to_artefact
 from panelcast.operators.models.cluster_training import fit_across_cluster
 from panelcast.operators.models.settings import Hyperparameters, ModelSpec
-from panelcast.operators.models.trees import LocalRows, boost
+from panelcast.operators.models.task_training import fit_in_tasks
 from panelcast.sources.scratch import materialize
 
-# The most feature values of one group that a task trains on: two million rows of eight features.
-TASK_VALUES = 16_000_000
+# The largest group that one task trains on. Beyond it, spreading the work repays the extra passes.
+MAX_TASK_GROUP_ROWS = 1_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 def train_models(
@@ -36,7 +31,7 @@ def train_models(
     candidates: Sequence[Hyperparameters],
     by: Sequence[str] = ("partition_id",),
     held_out: Column | None = None,
-    task_values: int = TASK_VALUES,
+    max_task_group_rows: int = MAX_TASK_GROUP_ROWS,
 ) -> DataFrame:
     """Train and store a model per group of labelled rows and per candidate setting.
 
@@ -56,43 +51,23 @@ def train_models(
             (F.lit(False) if held_out is None else held_out.eqNullSafe(True)).alias("held_out"),
         )
     )
-    schema = StructType([*rows.select(by).schema, *StructType.fromDDL(binning.FITTED_COLUMNS)])
-    task_rows = max(task_values // len(spec.features), 1)
-    small, small_count, fits = prepared.rows, prepared.count, []
 
-    if prepared.count > task_rows:
+    def tasks_for(row_count: int) -> int:
+        return max(core_count(rows), math.ceil(row_count / ROWS_PER_TASK))
+
+    small, large_rows, fits = prepared.rows, 0, []
+    if prepared.count > max_task_group_rows:
         sizes = prepared.rows.groupBy(by).count()
-        large = materialize(sizes.where(F.col("count") > task_rows), members=F.sum("count"))
+        large = materialize(sizes.where(F.col("count") > max_task_group_rows), size=F.sum("count"))
         if large.count:
-            members = join_lookup(prepared.rows, large.rows, by, "left_semi")
-            fits += enumerate(fit_across_cluster(members, by, candidates, schema))
-            small = join_lookup(prepared.rows, large.rows, by, "left_anti")
-            small_count -= large.measures["members"]
-
-    # Ranges are balanced by row count, and never split a group.
-    packed = small.repartitionByRange(max(core_count(rows), math.ceil(small_count / task_rows)), by)
-    for number, settings in enumerate(candidates):
-        fit = partial(_fit_pack, by=by, settings=settings)
-        fits.append((number, map_group_packs(packed, by, fit, schema)))
+            groups, large_rows = large.rows.select(by), large.measures["size"]
+            fits += enumerate(fit_across_cluster(small, groups, candidates, tasks_for(large_rows)))
+            small = join_lookup(small, groups, by, "left_anti")
+    fits += enumerate(fit_in_tasks(small, by, candidates, tasks_for(prepared.count - large_rows)))
     models = [_as_models(fitted, by, spec, number, candidates[number]) for number, fitted in fits]
     return materialize(reduce(DataFrame.union, models)).rows
 
 
-def _fit_pack(
-    pack: pa.RecordBatch, bounds: np.ndarray, by: list[str], settings: Hyperparameters
-) -> pa.RecordBatch:
-    sizes, quantiles, binned = [], [], []
-    for group, (start, end) in enumerate(pairwise(bounds)):
-        rows = pack[start:end]
-        held_out = rows["held_out"].to_numpy(zero_copy_only=False)
-        sizes.append(np.bincount(held_out, minlength=2))
-        quantiles.append(binning.exact_quantiles(binning.feature_matrix(rows.filter(~held_out))))
-        binned.append(binning.bin_rows(rows, group, quantiles[-1]))
-    boosted = boost(LocalRows(np.concatenate(binned)), np.array(sizes), settings)
-    keys = pack.select(by).take(bounds[:-1])
-    return binning.fitted_batch(keys, np.array(sizes), np.array(quantiles), boosted)
-
-
 def _as_models(
     fitted: DataFrame, by: list[str], spec: ModelSpec, setting_no: int, settings: Hyperparameters
 ) -> DataFrame:

@@ -104,17 +104,42 @@ def test_tiny_and_odd_partitions_get_sound_models(spark):
     assert {(scaler["min"], scaler["max"]) for scaler in parsed["no values"]["features"]} == {(0, 0)}
 
 
+@pytest.fixture
+def one_tree_at_a_time(monkeypatch):
+    """Makes the cluster finish each tree before it starts the next, as a task does."""
+    cluster_rows = cluster_training.ClusterRows
+    monkeypatch.setattr(
+        cluster_training, "ClusterRows", lambda blocks, width, _: cluster_rows(blocks, width, 1)
+    )
+
+
+@pytest.mark.usefixtures("one_tree_at_a_time", "small_batches")
 def test_training_across_the_cluster_gives_the_same_models(spark, monkeypatch):
     sizes = {"hot": 900, "large": 400, "larger": 500, "small": 60}
     rows = [row for name, count in sizes.items() for row in noisy_rows(name, count, count)]
     in_tasks = train(spark, rows)
     assert max(map(depth, json.loads(in_tasks["hot"].model_artefact)["trees"])) == 3
-    # Small enough to need two waves for the three large partitions.
+    # The three large partitions then need two waves, and their margins are stored on the way.
     monkeypatch.setattr(cluster_training, "NODES_PER_WAVE", 128)
-    assert train(spark, rows, task_values=200) == in_tasks
+    monkeypatch.setattr(cluster_training, "TREES_PER_CHECKPOINT", 2)
+    assert train(spark, rows, max_task_group_rows=100) == in_tasks
+
+
+def test_overlapping_trees_predict_as_well_and_track_their_loss(spark):
+    rows, settings = noisy_rows("p", 4000, seed=6), Hyperparameters(0.2, 4, n_trees=12, patience=12)
+    in_task, overlapping = (
+        train(spark, rows, settings, held_out=F.col("is_test"), max_task_group_rows=limit)["p"]
+        for limit in (4000, 3999)
+    )
+    assert overlapping.model_artefact != in_task.model_artefact
+    assert overlapping.test_loss == pytest.approx(in_task.test_loss, rel=0.01)
+    held_out = [row for row in rows if row["is_test"]]
+    against = [margin(overlapping.model_artefact, row) * (1 - 2 * row["y"]) for row in held_out]
+    assert min(overlapping.test_loss) == pytest.approx(np.logaddexp(0, against).mean())
 
 
-@pytest.mark.parametrize("options", [{}, {"task_values": 200}], ids=["in tasks", "across the cluster"])
+@pytest.mark.usefixtures("one_tree_at_a_time")
+@pytest.mark.parametrize("options", [{}, {"max_task_group_rows": 100}], ids=["task", "cluster"])
 def test_boosting_stops_once_held_out_rows_stop_gaining(spark, options):
     rows = noisy_rows("p", 120, seed=3)
     rows.append(rows[0] | {"b": 1000.0})
