@@ -19,18 +19,21 @@ from panelcast.plans import forecasting, intake, modelling, preparation
 from panelcast.plans.model_tables import ModelStore, PredictionStore
 from panelcast.plans.publishing import PublishedForecasts
 from panelcast.session import build_session
-from panelcast.sources.datasets import Dataset, open_source
+from panelcast.sources.datasets import CATALOG_PREFIX, Dataset, is_path, open_source
 from panelcast.sources.schemas import SERIES_KEY
-from panelcast.sources.tables import replace_table
+from panelcast.sources.tables import replace_catalog_table, replace_table
 
 FORECASTERS = {forecaster.name: forecaster for forecaster in (*CONTESTANTS, *BASELINES)}
 
 
 def prepare_panel(spark: SparkSession, args: Namespace) -> None:
-    """Roll raw units up to the monthly panel."""
+    """Roll raw units up to the monthly panel, in a folder or a catalog table bucketed by key."""
     facts = open_source(spark, args.source)
     panel = preparation.prepare_panel(facts, args.cutoff, args.horizon, args.keys)
-    replace_table(panel, args.output)
+    if is_path(args.output):
+        replace_table(panel, args.output)
+    else:
+        replace_catalog_table(panel, args.output.removeprefix(CATALOG_PREFIX), args.keys)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:

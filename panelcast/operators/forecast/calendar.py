@@ -40,7 +40,9 @@ def series_calendar(series: DataFrame) -> DataFrame:
     return _calendar(series.sparkSession, *(bounds or (None, None, 0)))
 
 
-def _calendar(spark: SparkSession, start: int | None, origin: int | None, horizon: int) -> DataFrame:
+def _calendar(
+    spark: SparkSession, start: int | None, origin: int | None, horizon: int
+) -> DataFrame:
     if start is None:
         start = origin = horizon = 0
     month = F.col("id").cast("int")

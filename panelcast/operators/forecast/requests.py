@@ -29,9 +29,12 @@ def parse_cutoff(cutoff: date | str | None) -> date:
     return cutoff
 
 
-def _check_months(name: str, value: int | None, most: int) -> None:
-    if not isinstance(value, int) or not 1 <= value <= most:
-        raise ValueError(f"{name} {value!r} is not 1 to {most} months")
+def check_lengths(horizon: int | None, valid_months: int | None) -> None:
+    """Raise unless both are plausible numbers of months."""
+    limits = (("horizon", horizon, MAX_HORIZON), ("valid_months", valid_months, MAX_VALID_MONTHS))
+    for name, value, most in limits:
+        if not isinstance(value, int) or not 1 <= value <= most:
+            raise ValueError(f"{name} {value!r} is not 1 to {most}")
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,7 @@ class ForecastRequest:
             object.__setattr__(self, "budget_case", int(f"{self.cutoff:%Y%m}0"))
         if not isinstance(self.budget_case, int):
             raise ValueError(f"budget case {self.budget_case!r} is no integer")
-        _check_months("horizon", self.horizon, MAX_HORIZON)
-        _check_months("validation length", self.valid_months, MAX_VALID_MONTHS)
+        check_lengths(self.horizon, self.valid_months)
 
     @property
     def cutoff_month(self) -> int:

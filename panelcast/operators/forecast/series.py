@@ -85,18 +85,31 @@ def series_from_units(
         return F.element_at(F.lit(list(values)).cast(f"array<{data_type}>"), position)
 
     sizes, panel_starts, calendar_starts, origins = zip(*stored.measures["extents"], strict=True)
-    length = F.when(F.col("has_full_key"), by_case(origins) - _month_at("history", 1))
     columns = {
         "panel_start": by_case(panel_starts),
         "calendar_start": by_case(calendar_starts),
         "origin": by_case(origins),
-        "dense_months": F.coalesce(length, F.lit(0)).cast("bigint"),
+        "dense_months": _months_until(by_case(origins)),
     }
     if numbered:
         columns["series_id"] = F.col("series_id") - by_case(accumulate(sizes, initial=0), "bigint")
     return stored.rows.withColumns(columns)
 
 
+def with_origin(series: DataFrame, origin_t: int | None) -> DataFrame:
+    """Series to be fitted from another origin: later history is cut off, lacking months filled."""
+    origin = F.col("calendar_start") + origin_t - 1
+    history = F.filter("history", lambda entry: entry["month"] < origin)
+    return series.withColumns(
+        {"origin": origin, "history": history, "dense_months": _months_until(origin)}
+    )
+
+
+def _months_until(origin: Column) -> Column:
+    length = F.when(F.col("has_full_key"), origin - _month_at("history", 1))
+    return F.greatest(length, F.lit(0)).cast("bigint")
+
+
 def _one_row_per_series(units: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum the units of each series into `months`, an ordered array with an entry per month.
 
@@ -117,7 +130,7 @@ def _one_row_per_series(units: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.array([F.expr(entry(month)) for month in range(12)]).alias("months"))
     )
     return years.groupBy("series_key").agg(
-        F.sort_array(F.flatten(F.collect_list(F.array_compact("months")))).alias("months"),
+        F.sort_array(F.array_compact(F.flatten(F.collect_list("months")))).alias("months"),
         has_full_key([f"series_key.{key}" for key in keys]).alias("has_full_key"),
     )
 

@@ -47,6 +47,7 @@ SUMS = "slot bigint, sums binary"
 
 Batches = Iterable[pa.RecordBatch]
 SlotSums = Iterable[tuple[int, np.ndarray]]
+Finish = Callable[[np.ndarray], np.ndarray]
 
 
 def fit_across_cluster(
@@ -177,9 +178,7 @@ class ClusterRows:
 
         return load
 
-    def _aggregate(
-        self, measure: Callable[[BinnedRows], SlotSums], finish: Callable[[np.ndarray], np.ndarray]
-    ) -> bytes:
+    def _aggregate(self, measure: Callable[[BinnedRows], SlotSums], finish: Finish) -> bytes:
         """Add up every block's measures by slot, and collect `finish` of them in slot order."""
         load = self._loader()
 
@@ -196,7 +195,7 @@ class ClusterRows:
         return b"".join(results.sort_by("slot")["sums"].to_pylist())
 
 
-def _add_up(parts: SlotSums, finish: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _add_up(parts: SlotSums, finish: Finish) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(float)
     for slot, sums in parts:
         totals[slot] += sums

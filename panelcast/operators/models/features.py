@@ -21,7 +21,7 @@ def number_within_partitions(rows: DataFrame, spec: ModelSpec) -> DataFrame:
 
     All rows are numbered in one distributed order, from which each partition's start is taken off.
     """
-    partitioned = rows.withColumn("partition_id", spec.partition_id())
+    partitioned = spec.partitioned(rows)
     numbered = number_rows(partitioned, ["partition_id", spec.id_column], "n_row").rows
     numbered = numbered.withColumn("_partition", F.struct("partition_id"))
     extents = numbered.groupBy("_partition").agg(
@@ -56,7 +56,7 @@ def scale_features(rows: DataFrame, ranges: DataFrame, spec: ModelSpec) -> DataF
         above = spec.shifted(name) - lowest
         return F.when(highest > lowest, above / (highest - lowest)).when(above.isNotNull(), 0.0)
 
-    partitioned = rows.withColumn("partition_id", spec.partition_id())
+    partitioned = spec.partitioned(rows)
     return (
         join_lookup(partitioned, ranges, ["partition_id"], "left")
         .withColumns({name: scaled(name) for name in spec.features})

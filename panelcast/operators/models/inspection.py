@@ -29,7 +29,8 @@ def metadata_report(models: DataFrame) -> DataFrame:
     metadata = F.col("metadata")
     settings = metadata["hyper_parameters"]
     stated_rows = variant_number(metadata["num_rows"], "bigint")
-    return models.withColumn("metadata", parse_object(F.col("partition_metadata"), METADATA)).select(
+    parsed = models.withColumn("metadata", parse_object(F.col("partition_metadata"), METADATA))
+    return parsed.select(
         "partition_id",
         "model_version",
         "num_rows",

@@ -30,7 +30,7 @@ def cross_validate(
     fold_column: str = "fold_id",
 ) -> DataFrame:
     """Per partition and fold, the errors of a model trained on the partition's other folds."""
-    rows = rows.where(F.col(fold_column).isin(*folds)).withColumn("partition_id", spec.partition_id())
+    rows = spec.partitioned(rows.where(F.col(fold_column).isin(*folds)))
     other_folds = F.array_remove(F.lit(list(folds)), F.col(fold_column))
     training = rows.withColumn(fold_column, F.explode(other_folds))
     models = train_models(training, spec, [settings], ["partition_id", fold_column])
@@ -54,11 +54,13 @@ def rank_settings(
 
     Ties go to the shallower trees, then to the smaller learning rate.
     """
-    models = train_models(training.withColumn("partition_id", spec.partition_id()), spec, candidates)
-    trials = test.withColumn("partition_id", spec.partition_id()).withColumn(
+    models = train_models(spec.partitioned(training), spec, candidates)
+    trials = spec.partitioned(test).withColumn(
         "setting_no", F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1)))
     )
-    by_loss = Window.partitionBy("partition_id").orderBy("log_loss", "max_depth", "eta", "setting_no")
+    by_loss = Window.partitionBy("partition_id").orderBy(
+        "log_loss", "max_depth", "eta", "setting_no"
+    )
     tested = _test_variants(models, trials, spec, "setting_no")
     return tested.withColumn("place", F.row_number().over(by_loss))
 

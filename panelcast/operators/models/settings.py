@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import finite_or_null
@@ -52,6 +52,10 @@ class ModelSpec:
             return F.pmod(self.id_column, self.partition_by).cast("string")
         return F.expr(self.partition_by).cast("string")
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `partition_id`."""
+        return rows.withColumn("partition_id", self.partition_id())
+
     def is_labelled(self) -> Column:
         """Whether a row's label is one of the two classes."""
         return F.col(self.label).isin(0, 1)

@@ -9,20 +9,32 @@ from datetime import datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast import __version__
 from panelcast.operators.forecast import contest as contests
 from panelcast.operators.forecast import returns as outside
 from panelcast.operators.forecast.calendar import series_calendar
-from panelcast.operators.forecast.fitting import Forecaster, fit_contest
+from panelcast.operators.forecast.fitting import (
+    Forecaster,
+    fit_contest,
+    fit_forecasters,
+    forecast_rows,
+)
 from panelcast.operators.forecast.panel import check_source
-from panelcast.operators.forecast.requests import ForecastRequest, read_requests
-from panelcast.operators.forecast.series import dense_history, prepare_series, rate_history
+from panelcast.operators.forecast.requests import ForecastRequest, check_lengths, read_requests
+from panelcast.operators.forecast.series import (
+    dense_history,
+    is_long_enough,
+    prepare_series,
+    rate_history,
+    with_origin,
+)
 from panelcast.operators.methods import CONTESTANTS
 from panelcast.plans.publishing import PublishedForecasts
 from panelcast.sources.datasets import is_path, open_source
 from panelcast.sources.files import files_version
-from panelcast.sources.scratch import scratch_scope
+from panelcast.sources.scratch import materialize, scratch_scope
 from panelcast.sources.stages import Reporter, Stages, log_stage
 
 log = logging.getLogger(__name__)
@@ -40,6 +52,30 @@ class RunReport:
     failed_fits: Mapping[str, int]
 
 
+def forecast_rates(
+    series: DataFrame,
+    forecaster: Forecaster,
+    origin: int | None,
+    horizon: int,
+    valid_months: int,
+    details: Sequence[str] = (),
+) -> DataFrame:
+    """One method's raw forecasts from the period `origin` on, for the long enough series.
+
+    Rows carry the holdout error and the named `details` of the fit. Failed fits give null
+    forecasts, and their number is logged.
+    """
+    check_lengths(horizon, valid_months)
+    lengths = {"horizon": F.lit(horizon), "valid_months": F.lit(valid_months)}
+    eligible = with_origin(series, origin).withColumns(lengths).where(is_long_enough())
+    fitted = materialize(
+        fit_forecasters(eligible, [forecaster]).drop("series_key", "history", "future"),
+        failed=F.count_if(F.col("fits")[forecaster.name].isNull()),
+    )
+    log.info("%s failed on %d of %d", forecaster.name, fitted.measures["failed"], fitted.count)
+    return forecast_rows(fitted.rows, forecaster.name, details).drop("model_name")
+
+
 def run_forecast(
     source: DataFrame | str,
     target: PublishedForecasts,
@@ -61,11 +97,12 @@ def run_forecast(
         names = [forecaster.name for forecaster in forecasters]
         identity = repr((__version__, files_version(spark, source), target.keys, requests, names))
 
+    def fit() -> DataFrame:
+        return fit_contest(prepare_series(facts, requests, target.keys), forecasters)
+
     stages = Stages(spark, work_dir, identity, report)
     with scratch_scope(spark):
-        contest = stages.keep(
-            "contest", lambda: fit_contest(prepare_series(facts, requests, target.keys), forecasters)
-        )
+        contest = stages.keep("contest", fit)
     stored = stages.keep_all(
         rate_history=rate_history(contest),
         dense_history=dense_history(contest),
@@ -113,10 +150,11 @@ def publish_returns(
     with scratch_scope(target.spark):
         series = prepare_series(facts, [request], target.keys, numbered=False)
         tagged = outside.read_tags(returns, series_calendar(series))
+        entries = outside.returned_contest(series, tagged, register)
         stored = stages.keep_all(
             rejected_returns=outside.rejected_returns(tagged, register),
             model_scores=outside.returned_ranking(returns, register),
-            contest=outside.one_entry_per_series(outside.returned_contest(series, tagged, register)),
+            contest=outside.one_entry_per_series(entries),
         )
     volumes = contests.chosen_volumes(stored["contest"])
     stages.record("published", target.publish(volumes, [request.budget_case], run_time))

@@ -42,4 +42,5 @@ def load_patients(lines: DataFrame, folder: str) -> DataFrame:
 def store_partitioned(rows: DataFrame, id_column: str, partitions: int, path: str) -> DataFrame:
     """Deal rows into partitions by their id, number them within each, and store them."""
     require_columns(rows, [id_column], "the dataset")
-    return replace_table(number_within_partitions(rows, ModelSpec(partitions, id_column)), path).rows
+    numbered = number_within_partitions(rows, ModelSpec(partitions, id_column))
+    return replace_table(numbered, path).rows

@@ -28,8 +28,7 @@ from panelcast.sources.tables import replace_table
 
 
 def _partitioned(dataset: Dataset, store: ModelStore, spec: ModelSpec) -> DataFrame:
-    rows = dataset.load(store.spark, spec.labelled_columns)
-    return rows.withColumn("partition_id", spec.partition_id())
+    return spec.partitioned(dataset.load(store.spark, spec.labelled_columns))
 
 
 def train(
@@ -93,7 +92,7 @@ def train_until_stale(
     spec: ModelSpec,
     settings: Hyperparameters,
 ) -> DataFrame:
-    """Boost until the `held_out` rows stop gaining, store the best models, and return the curves."""
+    """Boost until the `held_out` rows stop gaining; store the best models, return the curves."""
     if not settings.patience:
         raise ValueError("stopping early needs a patience")
     models = train_models(_partitioned(dataset, store, spec), spec, [settings], held_out=held_out)

@@ -83,12 +83,12 @@ def export_model_input(series: DataFrame, folder: str) -> DataFrame:
     """
     rows = prepared.model_input(series).drop("budget_case")
     refuse_foreign_folder(series.sparkSession, folder)
-    rows.write.csv(folder, mode="overwrite", header=True)
+    rows.write.option("maxRecordsPerFile", 0).csv(folder, mode="overwrite", header=True)
     return series.sparkSession.read.csv(literal(folder), rows.schema, header=True, mode="FAILFAST")
 
 
 class MonthlyTotals:
-    """Stored in-scope totals per series and month. A delivery rewrites only the years it touches."""
+    """Stored totals per series and month. A delivery rewrites only the years it touches."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = MergeTable(spark, path, f"{MONTHLY_TOTALS}, renewal_year int", "renewal_year")

@@ -42,7 +42,7 @@ AGED_EXAMINATIONS = """
     FROM patient_features
 """
 
-_READINGS = "SELECT *, CASE WHEN pl_glc_conc > 0 THEN pl_glc_conc END AS reading FROM patient_features"
+_READINGS = "SELECT *, if(pl_glc_conc > 0, pl_glc_conc, NULL) AS reading FROM patient_features"
 
 GLUCOSE_STATISTICS = f"""
     SELECT clinic, count(*) AS num_rows, count(DISTINCT patient_id) AS n_patients,

@@ -48,5 +48,5 @@ def partition_data_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of every feature in both training partitions."""
-    rows = training_set_query(spark, data_dir).withColumn("partition_id", BY_PARITY.partition_id())
+    rows = BY_PARITY.partitioned(training_set_query(spark, data_dir))
     return features.estimate_quantiles(rows, "partition_id", FEATURES)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import snap_to_zero
 from panelcast.operators.balance import fill_cores
+from panelcast.operators.forecast.calendar import origin_period
 from panelcast.operators.forecast.contest import fallback_rows, model_forecasts, model_scores
 from panelcast.operators.forecast.fitting import (
     Forecaster,
@@ -21,30 +21,25 @@ from panelcast.operators.forecast.reviews import backtest
 from panelcast.operators.forecast.series import dense_rates, is_long_enough, prepare_series
 from panelcast.operators.methods import ARIMA, BASELINES, CONTESTANTS, THETA, TREND_SEASONAL
 from panelcast.operators.methods.theta import search_theta
-from panelcast.plans.forecasting import summarize_run
+from panelcast.plans.forecasting import forecast_rates, summarize_run
 from panelcast.queries.scenario import BACKTEST_CASES, CURRENT_CASE, current_series, renewal_facts
-from panelcast.sources.scratch import materialize, scratch_folder
+from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.stages import Stages
 
-log = logging.getLogger(__name__)
-
 
 def _long_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_series(spark, data_dir).where(is_long_enough())
 
 
-def _fit_and_count_failures(series: DataFrame, forecaster: Forecaster) -> DataFrame:
-    fitted = fit_forecasters(series, [forecaster]).drop("series_key", "history", "future")
-    stored = materialize(fitted, failed=F.count_if(F.col("fits")[forecaster.name].isNull()))
-    failed = stored.measures["failed"]
-    log.info("%s failed on %d of %d series", forecaster.name, failed, stored.count)
-    return stored.rows
+def _forecast(spark: SparkSession, data_dir: str, method: Forecaster, *details: str) -> DataFrame:
+    series, case = current_series(spark, data_dir), CURRENT_CASE
+    origin = origin_period(series)
+    return forecast_rates(series, method, origin, case.horizon, case.valid_months, details)
 
 
 def forecast_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA forecasts and holdout errors, with orders chosen per series."""
-    fitted = _fit_and_count_failures(_long_series(spark, data_dir), ARIMA)
-    return forecast_rows(fitted, ARIMA.name).drop("model_name")
+    return _forecast(spark, data_dir, ARIMA)
 
 
 def arima_model_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +50,12 @@ def arima_model_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_trend_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts and holdout errors of a trend with changepoints plus a yearly wave."""
-    fitted = _fit_and_count_failures(_long_series(spark, data_dir), TREND_SEASONAL)
-    return forecast_rows(fitted, TREND_SEASONAL.name).drop("model_name")
+    return _forecast(spark, data_dir, TREND_SEASONAL)
 
 
 def forecast_theta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Optimised Theta forecasts and holdout errors, with the chosen parameters."""
-    fitted = fit_forecasters(_long_series(spark, data_dir), [THETA])
-    return forecast_rows(fitted, THETA.name, ["theta", "alpha"]).drop("model_name")
+    return _forecast(spark, data_dir, THETA, "theta", "alpha")
 
 
 def theta_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def shared_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def micromodel_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial of the whole cycle on one dataset: partition, train, store, reload, score, judge."""
     spec, folder = replace(BY_PARITY, shifts={}), scratch_folder(spark)
-    dataset = labelled(spark, data_dir).load(spark).withColumn("partition_id", spec.partition_id())
+    dataset = spec.partitioned(labelled(spark, data_dir).load(spark))
     rows = replace_table(dataset, f"{folder}/partitioned").rows
     models = empty_store(spark).save(train_models(rows, spec, [configured_settings()]), "trial")
     scored = Scorer(models).add_margin(rows, F.col("partition_id"))
@@ -107,7 +107,8 @@ def micromodel_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def micromodel_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four settings of learning rate and depth, ranked per partition by held-out loss."""
-    training, test = (labelled(spark, data_dir, folds) for folds in (TRAINING_FOLDS, HELD_OUT_FOLDS))
+    training = labelled(spark, data_dir, TRAINING_FOLDS)
+    test = labelled(spark, data_dir, HELD_OUT_FOLDS)
     return modelling.tune(training, test, empty_store(spark), "tuned", BY_PARITY, TUNING_CANDIDATES)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -59,6 +59,22 @@ def replace_table(rows: DataFrame, path: str, **measures: Column) -> Stored:
     return Stored(read_back(spark, path, rows.schema), values.pop("count"), values)
 
 
+def replace_catalog_table(
+    rows: DataFrame, name: str, bucket_by: Sequence[str] = (), buckets: int | None = None
+) -> DataFrame:
+    """Write a catalog table in place of any earlier one.
+
+    Later joins and aggregates on `bucket_by` need not shuffle it. `buckets` defaults to the
+    session's number of shuffle partitions.
+    """
+    spark, writer = rows.sparkSession, rows.write
+    if bucket_by:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by)
+    writer.saveAsTable(name, mode="overwrite")
+    return spark.table(name)
+
+
 class SlicedTable:
     """A table with one folder per value of a column, such as a budget case or a model version.
 

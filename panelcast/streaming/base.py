@@ -23,6 +23,8 @@ ARRIVING_TABLES = {
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """Reads the Parquet files that appear under `inbox/<table>` and keeps a result in `folder`.
@@ -54,26 +56,37 @@ class StreamJob(ABC):
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         """Bring the stored result up to date with one batch."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as '5 minutes', or until the inbox is worked off."""
+    def start(
+        self, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch at an interval such as '5 minutes', or until the inbox is worked off.
+
+        The first start fixes the number of `state_partitions`, by default to the session's number
+        of shuffle partitions. Each writes files in every batch, so one per core is enough.
+        """
 
         def store(batch: DataFrame, batch_no: int) -> None:
             with scratch_scope(self.spark):
                 self._store(materialize(batch).rows if self.keeps_state else batch, batch_no)
 
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self._stream()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(store)
-            .start()
         )
-
-    def catch_up(self) -> None:
+        # A stream takes a copy of the session's settings as it starts.
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start().awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
 
     def replay(self, tables: Mapping[str, DataFrame], deliveries: int = 2) -> DataFrame:
         """Put whole tables into the inbox, earliest rows first, restarting for each delivery."""
@@ -82,7 +95,7 @@ class StreamJob(ABC):
             for name, rows in numbered.items():
                 due = rows.where(F.col("delivery") == number).drop("delivery")
                 due.write.mode("append").parquet(f"{self.inbox}/{name}")
-            self.catch_up()
+            self.catch_up(self.spark.sparkContext.defaultParallelism if self.keeps_state else None)
         return self.read()
 
     def _arrivals(self, table: str) -> DataFrame:

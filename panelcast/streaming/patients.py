@@ -80,17 +80,18 @@ class EvaluationStream(StreamJob):
         )
 
     def _stream(self) -> DataFrame:
+        recorded_at, diagnosed_at = F.col("recorded_at"), F.col("diagnosed_at")
+
         # Joining on a period as well as the patient keeps a much examined patient's rows apart.
-        def period(time: str) -> Column:
+        def period(time: Column) -> Column:
             return F.floor(F.unix_date(F.to_date(time)) / FOLLOW_UP_DAYS)
 
-        examinations = self._arrivals("patient_features").withColumn("period", period("recorded_at"))
-        follows = F.array(period("diagnosed_at") - 1, period("diagnosed_at"))
-        diagnoses = self._arrivals("patient_diagnoses").where(self._spec.is_labelled())
-        recorded_at = F.col("recorded_at")
-        return examinations.join(
-            diagnoses.withColumn("period", F.explode(follows)), ["patient_id", "period"]
-        ).where(F.col("diagnosed_at").between(recorded_at, recorded_at + timedelta(FOLLOW_UP_DAYS)))
+        examinations = self._arrivals("patient_features").withColumn("period", period(recorded_at))
+        periods = F.explode(F.array(period(diagnosed_at) - 1, period(diagnosed_at)))
+        diagnoses = self._arrivals("patient_diagnoses").withColumn("period", periods)
+        follows = diagnosed_at.between(recorded_at, recorded_at + timedelta(FOLLOW_UP_DAYS))
+        pairs = examinations.join(diagnoses, ["patient_id", "period"])
+        return pairs.where(self._spec.is_labelled() & follows)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         groups = {

@@ -44,13 +44,14 @@ def random_model(chance: random.Random, features: Sequence[str]) -> dict:
         threshold = chance.choice([0, 0.25, 0.5, 1])
         return {"feature": chance.randrange(len(features)), "threshold": threshold, **branches}
 
+    def scaler(name: str) -> dict:
+        shift, highest = chance.choice([0, 1]), chance.choice([1, 5, 5])
+        return {"name": name, "shift": shift, "min": 1, "max": highest}
+
     sizes = [chance.randint(1, 12) for _ in range(chance.randint(0, 6))]
     return {
         "format": 1,
-        "features": [
-            {"name": name, "shift": chance.choice([0, 1]), "min": 1, "max": chance.choice([1, 5, 5])}
-            for name in chance.sample(features, len(features))
-        ],
+        "features": [scaler(name) for name in chance.sample(features, len(features))],
         "base": chance.uniform(-1, 1),
         "trees": [[node(index, size) for index in range(size)] for size in sizes],
     }

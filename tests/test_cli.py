@@ -9,6 +9,8 @@ from tests.builders import facts, series_facts, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+FROM_CATALOG = "--source table:units --cutoff 2024-04-01"
+
 
 def run(command):
     main(shlex.split(command))
@@ -16,7 +18,7 @@ def run(command):
 
 def test_forecast_from_a_catalog_table_with_other_keys(spark, tmp_path):
     facts(spark, series_facts("a", [0.5] * 12)).createOrReplaceTempView("units")
-    request = "--source table:units --keys company number_of_periods --cutoff 2024-04-01 --horizon 2"
+    request = f"{FROM_CATALOG} --keys company number_of_periods --horizon 2"
     run(f"prepare-panel {request} --output {tmp_path}/panel")
     run(f"forecast {request} --target {tmp_path}/out --work-dir {tmp_path}/work --forecasters mean")
     assert spark.read.parquet(f"{tmp_path}/panel").count() == 14
@@ -25,6 +27,16 @@ def test_forecast_from_a_catalog_table_with_other_keys(spark, tmp_path):
     assert tuples(published, "budget_case", "model_name", "renewal") == [(2024040, "mean", 50)] * 2
 
 
+def test_a_panel_in_the_catalog_is_grouped_by_key_without_a_shuffle(spark, capsys):
+    facts(spark, series_facts("a", [0.5]) + series_facts("b", [])).createOrReplaceTempView("units")
+    for _ in range(2):
+        run(f"prepare-panel {FROM_CATALOG} --keys company --output table:panel")
+    months = spark.table("panel").groupBy("company").count()
+    months.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert tuples(months) == [("a", 13), ("b", 12)]
+
+
 def test_outside_returns_and_requested_cases_share_a_table(spark, tiny_dir, tmp_path):
     request = "SELECT 7 AS budget_case, '2024-04-01' AS cutoff, 1 AS horizon, 1 AS valid_months"
     spark.sql(request).createOrReplaceTempView("cases")

@@ -57,7 +57,8 @@ def test_sql_chooses_the_input_grouping_order_and_arguments(spark, readings):
 
     custom.register_group_function(spark, "leading_rows", leading, "key string, t int")
     statement = "SELECT * FROM leading_rows(TABLE({rows}) PARTITION BY (key) ORDER BY (t DESC), 2)"
-    assert tuples(spark.sql(statement, rows=readings)) == [(None, 7), (None, 8), ("a", 18), ("a", 19)]
+    found = spark.sql(statement, rows=readings)
+    assert tuples(found) == [(None, 7), (None, 8), ("a", 18), ("a", 19)]
 
 
 def test_reducing_logic_sees_copies_folded_and_may_return_nothing(readings):
@@ -76,8 +77,9 @@ def test_mapping_logic_answers_every_copy(readings):
         return {"gap": partition["value"].max() - partition["value"]}
 
     found = custom.map_partitions(readings, "key", ["value"], below_top, "gap int")
-    expected = [(key, t, value, 0 if key == "b" else 2 - value) for key, t, value in tuples(readings)]
-    assert tuples(found) == expected
+    assert tuples(found) == [
+        (key, t, value, 0 if key == "b" else 2 - value) for key, t, value in tuples(readings)
+    ]
 
 
 @pytest.mark.parametrize("operator", [custom.reduce_partitions, custom.map_partitions])

@@ -20,7 +20,8 @@ from tests.comparison import run_sql
 def assert_near_rank(values, estimate, level, share):
     slack = share * len(values) + 1
     assert estimate in values
-    assert (values < estimate).sum() - slack <= level * len(values) <= (values <= estimate).sum() + slack
+    assert (values < estimate).sum() <= level * len(values) + slack
+    assert (values <= estimate).sum() >= level * len(values) - slack
 
 
 def exact_auc(labels, margins):
@@ -95,7 +96,7 @@ def test_auc_with_ties_clustered_margins_and_a_missing_class(spark):
     rows += [("x negatives", 0, 1.0), ("y positives", 1, 1.0), ("z unscored", 1, None)]
     estimates = estimate_auc(frame(spark, "name string, y int, margin double", rows), ["name"], "y")
     assert tuples(estimates, "name", "auc") == [
-        *[(name, pytest.approx(exact_auc(labels, own), abs=0.003)) for name, own in margins.items()],
+        *[(name, pytest.approx(exact_auc(labels, margins[name]), abs=0.003)) for name in margins],
         ("x negatives", None),
         ("y positives", None),
     ]

@@ -110,7 +110,12 @@ def test_each_case_has_its_own_settings_and_rejected_ones_stay(spark, target, wo
     cases = frame(
         spark,
         "budget_case bigint, cutoff string, horizon int, valid_months int",
-        [(1, "2024-04-01", 18, 3), (2, "2024-03-01", 2, 1), (3, "2001-01-01", 1, 1), (4, "?", 1, 1)],
+        [
+            (1, "2024-04-01", 18, 3),
+            (2, "2024-03-01", 2, 1),
+            (3, "2001-01-01", 1, 1),
+            (4, "next April", 1, 1),
+        ],
     )
     rows = series_facts("long", [0.5] * 10 + [0.75], 20) + series_facts("short", [0.25], 20)
     rejections = run_budget_cases(facts(spark, rows), target, cases, work_dir, NOON, [LAST])

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from panelcast.operators.forecast.fitting import fit_forecasters
 from panelcast.operators.forecast.requests import ForecastRequest
 from panelcast.operators.forecast.series import prepare_series
-from panelcast.operators.methods import ARIMA, CONTESTANTS, TREND_SEASONAL
+from panelcast.operators.methods import ARIMA, CONTESTANTS, TREND_SEASONAL, python_forecaster
 from panelcast.operators.methods.spikes import without_spikes
+from panelcast.plans.forecasting import forecast_rates
 from panelcast.queries import forecasts
 from panelcast.queries.preparation_sql import DENSE_HISTORY, KEY, MODEL_INPUT, stages
-from tests.builders import facts, frame, series_facts
+from tests.builders import APRIL, facts, frame, month, series_facts, tuples
 from tests.comparison import run_sql
 
 each_method = pytest.mark.parametrize("method", CONTESTANTS, ids=lambda method: method.name)
@@ -103,7 +104,22 @@ def test_holdout_errors_come_from_fits_that_never_saw_those_months(spark):
     assert [fits["huge"][method.name] is None for method in CONTESTANTS] == [True, False, False]
 
 
-@pytest.mark.parametrize("query", [forecasts.forecast_auto_arima, forecasts.forecast_trend_seasonal])
+def test_a_callers_forecaster_runs_from_any_origin_and_its_failures_are_counted(spark, caplog):
+    def inverse_of_last(rates, steps):
+        return [1 / float(rates[-1])] * steps
+
+    rows = series_facts("a", [0.5] * 10 + [0.9]) + series_facts("b", [0] * 11)
+    series = prepare_series(facts(spark, rows + series_facts("c", [1] * 10)), [APRIL])
+    method = python_forecaster("inverse", inverse_of_last)
+    with caplog.at_level("INFO", "panelcast"):
+        rates = forecast_rates(series, method, origin=11, horizon=1, valid_months=2)
+    assert tuples(rates) == [(1, 11, month(-1), 2, 1.5), (2, 11, month(-1), None, None)]
+    assert "inverse failed on 1 of 2" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "query", [forecasts.forecast_auto_arima, forecasts.forecast_trend_seasonal]
+)
 def test_forecasts_beat_repeating_the_last_rate(spark, small_dir, query):
     predicted = query(spark, small_dir).toArrow()
     assert predicted["forecast"].null_count < 0.02 * len(predicted)

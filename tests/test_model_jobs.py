@@ -114,8 +114,9 @@ def test_tuning_stores_each_partitions_best_model(store):
 def test_loading_accounts_for_every_line_and_a_rerun_replaces_the_tables(spark, tmp_path):
     # These records are made up for the test.
     texts = ["7,1,2,3,4,5,6.5,0.25,30,1", None, " ", "7,1", "7,1,2,x,4,5,6,7,8,1", ",,,,,,,,,"]
+    lines = frame(spark, "line_id bigint, line_text string", enumerate(texts))
     for _ in range(2):
-        load_patients(frame(spark, "line_id bigint, line_text string", enumerate(texts)), str(tmp_path))
+        load_patients(lines, str(tmp_path))
     assert tuples(spark.read.parquet(f"{tmp_path}/features")) == [(7, 1, 2, 3, 4, 5, 6.5, 0.25, 30)]
     assert tuples(spark.read.parquet(f"{tmp_path}/diagnoses")) == [(7, 1)]
     reasons = ["null_line", "blank_line", "wrong_field_count", "bad_blood_p", "no_patient_id"]
@@ -148,7 +149,7 @@ def test_every_clinic_gets_a_model(spark, small_dir, labelled):
 
 
 def test_backfill_trains_just_the_clinics_without_a_usable_model(spark, small_dir, labelled):
-    coverage = {row["clinic"]: row["coverage"] for row in run_sql(MODEL_COVERAGE, small_dir).to_pylist()}
+    coverage = run_sql(MODEL_COVERAGE, small_dir).to_pandas().set_index("clinic")["coverage"]
     before = run_sql("SELECT * FROM partition_models WHERE model_version = 'clinic_b'", small_dir)
     artefacts = {row["partition_id"]: row["model_artefact"] for row in before.to_pylist()}
     trainable = {row["clinic"] for row in chosen(labelled, range(1, 5))} - {None}
@@ -196,7 +197,8 @@ def test_cross_validation_never_trains_on_the_fold_it_tests(spark, small_dir, la
 
 
 def test_settings_are_placed_by_held_out_loss(spark, small_dir):
-    ranking = tuples(training.micromodel_tune(spark, small_dir), "partition_id", "log_loss", "place", "mae")
+    tuned = training.micromodel_tune(spark, small_dir)
+    ranking = tuples(tuned, "partition_id", "log_loss", "place", "mae")
     assert [place for _, _, place, _ in ranking] == [1, 2, 3, 4] * 2
     assert all(loss <= 0.55 for _, loss, place, _ in ranking if place == 1)
     assert all(0.1 < mae < 0.28 for *_, mae in ranking)

@@ -92,18 +92,19 @@ def test_every_row_gets_the_margin_of_its_own_model(spark, limits):
     keys = [*list(usable)[:-1], None, "absent", "damaged", *["hot"] * 6]
     values = [None, math.nan, math.inf, -math.inf, *range(7)]
     rows = [
-        {"id": number, "key": chance.choice(keys)} | {name: chance.choice(values) for name in FEATURES}
+        {"id": number, "key": chance.choice(keys)}
+        | {name: chance.choice(values) for name in FEATURES}
         for number in range(400)
     ]
     rows += rows[:20]
     scorer = Scorer(frame(spark, MODELS, (usable | {"damaged": "{"}).items()), FEATURES, **limits)
     data = frame(spark, "id int, key string, a double, b double, c double", rows)
 
+    def expected(row):
+        return pytest.approx(margin(usable[row["key"]], row)) if row["key"] in usable else None
+
     found = tuples(scorer.add_margin(data, F.col("key")), "id", "margin")
-    assert found == [
-        (row["id"], pytest.approx(margin(usable[row["key"]], row)) if row["key"] in usable else None)
-        for row in sorted(rows, key=lambda row: row["id"])
-    ]
+    assert found == [(row["id"], expected(row)) for row in sorted(rows, key=lambda row: row["id"])]
 
 
 def test_metrics_of_mixed_and_constant_labels(spark):
@@ -115,8 +116,9 @@ def test_metrics_of_mixed_and_constant_labels(spark):
     }
     rows = [(name, *pair) for name, own in pairs.items() for pair in own]
     errors = measure_errors(frame(spark, "name string, y int, margin double", rows), ["name"], "y")
+    mixed_loss = (3 * math.log1p(math.exp(-2)) + math.log(2)) / 4
     assert tuples(errors, "name", "num_rows", "mae", "mse", "r2", "log_loss") == [
-        ("mixed", 4, 0.25, 0.25, 0, pytest.approx((3 * math.log1p(math.exp(-2)) + math.log(2)) / 4)),
+        ("mixed", 4, 0.25, 0.25, 0, pytest.approx(mixed_loss)),
         ("right", 1, 0, 0, 1, 0),
         ("wrong", 2, 0.5, 0.5, 0, pytest.approx((800 + math.log1p(math.exp(-1))) / 2)),
     ]
@@ -130,10 +132,12 @@ def test_metrics_of_mixed_and_constant_labels(spark):
 # The malformed texts are made up for the test.
 METADATA = {
     '{"hyper_parameters": {"max_depth": 6, "eta": 1}, "num_rows": 5}': (True, 5, 1.0, 6),
-    '{"num_rows": 9007199254740993, "hyper_parameters": {"eta": 2e-1}}': (True, 2**53 + 1, 0.2, None),
+    '{"num_rows": 9007199254740993}': (True, 2**53 + 1, None, None),
+    '{"hyper_parameters": {"eta": 2e-1}}': (True, None, 0.2, None),
     '{"num_rows": "5", "hyper_parameters": {"eta": "0.2", "max_depth": 6}}': (True, None, None, 6),
     '{"num_rows": 5.5, "hyper_parameters": {"max_depth": 3000000000}}': (True, None, None, None),
-    '{"num_rows": 9223372036854775808, "hyper_parameters": {"eta": true}}': (True, None, None, None),
+    '{"num_rows": 9223372036854775808}': (True, None, None, None),
+    '{"hyper_parameters": {"eta": true}}': (True, None, None, None),
     '{"hyper_parameters": [{"eta": 0.2}], "num_rows": 5}': (True, 5, None, None),
     '{"hyper_parameters": "none", "num_rows": 5}': (True, 5, None, None),
     '{"Num_Rows": 5}': (True, None, None, None),

@@ -98,7 +98,7 @@ def test_requests_prepared_together_equal_those_prepared_alone(spark):
 
 
 def test_panel_task_takes_other_keys_and_replaces_its_view(spark):
-    rows = [fact("a", date(2024, 1, 1), 1, 1), fact("b", date(2024, 1, 15), 2, 1), fact("a", 0, 4, 4)]
+    rows = [fact("a", -3, 1, 1), fact("b", date(2024, 1, 15), 2, 1), fact("a", 0, 4, 4)]
     prepare_panel(facts(spark, []), "2024-04-01")
     prepare_panel(facts(spark, rows), "2024-04-01", keys=["fin_region"])
     assert tuples(spark.table("renewal_panel")) == [

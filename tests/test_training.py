@@ -72,7 +72,7 @@ def test_trees_equal_those_of_an_exhaustive_search(spark):
 
 def test_a_model_depends_neither_on_row_order_nor_on_other_partitions(spark):
     own = noisy_rows("m", 200, seed=2)
-    others = [row for seed, name in enumerate("abcdefghijklnopq") for row in noisy_rows(name, 150, seed)]
+    others = [row for name in "abcdefghijklnopq" for row in noisy_rows(name, 150, ord(name))]
     assert train(spark, others + own[::-1])["m"] == train(spark, own)["m"]
 
 
@@ -101,7 +101,7 @@ def test_tiny_and_odd_partitions_get_sound_models(spark):
         {"name": "a", "shift": 0, "min": 0, "max": 19},
         {"name": "b", "shift": 10, "min": 11, "max": 11},
     ]
-    assert {(scaler["min"], scaler["max"]) for scaler in parsed["no values"]["features"]} == {(0, 0)}
+    assert all(scaler["min"] == scaler["max"] == 0 for scaler in parsed["no values"]["features"])
 
 
 @pytest.fixture
@@ -146,7 +146,8 @@ def test_boosting_stops_once_held_out_rows_stop_gaining(spark, options):
     settings = Hyperparameters(eta=1, max_depth=2, n_trees=30, patience=2)
     unwatched = [row | {"is_test": False} for row in noisy_rows("unwatched", 30, seed=4)]
     untrained = [rows[0] | {"partition_id": "untrained"}]
-    models = train(spark, rows + unwatched + untrained, settings, held_out=F.col("is_test"), **options)
+    everything = rows + unwatched + untrained
+    models = train(spark, everything, settings, held_out=F.col("is_test"), **options)
 
     assert set(models) == {"p", "unwatched"} and models["unwatched"].n_trees == 30
     model = models["p"]
