@@ -34,7 +34,8 @@ def _is_small(rows: DataFrame) -> bool:
 
 def fill_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over all cores ahead of costly work. A large one is not shuffled."""
-    return rows.repartition(core_count(rows)) if _is_small(rows) else rows
+    cores = core_count(rows)
+    return rows.repartition(cores) if _is_small(rows) and len(rows.inputFiles()) < cores else rows
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

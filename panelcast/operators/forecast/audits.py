@@ -92,14 +92,14 @@ def estimate_active_series(facts: DataFrame, keys: Sequence[str] = SERIES_KEY) -
             "pnl_group",
             F.trunc("renewal_month", "month").alias("renewal_month"),
             key_hash.alias("key_hash"),
-            "company",
+            # The sketch ignores empty texts, which are company names like any other.
+            F.concat(F.lit("."), "company").alias("company"),
         )
         .groupBy("pnl_group", "renewal_month")
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("key_hash", SKETCH_BITS).alias("series"),
-            # The sketch ignores empty texts, which are company names like any other.
-            F.hll_sketch_agg(F.concat(F.lit("."), "company"), SKETCH_BITS).alias("companies"),
+            F.hll_sketch_agg("company", SKETCH_BITS).alias("companies"),
         )
     )
     grain = first_label(

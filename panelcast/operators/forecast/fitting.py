@@ -89,15 +89,25 @@ def fit_contest(series: DataFrame, forecasters: Sequence[Forecaster]) -> DataFra
     return hold_contest(fitted, F.when(is_long_enough(), candidates), RANKING_DECIMALS).drop("fits")
 
 
-def forecast_rows(fitted: DataFrame, name: str, details: Sequence[str] = ()) -> DataFrame:
-    """Unfold one forecaster's `fits` into a row per month. A failed fit gives rows of nulls."""
-    fit, month = F.col("fits")[name], F.col("origin") + F.col("step")
-    steps = F.explode(F.sequence(F.lit(0), F.col("horizon") - 1)).alias("step")
-    return fitted.select("*", steps).select(
-        "series_id",
-        F.lit(name).alias("model_name"),
-        period(month).alias("t"),
-        month_start(month).alias("renewal_month"),
-        F.get(fit["forecast"], "step").alias("forecast"),
-        *[fit[field].alias(field) for field in ("rmse", *details)],
+def forecast_rows(fitted: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Unfold `fits` into a row per model and month. A failed fit gives rows of nulls."""
+
+    def model(name: str) -> Column:
+        fields = [F.col("fits")[name][part].alias(part) for part in ("forecast", "rmse", *details)]
+        return F.struct(F.lit(name).alias("model_name"), *fields)
+
+    models = F.array([model(name) for name in fitted.schema["fits"].dataType.names])
+    month = F.col("origin") + F.col("step")
+    return (
+        fitted.select("*", F.inline_outer(models))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("horizon") - 1)))
+        .select(
+            "series_id",
+            "model_name",
+            period(month).alias("t"),
+            month_start(month).alias("renewal_month"),
+            F.get("forecast", "step").alias("forecast"),
+            "rmse",
+            *details,
+        )
     )

@@ -128,7 +128,8 @@ def backtest(series: DataFrame, later: DataFrame, forecasters: Sequence[Forecast
     )
     pairs = (
         fitted.select("cutoff_month", "origin", ahead.alias("ahead"), by_model.alias("by_model"))
-        .select("*", F.explode("by_model").alias("model_name", "rates"))
+        # The outer forms keep Spark from fitting once more just to test whether there are rows.
+        .select("*", F.explode_outer("by_model").alias("model_name", "rates"))
         .select("*", F.inline_outer("ahead"))
         .where((expired > 0) & renewed.isNotNull() & F.col("rates").isNotNull())
         .withColumn("rate", valid_rate(F.get("rates", step)))

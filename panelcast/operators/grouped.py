@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 PackFunction = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
+# A larger group stops the job with an explanation, instead of exhausting its executor's memory.
+MAX_GROUP_ROWS = 10_000_000
+
 
 def map_group_packs(
     clustered: DataFrame,
@@ -49,5 +52,8 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], by: list[str]) -> Iterator[
             yield pa.concat_batches([*held, batch[: last_start - 1]])
             held, batch = [], batch[last_start - 1 :]
         held.append(batch)
+        if sum(map(len, held)) > MAX_GROUP_ROWS:
+            (key,) = batch[:1].select(by).to_pylist()
+            raise ValueError(f"group {key} is too large for one task: over {MAX_GROUP_ROWS} rows")
     if held:
         yield pa.concat_batches(held)

@@ -73,7 +73,21 @@ def forecast_rates(
         failed=F.count_if(F.col("fits")[forecaster.name].isNull()),
     )
     log.info("%s failed on %d of %d", forecaster.name, fitted.measures["failed"], fitted.count)
-    return forecast_rows(fitted.rows, forecaster.name, details).drop("model_name")
+    return forecast_rows(fitted.rows, details).drop("model_name")
+
+
+def rank_forecasters(
+    series: DataFrame, forecasters: Sequence[Forecaster], work_dir: str
+) -> DataFrame:
+    """Hold the contest without publishing: store all forecasts, and return the stored scores."""
+    stages = Stages(series.sparkSession, work_dir)
+    contest = stages.keep("contest", lambda: fit_contest(series, forecasters))
+    stored = stages.keep_all(
+        model_forecasts=contests.model_forecasts(contest),
+        model_scores=contests.model_scores(contest),
+    )
+    _summarise(stages, stored["model_scores"])
+    return stored["model_scores"]
 
 
 def run_forecast(
@@ -89,6 +103,7 @@ def run_forecast(
 
     Every stage is stored under `work_dir`. After a stop, call it again with the same arguments:
     if `source` is the path of a Parquet table that has not changed, finished stages are reused.
+    Forecasters are told apart by name, so rename one whose logic has changed.
     """
     spark = target.spark
     requests = [requests] if isinstance(requests, ForecastRequest) else list(requests)
@@ -112,7 +127,7 @@ def run_forecast(
     )
     cases = [request.budget_case for request in requests]
     stages.record("published", target.publish(contests.chosen_volumes(contest), cases, run_time))
-    return summarize_run(stages, stored["model_scores"])
+    return _summarise(stages, stored["model_scores"])
 
 
 def run_budget_cases(
@@ -158,10 +173,10 @@ def publish_returns(
         )
     volumes = contests.chosen_volumes(stored["contest"])
     stages.record("published", target.publish(volumes, [request.budget_case], run_time))
-    return summarize_run(stages, stored["model_scores"])
+    return _summarise(stages, stored["model_scores"])
 
 
-def summarize_run(stages: Stages, scores: DataFrame) -> RunReport:
+def _summarise(stages: Stages, scores: DataFrame) -> RunReport:
     """Log and return the stage sizes and each model's wins and failed fits."""
     tally = sorted(contests.model_tally(scores).collect(), key=lambda model: -model.wins)
     for model in tally:

@@ -16,7 +16,7 @@ from panelcast.operators.models import metrics
 from panelcast.operators.models.artefacts import parse_artefact
 from panelcast.operators.models.inspection import metadata_report, of_version, score_versions
 from panelcast.operators.models.predictions import predict
-from panelcast.operators.models.scoring import Scorer
+from panelcast.operators.models.scoring import Scorer, predicted_class
 from panelcast.operators.models.selection import loss_curves, rank_settings
 from panelcast.operators.models.settings import Hyperparameters, ModelSpec
 from panelcast.operators.models.training import train_models
@@ -139,3 +139,29 @@ def score(
     scorer = Scorer(of_version(models, version), spec.features)
     predictions.replace(predict(rows, scorer, spec, job_id), [job_id])
     return predictions.read([job_id])
+
+
+def try_out(
+    dataset: Dataset,
+    store: ModelStore,
+    version: str,
+    spec: ModelSpec,
+    settings: Hyperparameters,
+    report_dir: str,
+) -> DataFrame:
+    """Run the whole cycle on one dataset, storing it partitioned along with its metrics.
+
+    Returns each row's label beside its prediction and its partition's error. The models have seen
+    these rows, so this shows that the cycle works, not how well they generalise.
+    """
+    labelled = _partitioned(dataset, store, spec).where(spec.is_labelled())
+    rows = replace_table(labelled, f"{report_dir}/partitioned_dataset").rows
+    scorer = Scorer(store.save(train_models(rows, spec, [settings]), version), spec.features)
+    shown = [spec.id_column, "partition_id", spec.label]
+    scored = scorer.add_margin(rows, F.col("partition_id"))
+    scored = materialize(scored.select(*shown, "margin")).rows
+    errors = metrics.measure_errors(scored, ["partition_id"], spec.label)
+    stored = replace_table(errors, f"{report_dir}/partition_metrics").rows
+    return join_lookup(scored, stored, ["partition_id"], "left").select(
+        *shown, predicted_class().alias("prediction"), "num_rows", "mae"
+    )

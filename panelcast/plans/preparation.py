@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.forecast import series as prepared
 from panelcast.operators.forecast.calendar import series_calendar
 from panelcast.operators.forecast.contest import fallback_rows
-from panelcast.operators.forecast.panel import UNITS, check_source, monthly_totals, series_key
+from panelcast.operators.forecast.panel import UNITS, check_source, in_scope, series_key
 from panelcast.operators.forecast.requests import ForecastRequest
 from panelcast.sources.files import literal
 from panelcast.sources.merging import MergeTable
@@ -99,8 +99,11 @@ class MonthlyTotals:
 
     def absorb(self, delivery: int, facts: DataFrame) -> bool:
         """Add a numbered delivery of source rows. Returns False if it was absorbed before."""
-        changes = monthly_totals(check_source(facts)).withColumns(
+        counted = check_source(facts).where(in_scope()).select(*SERIES_KEY, "renewal_month", *UNITS)
+        changes = counted.withColumns(
             {
+                "renewal_month": F.trunc("renewal_month", "month"),
+                "n_rows": F.lit(1),
                 "first_delivery": F.lit(delivery),
                 "last_delivery": F.lit(delivery),
                 "renewal_year": F.year("renewal_month"),

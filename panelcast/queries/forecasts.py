@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import snap_to_zero
 from panelcast.operators.balance import fill_cores
 from panelcast.operators.forecast.calendar import origin_period
-from panelcast.operators.forecast.contest import fallback_rows, model_forecasts, model_scores
-from panelcast.operators.forecast.fitting import (
-    Forecaster,
-    fit_contest,
-    fit_forecasters,
-    forecast_rows,
-)
+from panelcast.operators.forecast.contest import fallback_rows
+from panelcast.operators.forecast.fitting import Forecaster, fit_forecasters, forecast_rows
 from panelcast.operators.forecast.reviews import backtest
 from panelcast.operators.forecast.series import dense_rates, is_long_enough, prepare_series
 from panelcast.operators.methods import ARIMA, BASELINES, CONTESTANTS, THETA, TREND_SEASONAL
 from panelcast.operators.methods.theta import search_theta
-from panelcast.plans.forecasting import forecast_rates, summarize_run
+from panelcast.plans.forecasting import forecast_rates, rank_forecasters
 from panelcast.queries.scenario import BACKTEST_CASES, CURRENT_CASE, current_series, renewal_facts
 from panelcast.sources.scratch import scratch_folder
-from panelcast.sources.stages import Stages
 
 
 def _long_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +61,13 @@ def theta_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-value, mean and drift forecasts with holdout errors, to judge the models against."""
-    fitted = fit_forecasters(_long_series(spark, data_dir), BASELINES)
-    return reduce(DataFrame.union, [forecast_rows(fitted, rule.name) for rule in BASELINES])
+    return forecast_rows(fit_forecasters(_long_series(spark, data_dir), BASELINES))
 
 
 def forecast_model_contest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three models ranked per series by holdout error, with their forecasts stored."""
-    stages = Stages(spark, scratch_folder(spark))
     series = _long_series(spark, data_dir)
-    contest = stages.keep("contest", lambda: fit_contest(series, CONTESTANTS))
-    stored = stages.keep_all(
-        model_forecasts=model_forecasts(contest), model_scores=model_scores(contest)
-    )
-    summarize_run(stages, stored["model_scores"])
-    return stored["model_scores"].drop("budget_case")
+    return rank_forecasters(series, CONTESTANTS, scratch_folder(spark)).drop("budget_case")
 
 
 def fallback_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

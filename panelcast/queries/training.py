@@ -7,13 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.balance import join_lookup
 from panelcast.operators.models.artefacts import parse_artefact
-from panelcast.operators.models.metrics import measure_errors
 from panelcast.operators.models.scoring import Scorer, predicted_class, probability
 from panelcast.operators.models.selection import cross_validate
 from panelcast.operators.models.settings import Hyperparameters
-from panelcast.operators.models.training import train_models
 from panelcast.plans import modelling
 from panelcast.queries.cohorts import (
     ALL_FOLDS,
@@ -27,8 +24,7 @@ from panelcast.queries.cohorts import (
     labelled,
     store_copy,
 )
-from panelcast.sources.scratch import materialize, scratch_folder
-from panelcast.sources.tables import replace_table
+from panelcast.sources.scratch import scratch_folder
 
 TUNING_CANDIDATES = [Hyperparameters(eta, max_depth) for eta in (0.1, 0.2) for max_depth in (3, 6)]
 PATIENCE = 10
@@ -81,22 +77,9 @@ def shared_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def micromodel_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial of the whole cycle on one dataset: partition, train, store, reload, score, judge."""
-    spec, folder = replace(BY_PARITY, shifts={}), scratch_folder(spark)
-    dataset = spec.partitioned(labelled(spark, data_dir).load(spark))
-    rows = replace_table(dataset, f"{folder}/partitioned").rows
-    models = empty_store(spark).save(train_models(rows, spec, [configured_settings()]), "trial")
-    scored = Scorer(models).add_margin(rows, F.col("partition_id"))
-    scored = materialize(scored.select("patient_id", "partition_id", spec.label, "margin")).rows
-    errors = measure_errors(scored, ["partition_id"], spec.label)
-    evaluation = replace_table(errors, f"{folder}/partition_metrics").rows
-    return join_lookup(scored, evaluation, ["partition_id"]).select(
-        "patient_id",
-        "partition_id",
-        spec.label,
-        predicted_class().alias("prediction"),
-        "num_rows",
-        "mae",
-    )
+    dataset, store = labelled(spark, data_dir), empty_store(spark)
+    unshifted, settings = replace(BY_PARITY, shifts={}), configured_settings()
+    return modelling.try_out(dataset, store, "trial", unshifted, settings, scratch_folder(spark))
 
 
 def micromodel_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,9 +154,6 @@ class SlicedTable:
         return f"{readable}-{hashlib.sha256(value.encode()).hexdigest()[:DIGEST_LENGTH]}"
 
     def _existing_folders(self, slices: Collection[Any]) -> list[str]:
-        if not slices:
-            return []
-        prefix = f"{self._folder_column}="
-        wanted = {self._folder_name(value) for value in slices}
-        present = files.names_after(self.spark, self.path, prefix)
-        return [f"{self.path}/{prefix}{name}" for name in present if name in wanted]
+        names = [f"{self._folder_column}={self._folder_name(value)}" for value in set(slices)]
+        folders = [f"{self.path}/{name}" for name in sorted(names)]
+        return [folder for folder in folders if files.exists(self.spark, folder)]

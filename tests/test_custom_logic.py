@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from panelcast.operators import custom
+from panelcast.operators import custom, grouped
 from tests.builders import frame, tuples
 
 pytestmark = pytest.mark.usefixtures("small_batches")
@@ -51,6 +51,16 @@ def test_output_that_does_not_fit_the_schema_is_refused(readings, output):
         custom.apply_ordered(readings, ["key"], ["t"], lambda group: output, "n int").collect()
 
 
+def test_an_oversized_group_is_refused_unless_its_copies_fold(readings, monkeypatch):
+    def size(group):
+        return {"n": [len(group)]}
+
+    monkeypatch.setattr(grouped, "MAX_GROUP_ROWS", 10)
+    with pytest.raises(PythonException, match="'key': 'a'} is too large"):
+        custom.apply_ordered(readings, ["key"], ["t"], size, "n int").collect()
+    assert custom.reduce_partitions(readings, "key", ["value"], size, "n int").count() == 3
+
+
 def test_sql_chooses_the_input_grouping_order_and_arguments(spark, readings):
     def leading(group, count):
         return group[["t", "key"]].head(count if len(group) > 1 else 0)
