@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.arrays import array_rmse, first_match
 from panelcast.functions.labels import first_label
 from panelcast.functions.months import month_start
-from panelcast.functions.numbers import snap_to_zero, total_where
+from panelcast.functions.numbers import NOISE, snap_to_zero, total_where
 from panelcast.functions.rates import rate_verdict, renewal_rate, valid_rate
 from panelcast.operators.forecast.contest import (
     FALLBACK,
@@ -62,6 +62,24 @@ def count_zeroed(contest: DataFrame) -> DataFrame:
     )
 
 
+def model_skill(contest: DataFrame, benchmark: str) -> DataFrame:
+    """Per model: its wins, its mean rank, and on what share of series it beats a benchmark."""
+    rival = first_match(F.col("candidates"), lambda candidate: candidate["model_name"] == benchmark)
+    scores = contest.select(rival["rmse"].alias("rival_rmse"), F.inline_outer("candidates"))
+    beats_rival = F.col("rmse") < F.col("rival_rmse") - NOISE
+    return (
+        scores.dropna(subset="model_name")
+        .groupBy("model_name")
+        .agg(
+            F.count("*").alias("n_series"),
+            F.count_if(F.isnull("rmse")).alias("failed_fits"),
+            F.count_if(F.col("model_rnk") == 1).alias("wins"),
+            F.avg("model_rnk").alias("mean_rank"),
+            (F.count_if(beats_rival) / F.count("*")).alias("share_ahead"),
+        )
+    )
+
+
 def _with_outcomes(series: DataFrame, later: DataFrame) -> DataFrame:
     """Add `outcomes`, the series' history as prepared at a later cutoff."""
     known = later.where(has_history()).select("series_key", F.col("history").alias("outcomes"))

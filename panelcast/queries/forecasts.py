@@ -9,8 +9,13 @@ from panelcast.functions.numbers import snap_to_zero
 from panelcast.operators.balance import fill_cores
 from panelcast.operators.forecast.calendar import origin_period
 from panelcast.operators.forecast.contest import fallback_rows
-from panelcast.operators.forecast.fitting import Forecaster, fit_forecasters, forecast_rows
-from panelcast.operators.forecast.reviews import backtest
+from panelcast.operators.forecast.fitting import (
+    Forecaster,
+    fit_contest,
+    fit_forecasters,
+    forecast_rows,
+)
+from panelcast.operators.forecast.reviews import backtest, model_skill
 from panelcast.operators.forecast.series import dense_rates, is_long_enough, prepare_series
 from panelcast.operators.methods import ARIMA, BASELINES, CONTESTANTS, THETA, TREND_SEASONAL
 from panelcast.operators.methods.theta import search_theta
@@ -70,6 +75,12 @@ def forecast_model_contest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_forecasters(series, CONTESTANTS, scratch_folder(spark)).drop("budget_case")
 
 
+def forecast_model_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the models earn their cost: all six in one contest, against the last-value rule."""
+    series = current_series(spark, data_dir, numbered=False).where(is_long_enough())
+    return model_skill(fit_contest(series, (*CONTESTANTS, *BASELINES)), benchmark="last")
+
+
 def fallback_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renewal units at every series' trailing six-month mean rate."""
     return fallback_rows(current_series(spark, data_dir, numbered=False)).drop("budget_case")

@@ -41,11 +41,20 @@ def _contest(series: DataFrame, data_dir: str) -> DataFrame:
     return outside.returned_contest(series, tagged, register)
 
 
-def forecaster_returns_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returned rows as typed forecasts and errors. What is not understood is set aside."""
+def _tagged_and_register(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     returns, register = _returns_and_register(spark, data_dir)
     calendar = source_calendar(renewal_facts(spark, data_dir), RETURNED_CASE)
-    tagged = outside.read_tags(returns, calendar)
+    return outside.read_tags(returns, calendar), register
+
+
+def forecaster_returns_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returned rows that are set aside, each with its reason, for the scripts' owners."""
+    return outside.rejected_returns(*_tagged_and_register(spark, data_dir))
+
+
+def forecaster_returns_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returned rows as typed forecasts and errors. What is not understood is set aside."""
+    tagged, register = _tagged_and_register(spark, data_dir)
     rejected = outside.rejected_returns(tagged, register)
     replace_table(rejected, f"{scratch_folder(spark)}/rejected_returns")
     return outside.decoded_returns(tagged, register)

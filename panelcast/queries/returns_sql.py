@@ -27,12 +27,13 @@ VOLUME_STEPS = f"""
                CASE WHEN model_name = 'ARIMA' THEN calendar.renewal_month
                     WHEN regexp_matches(tag, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND tag >= '0001'
                     THEN try_cast(tag[1:10] AS DATE) END AS renewal_month,
-               retval, return_id
-        FROM known LEFT JOIN calendar
+               CASE WHEN isfinite(retval) THEN retval END AS retval, return_id
+        FROM forecaster_returns LEFT JOIN calendar
           ON t = CASE WHEN regexp_full_match(tag, '[0-9]+') THEN try_cast(tag AS INT) END
     ),
     decoded AS (
-        SELECT * FROM tagged WHERE row_kind = 'rmse' OR renewal_month IS NOT NULL
+        SELECT * FROM tagged SEMI JOIN known USING (return_id)
+        WHERE row_kind = 'rmse' OR renewal_month IS NOT NULL
         QUALIFY return_id = max(return_id) OVER (
             PARTITION BY series_ref, model_name, row_kind, renewal_month
         )
@@ -50,6 +51,19 @@ DECODED_RETURNS = f"WITH {VOLUME_STEPS} SELECT * FROM decoded"
 MODEL_VOLUMES = f"WITH {VOLUME_STEPS} SELECT * EXCLUDE (retval, model_rnk) FROM volumes"
 MODEL_RANKING = f"WITH {RANKING_STEPS} SELECT * FROM ranking"
 
+REJECTED_RETURNS = f"""
+    WITH {VOLUME_STEPS}
+    SELECT return_id,
+           CASE WHEN (model_name IN ('ARIMA', 'Prophet', 'Theta')) IS NOT TRUE THEN 'unknown_model'
+                WHEN tag IS NULL THEN 'no_tag'
+                WHEN tag <> 'RMSE' AND renewal_month IS NULL THEN 'unreadable_tag'
+                WHEN return_id NOT IN (SELECT return_id FROM known) THEN 'unknown_series'
+           END AS reason,
+           series_ref, model_name, tag, retval
+    FROM forecaster_returns JOIN (SELECT return_id, renewal_month FROM tagged) USING (return_id)
+    WHERE reason IS NOT NULL
+"""
+
 MODEL_WINS = f"""
     WITH {RANKING_STEPS}
     SELECT model_name, count(*) AS wins, count(*) / sum(count(*)) OVER () AS win_share,

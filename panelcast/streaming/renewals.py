@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from panelcast.functions.months import month_number
 from panelcast.functions.numbers import total_where
 from panelcast.functions.rates import renewal_rate
-from panelcast.operators.forecast.contest import champion, fallback_rows
-from panelcast.operators.forecast.panel import before_month, in_scope
+from panelcast.operators.forecast.contest import FALLBACK_MONTHS, champion, fallback_rows
+from panelcast.operators.forecast.panel import UNITS, before_month, in_scope
 from panelcast.operators.forecast.requests import ForecastRequest
 from panelcast.operators.forecast.returns import only_registered, reported_errors
 from panelcast.operators.forecast.series import series_from_units
 from panelcast.plans.preparation import MonthlyTotals
-from panelcast.sources.merging import LatestRows
-from panelcast.sources.schemas import SERIES_KEY_COLUMNS
+from panelcast.sources.merging import LatestRows, MergeTable
+from panelcast.sources.schemas import SERIES_KEY, SERIES_KEY_COLUMNS
 from panelcast.sources.tables import SlicedTable
 from panelcast.streaming.base import StreamJob
 
@@ -46,32 +46,45 @@ class TotalsStream(StreamJob):
 
 
 class FallbackStream(StreamJob):
-    """The trailing-mean forecast of one request, refreshed from stored totals after each batch.
+    """The trailing-mean forecast of one request, refreshed after each batch.
 
+    Its state is a table of the months that can still matter, so it does not grow with history.
     One late row can move the origin of every series, so the forecast is replaced as a whole.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, request: ForecastRequest):
         super().__init__(spark, inbox, folder)
-        self._request = request
-        self._totals = MonthlyTotals(spark, f"{folder}/monthly_totals")
-        columns = (
-            f"{SERIES_KEY_COLUMNS}, renewal_month date, renewal_rate double, expiries bigint, "
-            "renewal double, budget_case bigint"
-        )
-        self._forecast = SlicedTable(spark, f"{folder}/forecast", columns, "budget_case")
+        self._request, self._case = request, [request.budget_case]
+        cell = f"budget_case bigint, {SERIES_KEY_COLUMNS}, renewal_month date"
+        units = f"{cell}, expiration_units bigint, renewal_units bigint"
+        volumes = f"{cell}, renewal_rate double, expiries bigint, renewal double"
+        self._recent = MergeTable(spark, f"{folder}/recent_totals", units, "budget_case")
+        self._forecast = SlicedTable(spark, f"{folder}/forecast", volumes, "budget_case")
 
     def read(self) -> DataFrame:
-        return self._forecast.read([self._request.budget_case]).drop("budget_case")
+        return self._forecast.read(self._case).drop("budget_case")
 
     def _stream(self) -> DataFrame:
-        counts = in_scope() & before_month(self._request.end_month)
-        return self._arrivals("renewal_facts").where(counts)
+        return (
+            self._arrivals("renewal_facts")
+            .where(in_scope() & before_month(self._request.end_month))
+            .withColumn("budget_case", F.lit(self._request.budget_case))
+            .select(self._recent.schema.names)
+        )
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        self._totals.absorb(batch_no, batch)
-        series = series_from_units(self._totals.read(), [self._request], numbered=False)
-        self._forecast.replace(fallback_rows(series), [self._request.budget_case])
+        self._recent.merge(batch_no, batch, self._add_recent, self._case)
+        series = series_from_units(self._recent.read(self._case), [self._request], numbered=False)
+        self._forecast.replace(fallback_rows(series), self._case)
+
+    def _add_recent(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """Sum per month. The origin never moves back, so months before the mean's fold into one."""
+        rows = stored.union(batch.withColumn("renewal_month", F.trunc("renewal_month", "month")))
+        history = rows.where(before_month(self._request.cutoff_month))
+        (oldest,) = history.agg(F.add_months(F.max("renewal_month"), -FALLBACK_MONTHS)).first()
+        month = F.greatest("renewal_month", F.lit(oldest)).alias("renewal_month")
+        sums = [F.sum(name).alias(name) for name in UNITS]
+        return rows.groupBy("budget_case", *SERIES_KEY, month).agg(*sums)
 
 
 class LateLoadsStream(StreamJob):

@@ -139,6 +139,20 @@ def test_forecasts_beat_repeating_the_last_rate(spark, small_dir, query):
     assert errors["model"] < errors["repeating"]
 
 
+def test_skill_follows_from_each_models_own_errors(spark, untidy_dir):
+    columns = ["series_id", "model_name", "rmse"]
+    fitted = forecasts.forecast_model_contest(spark, untidy_dir).select(columns)
+    plain = forecasts.forecast_baselines(spark, untidy_dir).select(columns).distinct()
+    errors = fitted.union(plain).toPandas().set_index(columns[:2])["rmse"].unstack()
+    ranks = errors.round(12).rank(axis=1, method="first")
+    ahead = errors.lt(errors["last"] - 1e-9, axis=0)
+    assert tuples(forecasts.forecast_model_skill(spark, untidy_dir)) == [
+        (name, len(errors), errors[name].isna().sum(), (ranks[name] == 1).sum())
+        + (pytest.approx(ranks[name].mean()), pytest.approx(ahead[name].mean()))
+        for name in errors
+    ]
+
+
 def one_step_errors(rates, theta, alpha):
     months = np.arange(len(rates))
     line = np.polyval(np.polyfit(months, rates, 1), months)

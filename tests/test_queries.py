@@ -45,6 +45,7 @@ EQUIVALENT_SQL = {
     streams.stream_fallback_forecast: forecasts_sql.FALLBACK_FORECAST,
     returns.champion_publish: returns_sql.PUBLISHED_CHAMPIONS,
     returns.forecaster_returns_decode: returns_sql.DECODED_RETURNS,
+    returns.forecaster_returns_rejected: returns_sql.REJECTED_RETURNS,
     returns.forecast_volumes: returns_sql.MODEL_VOLUMES,
     returns.model_ranking: returns_sql.MODEL_RANKING,
     returns.model_wins: returns_sql.MODEL_WINS,
@@ -99,6 +100,7 @@ WITHOUT_SQL = [
     forecasts.theta_parameter_search,
     forecasts.arima_model_orders,
     forecasts.forecast_model_contest,
+    forecasts.forecast_model_skill,
     datasets.approx_feature_quantiles,
     training.micromodel_train,
     training.micromodel_lifecycle,
