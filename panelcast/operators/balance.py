@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -17,7 +16,7 @@ SHARDS_PER_CORE = 4
 BROADCAST_BYTES = 32 << 20
 SMALL_BYTES_PER_CORE = 16 << 20
 
-# Any key beyond the most frequent thousand holds less than a thousandth of the rows.
+# Keys beyond these are joined unsalted: each holds less than a thousandth of the rows.
 MOST_FREQUENT_KEYS = 1000
 
 
@@ -51,18 +50,17 @@ def shard_hot_keys(
     Returns both sides and the columns on which they now meet. The salt depends only on a row's
     values and its input split, so a retried task sends every row to the same place again.
     """
-    key_hash = F.xxhash64(*keys)
+    # Cast, so that equal keys hash alike on both sides.
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     counts = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_shard)
-    hot = counts.orderBy(F.desc("count")).limit(MOST_FREQUENT_KEYS).collect()
+    hot = dict(counts.orderBy(F.desc("count")).limit(MOST_FREQUENT_KEYS).collect())
     if not hot:
         return rows, lookup, list(keys)
 
-    fair_share = sum(count for _, count in hot) / (SHARDS_PER_CORE * core_count(rows))
-    shard_size = max(rows_per_shard, fair_share)
-    shards_of = {digest: math.ceil(count / shard_size) for digest, count in hot}
-    table = F.from_json(F.lit(json.dumps(shards_of)), "map<string, int>")
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    shards = F.when(key_hash.isin(list(shards_of)), table[key_hash.cast("string")]).otherwise(1)
+    shard_size = max(rows_per_shard, sum(hot.values()) / (SHARDS_PER_CORE * core_count(rows)))
+    shard_counts = [math.ceil(count / shard_size) for count in hot.values()]
+    shards_of = F.map_from_arrays(F.lit(list(hot)), F.lit(shard_counts))
+    shards = F.when(key_hash.isin(list(hot)), shards_of[key_hash]).otherwise(1)
     hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
     salt = F.when(shards > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), shards))
     return (

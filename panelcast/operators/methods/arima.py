@@ -26,7 +26,8 @@ MONTHS_PER_COEFFICIENT = 4
 MIN_VARIANCE = 1e-12
 WIDTH_STEP = 32
 
-# Each entry is (p, q, constant): where the search starts, and the moves it may then make.
+# Each entry is (p, q, constant): where the search starts, and the moves it may then make. A move
+# changes p and q by at most one, or else switches the constant on or off.
 STARTS = np.array([(0, 0, 1), (0, 0, 0), (1, 0, 1), (0, 1, 1), (2, 2, 1)])
 MOVES = np.array([(p, q, p == q == 0) for p in (-1, 0, 1) for q in (-1, 0, 1)])
 

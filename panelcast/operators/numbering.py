@@ -34,6 +34,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, **measures:
     range_no = F.shiftright(name, COUNTER_BITS).cast("int")
     sizes = dict(stored.rows.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    # One JSON text, because there may be far more ranges than are quick to build as literals.
     start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[range_no]
     counter = F.col(name).bitwiseAND((1 << COUNTER_BITS) - 1)
     return replace(stored, rows=stored.rows.withColumn(name, start + counter))

@@ -44,9 +44,8 @@ class MergeTable(SlicedTable):
         if self.has_merged(delivery):
             return False
         slices = slices or self._slices_of(changes)
-        merged = combine(self.read(slices), changes)
-        typed = merged.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        pending = replace_table(typed, self._pending_path).rows
+        merged = self._typed(combine(self.read(slices), changes))
+        pending = replace_table(merged, self._pending_path).rows
         files.touch(self.spark, f"{self._pending_path}/{READY}{delivery}")
         self._swap_in(delivery, pending, slices)
         return True

@@ -100,8 +100,7 @@ class SlicedTable:
         else:
             paths = self._existing_folders(slices)
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls)
+            return self._no_rows()
         fields = list(self.schema)
         if self._sliced_by_text:
             fields.append(StructField(self._folder_column, StringType()))
@@ -110,24 +109,27 @@ class SlicedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their slices, creating the table if it is absent."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows, self._folder_of_row()).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, slices: Collection[Any]) -> int:
         """Make `rows` the whole content of `slices` and return how many there are.
 
         A slice for which there are no rows ends up empty. A row of any other slice is an error.
         """
-        value = F.col(self.slice_by)
-        stray = F.raise_error(f"a row's {self.slice_by} is not among those being replaced")
-        checked = F.when(value.isin(list(slices)), value).otherwise(stray)
-        measured, observation = _measured(
-            rows.withColumn(self.slice_by, checked), {"slices": F.collect_set(value)}
-        )
-        writer = self._writer(measured).option("partitionOverwriteMode", "dynamic")
+        slices, value = list(slices), F.col(self.slice_by)
+        stray = f"a row's {self.slice_by} is not among those being replaced"
+        measures = {
+            "sizes": F.array([F.count_if(value == one) for one in slices]),
+            "check": F.count(F.assert_true(value.isin(slices), stray)),
+        }
+        measured, observation = _measured(rows, measures)
+        # A constant spares Spark sorting the rows by their folder.
+        folder = F.lit(self._folder_name(*slices)) if len(slices) == 1 else self._folder_of_row()
+        writer = self._writer(measured, folder).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        written = observation.get
-        self._empty(set(slices) - set(written["slices"]))
-        return written["count"]
+        sizes = dict(zip(slices, observation.get["sizes"], strict=True))
+        self._empty([one for one, size in sizes.items() if not size])
+        return sum(sizes.values())
 
     def clear(self, slices: Collection[Any]) -> None:
         """Empty the given slices. A slice or table that is absent is no error."""
@@ -135,17 +137,19 @@ class SlicedTable:
 
     def _empty(self, slices: Collection[Any]) -> None:
         for folder in self._existing_folders(slices):
-            replace_table(SlicedTable.read(self, []).drop(self._folder_column), folder)
+            replace_table(self._no_rows().drop(self._folder_column), folder)
+
+    def _no_rows(self) -> DataFrame:
+        nulls = dict.fromkeys(self.schema.names, F.lit(None))
+        return self._typed(self.spark.range(0).withColumns(nulls))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+
+    def _writer(self, rows: DataFrame, folder: Column) -> DataFrameWriter:
         refuse_foreign_folder(self.spark, self.path, f"{self._folder_column}=*")
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        if self._sliced_by_text:
-            value = F.col(self.slice_by)
-            readable = F.regexp_replace(value, UNSAFE_IN_FOLDER_NAME, "").substr(1, READABLE_LENGTH)
-            digest = F.sha2(value, 256).substr(1, DIGEST_LENGTH)
-            columns.append(F.concat(readable, F.lit("-"), digest).alias(self._folder_column))
-        return rows.select(columns).write.partitionBy(self._folder_column)
+        placed = self._typed(rows).withColumn(self._folder_column, folder)
+        return placed.write.partitionBy(self._folder_column)
 
     def _folder_name(self, value: Any) -> str:
         if not self._sliced_by_text:
@@ -153,6 +157,14 @@ class SlicedTable:
         readable = re.sub(UNSAFE_IN_FOLDER_NAME, "", value)[:READABLE_LENGTH]
         return f"{readable}-{hashlib.sha256(value.encode()).hexdigest()[:DIGEST_LENGTH]}"
 
+    def _folder_of_row(self) -> Column:
+        """`_folder_name` as a column expression."""
+        value = F.col(self.slice_by)
+        if not self._sliced_by_text:
+            return value
+        readable = F.regexp_replace(value, UNSAFE_IN_FOLDER_NAME, "").substr(1, READABLE_LENGTH)
+        return F.concat(readable, F.lit("-"), F.sha2(value, 256).substr(1, DIGEST_LENGTH))
+
     def _existing_folders(self, slices: Collection[Any]) -> list[str]:
         names = [f"{self._folder_column}={self._folder_name(value)}" for value in set(slices)]
         folders = [f"{self.path}/{name}" for name in sorted(names)]

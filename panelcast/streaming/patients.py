@@ -14,8 +14,8 @@ from panelcast.operators.models.settings import ModelSpec
 from panelcast.sources.tables import SlicedTable
 from panelcast.streaming.base import StreamJob
 
-# A diagnosis judges the examinations that precede it by at most this many days.
-FOLLOW_UP_DAYS = 30
+# A diagnosis judges the examinations that precede it by at most this long.
+FOLLOW_UP = timedelta(days=30)
 
 COUNTS = ("num_rows", "n_positive", "n_errors")
 
@@ -54,17 +54,24 @@ class ScoringStream(StreamJob):
 class EvaluationStream(StreamJob):
     """Errors per partition and month, from examinations and the diagnoses that follow them.
 
-    Either side may arrive first and any time late, so the join sets no watermark and keeps both
-    sides in Spark's state store. Run it with the RocksDB provider, which is not bound by the heap.
+    Either side may arrive first and any time late, so the join keeps both in Spark's state store.
+    Run it with the RocksDB provider, which is not bound by the heap. A source that can promise a
+    `max_delay`, such as '90 days', lets the join forget older rows; any that come later are lost.
     """
 
     keeps_state = True
 
     def __init__(
-        self, spark: SparkSession, inbox: str, folder: str, models: DataFrame, spec: ModelSpec
+        self,
+        spark: SparkSession,
+        inbox: str,
+        folder: str,
+        models: DataFrame,
+        spec: ModelSpec,
+        max_delay: str | None = None,
     ):
         super().__init__(spark, inbox, folder)
-        self._scorer, self._spec = Scorer(models, spec.features), spec
+        self._scorer, self._spec, self._max_delay = Scorer(models, spec.features), spec, max_delay
         columns = (
             "partition_id string, diagnosis_month date, num_rows bigint, n_positive bigint, "
             "n_errors bigint, batch_no bigint"
@@ -80,18 +87,28 @@ class EvaluationStream(StreamJob):
         )
 
     def _stream(self) -> DataFrame:
-        recorded_at, diagnosed_at = F.col("recorded_at"), F.col("diagnosed_at")
+        examined, diagnosed = F.col("recorded_at_utc"), F.col("diagnosed_at_utc")
 
         # Joining on a period as well as the patient keeps a much examined patient's rows apart.
         def period(time: Column) -> Column:
-            return F.floor(F.unix_date(F.to_date(time)) / FOLLOW_UP_DAYS)
-
-        examinations = self._arrivals("patient_features").withColumn("period", period(recorded_at))
-        periods = F.explode(F.array(period(diagnosed_at) - 1, period(diagnosed_at)))
-        diagnoses = self._arrivals("patient_diagnoses").withColumn("period", periods)
-        follows = diagnosed_at.between(recorded_at, recorded_at + timedelta(FOLLOW_UP_DAYS))
-        pairs = examinations.join(diagnoses, ["patient_id", "period"])
-        return pairs.where(self._spec.is_labelled() & follows)
+            return F.floor(F.unix_seconds(time) / FOLLOW_UP.total_seconds())
+
+        examinations = self._timed("patient_features", "recorded_at")
+        diagnoses = self._timed("patient_diagnoses", "diagnosed_at").where(self._spec.is_labelled())
+        periods = F.explode(F.array(period(diagnosed) - 1, period(diagnosed)))
+        return (
+            examinations.withColumn("period", period(examined))
+            .join(diagnoses.withColumn("period", periods), ["patient_id", "period"])
+            .where((F.col("diagnosed_at") - F.col("recorded_at")).between(timedelta(), FOLLOW_UP))
+            # This tells Spark when to forget a row. Its days are local ones, hence the slack.
+            .where((diagnosed >= examined) & (diagnosed < examined + (FOLLOW_UP + timedelta(1))))
+        )
+
+    def _timed(self, table: str, time: str) -> DataFrame:
+        """Arrivals with their zoneless `time` as an instant, which is what watermarks take."""
+        instant = F.concat(F.col(time).cast("string"), F.lit("Z")).cast("timestamp")
+        rows = self._arrivals(table).withColumn(f"{time}_utc", instant)
+        return rows.withWatermark(f"{time}_utc", self._max_delay) if self._max_delay else rows
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         groups = {

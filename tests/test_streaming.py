@@ -34,11 +34,15 @@ def even_model(spark):
     return frame(spark, "partition_id string, model_artefact string", [("0", artefact)])
 
 
-def deliver(job, **tables):
-    """Run the job over new files. It fails after storing their batch, and is started again."""
+def put_in_inbox(job, tables):
     for name, rows in tables.items():
         columns, _ = ARRIVING_TABLES[name]
         frame(job.spark, columns, rows).coalesce(1).write.parquet(f"{job.inbox}/{name}", "append")
+
+
+def deliver(job, **tables):
+    """Run the job over new files. It fails after storing their batch, and is started again."""
+    put_in_inbox(job, tables)
     store = job._store
 
     def store_and_fail(batch, batch_no):
@@ -110,3 +114,19 @@ def test_diagnoses_pair_within_thirty_days_whichever_side_comes_first(place, eve
     diagnoses = [(2, 1, NEW_YEAR), (2, 9, NEW_YEAR), (3, 1, NEW_YEAR)]
     deliver(job, patient_features=examined, patient_diagnoses=diagnoses)
     assert tuples(job.read()) == [("0", date(2024, 1, 1), 6, 2, 4, 4 / 6)]
+
+
+def test_a_promised_delay_lets_the_join_forget_old_rows(place, even_model):
+    job = EvaluationStream(*place, even_model, SPEC, max_delay="1 day")
+    # The first pair spans the night in which the session's zone changes to summer time.
+    for patient, time in ((2, datetime(2024, 3, 1)), (4, datetime(2025, 1, 1))):
+        tables = {
+            "patient_features": [{"patient_id": patient, "recorded_at": time}],
+            "patient_diagnoses": [(patient, 1, time + timedelta(days=30))],
+        }
+        put_in_inbox(job, tables)
+    query = job.start()
+    query.awaitTermination()
+    kept = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
+    assert kept[-1] == kept[0] / 2
+    assert tuples(job.read(), "diagnosis_month") == [(date(2024, 3, 1),), (date(2025, 1, 1),)]
