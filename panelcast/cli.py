@@ -163,7 +163,11 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the current Spark session, or in a new one."""
-    args = build_parser().parse_args(arguments)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    args.job(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        args.job(SparkSession.getActiveSession() or build_session(), args)
+    except (ValueError, FileExistsError) as refusal:
+        parser.exit(2, f"{parser.prog}: {refusal}\n")

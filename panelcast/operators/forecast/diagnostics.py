@@ -86,7 +86,7 @@ def _with_outcomes(series: DataFrame, later: DataFrame) -> DataFrame:
     return series.join(known, "series_key")
 
 
-def judge_champions(contest: DataFrame, later: DataFrame, months: int = 3) -> DataFrame:
+def compare_in_hindsight(contest: DataFrame, later: DataFrame, months: int = 3) -> DataFrame:
     """Each champion's error over the first `months` from the cutoff, beside the best model's.
 
     `later` holds the same series prepared at a later cutoff. A model is judged only if it has a

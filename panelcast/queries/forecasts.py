@@ -9,13 +9,13 @@ from panelcast.functions.numbers import snap_to_zero
 from panelcast.operators.balance import fill_cores
 from panelcast.operators.forecast.calendar import origin_period
 from panelcast.operators.forecast.contest import fallback_rows
+from panelcast.operators.forecast.diagnostics import backtest, model_skill
 from panelcast.operators.forecast.fitting import (
     Forecaster,
     fit_contest,
     fit_forecasters,
     forecast_rows,
 )
-from panelcast.operators.forecast.reviews import backtest, model_skill
 from panelcast.operators.forecast.series import dense_rates, is_long_enough, prepare_series
 from panelcast.operators.methods import ARIMA, BASELINES, CONTESTANTS, THETA, TREND_SEASONAL
 from panelcast.operators.methods.theta import search_theta

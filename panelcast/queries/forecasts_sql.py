@@ -48,9 +48,9 @@ THETA_STEPS = f"""
         QUALIFY row_number() OVER (PARTITION BY series_id, held_out ORDER BY theta, alpha) = 1
     ),
     predicted AS (
-        SELECT series_id, held_out, theta, alpha, (last_t + h)::INT AS t, y[n + h] AS actual,
+        SELECT series_id, held_out, theta, alpha, t, y[n + h] AS actual,
                (1 - 1 / theta) * (a + b * (n + h)) + state.s / theta AS forecast
-        FROM (SELECT *, unnest(generate_series(1, 12)) AS h FROM chosen)
+        FROM (SELECT *, t - last_t AS h FROM chosen JOIN calendar ON t > last_t)
     )"""
 
 THETA_FORECAST = f"""

@@ -24,15 +24,15 @@ def snapped(value: str) -> str:
     return f"CASE WHEN abs({value}) < 1e-9 THEN 0 ELSE {value} END"
 
 
-def stages(cutoff: str = "2024-04-01") -> str:
-    """Common table expressions for every preparation stage, with a horizon of twelve months."""
+def stages(cutoff: str = "2024-04-01", horizon: int = 12) -> str:
+    """Common table expressions for every preparation stage."""
     return f"""
     totals AS (
         SELECT {KEY}, renewal_month,
                sum(expiration_units)::BIGINT AS expired, sum(renewal_units)::BIGINT AS renewed,
                (renewal_month < DATE '{cutoff}')::INT AS is_history
         FROM ({IN_SCOPE_ROWS})
-        WHERE renewal_month < DATE '{cutoff}' + INTERVAL 12 MONTH
+        WHERE renewal_month < DATE '{cutoff}' + INTERVAL {horizon} MONTH
         GROUP BY {KEY}, renewal_month
     ),
     panel AS (
@@ -50,7 +50,7 @@ def stages(cutoff: str = "2024-04-01") -> str:
     calendar AS (
         SELECT (first_month + to_months(t - 1))::DATE AS renewal_month, t, act_max_t,
                act_max_t + 1 AS origin_t
-        FROM (SELECT *, unnest(generate_series(1, act_max_t + 12))::INT AS t FROM bounds)
+        FROM (SELECT *, unnest(generate_series(1, act_max_t + {horizon}))::INT AS t FROM bounds)
     ),
     series AS (
         SELECT row_number() OVER (

@@ -1,12 +1,12 @@
-"""The case whose models were fitted by outside scripts: decoding, publishing and reviewing it."""
+"""The case whose models were fitted by outside scripts: decoding, publishing and checking it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.forecast import diagnostics
 from panelcast.operators.forecast import returns as outside
-from panelcast.operators.forecast import reviews
 from panelcast.operators.forecast.calendar import series_calendar, source_calendar
 from panelcast.operators.forecast.contest import model_volumes, win_table
 from panelcast.operators.forecast.series import prepare_series
@@ -96,12 +96,12 @@ def champion_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncovered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that end up without a champion forecast, and why."""
     contest = _contest(_returned_series(spark, data_dir), data_dir)
-    return reviews.explain_uncovered(outside.one_entry_per_series(contest))
+    return diagnostics.explain_uncovered(outside.one_entry_per_series(contest))
 
 
 def zeroed_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the rule that zeroes out-of-range rates affects."""
-    return reviews.count_zeroed(_contest(_returned_series(spark, data_dir), data_dir))
+    return diagnostics.count_zeroed(_contest(_returned_series(spark, data_dir), data_dir))
 
 
 def champion_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +110,4 @@ def champion_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
     series = prepare_series(renewal_facts(spark, data_dir), cases, numbered=False)
     is_current = F.col("budget_case") == CURRENT_CASE.budget_case
     contest = _contest(series.where(~is_current), data_dir)
-    return reviews.judge_champions(contest, series.where(is_current))
+    return diagnostics.compare_in_hindsight(contest, series.where(is_current))

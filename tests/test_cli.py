@@ -70,3 +70,11 @@ def test_load_train_evaluate_and_score(spark, tiny_dir, tmp_path, capsys):
     assert "pooled_mae" in capsys.readouterr().out
     predictions = spark.read.parquet(f"{tmp_path}/predictions")
     assert set(tuples(predictions, "job_id", "has_diabetes")) == {("cli", 0), ("cli", 1)}
+
+
+def test_a_refused_run_says_why_and_writes_nothing(spark, tmp_path, capsys):
+    facts(spark, []).drop("renewal_units").createOrReplaceTempView("units")
+    with pytest.raises(SystemExit, match="2"):
+        run(f"forecast {FROM_CATALOG} --target {tmp_path}/out --work-dir {tmp_path}/work")
+    assert "lacks the columns renewal_units" in capsys.readouterr().err
+    assert not any(tmp_path.iterdir())

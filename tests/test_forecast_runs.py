@@ -14,8 +14,9 @@ from panelcast.operators.methods import BASELINES
 from panelcast.plans.forecasting import publish_returns, run_budget_cases, run_forecast
 from panelcast.plans.publishing import PublishedForecasts
 from panelcast.queries import forecasts, runs
-from panelcast.queries.forecasts_sql import FALLBACK_FORECAST, THETA_FORECAST
-from panelcast.queries.preparation_sql import KEY, SERIES_IDS, valid
+from panelcast.queries.forecasts_sql import FALLBACK_FORECAST
+from panelcast.queries.preparation_sql import KEY, SERIES_IDS
+from panelcast.queries.runs_sql import theta_run
 from panelcast.sources.schemas import FORECASTER_RETURNS, SERIES_KEY, SERIES_KEY_COLUMNS
 from tests.builders import APRIL, fact, facts, frame, month, series_facts, tuples
 from tests.comparison import assert_same_rows, run_sql
@@ -23,13 +24,6 @@ from tests.comparison import assert_same_rows, run_sql
 NOON = datetime(2024, 7, 1, 12)
 LAST = BASELINES[0]
 
-THETA_RUN = f"""
-    SELECT {KEY}, renewal_month, expiries,
-           if(forecast IS NULL, renewal_rate, {valid("forecast")}) * expiries AS renewal
-    FROM ({FALLBACK_FORECAST}) JOIN ({SERIES_IDS}) USING ({KEY})
-    LEFT JOIN ({THETA_FORECAST}) USING (series_id, renewal_month)
-"""
-
 
 def always(name, rate):
     def fit(rates, steps):
@@ -201,28 +195,19 @@ def test_the_run_publishes_each_series_best_model(spark, untidy_dir):
             assert row.renewal_rate == pytest.approx(raw if 0 <= raw <= 1 + 1e-9 else 0)
 
 
-def test_the_restart_drill_ends_like_an_uninterrupted_run(spark, untidy_dir):
-    expected = f"""
-        SELECT budget_case, renewal_month, count(*) AS n_rows,
-               sum(expiries)::BIGINT AS total_expiries, sum(renewal) AS total_renewal,
-               greatest(count(DISTINCT run_date), 1) AS n_run_dates
-        FROM (SELECT * FROM budget_forecasts WHERE budget_case <> 2024040
-              UNION ALL BY NAME SELECT *, 2024040 AS budget_case FROM ({THETA_RUN}))
-        GROUP BY budget_case, renewal_month
-    """
-    found = runs.forecast_run_restart(spark, untidy_dir).toArrow()
-    assert_same_rows(found, run_sql(expected, untidy_dir))
-
-
 def test_the_batch_reports_every_requested_case(spark, untidy_dir):
     cases = {row.budget_case: row for row in runs.budget_cases_batch(spark, untidy_dir).collect()}
-    contents = {
-        2024040: ("published", THETA_RUN),
-        2018010: ("published", "SELECT * FROM budget_forecasts WHERE false"),
-        2024043: ("rejected", "SELECT * FROM budget_forecasts WHERE budget_case = 2024043"),
-    }
-    assert len(cases) == len(run_sql("SELECT * FROM budget_cases", untidy_dir))
-    for case, (outcome, rows) in contents.items():
+    requests = """
+        SELECT budget_case, cutoff, horizon,
+               try_cast(cutoff AS DATE)::VARCHAR = cutoff AND horizon > 0 AND valid_months > 0
+        FROM budget_cases
+    """
+    requested = [tuple(row.values()) for row in run_sql(requests, untidy_dir).to_pylist()]
+    assert len(cases) == len(requested)
+    for case, cutoff, horizon, is_valid in requested:
+        outcome, rows = "rejected", f"SELECT * FROM budget_forecasts WHERE budget_case = {case}"
+        if is_valid:
+            outcome, rows = "published", theta_run(cutoff, horizon)
         summary = f"""
             SELECT count(*) AS n_rows, count(DISTINCT ({KEY})) AS n_series,
                    sum(expiries)::BIGINT AS total_expiries, sum(renewal) AS total_renewal,

@@ -18,6 +18,7 @@ from panelcast.queries import (
     returns,
     returns_sql,
     runs,
+    runs_sql,
     scoring,
     scoring_sql,
     streams,
@@ -27,6 +28,7 @@ from panelcast.queries import (
 from tests.comparison import assert_same_rows, run_sql
 
 EQUIVALENT_SQL = {
+    runs.forecast_run_restart: runs_sql.RESTARTED_TABLE,
     preparation.renewal_panel_prepare: preparation_sql.PANEL,
     preparation.month_calendar: preparation_sql.MONTH_CALENDAR,
     preparation.series_ids: preparation_sql.SERIES_IDS,
@@ -92,7 +94,6 @@ EQUIVALENT_SQL = {
 
 WITHOUT_SQL = [
     runs.renewal_forecast_run,
-    runs.forecast_run_restart,
     preparation.approx_series_counts,
     preparation.approx_rate_quantiles,
     forecasts.forecast_auto_arima,
