@@ -27,7 +27,8 @@ def parse_object(text: Column, schema: str) -> Column:
     def only_item(parsed: Column) -> Column:
         return F.when(parsed["envelope_end"] & (F.size(parsed["items"]) == 1), parsed["items"][0])
 
-    return let(envelope, only_item)
+    # `from_json` carries on after a syntax error inside a field; listing the keys does not.
+    return F.when(F.json_object_keys(text).isNotNull(), let(envelope, only_item))
 
 
 def variant_number(value: Column, data_type: str) -> Column:

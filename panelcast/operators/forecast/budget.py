@@ -75,8 +75,8 @@ def audit_published(published: DataFrame, requests: Sequence[ForecastRequest]) -
 def _beside_actuals(published: DataFrame, actuals: DataFrame) -> DataFrame:
     """Pair published rows with actual renewals. Adaptive execution splits a much repeated row."""
     on = [*SERIES_KEY, "renewal_month"]
-    known = actuals.select(*on, "renewal_units").dropna(subset="renewal_units")
-    pairs = published.dropna(subset="renewal").join(known, on)
+    known = actuals.select(*on, "renewal_units").where(F.isnotnull("renewal_units"))
+    pairs = published.where(F.isnotnull("renewal")).join(known, on)
     return pairs.withColumn("miss", F.col("renewal") - F.col("renewal_units"))
 
 

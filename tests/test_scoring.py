@@ -142,6 +142,7 @@ METADATA = {
     '{"hyper_parameters": "none", "num_rows": 5}': (True, 5, None, None),
     '{"Num_Rows": 5}': (True, None, None, None),
     " {} ": (True, None, None, None),
+    '{"num_rows": 5, "hyper_parameters": {e}}': (False, None, None, None),
     **dict.fromkeys(
         [None, "", "null", "5", '""', "[]", "[{}]", '{"num_rows": 5', '{"num_rows": 5}}', "{},{}"],
         (False, None, None, None),

@@ -50,6 +50,7 @@ ODDITIES = {
     + [{"tag": "RMSE", "retval": value} for value in (NAN, -INFINITY, -1.0, 0.0)],
     "budget_forecasts": [
         {"renewal_rate": NAN},
+        {"renewal": NAN, "renewal_month": date(2023, 12, 1)},
         {"renewal_month": date(2023, 11, 15)},
         {"pnl_line": ""},
         {"expiries": -5},
