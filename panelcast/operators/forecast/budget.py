@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.labels import fails, first_label
 from panelcast.functions.months import month_number
 from panelcast.functions.numbers import ratio, snap_to_zero, sum_where, total_where
-from panelcast.operators.forecast.panel import before_month, in_scope
+from panelcast.operators.forecast.panel import before_month, in_scope, key_hash
 from panelcast.operators.forecast.requests import ForecastRequest
 from panelcast.sources.schemas import PRODUCT_HIERARCHY, SERIES_KEY
 
@@ -176,15 +176,15 @@ def roll_up(published: DataFrame) -> DataFrame:
 def latest_forecast(published: DataFrame) -> DataFrame:
     """The most recently published row per series and month, across all budget cases."""
     precedence = F.struct("run_date", "budget_case", "renewal", "expiries", "renewal_rate")
+    cell = [*SERIES_KEY, "renewal_month"]
     return (
-        published.groupBy(*SERIES_KEY, "renewal_month")
+        published.groupBy(key_hash(SERIES_KEY), *cell)
         .agg(
             F.max(precedence).alias("latest"),
             F.size(F.collect_set("budget_case")).cast("bigint").alias("n_cases"),
         )
         .select(
-            *SERIES_KEY,
-            "renewal_month",
+            *cell,
             *[f"latest.{name}" for name in ("budget_case", "renewal_rate", "expiries", "renewal")],
             "n_cases",
         )

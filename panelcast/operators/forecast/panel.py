@@ -55,6 +55,11 @@ def series_key(keys: Sequence[str] = SERIES_KEY) -> Column:
     return F.struct(*keys).alias("series_key")
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """Placed ahead of the keys of a grouping that sorts, this spares most comparisons of texts."""
+    return F.xxhash64(*keys).alias("key_hash")
+
+
 def has_full_key(keys: Sequence[str] = SERIES_KEY) -> Column:
     """Whether no key column is null. Only such series are forecast."""
     return reduce(operator.and_, map(F.isnotnull, keys))
@@ -100,6 +105,7 @@ def loose_key_panel(
         for name, data_type in spellings.select(*keys).dtypes
     ]
     is_history = before_month(request.cutoff_month)
+    whole_series = Window.partitionBy(key_hash(keys), *keys)
     return (
         # One shuffle by series serves both the sums per month and the count per series.
         spellings.select(*folded_key, "renewal_month", *UNITS)
@@ -108,7 +114,7 @@ def loose_key_panel(
         .agg(
             F.sum("expiration_units").alias("tot_expiration_units"),
             F.when(is_history, F.sum("renewal_units")).alias("tot_renewal_units"),
-            F.sum(F.when(is_history, 1)).over(Window.partitionBy(*keys)).alias("hist_cnt"),
+            F.sum(F.when(is_history, 1)).over(whole_series).alias("hist_cnt"),
             F.count("*").alias("n_spellings"),
         )
     )

@@ -32,6 +32,7 @@ from panelcast.operators.forecast.panel import (
     check_source,
     has_full_key,
     in_scope,
+    key_hash,
     series_key,
 )
 from panelcast.operators.forecast.requests import ForecastRequest
@@ -129,9 +130,12 @@ def _one_row_per_series(units: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(series_key(keys), "january")
         .agg(F.array([F.expr(entry(month)) for month in range(12)]).alias("months"))
     )
-    return years.groupBy("series_key").agg(
-        F.sort_array(F.array_compact(F.flatten(F.collect_list("months")))).alias("months"),
-        has_full_key([f"series_key.{key}" for key in keys]).alias("has_full_key"),
+    months = F.sort_array(F.array_compact(F.flatten(F.collect_list("months"))))
+    return (
+        years.groupBy(key_hash(["series_key"]), "series_key")
+        .agg(months.alias("months"))
+        .withColumn("has_full_key", has_full_key([f"series_key.{key}" for key in keys]))
+        .drop("key_hash")
     )
 
 
