@@ -42,7 +42,7 @@ BATCHES_PER_BLOCK = 5
 # Margins are stored after this many trees; until then every pass walks those trees again.
 TREES_PER_CHECKPOINT = 8
 
-BLOCKS = "block binary"
+BLOCKS = "row_block binary"
 SUMS = "slot bigint, sums binary"
 
 Batches = Iterable[pa.RecordBatch]
@@ -169,7 +169,7 @@ class ClusterRows:
         layout, unsaved = row_layout(self._feature_count), list(self._unsaved)
 
         def load(batches: Batches) -> Iterator[np.ndarray]:
-            for block in (block for batch in batches for block in batch["block"]):
+            for block in (block for batch in batches for block in batch["row_block"]):
                 stored = np.frombuffer(bytearray(block.as_buffer()), layout)
                 rows = BinnedRows(stored)
                 for nodes, depth, _ in unsaved:
@@ -205,4 +205,4 @@ def _add_up(parts: SlotSums, finish: Finish) -> Iterator[pa.RecordBatch]:
 
 
 def _as_block(rows: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": [rows.tobytes()]})
+    return pa.record_batch({"row_block": [rows.tobytes()]})

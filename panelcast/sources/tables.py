@@ -18,6 +18,10 @@ UNSAFE_IN_FOLDER_NAME = "[^A-Za-z0-9_-]"
 READABLE_LENGTH = 40
 DIGEST_LENGTH = 24
 
+# Spark reads up to 4096 rows of a row group at once, which of these bulky values would be
+# gigabytes. A table that has such a column gets row groups of at most this many rows.
+ROW_GROUP_ROWS = {"model_artefact": 64, "row_block": 16}
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -44,6 +48,11 @@ def _measured(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFram
     return rows.observe(observation, F.count("*").alias("count"), *named), observation
 
 
+def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    limits = [limit for name, limit in ROW_GROUP_ROWS.items() if name in rows.columns]
+    return rows.write.option("parquet.block.row.count.limit", min(limits)) if limits else rows.write
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a written table. A known schema saves Spark a look into its files."""
     return spark.read.load(files.literal(path), "parquet", schema)
@@ -54,7 +63,7 @@ def replace_table(rows: DataFrame, path: str, **measures: Column) -> Stored:
     spark = rows.sparkSession
     refuse_foreign_folder(spark, path)
     measured, observation = _measured(rows, measures)
-    measured.write.mode("overwrite").parquet(path)
+    _parquet_writer(measured).mode("overwrite").parquet(path)
     values = observation.get
     return Stored(read_back(spark, path, rows.schema), values.pop("count"), values)
 
@@ -149,7 +158,7 @@ class SlicedTable:
     def _writer(self, rows: DataFrame, folder: Column) -> DataFrameWriter:
         refuse_foreign_folder(self.spark, self.path, f"{self._folder_column}=*")
         placed = self._typed(rows).withColumn(self._folder_column, folder)
-        return placed.write.partitionBy(self._folder_column)
+        return _parquet_writer(placed).partitionBy(self._folder_column)
 
     def _folder_name(self, value: Any) -> str:
         if not self._sliced_by_text:

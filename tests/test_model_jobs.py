@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from panelcast.operators.models.settings import Hyperparameters, ModelSpec
@@ -72,6 +73,12 @@ def test_versions_are_replaced_whole_merged_by_partition_and_kept_apart(spark, s
     ]
 
 
+def test_models_are_stored_in_small_row_groups(spark, store, tmp_path):
+    store.save(frame(spark, MODELS, [(str(number), 1) for number in range(200)]).coalesce(1), "v1")
+    (file,) = tmp_path.glob("models/*/part-*")
+    assert pq.ParquetFile(file).num_row_groups == 4
+
+
 def test_each_partition_learns_its_own_rule_and_all_jobs_apply_the_shift(spark, store, tmp_path):
     dataset, reports = Dataset(OPPOSITE_RULES, {"first": -200}), str(tmp_path / "reports")
     modelling.train(dataset, store, "v1", SPEC, Hyperparameters(n_trees=5), reports)
