@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.session import using_settings
 from panelcast.sources import schemas
 from panelcast.sources.scratch import materialize, scratch_scope
 
@@ -24,6 +25,13 @@ ARRIVING_TABLES = {
 FILES_PER_BATCH = 10_000
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Unless the session says otherwise, state is kept off the heap and only its changes are saved.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -76,13 +84,12 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(store)
         )
+        conf = self.spark.conf
+        settings = {name: conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+        settings[SHUFFLE_PARTITIONS] = state_partitions or conf.get(SHUFFLE_PARTITIONS)
         # A stream takes a copy of the session's settings as it starts.
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
-        try:
+        with using_settings(self.spark, settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""

@@ -55,8 +55,8 @@ class EvaluationStream(StreamJob):
     """Errors per partition and month, from examinations and the diagnoses that follow them.
 
     Either side may arrive first and any time late, so the join keeps both in Spark's state store.
-    Run it with the RocksDB provider, which is not bound by the heap. A source that can promise a
-    `max_delay`, such as '90 days', lets the join forget older rows; any that come later are lost.
+    A source that can promise a `max_delay`, such as '90 days', lets the join forget older rows;
+    any that come later than that are lost.
     """
 
     keeps_state = True

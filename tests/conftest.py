@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from panelcast.session import build_session
+from panelcast.session import build_session, using_settings
 from tests import untidy
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -30,9 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def small_batches(spark):
     """Makes groups span several Arrow batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        yield
 
 
 @pytest.fixture(scope="session")

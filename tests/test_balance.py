@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from panelcast.operators.balance import join_lookup, join_sharded, shard_hot_keys
 from panelcast.operators.grouped import map_group_packs
 from panelcast.operators.numbering import number_rows
+from panelcast.session import using_settings
 from tests.builders import frame, tuples
 
 
@@ -45,11 +46,8 @@ def test_a_lookup_is_broadcast_only_within_its_limit(skewed, lookup, capsys, lim
 
 
 def test_rows_are_numbered_in_order_across_tasks(spark, skewed):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(skewed, ["key"], "n").rows
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     keys = [key for (key,) in tuples(skewed, "key")]
     assert tuples(numbered, "n", "key") == list(enumerate(keys, 1))
     assert tuples(numbered, "id", "key") == tuples(skewed)

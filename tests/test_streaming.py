@@ -87,6 +87,16 @@ def test_rows_of_an_old_load_day_still_count(place):
     ]
 
 
+def test_a_stream_keeps_its_state_off_the_heap_and_leaves_the_session_as_it_was(spark, place):
+    job, before = LateLoadsStream(*place), spark.conf.getAll
+    put_in_inbox(job, {"renewal_facts": [fact("a", 5, 1, 1)]})
+    query = job.start(state_partitions=3)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3 and "rocksdbGetCount" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_the_latest_sent_error_counts_whenever_it_arrives(spark, place):
     job = ChampionStream(*place, frame(spark, "series_ref bigint", [(1,), (2,)]))
     first = [(9, 1, "ARIMA", "RMSE", 0.5), (2, 2, "Theta", "RMSE", 0.1)]
