@@ -26,9 +26,10 @@ def core_count(rows: DataFrame) -> int:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Whether tasks sized by bytes, as Spark sizes them, would leave cores idle."""
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes < core_count(rows) * SMALL_BYTES_PER_CORE
+    """Whether the rows come from so few bytes that Spark's task sizes would leave cores idle."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return size < core_count(rows) * SMALL_BYTES_PER_CORE
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:

@@ -133,40 +133,34 @@ def range_drift(rows: DataFrame, models: DataFrame, spec: ModelSpec) -> DataFram
 def score_versions(
     rows: DataFrame, models: DataFrame, versions: Sequence[str], spec: ModelSpec
 ) -> DataFrame:
-    """The labelled rows as (partition_id, label, margins), with a map entry per version."""
-    scored = rows.where(spec.is_labelled()).select(
-        spec.partition_id().alias("partition_id"), spec.label, *spec.features
-    )
-    names = [f"margin_{number}" for number in range(len(versions))]
-    for version, name in zip(versions, names, strict=True):
-        scorer = Scorer(of_version(models, version), spec.features)
-        scored = scorer.add_margin(scored, F.col("partition_id"), name)
-    margins = F.map_from_arrays(F.lit(list(versions)), F.array(names))
-    return scored.select("partition_id", spec.label, margins.alias("margins"))
+    """The labelled rows once per `model_version`, each with its `partition_id` and `margin`."""
+    chosen = models.where(F.col("model_version").isin(*versions))
+    scorer = Scorer(chosen, spec.features, ["model_version", "partition_id"])
+    labelled = spec.partitioned(rows.where(spec.is_labelled()))
+    return scorer.add_margin(labelled.withColumn("model_version", F.explode(F.lit(list(versions)))))
 
 
 def compare_versions(
     rows: DataFrame, models: DataFrame, version_a: str, version_b: str, spec: ModelSpec
 ) -> DataFrame:
     """Per partition, the errors of two versions on the same rows. The first wins a tie."""
-    classes = (
-        score_versions(rows, models, [version_a, version_b], spec)
-        .withColumns({"a": F.col("margins")[version_a], "b": F.col("margins")[version_b]})
-        .withColumns({"a": predicted_class("a"), "b": predicted_class("b")})
-        .dropna(how="all", subset=["a", "b"])
-    )
+    classes = spec.partitioned(rows.where(spec.is_labelled()))
+    for name, version in (("class_a", version_a), ("class_b", version_b)):
+        scored = Scorer(of_version(models, version), spec.features).add_margin(classes)
+        classes = scored.withColumn(name, predicted_class()).drop("margin")
 
     def differences(one: str, other: str) -> Column:
         return F.sum((F.col(one) != F.col(other)).cast("int"))
 
     b_is_better = F.isnull("errors_a") | (F.col("errors_b") < F.col("errors_a"))
     return (
-        classes.groupBy("partition_id")
+        classes.dropna(how="all", subset=["class_a", "class_b"])
+        .groupBy("partition_id")
         .agg(
             F.count("*").alias("num_rows"),
-            differences("a", spec.label).alias("errors_a"),
-            differences("b", spec.label).alias("errors_b"),
-            differences("a", "b").alias("n_disagree"),
+            differences("class_a", spec.label).alias("errors_a"),
+            differences("class_b", spec.label).alias("errors_b"),
+            differences("class_a", "class_b").alias("n_disagree"),
         )
         .withColumn("better_version", F.when(b_is_better, version_b).otherwise(version_a))
     )

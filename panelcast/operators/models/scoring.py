@@ -16,18 +16,18 @@ from panelcast.sources.schemas import FEATURES
 BROADCAST_BYTES = 64 << 20
 
 
-def probability(margin: str = "margin") -> Column:
+def probability() -> Column:
     """The probability of class 1."""
-    return 1 / (1 + F.exp(-F.col(margin)))
+    return 1 / (1 + F.exp(-F.col("margin")))
 
 
-def predicted_class(margin: str = "margin") -> Column:
+def predicted_class() -> Column:
     """1 if the margin is above 0, else 0; null without a model."""
-    return (F.col(margin) > 0).cast("int")
+    return (F.col("margin") > 0).cast("int")
 
 
 class Scorer:
-    """Scores rows with one version's models: rows of (partition_id, model_artefact).
+    """Scores rows with the `model_artefact` of the model that has the same values of `by`.
 
     The artefacts are measured first. If they are small they are broadcast, and rows are scored
     where they lie. Otherwise rows and models are shuffled together, with frequent partitions
@@ -38,13 +38,15 @@ class Scorer:
         self,
         models: DataFrame,
         features: Sequence[str] = FEATURES,
+        by: Sequence[str] = ("partition_id",),
         broadcast_bytes: int = BROADCAST_BYTES,
         rows_per_shard: int = ROWS_PER_SHARD,
     ):
         self._features = list(features)
         self._rows_per_shard = rows_per_shard
+        self._key = F.to_json(F.struct(*by)) if len(by) > 1 else F.col(*by).cast("string")
         self._models = usable_models(models, features).select(
-            F.col("partition_id").alias("_key"), F.col("model").alias("_model")
+            self._key.alias("_key"), F.col("model").alias("_model")
         )
         self._shared = None
         (size,) = models.agg(F.sum(F.octet_length("model_artefact"))).first()
@@ -53,11 +55,11 @@ class Scorer:
             forest = Forest.of(keys, parsed, features)
             self._shared = models.sparkSession.sparkContext.broadcast(tuple(forest))
 
-    def add_margin(self, rows: DataFrame, partition_id: Column, name: str = "margin") -> DataFrame:
-        """Add each row's margin under its partition's model; null without a usable one."""
+    def add_margin(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `margin` under its own model; null without a usable one."""
         values = F.struct([F.col(feature).cast("double") for feature in self._features])
         if self._shared is None:
-            return self._score_shuffled(rows, partition_id, values, name)
+            return self._score_shuffled(rows, values)
         shared = self._shared
 
         def margins(keys: pa.Array, features: pa.Array) -> pa.Array:
@@ -65,9 +67,9 @@ class Scorer:
 
         # Marked so that a later filter on the margin does not make Spark compute it twice.
         score = F.arrow_udf(margins, "double").asNondeterministic()
-        return fill_cores(rows).withColumn(name, score(partition_id, values))
+        return fill_cores(rows).withColumn("margin", score(self._key, values))
 
-    def _score_shuffled(self, rows: DataFrame, key: Column, values: Column, name: str) -> DataFrame:
+    def _score_shuffled(self, rows: DataFrame, values: Column) -> DataFrame:
         features, columns = self._features, rows.columns
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,13 +80,13 @@ class Scorer:
                 forest = Forest.of(models["_key"], models["_model"], features)
                 data = batch.filter(batch["_model"].is_null())
                 margins = forest.margins(data["_key"], data["_values"].flatten())
-                yield data.select(columns).append_column(name, margins)
+                yield data.select(columns).append_column("margin", margins)
 
-        keyed = rows.withColumns({"_key": key, "_values": values})
+        keyed = rows.withColumns({"_key": self._key, "_values": values})
         salted, copies, on = shard_hot_keys(keyed, self._models, ["_key"], self._rows_per_shard)
         return (
             cluster_by(salted.unionByName(copies, allowMissingColumns=True), on)
             # Each model comes just before its rows.
             .sortWithinPartitions("_key", F.isnull("_model"))
-            .mapInArrow(score, StructType([*rows.schema, StructField(name, DoubleType())]))
+            .mapInArrow(score, StructType([*rows.schema, StructField("margin", DoubleType())]))
         )

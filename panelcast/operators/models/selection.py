@@ -14,11 +14,10 @@ from panelcast.operators.models.training import train_models
 
 
 def _test_variants(models: DataFrame, rows: DataFrame, spec: ModelSpec, variant: str) -> DataFrame:
-    """Models with their errors on the rows of the same partition and numbered `variant`."""
+    """Models with their errors on the rows of the same partition and `variant`."""
     by = ["partition_id", variant]
-    key = F.concat(F.col(variant).cast("string"), F.lit(":"), "partition_id")
-    scorer = Scorer(models.withColumn("partition_id", key), spec.features)
-    errors = measure_errors(scorer.add_margin(rows.where(spec.is_labelled()), key), by, spec.label)
+    scored = Scorer(models, spec.features, by).add_margin(rows.where(spec.is_labelled()))
+    errors = measure_errors(scored, by, spec.label)
     return models.drop("test_rows").join(errors.withColumnRenamed("num_rows", "test_rows"), by)
 
 

@@ -109,10 +109,7 @@ def evaluate(
     """
     rows = dataset.load(models.sparkSession, spec.labelled_columns)
     by = ["model_version", "partition_id"]
-    scored = score_versions(rows, models, versions, spec).select(
-        "*", F.explode("margins").alias("model_version", "margin")
-    )
-    errors = metrics.measure_errors(scored, by, spec.label)
+    errors = metrics.measure_errors(score_versions(rows, models, versions, spec), by, spec.label)
     errors = errors.withColumn("partition_metadata", metrics.evaluation_metadata())
     stored = replace_table(errors, f"{report_dir}/partition_metrics").rows
     summaries = {
@@ -158,8 +155,7 @@ def try_out(
     rows = replace_table(labelled, f"{report_dir}/partitioned_dataset").rows
     scorer = Scorer(store.save(train_models(rows, spec, [settings]), version), spec.features)
     shown = [spec.id_column, "partition_id", spec.label]
-    scored = scorer.add_margin(rows, F.col("partition_id"))
-    scored = materialize(scored.select(*shown, "margin")).rows
+    scored = materialize(scorer.add_margin(rows).select(*shown, "margin")).rows
     errors = metrics.measure_errors(scored, ["partition_id"], spec.label)
     stored = replace_table(errors, f"{report_dir}/partition_metrics").rows
     return join_lookup(scored, stored, ["partition_id"], "left").select(

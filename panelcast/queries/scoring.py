@@ -60,14 +60,14 @@ def scratch_job_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row's true label beside the class that the one shared model gives it."""
     scorer = Scorer(of_version(stored_models(spark, data_dir), "shared"))
-    scored = scorer.add_margin(labelled(spark, data_dir).load(spark), ALL_TOGETHER.partition_id())
+    scored = scorer.add_margin(ALL_TOGETHER.partitioned(labelled(spark, data_dir).load(spark)))
     return scored.select("patient_id", "has_diabetes", predicted_class().alias("prediction"))
 
 
 def clinic_models_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every examination's probability and class under its own clinic's model."""
     scorer = Scorer(of_version(stored_models(spark, data_dir), "clinic_b"))
-    scored = scorer.add_margin(read_table(spark, data_dir, "patient_features"), F.col("clinic"))
+    scored = scorer.add_margin(BY_CLINIC.partitioned(examinations(spark, data_dir).load(spark)))
     return scored.select(
         "patient_id",
         "clinic",
@@ -103,5 +103,4 @@ def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well versions 'v1' and 'v2' rank each partition's held-out patients."""
     rows = labelled(spark, data_dir, HELD_OUT_FOLDS).load(spark)
     scored = score_versions(rows, stored_models(spark, data_dir), ["v1", "v2"], BY_PARITY)
-    margins = scored.select("*", F.explode("margins").alias("model_version", "margin"))
-    return estimate_auc(margins, ["model_version", "partition_id"], BY_PARITY.label)
+    return estimate_auc(scored, ["model_version", "partition_id"], BY_PARITY.label)

@@ -65,7 +65,7 @@ def shared_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     model = modelling.train(training, empty_store(spark), "shared_2", ALL_TOGETHER, settings)
     (trained_rows,) = model.select("num_rows").first() or (0,)
     held_out = labelled(spark, data_dir, HELD_OUT_FOLDS).load(spark)
-    scored = Scorer(model).add_margin(held_out, ALL_TOGETHER.partition_id())
+    scored = Scorer(model).add_margin(ALL_TOGETHER.partitioned(held_out))
     return scored.select(
         "patient_id",
         "has_diabetes",

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.models.metrics import measure_errors
 from panelcast.operators.models.predictions import predict
 from panelcast.operators.models.scoring import Scorer
 from panelcast.operators.models.settings import ModelSpec
+from panelcast.sources.schemas import PATIENT_FEATURES
 from panelcast.sources.tables import SlicedTable
 from panelcast.streaming.base import StreamJob
 
@@ -54,29 +55,26 @@ class ScoringStream(StreamJob):
 class EvaluationStream(StreamJob):
     """Errors per partition and month, from examinations and the diagnoses that follow them.
 
-    Either side may arrive first and any time late, so the join keeps both in Spark's state store.
-    A source that can promise a `max_delay`, such as '90 days', lets the join forget older rows;
-    any that come later than that are lost.
+    Either side may arrive first and any time late, so no row can ever be forgotten. A join of the
+    two streams would hold them all in the state store. Instead each batch is added to a table and
+    joined with the rows of that table that lie near it in time.
     """
 
-    keeps_state = True
-
     def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        folder: str,
-        models: DataFrame,
-        spec: ModelSpec,
-        max_delay: str | None = None,
+        self, spark: SparkSession, inbox: str, folder: str, models: DataFrame, spec: ModelSpec
     ):
         super().__init__(spark, inbox, folder)
-        self._scorer, self._spec, self._max_delay = Scorer(models, spec.features), spec, max_delay
-        columns = (
+        self._scorer, self._spec = Scorer(models, spec.features), spec
+        events = (
+            f"{PATIENT_FEATURES}, has_diabetes int, diagnosed_at timestamp_ntz, day int, "
+            "batch_no bigint"
+        )
+        counts = (
             "partition_id string, diagnosis_month date, num_rows bigint, n_positive bigint, "
             "n_errors bigint, batch_no bigint"
         )
-        self._counts = SlicedTable(spark, f"{folder}/error_counts", columns, "batch_no")
+        self._events = SlicedTable(spark, f"{folder}/events", events, "batch_no")
+        self._counts = SlicedTable(spark, f"{folder}/error_counts", counts, "batch_no")
 
     def read(self) -> DataFrame:
         return (
@@ -87,34 +85,37 @@ class EvaluationStream(StreamJob):
         )
 
     def _stream(self) -> DataFrame:
-        examined, diagnosed = F.col("recorded_at_utc"), F.col("diagnosed_at_utc")
-
-        # Joining on a period as well as the patient keeps a much examined patient's rows apart.
-        def period(time: Column) -> Column:
-            return F.floor(F.unix_seconds(time) / FOLLOW_UP.total_seconds())
-
-        examinations = self._timed("patient_features", "recorded_at")
-        diagnoses = self._timed("patient_diagnoses", "diagnosed_at").where(self._spec.is_labelled())
-        periods = F.explode(F.array(period(diagnosed) - 1, period(diagnosed)))
-        return (
-            examinations.withColumn("period", period(examined))
-            .join(diagnoses.withColumn("period", periods), ["patient_id", "period"])
-            .where((F.col("diagnosed_at") - F.col("recorded_at")).between(timedelta(), FOLLOW_UP))
-            # This tells Spark when to forget a row. Its days are local ones, hence the slack.
-            .where((diagnosed >= examined) & (diagnosed < examined + (FOLLOW_UP + timedelta(1))))
-        )
-
-    def _timed(self, table: str, time: str) -> DataFrame:
-        """Arrivals with their zoneless `time` as an instant, which is what watermarks take."""
-        instant = F.concat(F.col(time).cast("string"), F.lit("Z")).cast("timestamp")
-        rows = self._arrivals(table).withColumn(f"{time}_utc", instant)
-        return rows.withWatermark(f"{time}_utc", self._max_delay) if self._max_delay else rows
+        diagnoses = self._arrivals("patient_diagnoses").where(self._spec.is_labelled())
+        day = F.unix_date(F.to_date(F.coalesce("recorded_at", "diagnosed_at")))
+        events = self._arrivals("patient_features").unionByName(diagnoses, allowMissingColumns=True)
+        return events.withColumn("day", day)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
+        self._events.replace(batch.withColumn("batch_no", F.lit(batch_no)), [batch_no])
         groups = {
             "partition_id": self._spec.partition_id(),
-            "diagnosis_month": F.trunc("diagnosed_at", "month"),
+            "diagnosis_month": F.trunc(F.to_date("diagnosed_at"), "month"),
             "batch_no": F.lit(batch_no),
         }
-        scored = self._scorer.add_margin(batch.withColumns(groups), F.col("partition_id"))
+        pairs = self._pairs_completed_by(batch_no).withColumns(groups)
+        scored = self._scorer.add_margin(pairs)
         self._counts.replace(measure_errors(scored, list(groups), self._spec.label), [batch_no])
+
+    def _pairs_completed_by(self, batch_no: int) -> DataFrame:
+        """Every pair belongs to the batch in which the second of its rows arrived."""
+        new = self._events.read([batch_no])
+        reach = new.agg(F.min("day") - FOLLOW_UP.days, F.max("day") + FOLLOW_UP.days).first()
+        nearby = self._events.read().where(F.col("day").between(*reach))
+        earlier = nearby.where(F.col("batch_no") < batch_no)
+        return _follow_ups(new, earlier.union(new)).union(_follow_ups(earlier, new))
+
+
+def _follow_ups(examined: DataFrame, diagnosed: DataFrame) -> DataFrame:
+    """Pair the examinations among some events with the diagnoses among others that follow them."""
+    diagnosis = ["has_diabetes", "diagnosed_at"]
+    recorded_at = F.col("recorded_at")
+    return (
+        examined.drop(*diagnosis)
+        .join(diagnosed.select("patient_id", *diagnosis), "patient_id")
+        .where(F.col("diagnosed_at").between(recorded_at, recorded_at + FOLLOW_UP))
+    )

@@ -38,7 +38,8 @@ def test_the_whole_contest_is_one_python_pass_without_a_join(spark, tiny_dir, pl
         (forecasts.forecast_model_skill, 1),
         (forecasts.forecast_baselines, 0),
         (scoring.clinic_models_score, 1),
-        (scoring.approx_model_auc, 2),
+        (scoring.approx_model_auc, 1),
+        (scoring.model_version_compare, 2),
     ],
 )
 def test_no_model_is_applied_twice(spark, tiny_dir, plan_of, query, passes):

@@ -5,7 +5,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast.operators.models.artefacts import usable_models
 from panelcast.operators.models.inspection import metadata_report
@@ -103,7 +102,7 @@ def test_every_row_gets_the_margin_of_its_own_model(spark, limits):
     def expected(row):
         return pytest.approx(margin(usable[row["key"]], row)) if row["key"] in usable else None
 
-    found = tuples(scorer.add_margin(data, F.col("key")), "id", "margin")
+    found = tuples(scorer.add_margin(data.withColumnRenamed("key", "partition_id")), "id", "margin")
     assert found == [(row["id"], expected(row)) for row in sorted(rows, key=lambda row: row["id"])]
 
 

@@ -126,17 +126,12 @@ def test_diagnoses_pair_within_thirty_days_whichever_side_comes_first(place, eve
     assert tuples(job.read()) == [("0", date(2024, 1, 1), 6, 2, 4, 4 / 6)]
 
 
-def test_a_promised_delay_lets_the_join_forget_old_rows(place, even_model):
-    job = EvaluationStream(*place, even_model, SPEC, max_delay="1 day")
-    # The first pair spans the night in which the session's zone changes to summer time.
-    for patient, time in ((2, datetime(2024, 3, 1)), (4, datetime(2025, 1, 1))):
-        tables = {
-            "patient_features": [{"patient_id": patient, "recorded_at": time}],
-            "patient_diagnoses": [(patient, 1, time + timedelta(days=30))],
-        }
-        put_in_inbox(job, tables)
-    query = job.start()
-    query.awaitTermination()
-    kept = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
-    assert kept[-1] == kept[0] / 2
-    assert tuples(job.read(), "diagnosis_month") == [(date(2024, 3, 1),), (date(2025, 1, 1),)]
+def test_a_partner_exactly_thirty_days_from_its_batch_is_found(place, even_model):
+    job = EvaluationStream(*place, even_model, SPEC)
+    # These thirty days span the night in which the session's zone changes to summer time.
+    examined = [{"patient_id": 2, "recorded_at": datetime(2024, 3, 1, 23)}]
+    diagnosed = [(2, 1, datetime(2024, 3, 31, 23))]
+    for features, diagnoses in ((examined, []), ([], diagnosed), (examined, [])):
+        put_in_inbox(job, {"patient_features": features, "patient_diagnoses": diagnoses})
+        job.catch_up()
+    assert tuples(job.read(), "diagnosis_month", "num_rows") == [(date(2024, 3, 1), 2)]
