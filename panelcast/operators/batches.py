@@ -1,8 +1,4 @@
-"""Between an Arrow batch of series and numpy matrices that hold one series per row.
-
-Methods that need linear algebra fit all the series of a matrix at once, so Python runs per batch
-and not per series.
-"""
+"""Between Arrow's array columns and numpy, so that Python runs once per batch and not per row."""
 
 from __future__ import annotations
 
@@ -37,6 +33,16 @@ def series_matrices(
             yield positions, np.where(months_back <= lengths[positions, None], matrix, np.nan)
 
 
+def starts_of(counts: np.ndarray) -> np.ndarray:
+    """Where each of consecutive runs of the given lengths begins."""
+    return counts.cumsum() - counts
+
+
+def places_within(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... within each of consecutive runs of the given lengths."""
+    return np.arange(counts.sum()) - starts_of(counts).repeat(counts)
+
+
 def nested(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """Consecutive runs of `counts[i]` values, as an array column."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)

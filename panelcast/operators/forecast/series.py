@@ -154,7 +154,8 @@ def _split_at_cutoffs(series: DataFrame, requests: Sequence[ForecastRequest]) ->
     future = F.filter("months", lambda entry: entry["month"].between(cutoff, last))
 
     def hide_renewals(entry: Column) -> Column:
-        return entry.withField("renewal_units", F.when(F.lit(False), entry["renewal_units"]))
+        null_of_same_type = F.when(F.lit(False), entry["renewal_units"])
+        return entry.withField("renewal_units", null_of_same_type)
 
     return (
         series.select("*", F.inline(F.array(settings)))

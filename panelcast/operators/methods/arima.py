@@ -112,14 +112,18 @@ def _estimate(series: np.ndarray, innovations: np.ndarray, orders: np.ndarray) -
     return Arma(orders, mean, ar, ma, shocks[:, : -MAX_ORDER - 1 : -1], variance, aicc)
 
 
-def _search(series: np.ndarray, allows_constant: np.ndarray) -> Arma:
-    """Move every series to its best neighbouring orders until none of them improves."""
+def _innovations(series: np.ndarray) -> np.ndarray:
+    """The residuals of a long autoregression, which stand in for the unobserved shocks."""
     centred = np.nan_to_num(series - np.nanmean(series, axis=1, keepdims=True))
     past = _lags(centred, LONG_AR_ORDER)
     long_order = np.isfinite(series).sum(axis=1, keepdims=True) // MONTHS_PER_COEFFICIENT
     long_ar = _regress(past, centred, np.arange(LONG_AR_ORDER) < long_order)
-    innovations = centred - (past * long_ar[:, None]).sum(axis=2)
+    return centred - (past * long_ar[:, None]).sum(axis=2)
+
 
+def _search(series: np.ndarray, allows_constant: np.ndarray) -> Arma:
+    """Move every series to its best neighbouring orders until none of them improves."""
+    innovations = _innovations(series)
     best = _estimate(series, innovations, np.zeros((len(series), 3), int))
     untried = np.ones((len(series), MAX_ORDER + 1, MAX_ORDER + 1, 2), bool)
     untried[~allows_constant, :, :, 1] = untried[:, 0, 0, 0] = False
@@ -135,6 +139,7 @@ def _search(series: np.ndarray, allows_constant: np.ndarray) -> Arma:
         untried &= ~wanted
         rows = trials[:, 0]
         fitted = _estimate(series[rows], innovations[rows], trials[:, 1:])
+        # A series goes on searching only if its best trial beats what it had.
         leaders = np.lexsort((fitted.aicc, rows))[np.unique(rows, return_index=True)[1]]
         leaders = leaders[fitted.aicc[leaders] < best.aicc[rows[leaders]] - 1e-6]
         searching = rows[leaders]
@@ -143,15 +148,8 @@ def _search(series: np.ndarray, allows_constant: np.ndarray) -> Arma:
         proposals = best.orders[searching, None] + MOVES
 
 
-def _fit(series: np.ndarray, steps: int) -> dict[str, np.ndarray]:
-    d = np.zeros(len(series), np.int32)
-    last_values = []
-    for done in range(MAX_DIFFERENCES):
-        last_values.append(series[:, -1:])
-        d += (d == done) & _needs_differencing(series)
-        series = np.where(d[:, None] > done, np.diff(series, prepend=np.nan), series)
-    model = _search(series, d < MAX_DIFFERENCES)
-
+def _extend(series: np.ndarray, model: Arma, steps: int) -> np.ndarray:
+    """The expected next values, with all further shocks at 0."""
     recent = np.nan_to_num(series - model.mean[:, None])[:, : -MAX_ORDER - 1 : -1]
     shocks = model.shocks
     forecast = np.empty((len(series), steps))
@@ -160,6 +158,19 @@ def _fit(series: np.ndarray, steps: int) -> dict[str, np.ndarray]:
         forecast[:, step] = expected + model.mean
         recent = np.column_stack([expected, recent[:, :-1]])
         shocks = np.column_stack([np.zeros(len(series)), shocks[:, :-1]])
+    return forecast
+
+
+def _fit(series: np.ndarray, steps: int) -> dict[str, np.ndarray]:
+    """Difference each series as often as it needs, model that, and sum the forecast up again."""
+    d = np.zeros(len(series), np.int32)
+    last_values = []
+    for done in range(MAX_DIFFERENCES):
+        last_values.append(series[:, -1:])
+        d += (d == done) & _needs_differencing(series)
+        series = np.where(d[:, None] > done, np.diff(series, prepend=np.nan), series)
+    model = _search(series, d < MAX_DIFFERENCES)
+    forecast = _extend(series, model, steps)
     for done, last in reversed(list(enumerate(last_values))):
         forecast = np.where(d[:, None] > done, last + forecast.cumsum(axis=1), forecast)
 

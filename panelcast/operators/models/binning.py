@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from panelcast.operators.batches import leading_values, nested
+from panelcast.operators.batches import leading_values, nested, places_within, starts_of
 from panelcast.operators.models.artefacts import TREES
 from panelcast.operators.models.boosting import Boosted
 from panelcast.operators.models.histograms import BINS, MISSING_BIN, NODE, row_layout
@@ -84,26 +84,29 @@ def fitted_batch(
 
 
 def _tree_column(boosted: Boosted, thresholds: np.ndarray) -> pa.ListArray:
-    """Regroup the nodes by group and tree, and number each tree's nodes from 0."""
+    """Each group's kept trees in their stored form. In a tree set, the groups' nodes are mixed."""
     set_sizes = np.array([len(nodes) for nodes in boosted.tree_sets], int)
     nodes = np.concatenate([np.zeros(0, NODE), *boosted.tree_sets])
     set_no = np.arange(len(set_sizes)).repeat(set_sizes)
-    set_start = (set_sizes.cumsum() - set_sizes)[set_no]
-    tree = (boosted.kept.cumsum() - boosted.kept)[nodes["group"]] + set_no
-    order = np.flatnonzero(set_no < boosted.kept[nodes["group"]])
-    order = order[tree[order].argsort(kind="stable")]
-    tree_sizes = np.bincount(tree[order])
+    for branch in ("yes", "missing"):
+        nodes[branch] += starts_of(set_sizes)[set_no]
+
+    # Sort the nodes by group and tree, and note the place that each then has within its tree.
+    tree_no = starts_of(boosted.kept)[nodes["group"]] + set_no
+    kept = np.flatnonzero(set_no < boosted.kept[nodes["group"]])
+    order = kept[tree_no[kept].argsort(kind="stable")]
+    tree_sizes = np.bincount(tree_no[order])
     place = np.zeros(len(nodes), np.int32)
-    place[order] = np.arange(len(order)) - (tree_sizes.cumsum() - tree_sizes)[tree[order]]
+    place[order] = places_within(tree_sizes)
 
-    nodes, set_start = nodes[order], set_start[order]
+    nodes = nodes[order]
     is_leaf = nodes["cut"] == MISSING_BIN
     split = {
         "feature": nodes["feature"].astype(np.int32),
         "threshold": thresholds[nodes["group"], nodes["feature"], nodes["cut"] * ~is_leaf],
-        "yes": place[set_start + nodes["yes"]],
-        "no": place[set_start + nodes["yes"]] + 1,
-        "missing": place[set_start + nodes["missing"]],
+        "yes": place[nodes["yes"]],
+        "no": place[nodes["yes"]] + 1,
+        "missing": place[nodes["missing"]],
     }
     fields = [pa.array(nodes["leaf"], mask=~is_leaf)]
     fields += [pa.array(values, mask=is_leaf) for values in split.values()]

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from panelcast.operators.batches import places_within, starts_of
 from panelcast.operators.models.binning import min_max_scale
 
 # How many pairs of a row and a tree are walked together; few enough to stay in the CPU's cache.
@@ -16,7 +17,11 @@ WALKS_PER_STEP = 1 << 15
 
 
 class Forest(NamedTuple):
-    """Parsed models laid end to end. Scalers are [model, feature], in the caller's order."""
+    """Parsed models laid end to end.
+
+    `keys`, `base` and `tree_counts` have a value per model, and the scalers one per model and
+    feature. `roots` has one per tree. The rest have one per node, but `branches` has three.
+    """
 
     keys: pa.Array
     base: np.ndarray
@@ -37,6 +42,7 @@ class Forest(NamedTuple):
         def numbers(structs: pa.Array, name: str, default: int = 0) -> np.ndarray:
             return structs.field(name).fill_null(default).to_numpy()
 
+        # Every model lists the features in its own order; `columns` says where ours has each.
         scalers = models.field("features").flatten()
         columns = pc.index_in(scalers.field("name"), pa.array(features)).to_numpy()
         columns = columns.reshape(-1, len(features))
@@ -48,7 +54,7 @@ class Forest(NamedTuple):
         tree_counts = models.field("trees").value_lengths().to_numpy()
         trees = models.field("trees").flatten()
         tree_sizes, nodes = trees.value_lengths().to_numpy(), trees.flatten()
-        roots = tree_sizes.cumsum() - tree_sizes
+        roots = starts_of(tree_sizes)
         owner = np.arange(len(models)).repeat(tree_counts).repeat(tree_sizes)
         is_split = nodes.field("leaf").is_null().to_numpy(zero_copy_only=False)
         # Every branch of a leaf leads back to it, and its feature is -1.
@@ -72,7 +78,7 @@ class Forest(NamedTuple):
         models = pc.index_in(keys, self.keys, skip_nulls=True).fill_null(-1).to_numpy()
         values = np.column_stack([part.to_numpy(zero_copy_only=False) for part in features])
         values[np.isinf(values)] = np.nan
-        first_trees = self.tree_counts.cumsum() - self.tree_counts
+        first_trees = starts_of(self.tree_counts)
         covered = np.flatnonzero(models >= 0)
         step = self.tree_counts[models[covered]].cumsum() // WALKS_PER_STEP
         margins = np.zeros(len(keys))
@@ -81,10 +87,11 @@ class Forest(NamedTuple):
         return pa.array(margins, mask=models < 0)
 
     def _walk(self, model: np.ndarray, first_tree: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Move every pair of a row and one of its trees down a level until all are at a leaf."""
         scaled = min_max_scale(values + self.shift[model], self.lowest[model], self.highest[model])
         counts = self.tree_counts[model]
         row = np.arange(len(model)).repeat(counts)
-        node = self.roots[np.arange(len(row)) + (first_tree - counts.cumsum() + counts)[row]]
+        node = self.roots[first_tree[row] + places_within(counts)]
         row_start = row * values.shape[1]
         while (feature := self.feature.take(node)).max(initial=-1) >= 0:
             value = scaled.take(row_start + feature)

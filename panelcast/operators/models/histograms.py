@@ -93,20 +93,28 @@ def _split_scores(yes: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return (_score(yes) + _score(no)) * (np.minimum(yes[:, 1], no[:, 1]) >= MIN_CHILD_HESSIAN)
 
 
-def best_splits(histograms: np.ndarray) -> np.ndarray:
-    """A SPLIT for each node's histogram. Missing values go to the side where they gain more."""
-    splits = np.zeros(len(histograms), SPLIT)
-    splits["sums"] = histograms[:, :, 0].sum(axis=-1)
-    heavy = np.flatnonzero(splits["sums"][:, 1] >= 2 * MIN_CHILD_HESSIAN)
-    sums, missing = splits["sums"][heavy], histograms[heavy][..., MISSING_BIN]
-    below = histograms[heavy, ..., : BINS - 1].cumsum(axis=-1)
+def _score_cuts(
+    below: np.ndarray, missing: np.ndarray, sums: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per [node, feature, cut], its score and whether missing values then go to the `yes` side."""
     scores = _split_scores(below, sums[..., None, None])
+    goes_yes = np.zeros(scores.shape, bool)
     node, feature = np.nonzero(missing[:, 1])
     with_missing = below[node, :, feature] + missing[node, :, feature, None]
     other_scores = _split_scores(with_missing, sums[node, :, None])
-    goes_yes = np.zeros(scores.shape, bool)
     goes_yes[node, feature] = other_scores > scores[node, feature]
     scores[node, feature] = np.maximum(scores[node, feature], other_scores)
+    return scores, goes_yes
+
+
+def best_splits(histograms: np.ndarray) -> np.ndarray:
+    """A SPLIT for each node's histogram. Missing values go to the side where they gain more."""
+    splits = np.zeros(len(histograms), SPLIT)
+    splits["sums"] = histograms[:, :, 0].sum(axis=-1)
+    heavy = np.flatnonzero(splits["sums"][:, 1] >= 2 * MIN_CHILD_HESSIAN)
+    sums, missing = splits["sums"][heavy], histograms[..., MISSING_BIN][heavy]
+    below = histograms[heavy, ..., : BINS - 1].cumsum(axis=-1)
+    scores, goes_yes = _score_cuts(below, missing, sums)
 
     feature, cut = np.divmod(scores.reshape(-1, np.prod(scores.shape[1:])).argmax(axis=1), BINS - 1)
     node = np.arange(len(heavy))
