@@ -1,12 +1,19 @@
-"""Guards against NaN, infinities, rounding noise and empty sums."""
+"""Guards against NaN, infinities, rounding noise and empty sums, and a quantile sketch."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOISE = 1e-9
 
+# A sketch misplaces a value by at most one in this many ranks. One task merges a group's sketches
+# from all the others, so they are kept well below Spark's default size.
+QUANTILE_ACCURACY = 2000
+
 
 def is_finite(value: Column) -> Column:
     """Whether a double is neither NaN nor infinite. Spark orders NaN above infinity."""
@@ -37,3 +44,8 @@ def sum_where(condition: Column, value: Column) -> Column:
 def total_where(condition: Column, value: Column) -> Column:
     """Aggregate: like `sum_where`, but 0 if there is nothing to add."""
     return F.coalesce(sum_where(condition, value), F.lit(0))
+
+
+def approx_quantiles(value: Column | str, levels: Sequence[float]) -> Column:
+    """Aggregate: an array of the values near the given shares of the ranks; null if none."""
+    return F.percentile_approx(value, F.lit(np.asarray(levels, float)), QUANTILE_ACCURACY)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.labels import fails, first_label
+from panelcast.functions.numbers import approx_quantiles
 from panelcast.functions.rates import renewal_rate
 from panelcast.operators.forecast.panel import (
     actual_totals,
@@ -23,8 +24,6 @@ from panelcast.sources.schemas import SERIES_KEY
 
 # Sketches of 2^14 buckets have a standard error of 0.8%.
 SKETCH_BITS = 14
-# Quantile sketches misplace a value by at most one in this many ranks.
-QUANTILE_ACCURACY = 1000
 
 
 def audit_source(
@@ -122,7 +121,7 @@ def estimate_rate_spread(facts: DataFrame, request: ForecastRequest) -> DataFram
     rate = renewal_rate(F.col("renewal_units"), F.col("expiration_units"))
     rates = actual_totals(facts, request).select("pnl_group", "renewal_month", rate.alias("rate"))
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    quantiles = F.percentile_approx("rate", list(levels.values()), QUANTILE_ACCURACY)
+    quantiles = approx_quantiles("rate", list(levels.values()))
     return (
         rates.dropna(subset="rate")
         .groupBy("pnl_group", "renewal_month")

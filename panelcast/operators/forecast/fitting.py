@@ -42,6 +42,9 @@ def fit_forecasters(series: DataFrame, forecasters: Sequence[Forecaster]) -> Dat
     them, and then on the whole series. A fit is null if the series is too short or a result is
     not finite. All methods run in the same pass.
     """
+    names = [forecaster.name.lower() for forecaster in forecasters]
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"forecasters must be given, each under its own name: {names}")
     held_out = F.col("valid_months")
     rules = list(dict.fromkeys(forecaster.rate_rule for forecaster in forecasters))
     inputs = {

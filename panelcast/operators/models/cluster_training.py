@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.numbers import approx_quantiles
 from panelcast.operators.balance import join_lookup
 from panelcast.operators.models.binning import (
     QUANTILE_LEVELS,
@@ -81,7 +82,7 @@ def _profile(members: DataFrame, by: list[str]) -> DataFrame:
     trains = ~F.col("held_out")
     quantiles = [
         F.coalesce(
-            F.percentile_approx(F.when(trains, F.col("features")[name]), F.lit(QUANTILE_LEVELS)),
+            approx_quantiles(F.when(trains, F.col("features")[name]), QUANTILE_LEVELS),
             F.array_repeat(F.lit(0.0), BINS),
         )
         for name in members.schema["features"].dataType.names

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import finite_or_null, snap_to_zero
+from panelcast.functions.numbers import approx_quantiles, finite_or_null, snap_to_zero
 from panelcast.operators.balance import join_lookup
 from panelcast.operators.models.settings import ModelSpec
 from panelcast.operators.numbering import number_rows
 
-# Quantile sketches misplace a value by at most one in this many ranks.
-QUANTILE_ACCURACY = 1000
-
 
 def number_within_partitions(rows: DataFrame, spec: ModelSpec) -> DataFrame:
     """Add `partition_id`, the row's place `n_row` in it by ascending id, and its `num_rows`.
@@ -37,7 +34,7 @@ def number_within_partitions(rows: DataFrame, spec: ModelSpec) -> DataFrame:
 def fit_ranges(rows: DataFrame, spec: ModelSpec) -> DataFrame:
     """Per partition, structs `lowest` and `highest` of its shifted non-missing feature values."""
 
-    def extremes(aggregate) -> Column:
+    def extremes(aggregate: Callable[[Column], Column]) -> Column:
         return F.struct([aggregate(spec.shifted(name)).alias(name) for name in spec.features])
 
     return rows.groupBy(spec.partition_id().alias("partition_id")).agg(
@@ -95,13 +92,13 @@ def estimate_quantiles(
     rows: DataFrame, by: str, features: Sequence[str], percents: Sequence[int] = range(5, 100, 5)
 ) -> DataFrame:
     """Approximate quantiles of each feature's non-missing values per partition."""
-    levels = F.lit([percent / 100 for percent in percents])
+    levels = [percent / 100 for percent in percents]
 
     def summarise(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("feature"),
             F.count(name).alias("n_values"),
-            F.percentile_approx(name, levels, QUANTILE_ACCURACY).alias("quantiles"),
+            approx_quantiles(name, levels).alias("quantiles"),
         )
 
     return (

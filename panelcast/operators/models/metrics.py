@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import ratio, snap_to_zero
+from panelcast.functions.numbers import approx_quantiles, ratio, snap_to_zero
 from panelcast.operators.models.scoring import predicted_class
 
 ERROR_METRICS = ("mae", "mse", "r2")
@@ -70,12 +69,12 @@ def estimate_auc(scored: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     Evenly spaced quantiles stand in for each class's margins. That bounds the error however
     tightly the margins cluster, and leaves a fixed number of points per group to rank.
     """
-    levels = F.lit((np.arange(AUC_QUANTILES) + 0.5) / AUC_QUANTILES)
+    levels = [(step + 0.5) / AUC_QUANTILES for step in range(AUC_QUANTILES)]
     is_positive, is_negative = F.col(label) == 1, F.col(label) == 0
     points = (
         scored.where(F.col("margin").isNotNull())
         .groupBy(*by, label)
-        .agg(F.count("*").alias("size"), F.percentile_approx("margin", levels).alias("margins"))
+        .agg(F.count("*").alias("size"), approx_quantiles("margin", levels).alias("margins"))
         .select(*by, label, "size", F.explode("margins").alias("margin"))
     )
     at_most = F.count_if(is_negative).over(Window.partitionBy(*by).orderBy("margin"))

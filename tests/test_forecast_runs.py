@@ -66,6 +66,11 @@ def test_a_series_on_which_every_fit_fails_falls_back(spark, target, work_dir):
     assert tuples(target.read(), "model_name", "renewal") == [("Fallback", 50)]
 
 
+def test_forecasters_of_the_same_name_are_refused(spark, target, work_dir):
+    with pytest.raises(ValueError, match="each under its own name"):
+        run_forecast(facts(spark, []), target, APRIL, work_dir, NOON, [LAST, always("Last", 1)])
+
+
 def test_a_restart_reuses_only_finished_stages_of_the_same_run(spark, tmp_path, target, work_dir):
     class FailsWhileWriting(PublishedForecasts):
         def replace(self, rows, slices):
