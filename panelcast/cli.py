@@ -22,6 +22,7 @@ from panelcast.session import build_session
 from panelcast.sources.datasets import CATALOG_PREFIX, Dataset, is_path, open_source
 from panelcast.sources.schemas import SERIES_KEY
 from panelcast.sources.tables import replace_catalog_table, replace_table
+from panelcast.streaming.renewals import TotalsStream
 
 FORECASTERS = {forecaster.name: forecaster for forecaster in (*CONTESTANTS, *BASELINES)}
 
@@ -89,6 +90,11 @@ def score(spark: SparkSession, args: Namespace) -> None:
     modelling.score(dataset, _models(spark, args), args.version, spec, predictions, args.job_id)
 
 
+def follow_totals(spark: SparkSession, args: Namespace) -> None:
+    """Keep monthly totals current while files arrive under INBOX/renewal_facts."""
+    TotalsStream(spark, args.inbox, args.output).start(args.every).awaitTermination()
+
+
 def _request(args: Namespace) -> ForecastRequest:
     return ForecastRequest(args.cutoff, args.horizon, args.valid_months, args.budget_case)
 
@@ -106,7 +112,8 @@ def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
 
 def _spec(args: Namespace) -> ModelSpec:
     partition_by = int(args.partition_by) if args.partition_by.isdigit() else args.partition_by
-    return ModelSpec(partition_by, args.id_column, args.features, args.label)
+    shifts = ModelSpec().shifts | {name: float(amount) for name, amount in args.shift}
+    return ModelSpec(partition_by, args.id_column, args.features, args.label, shifts)
 
 
 def _models(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,6 +142,7 @@ def build_parser() -> ArgumentParser:
     model.add_argument("--id-column", default=ModelSpec.id_column)
     model.add_argument("--features", nargs="+", default=ModelSpec.features)
     model.add_argument("--label", default=ModelSpec.label)
+    model.add_argument("--shift", nargs=2, action="append", default=[], metavar=("FEATURE", "BY"))
 
     parser = ArgumentParser(prog="panelcast", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -158,6 +166,8 @@ def build_parser() -> ArgumentParser:
     training.add_argument("--only-lacking", action="store_true", help="keep usable models")
     add(evaluate, [model], "--reports")
     add(score, [model], "--predictions").add_argument("--job-id", default=SCRATCH)
+    following = add(follow_totals, [], "--inbox", "--output")
+    following.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
     return parser
 
 

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.limits import BROADCAST_BYTES, ROWS_PER_SHARD
 from panelcast.sources.scratch import materialize
 
 SHARD = "_shard"
-ROWS_PER_SHARD = 200_000
 SHARDS_PER_CORE = 4
-BROADCAST_BYTES = 32 << 20
 SMALL_BYTES_PER_CORE = 16 << 20
+# Bytes that a broadcast value takes in an executor's hash table, beyond its content.
+OVERHEAD_PER_VALUE = 32
 
 # Keys beyond these are joined unsalted: each holds less than a thousandth of the rows.
 MOST_FREQUENT_KEYS = 1000
@@ -44,13 +45,14 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def shard_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Salt the keys that have too many rows for one task, and copy their lookup rows to match.
 
     Returns both sides and the columns on which they now meet. The salt depends only on a row's
     values and its input split, so a retried task sends every row to the same place again.
     """
+    rows_per_shard = ROWS_PER_SHARD.of(rows)
     # Cast, so that equal keys hash alike on both sides.
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     counts = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_shard)
@@ -72,34 +74,26 @@ def shard_hot_keys(
 
 
 def join_sharded(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_shard: int = ROWS_PER_SHARD,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Shuffle-join skewed rows to a large table that has one row per key.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    salted, copies, on = shard_hot_keys(rows, lookup, keys, rows_per_shard)
+    salted, copies, on = shard_hot_keys(rows, lookup, keys)
     return salted.join(copies, on, how).drop(SHARD)
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join skewed rows to a table of unknown size that has one row per key.
 
     The table is computed once and measured. It is broadcast if it is small, and joined with
     `join_sharded` otherwise.
     """
-    row_bytes = F.octet_length(F.struct(*lookup.columns).cast("string")) + 16 * len(lookup.columns)
-    stored = materialize(lookup, size=F.sum(row_bytes))
-    if (stored.measures["size"] or 0) <= broadcast_bytes:
+    content = F.octet_length(F.struct(*lookup.columns).cast("string"))
+    stored = materialize(lookup, size=F.sum(content + OVERHEAD_PER_VALUE * len(lookup.columns)))
+    if (stored.measures["size"] or 0) <= BROADCAST_BYTES.of(rows):
         return rows.join(F.broadcast(stored.rows), list(keys), how)
     return join_sharded(rows, stored.rows, keys, how)

@@ -7,14 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from panelcast.operators.balance import ROWS_PER_SHARD, cluster_by, fill_cores, shard_hot_keys
+from panelcast.limits import BROADCAST_BYTES
+from panelcast.operators.balance import cluster_by, fill_cores, shard_hot_keys
 from panelcast.operators.models.artefacts import usable_models
 from panelcast.operators.models.forest import Forest
 from panelcast.sources.schemas import FEATURES
 
-# Models are broadcast while their artefacts together are no longer than this.
-BROADCAST_BYTES = 64 << 20
-
 
 def probability() -> Column:
     """The probability of class 1."""
@@ -39,18 +37,15 @@ class Scorer:
         models: DataFrame,
         features: Sequence[str] = FEATURES,
         by: Sequence[str] = ("partition_id",),
-        broadcast_bytes: int = BROADCAST_BYTES,
-        rows_per_shard: int = ROWS_PER_SHARD,
     ):
         self._features = list(features)
-        self._rows_per_shard = rows_per_shard
         self._key = F.to_json(F.struct(*by)) if len(by) > 1 else F.col(*by).cast("string")
         self._models = usable_models(models, features).select(
             self._key.alias("_key"), F.col("model").alias("_model")
         )
         self._shared = None
         (size,) = models.agg(F.sum(F.octet_length("model_artefact"))).first()
-        if (size or 0) <= broadcast_bytes:
+        if (size or 0) <= BROADCAST_BYTES.of(models):
             keys, parsed = (column.combine_chunks() for column in self._models.toArrow().columns)
             forest = Forest.of(keys, parsed, features)
             self._shared = models.sparkSession.sparkContext.broadcast(tuple(forest))
@@ -83,7 +78,7 @@ class Scorer:
                 yield data.select(columns).append_column("margin", margins)
 
         keyed = rows.withColumns({"_key": self._key, "_values": values})
-        salted, copies, on = shard_hot_keys(keyed, self._models, ["_key"], self._rows_per_shard)
+        salted, copies, on = shard_hot_keys(keyed, self._models, ["_key"])
         return (
             cluster_by(salted.unionByName(copies, allowMissingColumns=True), on)
             # Each model comes just before its rows.

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.limits import TASK_GROUP_ROWS
 from panelcast.operators.balance import core_count, join_lookup
 from panelcast.operators.models.artefacts import to_artefact
 from panelcast.operators.models.cluster_training import fit_across_cluster
@@ -20,8 +21,6 @@ from panelcast.operators.models.settings import Hyperparameters, ModelSpec
 from panelcast.operators.models.task_training import fit_in_tasks
 from panelcast.sources.scratch import materialize
 
-# The largest group that one task trains on. Beyond it, spreading the work repays the extra passes.
-MAX_TASK_GROUP_ROWS = 1_000_000
 ROWS_PER_TASK = 1_000_000
 
 
@@ -31,7 +30,6 @@ def train_models(
     candidates: Sequence[Hyperparameters],
     by: Sequence[str] = ("partition_id",),
     held_out: Column | None = None,
-    max_task_group_rows: int = MAX_TASK_GROUP_ROWS,
 ) -> DataFrame:
     """Train and store a model per group of labelled rows and per candidate setting.
 
@@ -56,9 +54,10 @@ def train_models(
         return max(core_count(rows), math.ceil(row_count / ROWS_PER_TASK))
 
     small, large_rows, fits = prepared.rows, 0, []
-    if prepared.count > max_task_group_rows:
+    limit = TASK_GROUP_ROWS.of(rows)
+    if prepared.count > limit:
         sizes = prepared.rows.groupBy(by).count()
-        large = materialize(sizes.where(F.col("count") > max_task_group_rows), size=F.sum("count"))
+        large = materialize(sizes.where(F.col("count") > limit), size=F.sum("count"))
         if large.count:
             groups, large_rows = large.rows.select(by), large.measures["size"]
             fits += enumerate(fit_across_cluster(small, groups, candidates, tasks_for(large_rows)))

@@ -128,7 +128,7 @@ class SlicedTable:
         slices, value = list(slices), F.col(self.slice_by)
         stray = f"a row's {self.slice_by} is not among those being replaced"
         measures = {
-            "sizes": F.array([F.count_if(value == one) for one in slices]),
+            "slices": F.collect_set(value),
             "check": F.count(F.assert_true(value.isin(slices), stray)),
         }
         measured, observation = _measured(rows, measures)
@@ -136,9 +136,9 @@ class SlicedTable:
         folder = F.lit(self._folder_name(*slices)) if len(slices) == 1 else self._folder_of_row()
         writer = self._writer(measured, folder).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        sizes = dict(zip(slices, observation.get["sizes"], strict=True))
-        self._empty([one for one, size in sizes.items() if not size])
-        return sum(sizes.values())
+        written = observation.get
+        self._empty(set(slices) - set(written["slices"]))
+        return written["count"]
 
     def clear(self, slices: Collection[Any]) -> None:
         """Empty the given slices. A slice or table that is absent is no error."""

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from panelcast.limits import BROADCAST_BYTES, ROWS_PER_SHARD
 from panelcast.session import build_session, using_settings
 from tests import untidy
 
@@ -34,6 +35,18 @@ def small_batches(spark):
         yield
 
 
+@pytest.fixture
+def beyond_broadcast(spark):
+    """Makes small tables take the way of those too large to broadcast."""
+    settings = {
+        BROADCAST_BYTES.setting: 0,
+        ROWS_PER_SHARD.setting: 25,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with using_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

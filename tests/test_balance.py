@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.limits import BROADCAST_BYTES
 from panelcast.operators.balance import join_lookup, join_sharded, shard_hot_keys
 from panelcast.operators.grouped import map_group_packs
 from panelcast.operators.numbering import number_rows
@@ -25,21 +26,24 @@ def lookup(spark):
     return frame(spark, "key int, text string", [(key, f"<{key}>") for key in range(0, 120, 2)])
 
 
+@pytest.mark.usefixtures("beyond_broadcast")
 def test_hot_keys_are_cut_into_shards(skewed, lookup):
-    salted, _, on = shard_hot_keys(skewed, lookup, ["key"], rows_per_shard=100)
+    salted, _, on = shard_hot_keys(skewed, lookup, ["key"])
     sizes = [size for (size,) in tuples(salted.groupBy(on).count(), "count")]
     assert sum(sizes) == 3000 and max(sizes) < 600
 
 
+@pytest.mark.usefixtures("beyond_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_sharded_joins_equal_plain_joins(skewed, lookup, how):
-    sharded = join_sharded(skewed, lookup, ["key"], how, rows_per_shard=100)
+    sharded = join_sharded(skewed, lookup, ["key"], how)
     assert tuples(sharded) == tuples(skewed.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("limit, is_hinted", [(1 << 20, True), (100, False)])
-def test_a_lookup_is_broadcast_only_within_its_limit(skewed, lookup, capsys, limit, is_hinted):
-    joined = join_lookup(skewed, lookup, ["key"], broadcast_bytes=limit)
+def test_only_a_small_lookup_is_broadcast(spark, skewed, lookup, capsys, limit, is_hinted):
+    with using_settings(spark, {BROADCAST_BYTES.setting: limit}):
+        joined = join_lookup(skewed, lookup, ["key"])
     joined.explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_hinted
     assert tuples(joined) == tuples(skewed.join(lookup, "key"))

@@ -61,17 +61,28 @@ def test_load_train_evaluate_and_score(spark, tiny_dir, tmp_path, capsys):
         f"--sql 'SELECT * FROM f JOIN d USING (patient_id)' --models {tmp_path}/models "
         "--partition-by 3"
     )
-    run(f"train {job} --config {tmp_path}/config.json --reports {tmp_path}/reports")
+    run(f"train {job} --config {tmp_path}/config.json --shift bmi 2 --reports {tmp_path}/reports")
     run(f"evaluate {job} --reports {tmp_path}/reports")
     run(f"score {job} --predictions {tmp_path}/predictions")
 
     metadata = spark.read.parquet(f"{tmp_path}/reports/training_metadata")
     assert tuples(metadata, "partition_id", "eta") == [("0", 0.5), ("1", 0.5), ("2", 0.5)]
+    artefact = spark.read.parquet(f"{tmp_path}/models").first().model_artefact
+    assert '"name":"bmi","shift":2.0' in artefact and '"name":"age","shift":10.0' in artefact
     assert "pooled_mae" in capsys.readouterr().out
     predictions = spark.read.parquet(f"{tmp_path}/predictions")
     assert set(tuples(predictions, "job_id", "has_diabetes")) == {("cli", 0), ("cli", 1)}
 
 
+def test_following_totals_picks_up_where_it_stopped(spark, tmp_path):
+    arriving = facts(spark, series_facts("a", [], future_months=1))
+    for _ in range(2):
+        arriving.write.parquet(f"{tmp_path}/inbox/renewal_facts", "append")
+        run(f"follow-totals --inbox {tmp_path}/inbox --output {tmp_path}/out")
+    totals = spark.read.parquet(f"{tmp_path}/out/monthly_totals")
+    assert tuples(totals, "expiration_units", "n_rows") == [(200, 2)]
+
+
 def test_a_refused_run_says_why_and_writes_nothing(spark, tmp_path, capsys):
     facts(spark, []).drop("renewal_units").createOrReplaceTempView("units")
     with pytest.raises(SystemExit, match="2"):

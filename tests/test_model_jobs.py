@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from panelcast.limits import TASK_GROUP_ROWS
 from panelcast.operators.models.settings import Hyperparameters, ModelSpec
 from panelcast.plans import modelling
 from panelcast.plans.intake import load_patients
@@ -14,6 +15,7 @@ from panelcast.plans.model_tables import ModelStore, PredictionStore
 from panelcast.queries import training
 from panelcast.queries.datasets_sql import LABELLED_ROWS
 from panelcast.queries.monitoring_sql import MODEL_COVERAGE
+from panelcast.session import using_settings
 from panelcast.sources.datasets import Dataset
 from tests.builders import frame, tuples
 from tests.comparison import run_sql
@@ -110,10 +112,12 @@ def test_a_second_backfill_trains_nothing(spark, store):
     assert tuples(modelling.backfill(*job)) == [] and tuples(store.read()) == models
 
 
-def test_tuning_stores_each_partitions_best_model(store):
+@pytest.mark.parametrize("task_rows", [100, 99], ids=["task", "cluster"])
+def test_tuning_stores_each_partitions_best_model(spark, store, task_rows):
     dataset = Dataset(OPPOSITE_RULES, {"first": 0})
     candidates = [Hyperparameters(eta, depth, 3) for eta in (0.1, 0.5) for depth in (4, 1)]
-    modelling.tune(dataset, dataset, store, "best", SPEC, candidates)
+    with using_settings(spark, {TASK_GROUP_ROWS.setting: task_rows}):
+        modelling.tune(dataset, dataset, store, "best", SPEC, candidates)
     stored = [json.loads(text) for (text,) in tuples(store.load("best"), "partition_metadata")]
     assert stored == [{"num_rows": 100, "hyper_parameters": {"eta": 0.5, "max_depth": 1}}] * 2
 

@@ -124,6 +124,26 @@ def test_query_equals_its_sql(spark, request, tables, query):
     assert_same_rows(query(spark, data_dir).toArrow(), expected)
 
 
+@pytest.mark.usefixtures("beyond_broadcast")
+@pytest.mark.parametrize(
+    "query",
+    [
+        returns.forecaster_returns_rejected,
+        custom_logic.partition_map,
+        datasets.partition_assign,
+        datasets.partition_minmax_scale,
+        scoring.micromodel_score,
+        scoring.global_metrics,
+        scoring.model_version_compare,
+        monitoring.scaler_range_drift,
+        monitoring.prediction_latest_upsert,
+        streams.stream_patient_scoring,
+    ],
+)
+def test_query_equals_its_sql_when_nothing_can_be_broadcast(spark, untidy_dir, query):
+    assert_same_rows(query(spark, untidy_dir).toArrow(), run_sql(EQUIVALENT_SQL[query], untidy_dir))
+
+
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

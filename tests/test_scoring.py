@@ -6,10 +6,12 @@ import random
 
 import pytest
 
+from panelcast.limits import BROADCAST_BYTES, ROWS_PER_SHARD
 from panelcast.operators.models.artefacts import usable_models
 from panelcast.operators.models.inspection import metadata_report
 from panelcast.operators.models.metrics import evaluation_metadata, measure_errors
 from panelcast.operators.models.scoring import Scorer
+from panelcast.session import using_settings
 from panelcast.sources.schemas import PARTITION_MODELS
 from tests.builders import frame, tuples
 from tests.models import margin, random_model
@@ -84,7 +86,7 @@ def test_only_whole_and_sound_artefacts_are_usable(spark):
 
 
 @pytest.mark.usefixtures("small_batches")
-@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0, "rows_per_shard": 25}])
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES.setting: 0, ROWS_PER_SHARD.setting: 25}])
 def test_every_row_gets_the_margin_of_its_own_model(spark, limits):
     chance = random.Random(5)
     usable = {key: json.dumps(random_model(chance, FEATURES)) for key in ["", "hot", *"aAbcdefgh"]}
@@ -96,13 +98,15 @@ def test_every_row_gets_the_margin_of_its_own_model(spark, limits):
         for number in range(400)
     ]
     rows += rows[:20]
-    scorer = Scorer(frame(spark, MODELS, (usable | {"damaged": "{"}).items()), FEATURES, **limits)
+    models = frame(spark, MODELS, (usable | {"damaged": "{"}).items())
     data = frame(spark, "id int, key string, a double, b double, c double", rows)
 
     def expected(row):
         return pytest.approx(margin(usable[row["key"]], row)) if row["key"] in usable else None
 
-    found = tuples(scorer.add_margin(data.withColumnRenamed("key", "partition_id")), "id", "margin")
+    with using_settings(spark, limits):
+        scored = Scorer(models, FEATURES).add_margin(data.withColumnRenamed("key", "partition_id"))
+    found = tuples(scored, "id", "margin")
     assert found == [(row["id"], expected(row)) for row in sorted(rows, key=lambda row: row["id"])]
 
 

@@ -9,9 +9,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from panelcast.limits import TASK_GROUP_ROWS
 from panelcast.operators.models import cluster_training
 from panelcast.operators.models.settings import Hyperparameters, ModelSpec
 from panelcast.operators.models.training import train_models
+from panelcast.session import using_settings
 from tests.builders import frame, tuples
 from tests.models import depth, margin
 
@@ -31,8 +33,9 @@ def noisy_rows(partition, count, seed):
     ]
 
 
-def train(spark, rows, settings=FEW_TREES, **options):
-    models = train_models(frame(spark, COLUMNS, rows), SPEC, [settings], **options)
+def train(spark, rows, settings=FEW_TREES, held_out=None, task_rows=TASK_GROUP_ROWS.default):
+    with using_settings(spark, {TASK_GROUP_ROWS.setting: task_rows}):
+        models = train_models(frame(spark, COLUMNS, rows), SPEC, [settings], held_out=held_out)
     return {model.partition_id: model for model in models.collect()}
 
 
@@ -122,13 +125,13 @@ def test_training_across_the_cluster_gives_the_same_models(spark, monkeypatch):
     # The three large partitions then need two waves, and their margins are stored on the way.
     monkeypatch.setattr(cluster_training, "NODES_PER_WAVE", 128)
     monkeypatch.setattr(cluster_training, "TREES_PER_CHECKPOINT", 2)
-    assert train(spark, rows, max_task_group_rows=100) == in_tasks
+    assert train(spark, rows, task_rows=100) == in_tasks
 
 
 def test_overlapping_trees_predict_as_well_and_track_their_loss(spark):
     rows, settings = noisy_rows("p", 4000, seed=6), Hyperparameters(0.2, 4, n_trees=12, patience=12)
     in_task, overlapping = (
-        train(spark, rows, settings, held_out=F.col("is_test"), max_task_group_rows=limit)["p"]
+        train(spark, rows, settings, held_out=F.col("is_test"), task_rows=limit)["p"]
         for limit in (4000, 3999)
     )
     assert overlapping.model_artefact != in_task.model_artefact
@@ -139,7 +142,7 @@ def test_overlapping_trees_predict_as_well_and_track_their_loss(spark):
 
 
 @pytest.mark.usefixtures("one_tree_at_a_time")
-@pytest.mark.parametrize("options", [{}, {"max_task_group_rows": 100}], ids=["task", "cluster"])
+@pytest.mark.parametrize("options", [{}, {"task_rows": 100}], ids=["task", "cluster"])
 def test_boosting_stops_once_held_out_rows_stop_gaining(spark, options):
     rows = noisy_rows("p", 120, seed=3)
     rows.append(rows[0] | {"b": 1000.0})
