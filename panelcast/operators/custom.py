@@ -5,6 +5,7 @@ rows. What it returns is checked against the declared schema, by column name.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
@@ -70,9 +71,7 @@ def apply_ordered(
     by = list(by)
 
     def apply(pack: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-        frame = pack.to_pandas()
-        groups = (frame[start:end].reset_index(drop=True) for start, end in pairwise(bounds))
-        results = [_conform(logic(group, **arguments), arrow_schema) for group in groups]
+        results = _call_per_group(partial(logic, **arguments), pack, bounds, arrow_schema)
         keys = pack.select(by).take(np.repeat(bounds[:-1], list(map(len, results))))
         columns = keys.columns + pa.concat_batches(results).columns
         return pa.record_batch(columns, by + declared.names)
@@ -100,7 +99,7 @@ def register_group_function(spark: SparkSession, name: str, logic: GroupLogic, s
 
         def terminate(self) -> Iterator[pa.RecordBatch]:
             if self.pieces:
-                group = pa.concat_batches(self.pieces).to_pandas()
+                group = pa.concat_batches(self.pieces).to_pandas(use_threads=False)
                 if result := _conform(logic(group, *self.arguments), arrow_schema):
                     yield result
 
@@ -141,18 +140,15 @@ def map_partitions(
 ) -> DataFrame:
     """Add the columns `schema` to every row, computed from its whole partition.
 
-    The logic sees a partition as in `reduce_partitions` and returns a row for each row it sees.
-    Spark joins these back to all the copies.
+    The logic sees a partition as in `reduce_partitions` and returns a row for each row it sees,
+    in the same order. Spark joins these back to all the copies.
     """
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
     value = F.struct(by, *reads).alias("_value")
 
     def apply(pack: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-        results = [
-            _conform(logic(pack[start:end].to_pandas()), arrow_schema)
-            for start, end in pairwise(bounds)
-        ]
+        results = _call_per_group(logic, pack, bounds, arrow_schema)
         if not np.array_equal(list(map(len, results)), np.diff(bounds)):
             raise ValueError("the logic must return one row for each row that it sees")
         values = pack.drop_columns(COPIES).to_struct_array()
@@ -164,6 +160,14 @@ def map_partitions(
     return join_lookup(rows.select("*", value), answers, ["_value"]).drop("_value")
 
 
+def _call_per_group(
+    logic: GroupLogic, pack: pa.RecordBatch, bounds: np.ndarray, schema: pa.Schema
+) -> list[pa.RecordBatch]:
+    # Converted one by one, or a null in one group would turn the others' integers into floats.
+    groups = (pack[start:end].to_pandas(use_threads=False) for start, end in pairwise(bounds))
+    return [_conform(logic(group), schema) for group in groups]
+
+
 def _fold_copies(rows: DataFrame, by: str, reads: Sequence[str]) -> DataFrame:
     return rows.groupBy(by, *reads).agg(F.count("*").alias(COPIES))
 

@@ -43,6 +43,16 @@ def test_ordered_logic_sees_each_group_whole_with_its_arguments(readings):
     assert tuples(found) == [(None, list(range(9))), ("a", list(range(20)))]
 
 
+def test_one_groups_nulls_cost_another_no_digits(spark):
+    def first_as_text(group):
+        return {"text": [str(group["n"][0])]}
+
+    rows = [(key, None if key % 2 else 2**62 + 1) for key in range(60)]
+    numbers = frame(spark, "key int, n bigint", rows)
+    found = custom.apply_ordered(numbers, ["key"], [], first_as_text, "text string")
+    assert set(tuples(found, "text")) == {("nan",), (str(2**62 + 1),)}
+
+
 @pytest.mark.parametrize(
     "output", [{"m": [1]}, {"n": [1], "m": [1]}, {"n": ["1"]}, {"n": [1.5]}, {"n": [2**40]}]
 )
