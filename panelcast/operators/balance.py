@@ -34,7 +34,7 @@ def _is_small(rows: DataFrame) -> bool:
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input over all cores ahead of costly work. A large one is not shuffled."""
+    """Spread a few small files over all cores ahead of costly work. Other input is not shuffled."""
     cores = core_count(rows)
     return rows.repartition(cores) if _is_small(rows) and len(rows.inputFiles()) < cores else rows
 

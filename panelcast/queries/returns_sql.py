@@ -38,12 +38,13 @@ VOLUME_STEPS = f"""
             PARTITION BY series_ref, model_name, row_kind, renewal_month
         )
     ),
+    keyed AS MATERIALIZED (SELECT * FROM decoded JOIN series_register USING (series_ref)),
     volumes AS (
         SELECT series_ref, model_name, {KEY}, renewal_month, {valid("retval")} AS renewal_rate,
                tot_expiration_units AS expiries, renewal_rate * expiries AS renewal,
                retval, model_rnk
-        FROM decoded JOIN series_register USING (series_ref)
-        JOIN panel USING ({KEY}, renewal_month) LEFT JOIN ranking USING (series_ref, model_name)
+        FROM keyed JOIN panel USING ({KEY}, renewal_month)
+        LEFT JOIN ranking USING (series_ref, model_name)
     ),
     champions AS (SELECT * FROM volumes WHERE model_rnk = 1)"""
 

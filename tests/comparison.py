@@ -8,7 +8,7 @@ import pyarrow as pa
 
 
 def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB"}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         for name, table in tables.items():

@@ -17,6 +17,7 @@ from panelcast.queries import forecasts, runs
 from panelcast.queries.forecasts_sql import FALLBACK_FORECAST
 from panelcast.queries.preparation_sql import KEY, SERIES_IDS
 from panelcast.queries.runs_sql import theta_run
+from panelcast.sources.datasets import read_table
 from panelcast.sources.schemas import FORECASTER_RETURNS, SERIES_KEY, SERIES_KEY_COLUMNS
 from tests.builders import APRIL, fact, facts, frame, month, series_facts, tuples
 from tests.comparison import assert_same_rows, run_sql
@@ -200,6 +201,16 @@ def test_the_run_publishes_each_series_best_model(spark, untidy_dir):
             assert row.renewal_rate == pytest.approx(raw if 0 <= raw <= 1 + 1e-9 else 0)
 
 
+def test_neither_row_order_nor_later_renewals_change_a_run(spark, untidy_dir, target, work_dir):
+    source = read_table(spark, untidy_dir, "renewal_facts")
+    run_forecast(source, target, APRIL, work_dir, NOON)
+    expected = target.read().toArrow()
+    renewals = F.when(F.col("renewal_month") < APRIL.cutoff, F.col("renewal_units")).otherwise(999)
+    changed = source.withColumn("renewal_units", renewals).repartition(7)
+    run_forecast(changed, target, APRIL, work_dir, NOON)
+    assert_same_rows(target.read().toArrow(), expected)
+
+
 def test_the_batch_reports_every_requested_case(spark, untidy_dir):
     cases = {row.budget_case: row for row in runs.budget_cases_batch(spark, untidy_dir).collect()}
     requests = """
