@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -114,6 +115,20 @@ def test_each_examination_is_scored_exactly_once(place, even_model):
     assert tuples(job.read()) == [("job", 2, 1, ""), ("job", 2, 1, ""), ("job", 3, None, "")]
 
 
+def test_a_running_stream_takes_new_files_and_frees_each_batchs_scratch(spark, place):
+    job, shared = LateLoadsStream(*place), Path(spark.conf.get("spark.checkpoint.dir"))
+    put_in_inbox(job, {"renewal_facts": []})
+    before, query = set(shared.iterdir()), job.start(every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            put_in_inbox(job, {"renewal_facts": [fact("a", 0, 1, 1)]})
+            query.processAllAvailable()
+            assert tuples(job.read(), "n_rows") == [(count,)]
+    finally:
+        query.stop()
+    assert set(shared.iterdir()) == before
+
+
 def test_diagnoses_pair_within_thirty_days_whichever_side_comes_first(place, even_model):
     job = EvaluationStream(*place, even_model, SPEC)
     tick, limit = timedelta(microseconds=1), timedelta(days=30)
