@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.limits import BROADCAST_BYTES, ROWS_PER_SHARD
 from panelcast.sources.scratch import materialize
 
-SHARD = "_shard"
-SHARDS_PER_CORE = 4
+SHARD, SHARDS, KEY_HASH = "_shard", "_shards", "_key_hash"
 SMALL_BYTES_PER_CORE = 16 << 20
 # Bytes that a broadcast value takes in an executor's hash table, beyond its content.
 OVERHEAD_PER_VALUE = 32
 
-# Keys beyond these are joined unsalted: each holds less than a thousandth of the rows.
-MOST_FREQUENT_KEYS = 1000
+# Shards grow once there would be more than this many, which bounds the table of hot keys.
+MOST_SHARDS = 1_000_000
 
 
 def core_count(rows: DataFrame) -> int:
@@ -45,42 +43,56 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def shard_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Salt the keys that have too many rows for one task, and copy their lookup rows to match.
+    """Salt every key that has too many rows for one task, and copy its lookup rows to match.
 
     Returns both sides and the columns on which they now meet. The salt depends only on a row's
     values and its input split, so a retried task sends every row to the same place again.
+    `counts` has the keys and their `count` of rows. Passing it saves computing the rows twice.
     """
-    rows_per_shard = ROWS_PER_SHARD.of(rows)
+    rows_per_shard, count = ROWS_PER_SHARD.of(rows), F.col("count")
     # Cast, so that equal keys hash alike on both sides.
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    counts = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_shard)
-    hot = dict(counts.orderBy(F.desc("count")).limit(MOST_FREQUENT_KEYS).collect())
-    if not hot:
+    if counts is None:
+        by_hash = rows.groupBy(key_hash.alias(KEY_HASH)).count()
+    else:
+        frequent = counts.where(count > rows_per_shard).groupBy(key_hash.alias(KEY_HASH))
+        by_hash = frequent.agg(F.sum(count).alias("count"))
+    hot = materialize(by_hash.where(count > rows_per_shard), total=F.sum(count))
+    if not hot.count:
         return rows, lookup, list(keys)
 
-    shard_size = max(rows_per_shard, sum(hot.values()) / (SHARDS_PER_CORE * core_count(rows)))
-    shard_counts = [math.ceil(count / shard_size) for count in hot.values()]
-    shards_of = F.map_from_arrays(F.lit(list(hot)), F.lit(shard_counts))
-    shards = F.when(key_hash.isin(list(hot)), shards_of[key_hash]).otherwise(1)
+    shard_size = max(rows_per_shard, hot.measures["total"] / MOST_SHARDS)
+    shard_counts = hot.rows.where(count > shard_size).select(
+        KEY_HASH, F.ceil(count / shard_size).cast("int").alias(SHARDS)
+    )
+
+    def sharded(side: DataFrame, shard: Column) -> DataFrame:
+        counted = side.join(F.broadcast(shard_counts), key_hash == F.col(KEY_HASH), "left")
+        return counted.withColumn(SHARD, shard).drop(KEY_HASH, SHARDS)
+
+    shards = F.coalesce(SHARDS, F.lit(1))
     hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
-    salt = F.when(shards > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), shards))
     return (
-        rows.withColumn(SHARD, salt.otherwise(0)),
-        lookup.withColumn(SHARD, F.explode(F.sequence(F.lit(0), shards - 1))),
+        sharded(rows, F.pmod(F.hash(F.spark_partition_id(), *hashable), shards)),
+        sharded(lookup, F.explode(F.sequence(F.lit(0), shards - 1))),
         [*keys, SHARD],
     )
 
 
 def join_sharded(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle-join skewed rows to a large table that has one row per key.
 
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. `counts` is as for `shard_hot_keys`.
     """
-    salted, copies, on = shard_hot_keys(rows, lookup, keys)
+    salted, copies, on = shard_hot_keys(rows, lookup, keys, counts)
     return salted.join(copies, on, how).drop(SHARD)
 
 
