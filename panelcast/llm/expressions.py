@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 from pyspark.sql import Column
@@ -22,11 +21,6 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case, and every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def constant(value: Any, data_type: str) -> Column:
     """A large or nested literal, sent to Spark as one text instead of value by value."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import let
 from panelcast.llm.documents import attach, document_key, unused_name, whole_text, with_fields
-from panelcast.llm.expressions import ascii_lower, constant, matches
+from panelcast.llm.expressions import constant, matches
 from panelcast.llm.license_templates import PHRASES, TEMPLATES, Template
 
-# A run of digits, lower-case letters and characters beyond ASCII.
-TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of lower-case letters, digits and characters beyond ASCII.
+TOKEN = "[a-z0-9\x80-\U0010ffff]+"
+# The only character beyond ASCII whose lower case is plain ASCII, and what stands in for it.
+KELVIN, NOT_ASCII = "\N{KELVIN SIGN}", "\N{REPLACEMENT CHARACTER}"
 PREFIXES = """array<struct<
     template: int, label: string, family: string, stride: int, needed: int,
     template_tokens: array<string>, token: string
@@ -37,11 +39,11 @@ PREFIXES = """array<struct<
 
 
 def _words() -> Column:
-    return matches(ascii_lower(whole_text()), TOKEN)
+    return matches(F.lower(F.replace(whole_text(), F.lit(KELVIN), F.lit(NOT_ASCII))), TOKEN)
 
 
 def _words_of(wording: str) -> list[str]:
-    words = re.findall(TOKEN, wording.encode().lower().decode())
+    words = re.findall(TOKEN, wording.replace(KELVIN, NOT_ASCII).lower())
     if not words:
         raise ValueError(f"the wording {wording!r} has no words")
     return words
