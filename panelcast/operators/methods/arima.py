@@ -2,6 +2,8 @@
 
 KPSS tests choose the differencing and a stepwise search by AICc chooses the rest. Coefficients
 come from the Hannan-Rissanen regressions and are scored by their conditional sum of squares.
+The mean and the regressions give less weight to months far from a series' median, but residuals
+and forecasts follow from the series as it is.
 Matrices hold one series per row, padded on the left with NaN, and all rows search in lockstep.
 """
 
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.rates import rounded_rate
 from panelcast.operators.batches import leading_values, series_matrices, solve_each
 from panelcast.operators.forecast.fitting import Forecaster
-from panelcast.operators.methods.spikes import without_spikes
+from panelcast.operators.methods.robust import huber_weights, noise_level, row_medians
 
 MAX_DIFFERENCES = 2
 MAX_ORDER = 3
@@ -24,6 +26,8 @@ KPSS_CRITICAL_VALUE = 0.463
 MIN_ROOT_MODULUS = 1.01
 MONTHS_PER_COEFFICIENT = 4
 MIN_VARIANCE = 1e-12
+# Rates come rounded to three decimals, so smaller deviations mean nothing.
+MIN_NOISE = 1e-3
 WIDTH_STEP = 32
 
 # Each entry is (p, q, constant): where the search starts, and the moves it may then make. A move
@@ -49,14 +53,26 @@ class Arma(NamedTuple):
     aicc: np.ndarray
 
 
+class Sample(NamedTuple):
+    """Differenced series, one per row, with what all trials of the search share."""
+
+    series: np.ndarray
+    level: np.ndarray
+    innovations: np.ndarray
+    weights: np.ndarray
+
+
 def _lags(values: np.ndarray, count: int) -> np.ndarray:
     """For every month the `count` values before it, newest first, with zeros before the start."""
     padded = np.hstack([np.zeros((len(values), count)), values[:, :-1]])
     return np.lib.stride_tricks.sliding_window_view(padded, count, axis=1)[..., ::-1]
 
 
-def _regress(terms: np.ndarray, target: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Least squares per series on the terms marked `used`; the others get coefficient 0."""
+def _regress(
+    terms: np.ndarray, target: np.ndarray, used: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Weighted least squares per series on the terms marked `used`; the others get 0."""
+    terms, target = terms * weights[..., None], target * weights
     across = np.ascontiguousarray(terms.transpose(0, 2, 1)) * used[..., None]
     gram = across @ across.transpose(0, 2, 1)
     ridge = 1e-9 * np.trace(gram, axis1=1, axis2=2)[:, None] + MIN_VARIANCE
@@ -87,15 +103,15 @@ def _is_stable(coefficients: np.ndarray) -> np.ndarray:
     return stable
 
 
-def _estimate(series: np.ndarray, innovations: np.ndarray, orders: np.ndarray) -> Arma:
+def _estimate(sample: Sample, orders: np.ndarray) -> Arma:
     """Fit each row's own orders. Unstable or overparameterised models get an infinite AICc."""
-    p, q, constant = orders.T
+    (series, level, innovations, weights), (p, q, constant) = sample, orders.T
     n = np.isfinite(series).sum(axis=1)
-    mean = np.nanmean(series, axis=1) * constant
+    mean = level * constant
     centred = np.nan_to_num(series - mean[:, None])
     terms = np.concatenate([_lags(centred, MAX_ORDER), _lags(innovations, MAX_ORDER)], axis=2)
     used = np.hstack([np.arange(MAX_ORDER) < order[:, None] for order in (p, q)])
-    ar, ma = np.hsplit(_regress(terms, centred, used), 2)
+    ar, ma = np.hsplit(_regress(terms, centred, used, weights), 2)
     admissible = _is_stable(ar) & _is_stable(-ma) & ((p + q) * MONTHS_PER_COEFFICIENT < n)
     ma = ma * admissible[:, None]
 
@@ -112,19 +128,29 @@ def _estimate(series: np.ndarray, innovations: np.ndarray, orders: np.ndarray) -
     return Arma(orders, mean, ar, ma, shocks[:, : -MAX_ORDER - 1 : -1], variance, aicc)
 
 
-def _innovations(series: np.ndarray) -> np.ndarray:
-    """The residuals of a long autoregression, which stand in for the unobserved shocks."""
-    centred = np.nan_to_num(series - np.nanmean(series, axis=1, keepdims=True))
+def _sample(series: np.ndarray) -> Sample:
+    """Weigh the months, and let the residuals of a long autoregression stand in for the shocks."""
+    deviations = series - row_medians(series)
+    trust = huber_weights(deviations, noise_level(deviations, MIN_NOISE))
+    level = np.nansum(trust * series, axis=1) / trust.sum(axis=1)
+    doubt = np.where(np.isnan(series), 0, 1 - trust)
+
+    def equation_weights(order: int) -> np.ndarray:
+        return 1 - np.maximum(doubt, _lags(doubt, order).max(axis=2))
+
+    centred = np.nan_to_num(series - level[:, None])
     past = _lags(centred, LONG_AR_ORDER)
     long_order = np.isfinite(series).sum(axis=1, keepdims=True) // MONTHS_PER_COEFFICIENT
-    long_ar = _regress(past, centred, np.arange(LONG_AR_ORDER) < long_order)
-    return centred - (past * long_ar[:, None]).sum(axis=2)
+    used = np.arange(LONG_AR_ORDER) < long_order
+    long_ar = _regress(past, centred, used, equation_weights(LONG_AR_ORDER))
+    innovations = centred - (past * long_ar[:, None]).sum(axis=2)
+    return Sample(series, level, innovations, equation_weights(MAX_ORDER))
 
 
 def _search(series: np.ndarray, allows_constant: np.ndarray) -> Arma:
     """Move every series to its best neighbouring orders until none of them improves."""
-    innovations = _innovations(series)
-    best = _estimate(series, innovations, np.zeros((len(series), 3), int))
+    sample = _sample(series)
+    best = _estimate(sample, np.zeros((len(series), 3), int))
     untried = np.ones((len(series), MAX_ORDER + 1, MAX_ORDER + 1, 2), bool)
     untried[~allows_constant, :, :, 1] = untried[:, 0, 0, 0] = False
     searching = np.arange(len(series))
@@ -138,7 +164,7 @@ def _search(series: np.ndarray, allows_constant: np.ndarray) -> Arma:
             return best
         untried &= ~wanted
         rows = trials[:, 0]
-        fitted = _estimate(series[rows], innovations[rows], trials[:, 1:])
+        fitted = _estimate(Sample(*(part[rows] for part in sample)), trials[:, 1:])
         # A series goes on searching only if its best trial beats what it had.
         leaders = np.lexsort((fitted.aicc, rows))[np.unique(rows, return_index=True)[1]]
         leaders = leaders[fitted.aicc[leaders] < best.aicc[rows[leaders]] - 1e-6]
@@ -198,7 +224,7 @@ def _fit_batch(rates: pa.Array, steps: pa.Array) -> pa.Array:
     fits = np.zeros(len(rates), [*layout, ("variance", "f8"), ("aicc", "f8")])
     failed = np.ones(len(rates), bool)
     for positions, series in series_matrices(rates, WIDTH_STEP):
-        for name, values in _fit(without_spikes(series), most_steps).items():
+        for name, values in _fit(series, most_steps).items():
             fits[name][positions] = values
         failed[positions] = False
 

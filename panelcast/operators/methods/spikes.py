@@ -1,10 +1,18 @@
-"""A Hampel filter for the methods that are fitted by least squares.
+"""An optional Hampel filter, for sources whose isolated spikes are known to be errors.
 
-One mistyped unit count gives a rate in the thousands, and a missing month gives 0. Left in, a
-single such month would decide the whole fit.
+It changes the values that a method sees, and also flattens a peak that recurs in one month of every
+year. No method uses it unless it is wrapped in `despiked`.
 """
 
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from panelcast.operators.batches import series_matrices
+from panelcast.operators.forecast.fitting import Forecaster
 
 NEIGHBOURS = 2
 ALLOWED_STEPS = 3
@@ -27,3 +35,20 @@ def without_spikes(series: np.ndarray) -> np.ndarray:
     # A series' ends lie off their window's centre, so a trend alone takes them further from it.
     allowed = step * (ALLOWED_STEPS + np.abs(months - centres))
     return np.where((step > 0) & (np.abs(series - medians) > allowed), medians, series)
+
+
+def _filter_batch(rates: pa.Array) -> pa.Array:
+    filtered = [None] * len(rates)
+    for positions, series in series_matrices(rates):
+        for position, values in zip(positions, without_spikes(series), strict=True):
+            filtered[position] = values
+    return pa.array(filtered, pa.list_(pa.float64()))
+
+
+def despiked(forecaster: Forecaster) -> Forecaster:
+    """The same method, fitted to filtered series but still judged on the unfiltered months."""
+
+    def fit(rates: Column, steps: Column) -> Column:
+        return forecaster.fit(F.arrow_udf(_filter_batch, "array<double>")(rates), steps)
+
+    return replace(forecaster, fit=fit)

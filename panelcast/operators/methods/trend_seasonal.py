@@ -2,6 +2,10 @@
 
 The fit is the posterior mode under that paper's priors: Laplace on the changes of slope, which
 keeps most of them at zero, and wide normals on the rest. It is found by reweighted least squares.
+
+Two things differ from the paper. Errors follow Huber's distribution, so a stray month cannot take
+over the fit. And each calendar month has an offset from the smooth wave, under a Laplace prior just
+strong enough that one year alone cannot move it: a peak that recurs is kept, a single one is not.
 """
 
 import numpy as np
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.batches import leading_values, series_matrices, solve_each
 from panelcast.operators.forecast.fitting import Forecaster
-from panelcast.operators.methods.spikes import without_spikes
+from panelcast.operators.methods.robust import HUBER_LIMIT, huber_weights, noise_level, row_medians
 
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_SPAN = 0.8
@@ -21,39 +25,45 @@ YEARLY_HARMONICS = 3
 MIN_SEASONAL_MONTHS = 24
 # A short series has about as many terms as months, so its residuals understate the noise. At
 # least half a percent of its scale is assumed, or the fit would follow mere rounding.
-MIN_NOISE_VARIANCE = 0.005**2
-REWEIGHTINGS = 8
+MIN_NOISE = 0.005
+# A month's offset costs as much as this many outlying years that it would explain.
+OFFSET_COST = 1.5
+REWEIGHTINGS = 12
 
 
-def _design(length: int, steps: int) -> tuple[np.ndarray, int]:
-    """Regressors for the history and `steps` more months, and how many leading ones are hinges."""
+def _design(length: int, steps: int) -> tuple[np.ndarray, slice, slice]:
+    """Regressors for the history and `steps` more months; which are hinges and month offsets."""
     months = np.arange(length + steps)[:, None]
     last_knot = int(length * CHANGEPOINT_SPAN) - 1
     knots = np.linspace(0, last_knot, min(MAX_CHANGEPOINTS, last_knot) + 1)[1:].round()
     span = max(length - 1, 1)
     columns = [np.maximum(months - knots, 0) / span, months / span, np.ones_like(months)]
+    offsets = slice(0)
     if length >= MIN_SEASONAL_MONTHS:
         angles = 2 * np.pi * months * np.arange(1, YEARLY_HARMONICS + 1) / 12
-        columns += [np.sin(angles), np.cos(angles)]
-    return np.hstack(columns), len(knots)
+        columns += [np.sin(angles), np.cos(angles), months % 12 == np.arange(12)]
+        offsets = slice(-12, None)
+    return np.hstack(columns), slice(len(knots)), offsets
 
 
 def _forecast(series: np.ndarray, steps: int) -> np.ndarray:
     length = series.shape[1]
-    design, hinges = _design(length, steps)
+    design, hinges, offsets = _design(length, steps)
     past, ahead = design[:length], design[length:]
-    scale = np.abs(series).max(axis=1, keepdims=True)
-    scaled = series / np.where(scale > 0, scale, 1)
-    gram, moments = past.T @ past, np.einsum("st,tk->sk", scaled, past)
+    scale = np.nan_to_num(row_medians(np.where(series == 0, np.nan, np.abs(series))), nan=1)
+    scaled = series / scale
 
-    precision = np.full(moments.shape, WIDE_PRIOR_SCALE**-2)
-    precision[:, :hinges] = 1 / CHANGEPOINT_SCALE
-    residuals = np.diff(scaled, prepend=scaled[:, :1]) / np.sqrt(2)
+    residuals = scaled - row_medians(scaled)
+    noise = noise_level(np.diff(scaled, prepend=np.nan) / np.sqrt(2), MIN_NOISE)
+    precision = np.full((len(series), design.shape[1]), WIDE_PRIOR_SCALE**-2)
+    sizes = np.ones_like(precision)
     for _ in range(REWEIGHTINGS):
-        noise = np.maximum((residuals**2).mean(axis=1, keepdims=True), MIN_NOISE_VARIANCE)
-        weights = solve_each(gram, moments, noise * precision)
-        residuals = scaled - np.einsum("sk,tk->st", weights, past)
-        precision[:, :hinges] = 1 / (CHANGEPOINT_SCALE * (np.abs(weights[:, :hinges]) + 1e-9))
+        precision[:, hinges] = 1 / (CHANGEPOINT_SCALE * sizes[:, hinges])
+        precision[:, offsets] = OFFSET_COST * HUBER_LIMIT / (noise * sizes[:, offsets])
+        weighted = past.T * huber_weights(residuals, noise)[:, None]
+        moments = np.einsum("skt,st->sk", weighted, scaled)
+        weights = solve_each(weighted @ past, moments, noise**2 * precision)
+        residuals, sizes = scaled - np.einsum("sk,tk->st", weights, past), np.abs(weights) + 1e-9
     return np.einsum("sk,tk->st", weights, ahead) * scale
 
 
@@ -61,7 +71,7 @@ def _fit_batch(rates: pa.Array, steps: pa.Array) -> pa.Array:
     counts = steps.to_numpy()
     forecasts = np.full((len(rates), counts.max(initial=0)), np.nan)
     for positions, series in series_matrices(rates):
-        forecasts[positions] = _forecast(without_spikes(series), forecasts.shape[1])
+        forecasts[positions] = _forecast(series, forecasts.shape[1])
     return pa.StructArray.from_arrays([leading_values(forecasts, counts)], ["forecast"])
 
 

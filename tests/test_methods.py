@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 from panelcast.operators.forecast.fitting import fit_forecasters
 from panelcast.operators.forecast.requests import ForecastRequest
 from panelcast.operators.forecast.series import prepare_series
-from panelcast.operators.methods import ARIMA, CONTESTANTS, TREND_SEASONAL, python_forecaster
-from panelcast.operators.methods.spikes import without_spikes
+from panelcast.operators.methods import (
+    ARIMA,
+    CONTESTANTS,
+    TREND_SEASONAL,
+    despiked,
+    python_forecaster,
+)
 from panelcast.plans.forecasting import forecast_rates
 from panelcast.queries import forecasts
 from panelcast.queries.preparation_sql import DENSE_HISTORY, KEY, MODEL_INPUT, stages
@@ -48,7 +53,7 @@ def test_a_straight_line_continues_even_when_rounded(spark, method):
         assert fitted.forecast == pytest.approx(line[-12:], abs=0.01)
 
 
-@least_squares_methods
+@pytest.mark.parametrize("method", [despiked(ARIMA), TREND_SEASONAL], ids=["ARIMA", "trend"])
 def test_a_spike_is_ignored_but_a_new_level_is_followed(spark, method):
     calm = 0.5 + (autoregressive(0, 20, seed=2) - 0.5) / 5
     spiked, stepped = calm.copy(), calm + 0.3 * (np.arange(20) >= 8)
@@ -58,6 +63,23 @@ def test_a_spike_is_ignored_but_a_new_level_is_followed(spark, method):
     assert after_step.forecast[0] > 0.75
 
 
+def test_a_spike_does_not_pull_arimas_mean_but_counts_in_its_variance(spark):
+    spiked = 0.5 + (autoregressive(0, 40, seed=2) - 0.5) / 5
+    spiked[9] = 3000
+    (fitted,) = fit(spark, ARIMA, spiked)
+    assert fitted.forecast == pytest.approx([0.5] * 12, abs=0.03)
+    assert fitted.variance > 2999**2 / 40
+
+
+def test_a_peak_is_kept_if_it_comes_every_december(spark):
+    months = np.arange(48)
+    every_year, once = fit(
+        spark, TREND_SEASONAL, 0.5 + 0.3 * (months % 12 == 11), 0.5 + 0.3 * (months == 35)
+    )
+    assert every_year.forecast == pytest.approx([0.5] * 11 + [0.8], abs=0.005)
+    assert once.forecast == pytest.approx([0.5] * 12, abs=0.005)
+
+
 def test_a_yearly_wave_continues(spark):
     phases = np.arange(0, 12, 0.25)
     waves = [0.5 + 0.1 * np.sin((np.arange(48) + phase) * np.pi / 6) for phase in phases]
@@ -190,7 +212,7 @@ def test_reported_arima_models_reproduce_their_variance(spark, untidy_dir):
             continue
         assert (len(model.ar), len(model.ma)) == (model.p, model.q)
         values, shocks = [], []
-        for value in np.diff(without_spikes(rates[None])[0], model.d) - model.constant:
+        for value in np.diff(rates, model.d) - model.constant:
             terms = [*zip(model.ar, reversed(values)), *zip(model.ma, reversed(shocks))]
             shocks.append(value - sum(weight * past for weight, past in terms))
             values.append(value)
