@@ -1,12 +1,15 @@
 """Running a caller's own logic per row, per ordered series or per partition.
 
 Group logic takes a pandas frame and returns a pandas frame, a dict of columns, or None for no
-rows. What it returns is checked against the declared schema, by column name.
+rows. What it returns is checked against the declared schema, by column name. For partitions that
+may not fit a task's memory, `View` offers two other ways to see them.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from enum import Enum, auto
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Any
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelcast.operators.balance import cluster_by, join_lookup
-from panelcast.operators.grouped import map_group_packs
+from panelcast.operators.grouped import map_group_packs, map_group_streams
 
 GroupOutput = pd.DataFrame | Mapping[str, Sequence[Any]] | None
 GroupLogic = Callable[..., GroupOutput]
@@ -27,6 +30,18 @@ RowLogic = Callable[[Column], Column]
 COPIES = "copies"
 
 
+class View(Enum):
+    """How partition logic sees its rows. They always come in ascending order of what it reads."""
+
+    # One pandas frame of all the rows, repeats included.
+    WHOLE = auto()
+    # The same rows as an iterator of frames, for partitions of any size. The logic may yield.
+    CHUNKS = auto()
+    # One frame of the distinct rows, each counted in `copies`. All tasks share the counting, so
+    # this is the best plan for logic that understands weights.
+    FOLDED = auto()
+
+
 def transform_rows(rows: DataFrame, logic: RowLogic) -> DataFrame:
     """Replace each row by `logic(row)`, which maps a struct to a struct of the same type.
 
@@ -112,22 +127,27 @@ def reduce_partitions(
     reads: Sequence[str],
     logic: GroupLogic,
     schema: str,
+    view: View = View.WHOLE,
     **aggregates: Column,
 ) -> DataFrame:
     """Reduce each whole partition to at most one row. Null is a partition too.
 
-    The logic sees the columns that it `reads`, in ascending order, with equal rows folded into
-    one and counted in `copies`. A task thus holds a partition's distinct values, not its rows.
-    Figures that need more, such as a count of distinct ids, are given as Spark `aggregates`.
+    The logic sees `by` and the columns that it `reads`. Figures that Spark can compute itself may
+    be added as `aggregates`.
     """
+    declared = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(declared)
 
-    def at_most_one_row(partition: pd.DataFrame) -> GroupOutput:
-        result = logic(partition)
-        if _row_count(result) > 1:
-            raise ValueError("the logic must return at most one row per partition")
-        return result
+    def apply(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, count = next(pieces), 0
+        for result in _call_on_view(logic, chain([first], pieces), view, arrow_schema):
+            if (count := count + len(result)) > 1:
+                raise ValueError("the logic must return at most one row per partition")
+            yield result.add_column(0, by, first[by].take([0]))
 
-    reduced = apply_ordered(_fold_copies(rows, by, reads), [by], reads, at_most_one_row, schema)
+    output = StructType(rows.select(by).schema.fields + declared.fields)
+    seen = _fold_copies(rows, by, reads) if view is View.FOLDED else rows.select(by, *reads)
+    reduced = map_group_streams(cluster_by(seen, [by]), [by], apply, output, reads)
     if not aggregates:
         return reduced
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
@@ -136,30 +156,76 @@ def reduce_partitions(
 
 
 def map_partitions(
-    rows: DataFrame, by: str, reads: Sequence[str], logic: GroupLogic, schema: str
+    rows: DataFrame,
+    by: str,
+    reads: Sequence[str],
+    logic: GroupLogic,
+    schema: str,
+    view: View = View.WHOLE,
 ) -> DataFrame:
     """Add the columns `schema` to every row, computed from its whole partition.
 
     The logic sees a partition as in `reduce_partitions` and returns a row for each row it sees,
-    in the same order. Spark joins these back to all the copies.
+    in the same order. A task holds only the rows that have been read and not yet answered. The
+    answers for folded rows are joined back to all their copies.
     """
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
+    seen = _fold_copies(rows, by, reads) if view is View.FOLDED else rows
+    shown = seen.columns if view is View.FOLDED else [by, *reads]
+
+    def apply(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mismatch = ValueError("the logic must return one row for each row that it sees")
+        unanswered: deque[pa.RecordBatch] = deque()
+
+        def show(piece: pa.RecordBatch) -> pa.RecordBatch:
+            unanswered.append(piece)
+            return piece.select(shown)
+
+        for answers in _call_on_view(logic, map(show, pieces), view, arrow_schema):
+            while len(answers):
+                if not unanswered:
+                    raise mismatch
+                piece = unanswered.popleft()
+                count = min(len(piece), len(answers))
+                columns = piece[:count].columns + answers[:count].columns
+                yield pa.record_batch(columns, piece.column_names + answers.column_names)
+                if count < len(piece):
+                    unanswered.appendleft(piece[count:])
+                answers = answers[count:]
+        if unanswered or next(pieces, None) is not None:
+            raise mismatch
+
+    output = StructType(seen.schema.fields + declared.fields)
+    answered = map_group_streams(cluster_by(seen, [by]), [by], apply, output, reads)
+    if view is not View.FOLDED:
+        return answered
     value = F.struct(by, *reads).alias("_value")
-
-    def apply(pack: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-        results = _call_per_group(logic, pack, bounds, arrow_schema)
-        if not np.array_equal(list(map(len, results)), np.diff(bounds)):
-            raise ValueError("the logic must return one row for each row that it sees")
-        values = pack.drop_columns(COPIES).to_struct_array()
-        return pa.concat_batches(results).add_column(0, "_value", values)
-
-    output = StructType(rows.select(value).schema.fields + declared.fields)
-    folded = cluster_by(_fold_copies(rows, by, reads), [by])
-    answers = map_group_packs(folded, [by], apply, output, reads)
+    answers = answered.select(value, *declared.names)
     return join_lookup(rows.select("*", value), answers, ["_value"]).drop("_value")
 
 
+def as_frames(pieces: Iterable[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    """Each piece of a group as a pandas frame, converted when it is asked for."""
+    return (piece.to_pandas(use_threads=False) for piece in pieces)
+
+
+def conform_all(
+    output: GroupOutput | Iterator[GroupOutput], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The rows that logic returned or yields, checked against the declared schema."""
+    parts = output if isinstance(output, Iterator) else [output]
+    return filter(len, (_conform(part, schema) for part in parts))
+
+
+def _call_on_view(
+    logic: GroupLogic, pieces: Iterable[pa.RecordBatch], view: View, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    if view is View.CHUNKS:
+        return conform_all(logic(as_frames(pieces)), schema)
+    return conform_all(logic(pa.Table.from_batches(pieces).to_pandas(use_threads=False)), schema)
+
+
 def _call_per_group(
     logic: GroupLogic, pack: pa.RecordBatch, bounds: np.ndarray, schema: pa.Schema
 ) -> list[pa.RecordBatch]:

@@ -1,19 +1,22 @@
-"""Handing whole groups to Python many at a time, which spares small groups a call each."""
+"""Handing groups to Python: many small ones whole in one call, or any one piece by piece."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 PackFunction = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
+StreamFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
-# A larger group stops the job with an explanation, instead of exhausting its executor's memory.
-MAX_GROUP_ROWS = 10_000_000
+OUTPUT_BATCH_BYTES = 1 << 20
+RESULTS_PER_BATCH = 1000
 
 
 def map_group_packs(
@@ -37,6 +40,49 @@ def map_group_packs(
     return clustered.sortWithinPartitions(*by, *order_by).mapInArrow(run, schema)
 
 
+def map_group_streams(
+    clustered: DataFrame,
+    by: Sequence[str],
+    function: StreamFunction,
+    schema: StructType,
+    order_by: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Call `function(pieces)` on each group, and pass on the batches that it yields.
+
+    The rows must already be partitioned by `by`. No piece is larger than an Arrow batch, and the
+    next is read only when the function asks for it, so a group may have any size.
+    """
+    by = list(by)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, group in groupby(_numbered_pieces(batches, by), itemgetter(0)):
+            for result in filter(len, function(map(itemgetter(1), group))):
+                held.append(result)
+                size += result.nbytes
+                if size >= OUTPUT_BATCH_BYTES or len(held) >= RESULTS_PER_BATCH:
+                    yield pa.concat_batches(held)
+                    held, size = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
+    return clustered.sortWithinPartitions(*by, *order_by).mapInArrow(run, schema)
+
+
+def _numbered_pieces(
+    batches: Iterable[pa.RecordBatch], by: list[str]
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut sorted batches where the group changes, and give each piece its group's number."""
+    number, last_key = 0, None
+    for batch in filter(len, batches):
+        keys = batch.select(by)
+        if last_key is not None:
+            number += len(_group_bounds(pa.concat_batches([last_key, keys[:1]]))) - 2
+        spans = list(pairwise(_group_bounds(keys)))
+        yield from enumerate((batch[start:end] for start, end in spans), number)
+        number, last_key = number + len(spans) - 1, keys[-1:]
+
+
 def _group_bounds(keys: pa.RecordBatch) -> np.ndarray:
     ends = [pc.run_end_encode(column).run_ends.to_numpy() for column in keys.columns]
     return np.unique(np.concatenate([[0], *ends]))
@@ -52,8 +98,5 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], by: list[str]) -> Iterator[
             yield pa.concat_batches([*held, batch[: last_start - 1]])
             held, batch = [], batch[last_start - 1 :]
         held.append(batch)
-        if sum(map(len, held)) > MAX_GROUP_ROWS:
-            (key,) = batch[:1].select(by).to_pylist()
-            raise ValueError(f"group {key} is too large for one task: over {MAX_GROUP_ROWS} rows")
     if held:
         yield pa.concat_batches(held)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import snap_to_zero
 from panelcast.operators import custom
-from panelcast.operators.custom import COPIES, GroupOutput
+from panelcast.operators.custom import COPIES, GroupOutput, View
 from panelcast.operators.forecast.calendar import origin_period
 from panelcast.operators.forecast.series import dense_history, is_long_enough
 from panelcast.queries.scenario import CURRENT_CASE, current_series
@@ -131,6 +131,7 @@ def partition_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
         reads=[GLUCOSE],
         logic=describe_glucose,
         schema="n_readings bigint, median_glucose double, mad_glucose double",
+        view=View.FOLDED,
         num_rows=F.count("*"),
         n_patients=F.count_distinct("patient_id"),
     ).select("clinic", "num_rows", "n_patients", "n_readings", "median_glucose", "mad_glucose")
@@ -144,4 +145,5 @@ def partition_map(spark: SparkSession, data_dir: str) -> DataFrame:
         reads=[GLUCOSE],
         logic=rank_glucose,
         schema="glucose_share double",
+        view=View.FOLDED,
     )

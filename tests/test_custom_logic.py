@@ -1,14 +1,21 @@
 """A caller's own logic per row, series and partition."""
 
 import math
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from panelcast.operators import custom, grouped
+from panelcast.operators import custom
+from panelcast.operators.custom import View
+from panelcast.queries import custom_logic
+from panelcast.session import using_settings
+from panelcast.sources.datasets import read_table
 from tests.builders import frame, tuples
+from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("small_batches")
 
@@ -61,14 +68,69 @@ def test_output_that_does_not_fit_the_schema_is_refused(readings, output):
         custom.apply_ordered(readings, ["key"], ["t"], lambda group: output, "n int").collect()
 
 
-def test_an_oversized_group_is_refused_unless_its_copies_fold(readings, monkeypatch):
-    def size(group):
-        return {"n": [len(group)]}
+def test_plain_logic_sees_every_repeated_row(readings):
+    def describe(partition):
+        values = partition["value"]
+        return {"size": [len(values)], "kinds": [values.nunique()], "median": [values.median()]}
 
-    monkeypatch.setattr(grouped, "MAX_GROUP_ROWS", 10)
-    with pytest.raises(PythonException, match="'key': 'a'} is too large"):
-        custom.apply_ordered(readings, ["key"], ["t"], size, "n int").collect()
-    assert custom.reduce_partitions(readings, "key", ["value"], size, "n int").count() == 3
+    zeros = readings.where("key = 'a'").withColumn("value", F.lit(0))
+    schema = "size int, kinds int, median double"
+    found = custom.reduce_partitions(readings.union(zeros), "key", ["value"], describe, schema)
+    assert tuples(found) == [(None, 9, 3, 1), ("a", 40, 3, 0), ("b", 1, 1, 0)]
+
+
+def test_chunked_logic_answers_before_it_has_read_everything(readings):
+    def running_count(chunks):
+        seen = 0
+        for chunk in chunks:
+            assert len(chunk) <= 7
+            yield {"place": range(seen, seen := seen + len(chunk))}
+
+    def first_only(chunks):
+        return next(chunks)[["t"]].head(1)
+
+    numbered = custom.map_partitions(readings, "key", ["t"], running_count, "place int", View.CHUNKS)
+    assert tuples(numbered) == [(*row, row[1]) for row in tuples(readings)]
+    firsts = custom.reduce_partitions(readings, "key", ["t"], first_only, "t int", View.CHUNKS)
+    assert tuples(firsts) == [(None, 0), ("a", 0), ("b", 0)]
+
+
+def test_a_partition_of_many_batches_is_never_held_whole(spark):
+    def measure(chunks):
+        before, sizes, held = pa.total_allocated_bytes(), 0, 0
+        tracemalloc.start()
+        for chunk in chunks:
+            sizes += len(chunk)
+            held = max(held, pa.total_allocated_bytes() - before + tracemalloc.get_traced_memory()[0])
+        tracemalloc.stop()
+        return {"size": [sizes], "held": [held]}
+
+    rows = spark.range(3_000_000).withColumn("key", F.lit(1))
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000}):
+        found = custom.reduce_partitions(rows, "key", ["id"], measure, "size int, held int", View.CHUNKS)
+        ((_, size, held),) = tuples(found)
+    assert size == 3_000_000 and held < size
+
+
+def test_folded_and_plain_logic_agree(spark, untidy_dir):
+    def describe(clinic):
+        readings = clinic["pl_glc_conc"][clinic["pl_glc_conc"] > 0]
+        figures = [len(clinic), clinic["patient_id"].nunique(), len(readings), readings.median()]
+        figures.append((readings - readings.median()).abs().median())
+        return pd.DataFrame([figures], columns=names).head(len(readings))
+
+    def rank(clinic):
+        readings = clinic["pl_glc_conc"].where(clinic["pl_glc_conc"] > 0)
+        return {"glucose_share": readings.rank(method="max", pct=True)}
+
+    rows = read_table(spark, untidy_dir, "patient_features")
+    rows, reads = rows.select("patient_id", "clinic", "pl_glc_conc"), ["pl_glc_conc", "patient_id"]
+    folded = custom_logic.partition_reduce(spark, untidy_dir)
+    names, schema = folded.columns[1:], folded.drop("clinic").schema.toDDL()
+    plain = custom.reduce_partitions(rows, "clinic", reads, describe, schema)
+    assert_same_rows(plain.toArrow(), folded.toArrow())
+    plain = custom.map_partitions(rows, "clinic", reads, rank, "glucose_share double")
+    assert_same_rows(plain.toArrow(), custom_logic.partition_map(spark, untidy_dir).toArrow())
 
 
 def test_sql_chooses_the_input_grouping_order_and_arguments(spark, readings):
@@ -87,16 +149,17 @@ def test_reducing_logic_sees_copies_folded_and_may_return_nothing(readings):
             return {"seen": [len(partition)], "size": [partition[custom.COPIES].sum()]}
 
     found = custom.reduce_partitions(
-        readings, "key", ["value"], summary, "seen int, size int", last_t=F.max("t")
+        readings, "key", ["value"], summary, "seen int, size int", View.FOLDED, last_t=F.max("t")
     )
     assert tuples(found) == [(None, 3, 9, 8), ("a", 3, 20, 19)]
 
 
-def test_mapping_logic_answers_every_copy(readings):
+@pytest.mark.parametrize("view", [View.WHOLE, View.FOLDED])
+def test_mapping_logic_answers_every_copy(readings, view):
     def below_top(partition):
         return {"gap": partition["value"].max() - partition["value"]}
 
-    found = custom.map_partitions(readings, "key", ["value"], below_top, "gap int")
+    found = custom.map_partitions(readings, "key", ["value"], below_top, "gap int", view)
     assert tuples(found) == [
         (key, t, value, 0 if key == "b" else 2 - value) for key, t, value in tuples(readings)
     ]
