@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from panelcast.functions.arrays import let
 from panelcast.functions.numbers import finite_or_null
@@ -11,21 +12,23 @@ from panelcast.functions.numbers import finite_or_null
 STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """Parse text as the struct type `schema`; null unless it is exactly one JSON object.
+def parse_object(text: Column, fields: str) -> Column:
+    """Parse text as a struct of `fields`, such as 'a int, b string'; null unless it is one object.
 
-    Spark stops reading at an object's closing brace and keeps what it has of a cut-off text.
-    The text is therefore parsed as the only item of a list, in an envelope whose last field must
-    be reached.
+    Spark stops reading at a value's closing bracket and keeps what it has of a cut-off text. The
+    text is therefore parsed as the first item of a list whose second must be reached. That holds
+    a digest of the text, which the text itself cannot supply.
     """
+    seal = F.xxhash64(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"envelope_end":true}')),
-        f"items array<{schema}>, envelope_end boolean",
+        F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]")),
+        ArrayType(StructType.fromDDL(f"{fields}, _seal string")),
         STANDARD_JSON_ONLY,
     )
 
-    def only_item(parsed: Column) -> Column:
-        return F.when(parsed["envelope_end"] & (F.size(parsed["items"]) == 1), parsed["items"][0])
+    def only_item(items: Column) -> Column:
+        is_sealed = F.get(items, 1)["_seal"] == seal.cast("string")
+        return F.when(is_sealed, items[0].dropFields("_seal"))
 
     # `from_json` carries on after a syntax error inside a field; listing the keys does not.
     return F.when(F.json_object_keys(text).isNotNull(), let(envelope, only_item))

@@ -36,6 +36,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, numerator / denominator)
 
 
+def scaled_to_range(value: Column, lowest: Column, highest: Column) -> Column:
+    """0 at `lowest` and 1 at `highest`, without clipping; 0 if they are equal; null if any is."""
+    above = value - lowest
+    return F.when(highest != lowest, above / (highest - lowest)).when(above.isNotNull(), 0.0)
+
+
 def sum_where(condition: Column, value: Column) -> Column:
     """Aggregate: the sum over the rows that meet `condition`, null if there is nothing to add."""
     return F.sum(F.when(condition, value))

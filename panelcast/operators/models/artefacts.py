@@ -1,4 +1,4 @@
-"""The stored form of a model: plain JSON, so loading one runs no code.
+"""The stored form of a model: plain JSON, with nothing pickled.
 
     {"format": 1, "features": [{"name", "shift", "min", "max"}, ...], "base": 0, "trees": [...]}
 
@@ -6,6 +6,11 @@ A feature is scaled to (value + shift - min) / (max - min), or to 0 if max equal
 its nodes, root first. A node is {"leaf": number} or {"feature", "threshold", "yes", "no",
 "missing"}: the index of a feature, and those of the later nodes to visit if its scaled value is
 below the threshold, is not, or is missing. A row's margin is `base` plus its leaf in every tree.
+Whole numbers may be written as 1.0.
+
+Format 2 adds "transform", which maps features to the SQL expressions that give their values. It has
+a number of its own so that no reader can overlook it. Spark evaluates those expressions when the
+model is used, so a model table must be trusted as a stored view is.
 """
 
 from __future__ import annotations
@@ -18,16 +23,17 @@ from pyspark.sql import functions as F
 from panelcast.functions.arrays import let
 from panelcast.functions.json_objects import parse_object
 from panelcast.functions.numbers import is_finite
-from panelcast.operators.models.settings import ModelSpec
+from panelcast.operators.models.settings import ModelSpec, compute_features
 from panelcast.sources.schemas import FEATURES
 
-FORMAT = 1
+FORMAT, TRANSFORM_FORMAT = 1, 2
 TREES = (
     "array<array<struct<"
     "leaf: double, feature: int, threshold: double, yes: int, no: int, missing: int>>>"
 )
 SCALERS = "array<struct<name: string, shift: double, min: double, max: double>>"
-MODEL = f"struct<format: int, features: {SCALERS}, base: double, trees: {TREES}>"
+HEADER = "format double, transform map<string, string>"
+MODEL = f"{HEADER}, features {SCALERS}, base double, trees {TREES.replace('int', 'double')}"
 
 
 def to_artefact(spec: ModelSpec, lowest: Column, highest: Column, trees: Column) -> Column:
@@ -41,9 +47,11 @@ def to_artefact(spec: ModelSpec, lowest: Column, highest: Column, trees: Column)
         )
         for position, name in enumerate(spec.features)
     ]
+    transform = [F.lit(text).alias(name) for name, text in spec.transform.items()]
     return F.to_json(
         F.struct(
-            F.lit(FORMAT).alias("format"),
+            F.lit(TRANSFORM_FORMAT if transform else FORMAT).alias("format"),
+            *([F.struct(transform).alias("transform")] if transform else []),
             F.array(scalers).alias("features"),
             F.lit(0.0).alias("base"),
             trees.alias("trees"),
@@ -52,16 +60,22 @@ def to_artefact(spec: ModelSpec, lowest: Column, highest: Column, trees: Column)
 
 
 def parse_artefact(features: Sequence[str] = FEATURES) -> Column:
-    """The column `model_artefact` as a struct; null unless it is a usable model of `features`."""
+    """The column `model_artefact` as a struct; null unless it is a usable model of `features`.
+
+    Each scaler gains a `source`: the expression for its feature, or else the feature's name.
+    """
+
+    def is_index(number: Column, first: Column | int, end: Column | int) -> Column:
+        return (number >= first) & (number < end) & (number % 1 == 0)
 
     def is_sound(tree: Column) -> Column:
         def check(node: Column, index: Column) -> Column:
             branches = F.array(node["yes"], node["no"], node["missing"])
             return is_finite(node["leaf"]) | (
                 node["leaf"].isNull()
-                & node["feature"].between(0, len(features) - 1)
+                & is_index(node["feature"], 0, len(features))
                 & is_finite(node["threshold"])
-                & F.forall(branches, lambda branch: (branch > index) & (branch < F.size(tree)))
+                & F.forall(branches, lambda branch: is_index(branch, index + 1, F.size(tree)))
             )
 
         return (F.size(tree) > 0) & F.forall(F.transform(tree, check), lambda passed: passed)
@@ -70,14 +84,21 @@ def parse_artefact(features: Sequence[str] = FEATURES) -> Column:
         return is_finite(scaler["shift"]) & is_finite(scaler["min"]) & is_finite(scaler["max"])
 
     def if_usable(model: Column) -> Column:
+        transforms = (model["format"] == TRANSFORM_FORMAT) & model["transform"].isNotNull()
         usable = (
-            (model["format"] == FORMAT)
+            ((model["format"] == FORMAT) | transforms)
             & is_finite(model["base"])
             & (F.sort_array(model["features"]["name"]) == F.lit(sorted(features)))
             & F.forall(model["features"], is_complete)
             & F.forall(model["trees"], is_sound)
         )
-        return F.when(usable, model)
+
+        def with_source(scaler: Column) -> Column:
+            expression = F.when(transforms, F.try_element_at(model["transform"], scaler["name"]))
+            return scaler.withField("source", F.coalesce(expression, scaler["name"]))
+
+        scalers = F.transform(model["features"], with_source).alias("features")
+        return F.when(usable, F.struct(scalers, *[model[n].alias(n) for n in ("base", "trees")]))
 
     return let(parse_object(F.col("model_artefact"), MODEL), if_usable)
 
@@ -87,3 +108,19 @@ def usable_models(models: DataFrame, features: Sequence[str] = FEATURES) -> Data
     # Unlike a filter, which Spark would push below the projection, this parses each text once.
     parsed = F.array_compact(F.array(parse_artefact(features)))
     return models.withColumn("model", F.explode(parsed))
+
+
+def stored_expressions() -> Column:
+    """Aggregate over a model table: the distinct expressions that its models' transforms use."""
+    expressions = let(
+        F.from_json("model_artefact", HEADER),
+        lambda model: F.when(model["format"] == TRANSFORM_FORMAT, F.map_values(model["transform"])),
+    )
+    return F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set(expressions)))))
+
+
+def with_sources(rows: DataFrame, features: Sequence[str], expressions: Sequence[str]) -> DataFrame:
+    """Add `_sources`: a struct of the features and then the expressions' values, as doubles."""
+    computed = {f"_source_{number}": text for number, text in enumerate(expressions)}
+    values = F.struct([F.col(name).cast("double") for name in [*features, *computed]])
+    return compute_features(rows, features, computed).withColumn("_sources", values).drop(*computed)

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.operators.batches import leading_values, nested, places_within, starts_of
 from panelcast.operators.models.artefacts import TREES
 from panelcast.operators.models.boosting import Boosted
 from panelcast.operators.models.histograms import BINS, MISSING_BIN, NODE, row_layout
-
-QUANTILE_LEVELS = np.linspace(0, 1, BINS)
+from panelcast.sources.scratch import materialize
 
 FITTED_COLUMNS = (
     "num_rows bigint, test_rows bigint, lowest array<double>, highest array<double>, "
@@ -33,10 +33,44 @@ def exact_quantiles(rows: pa.RecordBatch) -> np.ndarray:
     """The quantiles of the rows' features by nearest rank; 0 for a feature without values."""
     values = _feature_matrix(rows)
     ordered = np.sort(np.pad(values, ((0, 0), (0, 1)), constant_values=np.nan))
-    ranks = np.ceil(QUANTILE_LEVELS * np.isfinite(values).sum(axis=1, keepdims=True)).astype(int)
+    ranks = -(-np.arange(BINS) * np.isfinite(values).sum(axis=1, keepdims=True) // (BINS - 1))
     return np.nan_to_num(np.take_along_axis(ordered, np.maximum(ranks - 1, 0), axis=1))
 
 
+def spread_quantiles(rows: DataFrame, by: str) -> DataFrame:
+    """`exact_quantiles` for groups of any size: a row per group and `feature` that has values.
+
+    The distinct values are counted and cut into ordered ranges. A value's rank is then its rank
+    within its range plus the sizes of the ranges before, so no task sorts a whole group.
+    """
+    cell, count, size = [by, "feature"], F.col("count"), F.col("size")
+    values = rows.select(by, F.posexplode(F.array("features.*")).alias("feature", "value"))
+    counted = values.dropna().groupBy(*cell, "value").count().repartitionByRange(*cell, "value")
+    ranged = materialize(counted.withColumn("range", F.spark_partition_id())).rows
+    whole = Window.partitionBy(cell)
+    ranges = (
+        ranged.groupBy(*cell, "range")
+        .agg(F.sum(count).alias("size"))
+        .withColumn("before", F.sum(size).over(whole.orderBy("range")) - size)
+        .withColumn("total", F.sum(size).over(whole))
+    )
+    rank = F.col("before") + F.sum(count).over(Window.partitionBy(*cell, "range").orderBy("value"))
+
+    def quantiles_up_to(last: Column) -> Column:
+        reached = F.call_function("div", last * (BINS - 1), F.col("total")) + 1
+        return F.when(last > 0, reached).otherwise(0).cast("int")
+
+    repeated = F.flatten(F.collect_list(F.array_repeat("value", "times")))
+    return (
+        ranged.join(ranges, [*cell, "range"])
+        .withColumn("rank", rank)
+        .withColumn("times", quantiles_up_to(F.col("rank")) - quantiles_up_to(F.col("rank") - count))
+        .where(F.col("times") > 0)
+        .groupBy(cell)
+        .agg(F.sort_array(repeated).alias("quantiles"))
+    )
+
+
 def min_max_scale(values: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
     """Scale to the given range, or to 0 where that is a single point. NaN stays NaN."""
     return (values - lowest) / np.where(highest == lowest, np.inf, highest - lowest)
@@ -70,15 +104,14 @@ def fitted_batch(
 ) -> pa.RecordBatch:
     """A row per group: its `keys` followed by FITTED_COLUMNS."""
     feature_counts = np.full(len(keys), quantiles.shape[1])
-    loss_counts = np.minimum(boosted.grown, boosted.losses.shape[-1])
     columns = {
         "num_rows": sizes[:, 0],
         "test_rows": sizes[:, 1],
         "lowest": leading_values(quantiles[..., 0], feature_counts),
         "highest": leading_values(quantiles[..., -1], feature_counts),
         "trees": _tree_column(boosted, _thresholds(quantiles)),
-        "train_loss": leading_values(boosted.losses[:, 0], loss_counts),
-        "test_loss": leading_values(boosted.losses[:, 1], loss_counts),
+        "train_loss": leading_values(boosted.losses[:, 0], boosted.measured),
+        "test_loss": leading_values(boosted.losses[:, 1], boosted.measured),
     }
     return pa.record_batch({name: keys[name] for name in keys.column_names} | columns)
 

@@ -1,6 +1,7 @@
 """The boosting loop, for rows in one task and for rows all over the cluster alike.
 
-Several groups, each with its own model, are boosted in step. Their trees grow a level per pass.
+Several groups, each with its own model and settings, are boosted in step. Each round adds one tree
+to every model, and that tree grows a level per pass.
 """
 
 from __future__ import annotations
@@ -31,11 +32,8 @@ class TreeSet(NamedTuple):
 class TrainingRows(Protocol):
     """The rows of numbered groups, wherever they lie."""
 
-    # How many consecutive tree sets may grow in the same pass.
-    overlap: int
-
-    def best_splits(self, growing: Sequence[TreeSet]) -> list[np.ndarray]:
-        """The splits of each set's frontier, given the sets before it as they stand."""
+    def best_splits(self, trees: TreeSet) -> np.ndarray:
+        """The best split of each node in the frontier."""
 
     def add_trees(self, trees: TreeSet) -> None:
         """Add each row's leaf in a finished set to its margin."""
@@ -45,38 +43,40 @@ class TrainingRows(Protocol):
 
 
 class Boosted(NamedTuple):
-    """The nodes of every tree set, and per group how many trees were grown and are kept.
+    """The nodes of every tree set, and per group how many trees were measured and are kept.
 
     `losses` holds the mean losses [group, training or held-out, tree], if stopping needed them.
     """
 
     tree_sets: list[np.ndarray]
-    grown: np.ndarray
+    measured: np.ndarray
     kept: np.ndarray
     losses: np.ndarray
 
 
-def boost(rows: TrainingRows, sizes: np.ndarray, settings: Hyperparameters) -> Boosted:
-    """Boost every group's classifier. `sizes` counts the rows: [group, training or held-out]."""
-    groups, finished, growing = np.arange(len(sizes)), [], []
-    grown, kept = np.zeros((2, len(sizes)), int)
-    losses = np.zeros((*sizes.shape, settings.n_trees if settings.patience else 0))
+def boost(rows: TrainingRows, sizes: np.ndarray, settings: Sequence[Hyperparameters]) -> Boosted:
+    """Boost each group under its settings. `sizes` counts rows: [group, training or held-out]."""
+    eta, max_depth, n_trees, patience = map(
+        np.array, zip(*[(s.eta, s.max_depth, s.n_trees, s.patience or 0) for s in settings])
+    )
+    groups, finished = np.arange(len(sizes)), []
+    measured, kept = np.zeros((2, len(sizes)), int)
+    losses = np.zeros((*sizes.shape, n_trees.max() if patience.any() else 0))
     active = sizes[:, 0] > 0
-    while active.any() and len(finished) < settings.n_trees:
-        while not growing or len(growing[0].frontier):
-            if len(growing) < min(rows.overlap, settings.n_trees - len(finished)):
-                growing.append(TreeSet(_leaves(groups, groups, 0), 0, groups[active]))
-            found = zip(growing, rows.best_splits(growing), strict=True)
-            growing = [_deepen(trees, splits, settings) for trees, splits in found]
-        rows.add_trees(growing[0])
-        finished.append(growing.pop(0).nodes)
-        grown[active] = kept[active] = count = len(finished)
-        if settings.patience:
+    while active.any():
+        trees = TreeSet(_leaves(groups, groups, 0), 0, groups[active])
+        while len(trees.frontier):
+            trees = _deepen(trees, rows.best_splits(trees), eta, max_depth)
+        rows.add_trees(trees)
+        finished.append(trees.nodes)
+        kept[active] = count = len(finished)
+        stopping = active & (patience > 0)
+        if stopping.any():
             losses[..., count - 1] = rows.losses(len(sizes)) / np.maximum(sizes, 1)
-            watched = active & (sizes[:, 1] > 0)
+            measured[stopping], watched = count, stopping & (sizes[:, 1] > 0)
             kept[watched] = losses[watched, 1, :count].argmin(axis=1) + 1
-            active &= grown - kept < settings.patience
-    return Boosted(finished, grown, kept, losses)
+        active &= (count < n_trees) & ~(stopping & (count - kept >= patience))
+    return Boosted(finished, measured, kept, losses)
 
 
 def _leaves(numbers: np.ndarray, groups: np.ndarray, values: np.ndarray | float) -> np.ndarray:
@@ -86,17 +86,17 @@ def _leaves(numbers: np.ndarray, groups: np.ndarray, values: np.ndarray | float)
     return leaves
 
 
-def _deepen(trees: TreeSet, splits: np.ndarray, settings: Hyperparameters) -> TreeSet:
+def _deepen(trees: TreeSet, splits: np.ndarray, eta: np.ndarray, max_depth: np.ndarray) -> TreeSet:
     """Make the splits that gain anything. The rest of the frontier stays leaves for good."""
-    nodes = trees.nodes.copy()
-    nodes["leaf"][trees.frontier] = settings.eta * leaf_weights(splits["sums"])
-    parents, splits = trees.frontier[splits["gains"]], splits[splits["gains"]]
-    children = len(nodes) + np.arange(2 * len(parents))
+    nodes, frontier = trees.nodes.copy(), trees.frontier
+    nodes["leaf"][frontier] = eta[nodes["group"][frontier]] * leaf_weights(splits["sums"])
+    parents, splits = frontier[splits["gains"]], splits[splits["gains"]]
+    children, groups = len(nodes) + np.arange(2 * len(parents)), nodes["group"][parents].repeat(2)
     nodes["feature"][parents], nodes["cut"][parents] = splits["feature"], splits["cut"]
     nodes["yes"][parents] = children[::2]
     nodes["missing"][parents] = children[::2] + splits["missing_goes_no"]
     sums = np.hstack([splits["yes_sums"], splits["sums"] - splits["yes_sums"]]).reshape(-1, 2)
-    leaves = _leaves(children, nodes["group"][parents].repeat(2), settings.eta * leaf_weights(sums))
+    leaves = _leaves(children, groups, eta[groups] * leaf_weights(sums))
     depth = trees.depth + (len(parents) > 0)
-    frontier = children if depth < settings.max_depth else children[:0]
-    return TreeSet(np.concatenate([nodes, leaves], dtype=NODE), depth, frontier)
+    grown = np.concatenate([nodes, leaves], dtype=NODE)
+    return TreeSet(grown, depth, children[depth < max_depth[groups]])

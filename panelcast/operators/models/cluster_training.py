@@ -1,16 +1,16 @@
 """Training groups that are too large for one task.
 
-Their rows are spread evenly, binned, and stored as compact blocks. A pass is then one aggregation:
-tasks sum their blocks into a histogram per node, the histograms are shuffled and added up by node,
-and only each node's best split comes back.
+Their rows are spread evenly, binned once, and stored as compact blocks. A pass is then one
+aggregation: tasks sum their blocks into a histogram per node, and these are added up by node to
+choose each node's split. All candidate settings share the same passes.
 
-Passes are costly, so a tree does not wait for the one before it: it follows one level behind, and
-a hundred trees take about a hundred passes instead of six hundred. Every choice rests on all rows.
-Upper splits are chosen before the last few trees have their deepest levels; the last level is not.
+Bins, tree schedule and sums are exactly those of `task_training`, and so are the models.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import approx_quantiles
+from panelcast.limits import COLLECT_BYTES
 from panelcast.operators.balance import join_lookup
 from panelcast.operators.models.binning import (
-    QUANTILE_LEVELS,
     bin_rows,
     fitted_batch,
     fitted_schema,
+    spread_quantiles,
 )
 from panelcast.operators.models.boosting import TreeSet, boost
 from panelcast.operators.models.histograms import BINS, SPLIT, BinnedRows, best_splits, row_layout
@@ -36,18 +36,21 @@ from panelcast.operators.numbering import number_rows
 from panelcast.sources.scratch import materialize, scratch_folder, scratch_scope
 from panelcast.sources.tables import read_back, replace_table
 
+log = logging.getLogger(__name__)
+
 # Groups are trained in waves whose trees have at most this many nodes, which bounds everything
 # that is collected or sent to the tasks here.
 NODES_PER_WAVE = 2_000_000
 BATCHES_PER_BLOCK = 5
 # Margins are stored after this many trees; until then every pass walks those trees again.
-TREES_PER_CHECKPOINT = 8
+TREES_PER_CHECKPOINT = 3
 
 BLOCKS = "row_block binary"
 SUMS = "slot bigint, sums binary"
 
 Batches = Iterable[pa.RecordBatch]
 SlotSums = Iterable[tuple[int, np.ndarray]]
+Measure = Callable[[BinnedRows], SlotSums]
 Finish = Callable[[np.ndarray], np.ndarray]
 
 
@@ -56,63 +59,73 @@ def fit_across_cluster(
 ) -> list[DataFrame]:
     """For each candidate, a fitted row for each of the `groups` of (features, label, held_out)."""
     spark, by = rows.sparkSession, groups.columns
-    schema = fitted_schema(rows, by)
-    folders = [f"{scratch_folder(spark)}/fitted" for _ in candidates]
+    schema = fitted_schema(rows.withColumn("setting_no", F.lit(0)), [*by, "setting_no"])
+    folder = f"{scratch_folder(spark)}/fitted"
+    nodes_per_group = sum(each.n_trees * 2 ** (each.max_depth + 1) for each in candidates)
+    wave_size = max(NODES_PER_WAVE // nodes_per_group, 1)
     with scratch_scope(spark):
         numbered = number_rows(groups, by, "group_no")
-        # Stored in order of their groups, so that a wave reads only its own part of the files.
-        members = materialize(
-            join_lookup(rows, numbered.rows, by)
-            .withColumn("salt", F.hash("features", F.spark_partition_id()))
+        members = join_lookup(rows, numbered.rows, by)
+        profiles = materialize(_profile(members, by)).rows
+        members = (
+            members.withColumn("salt", F.hash("features", F.spark_partition_id()))
             .repartitionByRange(tasks, "group_no", "salt")
             .sortWithinPartitions("group_no")
-        ).rows
-        profiles = materialize(_profile(members, by)).rows
-        for settings, folder in zip(candidates, folders, strict=True):
-            wave_size = max(NODES_PER_WAVE // (settings.n_trees * 2 ** (settings.max_depth + 1)), 1)
-            for first in range(1, numbered.count + 1, wave_size):
-                in_wave = F.col("group_no").between(first, first + wave_size - 1)
-                fitted = _fit_wave(members.where(in_wave), profiles.where(in_wave), by, settings)
-                spark.createDataFrame(pa.table(fitted), schema).write.mode("append").parquet(folder)
-    return [read_back(spark, folder, schema) for folder in folders]
+            .drop(*by, "salt")
+        )
+        if numbered.count > wave_size:
+            # Stored in order of their groups, so that a wave reads only its own part of the files.
+            members = materialize(members).rows
+        for first in range(1, numbered.count + 1, wave_size):
+            in_wave = F.col("group_no").between(first, first + wave_size - 1)
+            fitted = _fit_wave(members.where(in_wave), profiles.where(in_wave), by, candidates)
+            spark.createDataFrame(pa.table(fitted), schema).write.mode("append").parquet(folder)
+    fitted = read_back(spark, folder, schema)
+    return [fitted.where(F.col("setting_no") == number) for number in range(len(candidates))]
 
 
 def _profile(members: DataFrame, by: list[str]) -> DataFrame:
     """Per group, its numbers of training and held-out rows and the quantiles of the former."""
     trains = ~F.col("held_out")
+    by_feature = F.map_from_entries(F.collect_list(F.struct("feature", "quantiles"))).alias("found")
+    found = spread_quantiles(members.where(trains), "group_no").groupBy("group_no").agg(by_feature)
     quantiles = [
-        F.coalesce(
-            approx_quantiles(F.when(trains, F.col("features")[name]), QUANTILE_LEVELS),
-            F.array_repeat(F.lit(0.0), BINS),
-        )
-        for name in members.schema["features"].dataType.names
+        F.coalesce(F.try_element_at("found", F.lit(feature)), F.array_repeat(F.lit(0.0), BINS))
+        for feature in range(len(members.schema["features"].dataType))
     ]
-    return members.groupBy("group_no", *by).agg(
-        F.array(F.count_if(trains), F.count_if(~trains)).alias("sizes"),
-        F.array(quantiles).alias("quantiles"),
+    return (
+        members.groupBy("group_no", *by)
+        .agg(F.array(F.count_if(trains), F.count_if(~trains)).alias("sizes"))
+        .join(found, "group_no", "left")
+        .select("group_no", *by, "sizes", F.array(quantiles).alias("quantiles"))
     )
 
 
 def _fit_wave(
-    members: DataFrame, profiles: DataFrame, by: list[str], settings: Hyperparameters
+    members: DataFrame, profiles: DataFrame, by: list[str], candidates: Sequence[Hyperparameters]
 ) -> pa.RecordBatch:
+    """Boost every pair of a group and a candidate as a model of its own, all in step."""
     (wave,) = profiles.toArrow().sort_by("group_no").combine_chunks().to_batches()
     sizes, quantiles = (np.array(wave[name].to_pylist()) for name in ("sizes", "quantiles"))
-    first = wave["group_no"][0].as_py()
+    first, count = wave["group_no"][0].as_py(), len(candidates)
 
     def to_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in map(pa.concat_batches, batched(batches, BATCHES_PER_BLOCK)):
             groups = rows["group_no"].to_numpy() - first
             for group in np.unique(groups):
-                yield _as_block(bin_rows(rows.filter(groups == group), group, quantiles[group]))
+                binned = bin_rows(rows.filter(groups == group), group, quantiles[group])
+                for model in range(group * count, (group + 1) * count):
+                    binned["group"] = model
+                    yield _as_block(binned)
 
-    blocks = members.drop(*by, "salt").mapInArrow(to_blocks, BLOCKS)
+    group_of, setting_of = np.divmod(np.arange(len(wave) * count, dtype=np.int32), count)
     with (
         scratch_scope(members.sparkSession),
-        closing(ClusterRows(blocks, quantiles.shape[1], settings.max_depth)) as rows,
+        closing(ClusterRows(members.mapInArrow(to_blocks, BLOCKS), quantiles.shape[1])) as rows,
     ):
-        boosted = boost(rows, sizes, settings)
-    return fitted_batch(wave.select(by), sizes, quantiles, boosted)
+        boosted = boost(rows, sizes[group_of], [candidates[number] for number in setting_of])
+    keys = wave.select(by).take(group_of).append_column("setting_no", pa.array(setting_of))
+    return fitted_batch(keys, sizes[group_of], quantiles[group_of], boosted)
 
 
 class ClusterRows:
@@ -121,34 +134,38 @@ class ClusterRows:
     They are cached, and also kept in the shared folder in case an executor is lost.
     """
 
-    def __init__(self, blocks: DataFrame, feature_count: int, overlap: int):
-        self.overlap = overlap
+    def __init__(self, blocks: DataFrame, feature_count: int):
         folder = scratch_folder(blocks.sparkSession)
         self._paths = [f"{folder}/even", f"{folder}/odd"]
         self._feature_count = feature_count
         self._unsaved: list[TreeSet] = []
         self._blocks = replace_table(blocks, self._paths[0]).rows.persist()
+        self._tasks = self._blocks.select(F.spark_partition_id()).distinct().count()
+        self._collect_limit = COLLECT_BYTES.of(blocks)
+        log.info("boosting across %d tasks", self._tasks)
 
-    def best_splits(self, growing: Sequence[TreeSet]) -> list[np.ndarray]:
-        starts = np.cumsum([0, *(len(trees.frontier) for trees in growing)])
-        shape = (-1, 2, self._feature_count, BINS + 1)
+    def best_splits(self, trees: TreeSet) -> np.ndarray:
+        shape = (2, self._feature_count, BINS + 1)
 
         def histograms(rows: BinnedRows) -> SlotSums:
-            for start, trees in zip(starts, growing):
-                own = np.flatnonzero(trees.nodes["group"][trees.frontier] == rows.group[0])
+            own = np.flatnonzero(trees.nodes["group"][trees.frontier] == rows.group[0])
+            if len(own):
                 at = rows.descend(trees.nodes, rows.group, trees.depth)
                 slots = trees.slots(trees.frontier[own]).take(at)
-                yield from zip(start + own, rows.histograms(rows.gradients(), slots, len(own)))
-                rows.margin += trees.nodes["leaf"].take(at)
+                yield from zip(own, rows.histograms(rows.gradients(), slots, len(own)))
+
+        def choose(sums: np.ndarray) -> np.ndarray:
+            return best_splits(sums.reshape(-1, *shape))
 
-        splits = self._aggregate(histograms, lambda sums: best_splits(sums.reshape(shape)))
-        return np.split(np.frombuffer(splits, SPLIT), starts[1:-1])
+        cells = len(trees.frontier) * math.prod(shape)
+        return np.frombuffer(self._aggregate(histograms, choose, cells), SPLIT)
 
     def losses(self, group_count: int) -> np.ndarray:
         def own_losses(rows: BinnedRows) -> SlotSums:
             yield rows.group[0], rows.losses(group_count)[rows.group[0]]
 
-        return np.frombuffer(self._aggregate(own_losses, np.asarray)).reshape(group_count, 2)
+        summed = self._aggregate(own_losses, np.asarray, 2 * group_count)
+        return np.frombuffer(summed).reshape(group_count, 2)
 
     def add_trees(self, trees: TreeSet) -> None:
         self._unsaved.append(trees)
@@ -179,8 +196,12 @@ class ClusterRows:
 
         return load
 
-    def _aggregate(self, measure: Callable[[BinnedRows], SlotSums], finish: Finish) -> bytes:
-        """Add up every block's measures by slot, and collect `finish` of them in slot order."""
+    def _aggregate(self, measure: Measure, finish: Finish, cells: int) -> bytes:
+        """Add up every block's measures by slot, and collect `finish` of them in slot order.
+
+        A task gives at most `cells` sums. They are added here if all tasks' sums are few, which
+        saves a stage, and by a shuffle otherwise.
+        """
         load = self._loader()
 
         def within_task(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -192,7 +213,10 @@ class ClusterRows:
             return _add_up(((row["slot"], np.frombuffer(row["sums"])) for row in rows), finish)
 
         partial_sums = self._blocks.mapInArrow(within_task, SUMS)
-        results = partial_sums.repartition("slot").mapInArrow(across_tasks, SUMS).toArrow()
+        if self._tasks * cells * np.float64().nbytes <= self._collect_limit:
+            results = pa.Table.from_batches(across_tasks(partial_sums.toArrow().to_batches()))
+        else:
+            results = partial_sums.repartition("slot").mapInArrow(across_tasks, SUMS).toArrow()
         return b"".join(results.sort_by("slot")["sums"].to_pylist())
 
 

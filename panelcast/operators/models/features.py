@@ -7,7 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import approx_quantiles, finite_or_null, snap_to_zero
+from panelcast.functions.numbers import (
+    approx_quantiles,
+    finite_or_null,
+    scaled_to_range,
+    snap_to_zero,
+)
 from panelcast.operators.balance import join_lookup
 from panelcast.operators.models.settings import ModelSpec
 from panelcast.operators.numbering import number_rows
@@ -37,9 +42,8 @@ def fit_ranges(rows: DataFrame, spec: ModelSpec) -> DataFrame:
     def extremes(aggregate: Callable[[Column], Column]) -> Column:
         return F.struct([aggregate(spec.shifted(name)).alias(name) for name in spec.features])
 
-    return rows.groupBy(spec.partition_id().alias("partition_id")).agg(
-        extremes(F.min).alias("lowest"), extremes(F.max).alias("highest")
-    )
+    partitions = spec.transformed(spec.partitioned(rows)).groupBy("partition_id")
+    return partitions.agg(extremes(F.min).alias("lowest"), extremes(F.max).alias("highest"))
 
 
 def scale_features(rows: DataFrame, ranges: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -49,11 +53,9 @@ def scale_features(rows: DataFrame, ranges: DataFrame, spec: ModelSpec) -> DataF
     """
 
     def scaled(name: str) -> Column:
-        lowest, highest = F.col("lowest")[name], F.col("highest")[name]
-        above = spec.shifted(name) - lowest
-        return F.when(highest > lowest, above / (highest - lowest)).when(above.isNotNull(), 0.0)
+        return scaled_to_range(spec.shifted(name), F.col("lowest")[name], F.col("highest")[name])
 
-    partitioned = spec.partitioned(rows)
+    partitioned = spec.transformed(spec.partitioned(rows))
     return (
         join_lookup(partitioned, ranges, ["partition_id"], "left")
         .withColumns({name: scaled(name) for name in spec.features})

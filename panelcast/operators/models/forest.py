@@ -25,6 +25,7 @@ class Forest(NamedTuple):
 
     keys: pa.Array
     base: np.ndarray
+    source: np.ndarray
     shift: np.ndarray
     lowest: np.ndarray
     highest: np.ndarray
@@ -36,47 +37,46 @@ class Forest(NamedTuple):
     leaf: np.ndarray
 
     @classmethod
-    def of(cls, keys: pa.Array, models: pa.StructArray, features: Sequence[str]) -> Forest:
-        """Lay out usable models, as `artefacts.usable_models` gives them, under their keys."""
+    def of(cls, keys: pa.Array, models: pa.StructArray, sources: Sequence[str]) -> Forest:
+        """Lay out usable models, as `artefacts.usable_models` gives them, under their keys.
+
+        `sources` names the values that rows will bring, in their order.
+        """
 
         def numbers(structs: pa.Array, name: str, default: int = 0) -> np.ndarray:
             return structs.field(name).fill_null(default).to_numpy()
 
-        # Every model lists the features in its own order; `columns` says where ours has each.
+        # Every model lists its features in its own order, each with the source of its value.
         scalers = models.field("features").flatten()
-        columns = pc.index_in(scalers.field("name"), pa.array(features)).to_numpy()
-        columns = columns.reshape(-1, len(features))
-        ranges = [
-            np.take_along_axis(numbers(scalers, name).reshape(columns.shape), columns.argsort(), 1)
-            for name in ("shift", "min", "max")
-        ]
+        source = pc.index_in(scalers.field("source"), pa.array(sources)).to_numpy()
+        per_feature = [source, *(numbers(scalers, name) for name in ("shift", "min", "max"))]
+        shape = len(models), len(scalers) // max(len(models), 1)
 
         tree_counts = models.field("trees").value_lengths().to_numpy()
         trees = models.field("trees").flatten()
         tree_sizes, nodes = trees.value_lengths().to_numpy(), trees.flatten()
         roots = starts_of(tree_sizes)
-        owner = np.arange(len(models)).repeat(tree_counts).repeat(tree_sizes)
         is_split = nodes.field("leaf").is_null().to_numpy(zero_copy_only=False)
         # Every branch of a leaf leads back to it, and its feature is -1.
-        feature = np.where(is_split, columns[owner, numbers(nodes, "feature") * is_split], -1)
+        feature = np.where(is_split, numbers(nodes, "feature"), -1)
         targets = [numbers(nodes, name) for name in ("yes", "no", "missing")]
         branches = np.where(is_split, targets + roots.repeat(tree_sizes), np.arange(len(nodes)))
         return cls(
             keys,
             numbers(models, "base"),
-            *ranges,
+            *(values.reshape(shape) for values in per_feature),
             tree_counts,
             roots,
             feature.astype(np.intp),
             numbers(nodes, "threshold"),
-            branches.T.ravel(),
+            branches.T.ravel().astype(np.intp),
             numbers(nodes, "leaf"),
         )
 
-    def margins(self, keys: pa.Array, features: Sequence[pa.Array]) -> pa.Array:
+    def margins(self, keys: pa.Array, sources: Sequence[pa.Array]) -> pa.Array:
         """Each row's margin under the model of its key; null if there is no such model."""
         models = pc.index_in(keys, self.keys, skip_nulls=True).fill_null(-1).to_numpy()
-        values = np.column_stack([part.to_numpy(zero_copy_only=False) for part in features])
+        values = np.column_stack([part.to_numpy(zero_copy_only=False) for part in sources])
         values[np.isinf(values)] = np.nan
         first_trees = starts_of(self.tree_counts)
         covered = np.flatnonzero(models >= 0)
@@ -88,6 +88,7 @@ class Forest(NamedTuple):
 
     def _walk(self, model: np.ndarray, first_tree: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Move every pair of a row and one of its trees down a level until all are at a leaf."""
+        values = np.take_along_axis(values, self.source[model], axis=1)
         scaled = min_max_scale(values + self.shift[model], self.lowest[model], self.highest[model])
         counts = self.tree_counts[model]
         row = np.arange(len(model)).repeat(counts)

@@ -13,7 +13,7 @@ MISSING_BIN = BINS
 L2_PENALTY = 1.0
 MIN_CHILD_HESSIAN = 1.0
 MIN_GAIN = 1e-6
-# Gradients are multiples of this, which makes their sums exact and thus free of row order.
+# Gradients and losses are multiples of this, which makes their sums exact and free of row order.
 GRADIENT_STEP = 2.0**-20
 
 # Rows whose bin is at most `cut` go to the node `yes`, others to the one after it. A leaf is its
@@ -76,6 +76,7 @@ class BinnedRows:
     def losses(self, group_count: int) -> np.ndarray:
         """Summed logistic loss: [group, training or held-out]."""
         loss = np.logaddexp(0, np.where(self.label, -self.margin, self.margin))
+        loss = np.rint(loss / GRADIENT_STEP) * GRADIENT_STEP
         return np.bincount(2 * self.group + self.held_out, loss, 2 * group_count).reshape(-1, 2)
 
 

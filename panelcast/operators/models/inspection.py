@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.json_objects import parse_object, variant_number
 from panelcast.functions.labels import first_label
-from panelcast.functions.numbers import finite_or_null, ratio
+from panelcast.functions.numbers import finite_or_null, ratio, scaled_to_range
 from panelcast.operators.balance import join_lookup
-from panelcast.operators.models.artefacts import parse_artefact, usable_models
+from panelcast.operators.models.artefacts import (
+    parse_artefact,
+    stored_expressions,
+    usable_models,
+    with_sources,
+)
 from panelcast.operators.models.scoring import Scorer, predicted_class
 from panelcast.operators.models.settings import ModelSpec
 from panelcast.sources.schemas import FEATURES
 
-METADATA = "struct<num_rows: variant, hyper_parameters: struct<eta: variant, max_depth: variant>>"
+METADATA = "num_rows variant, hyper_parameters struct<eta: variant, max_depth: variant>"
 
 
 def of_version(models: DataFrame, version: str) -> DataFrame:
@@ -100,16 +105,39 @@ def feature_usage(models: DataFrame, features: Sequence[str] = FEATURES) -> Data
     )
 
 
-def range_drift(rows: DataFrame, models: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Per partition and feature, how many values lie outside the range its model was trained on."""
+def model_inputs(rows: DataFrame, models: DataFrame, spec: ModelSpec, how: str = "left") -> DataFrame:
+    """Add `partition_id`, and in `inputs` what the partition's model makes of each feature.
+
+    That is a struct of the `value` after the stored transform and shift, the trained `min` and
+    `max`, and the `scaled` value. They are null without a usable model, unless `how` is 'inner'.
+    """
+    (expressions,) = models.agg(stored_expressions()).first()
     # Sorted by name, each feature has the same position in every model.
-    ranges = usable_models(models, spec.features).select(
-        "partition_id", F.sort_array("model.features").alias("scalers")
+    scalers = usable_models(models, spec.features).select(
+        "partition_id", F.sort_array("model.features").alias("_scalers")
     )
+    sources = F.lit([*spec.features, *expressions])
+
+    def describe(position: int, name: str) -> Column:
+        scaler = F.col("_scalers")[position]
+        place = F.array_position(sources, scaler["source"]).cast("int")
+        value = finite_or_null(F.element_at(F.array("_sources.*"), place)) + scaler["shift"]
+        fields = {"value": value, "min": scaler["min"], "max": scaler["max"]}
+        fields["scaled"] = scaled_to_range(*fields.values())
+        return F.struct([column.alias(field) for field, column in fields.items()]).alias(name)
+
+    inputs = F.struct([describe(*feature) for feature in enumerate(sorted(spec.features))])
+    sourced = with_sources(spec.partitioned(rows), spec.features, expressions)
+    joined = join_lookup(sourced, scalers, ["partition_id"], how)
+    return joined.select("*", inputs.alias("inputs")).drop("_sources", "_scalers")
+
 
-    def compare(position: int, name: str) -> Column:
-        scaler = F.col("scalers")[position]
-        value = finite_or_null(F.col(name)) + scaler["shift"]
+def range_drift(rows: DataFrame, models: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Per partition and feature, how many values lie outside the range its model was trained on."""
+
+    def compare(name: str) -> Column:
+        scaler = F.col("inputs")[name]
+        value = scaler["value"]
         return F.struct(
             F.lit(name).alias("feature"),
             F.min(scaler["min"]).alias("trained_min"),
@@ -119,10 +147,9 @@ def range_drift(rows: DataFrame, models: DataFrame, spec: ModelSpec) -> DataFram
             F.count_if(value > scaler["max"]).alias("n_above"),
         )
 
-    values = rows.select(spec.partition_id().alias("partition_id"), *spec.features)
-    compared = F.array([compare(*feature) for feature in enumerate(sorted(spec.features))])
+    compared = F.array([compare(name) for name in spec.features])
     return (
-        join_lookup(values, ranges, ["partition_id"])
+        model_inputs(rows, models, spec, "inner")
         .groupBy("partition_id")
         .agg(compared.alias("compared"))
         .select("partition_id", F.inline("compared"))
@@ -133,21 +160,21 @@ def range_drift(rows: DataFrame, models: DataFrame, spec: ModelSpec) -> DataFram
 def score_versions(
     rows: DataFrame, models: DataFrame, versions: Sequence[str], spec: ModelSpec
 ) -> DataFrame:
-    """The labelled rows once per `model_version`, each with its `partition_id` and `margin`."""
-    chosen = models.where(F.col("model_version").isin(*versions))
-    scorer = Scorer(chosen, spec.features, ["model_version", "partition_id"])
+    """Each labelled row's `partition_id`, label and `margin`, once per `model_version`."""
+    scorer = Scorer(models, spec.features, versions=list(dict.fromkeys(versions)))
     labelled = spec.partitioned(rows.where(spec.is_labelled()))
-    return scorer.add_margin(labelled.withColumn("model_version", F.explode(F.lit(list(versions)))))
+    return scorer.add_margin(labelled, ["partition_id", spec.label])
 
 
 def compare_versions(
     rows: DataFrame, models: DataFrame, version_a: str, version_b: str, spec: ModelSpec
 ) -> DataFrame:
     """Per partition, the errors of two versions on the same rows. The first wins a tie."""
-    classes = spec.partitioned(rows.where(spec.is_labelled()))
-    for name, version in (("class_a", version_a), ("class_b", version_b)):
-        scored = Scorer(of_version(models, version), spec.features).add_margin(classes)
-        classes = scored.withColumn(name, predicted_class()).drop("margin")
+    scorer = Scorer(models, spec.features, versions=[version_a, version_b])
+    labelled = spec.partitioned(rows.where(spec.is_labelled()))
+    classes = scorer.add_margins(labelled, ["partition_id", spec.label]).withColumns(
+        {name: predicted_class(F.col("margins")[i]) for i, name in enumerate(["class_a", "class_b"])}
+    )
 
     def differences(one: str, other: str) -> Column:
         return F.sum((F.col(one) != F.col(other)).cast("int"))

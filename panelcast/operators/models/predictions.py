@@ -19,7 +19,7 @@ OUTCOMES = {"true_pos": (1, 1), "false_pos": (1, 0), "false_neg": (0, 1), "true_
 
 def predict(rows: DataFrame, scorer: Scorer, spec: ModelSpec, job_id: str) -> DataFrame:
     """One prediction per row, under the label's name; null where there is no usable model."""
-    return scorer.add_margin(spec.partitioned(rows)).select(
+    return scorer.add_margin(spec.partitioned(rows), [spec.id_column]).select(
         F.lit(job_id).alias("job_id"),
         spec.id_column,
         predicted_class().alias(spec.label),

@@ -3,15 +3,17 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from panelcast.limits import BROADCAST_BYTES
 from panelcast.operators.balance import cluster_by, fill_cores, shard_hot_keys
-from panelcast.operators.models.artefacts import usable_models
+from panelcast.operators.models.artefacts import stored_expressions, usable_models, with_sources
 from panelcast.operators.models.forest import Forest
 from panelcast.sources.schemas import FEATURES
+from panelcast.sources.scratch import materialize
 
 
 def probability() -> Column:
@@ -19,16 +21,19 @@ def probability() -> Column:
     return 1 / (1 + F.exp(-F.col("margin")))
 
 
-def predicted_class() -> Column:
-    """1 if the margin is above 0, else 0; null without a model."""
-    return (F.col("margin") > 0).cast("int")
+def predicted_class(margin: Column | None = None) -> Column:
+    """1 if the margin, by default the column `margin`, is above 0, else 0; null without a model."""
+    return ((F.col("margin") if margin is None else margin) > 0).cast("int")
 
 
 class Scorer:
     """Scores rows with the `model_artefact` of the model that has the same values of `by`.
 
-    The artefacts are measured first. If they are small they are broadcast, and rows are scored
-    where they lie. Otherwise rows and models are shuffled together, with frequent partitions
+    With `versions`, a row is scored by its model of each `model_version`, all in one pass. A
+    model's stored transform is applied to the row first.
+
+    The artefacts are measured, and parsed once. If they are small they are broadcast, and rows are
+    scored where they lie. Otherwise rows and models are shuffled together, with frequent partitions
     split over several tasks. Either way rows pass through in batches, never a partition at once.
     """
 
@@ -37,51 +42,87 @@ class Scorer:
         models: DataFrame,
         features: Sequence[str] = FEATURES,
         by: Sequence[str] = ("partition_id",),
+        versions: Sequence[str | int] = (),
     ):
-        self._features = list(features)
+        self._features, self._versions = list(features), list(versions)
         self._key = F.to_json(F.struct(*by)) if len(by) > 1 else F.col(*by).cast("string")
+        # A model is named by the place of its version, followed by its key.
+        self._places, place = [str(self._versions.index(v) + 1) for v in versions] or ["1"], F.lit(1)
+        if versions:
+            models = models.where(F.col("model_version").isin(self._versions))
+            place = F.array_position(F.lit(self._versions), F.col("model_version"))
         self._models = usable_models(models, features).select(
-            self._key.alias("_key"), F.col("model").alias("_model")
+            self._key.alias("_key"),
+            F.concat(place.cast("string"), F.lit(":"), self._key).alias("_name"),
+            F.col("model").alias("_model"),
         )
-        self._shared = None
-        (size,) = models.agg(F.sum(F.octet_length("model_artefact"))).first()
-        if (size or 0) <= BROADCAST_BYTES.of(models):
-            keys, parsed = (column.combine_chunks() for column in self._models.toArrow().columns)
-            forest = Forest.of(keys, parsed, features)
+        size = F.zeroifnull(F.sum(F.octet_length("model_artefact")))
+        size, self._expressions = models.agg(size, stored_expressions()).first()
+        self._sources, self._shared = [*features, *self._expressions], None
+        if size <= BROADCAST_BYTES.of(models):
+            _, names, parsed = (part.combine_chunks() for part in self._models.toArrow().columns)
+            forest = Forest.of(names, parsed, self._sources)
             self._shared = models.sparkSession.sparkContext.broadcast(tuple(forest))
+        else:
+            self._models = materialize(self._models).rows
+
+    def add_margin(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """Add each row's `margin` under its own model; null without a usable one.
+
+        Only the columns in `keep` are carried along, by default all. With `versions`, a row comes
+        back once for each `model_version`.
+        """
+        scored = self.add_margins(rows, keep)
+        if not self._versions:
+            return scored.withColumn("margin", F.col("margins")[0]).drop("margins")
+        each = F.explode(F.map_from_arrays(F.lit(self._versions), "margins"))
+        named = scored.drop("model_version").select("*", each.alias("model_version", "margin"))
+        return named.drop("margins")
+
+    def add_margins(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """Like `add_margin`, but with the margins of all versions in one array `margins`."""
+        keep, shared, places = list(rows.columns if keep is None else keep), self._shared, self._places
+        margins = StructType([StructField(str(index), DoubleType()) for index in range(len(places))])
+        inputs = with_sources(rows, self._features, self._expressions).select(
+            *keep, self._key.alias("_key"), "_sources"
+        )
+        if shared is None:
+            scored = self._score_shuffled(inputs, keep, margins)
+        else:
 
-    def add_margin(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `margin` under its own model; null without a usable one."""
-        values = F.struct([F.col(feature).cast("double") for feature in self._features])
-        if self._shared is None:
-            return self._score_shuffled(rows, values)
-        shared = self._shared
-
-        def margins(keys: pa.Array, features: pa.Array) -> pa.Array:
-            return Forest(*shared.value).margins(keys, features.flatten())
+            def score(keys: pa.Array, sources: pa.Array) -> pa.Array:
+                return _margins(Forest(*shared.value), places, keys, sources)
 
-        # Marked so that a later filter on the margin does not make Spark compute it twice.
-        score = F.arrow_udf(margins, "double").asNondeterministic()
-        return fill_cores(rows).withColumn("margin", score(self._key, values))
+            # Marked so that a later filter on the margin does not make Spark compute it twice.
+            function = F.arrow_udf(score, margins).asNondeterministic()
+            scored = fill_cores(inputs).select(*keep, function("_key", "_sources").alias("margins"))
+        return scored.select(*keep, F.array("margins.*").alias("margins"))
 
-    def _score_shuffled(self, rows: DataFrame, values: Column) -> DataFrame:
-        features, columns = self._features, rows.columns
+    def _score_shuffled(self, inputs: DataFrame, keep: list[str], margins: StructType) -> DataFrame:
+        sources, places = self._sources, self._places
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            last_model: list[pa.RecordBatch] = []
+            last_models: list[pa.RecordBatch] = []
             for batch in batches:
-                models = pa.concat_batches([*last_model, batch.filter(batch["_model"].is_valid())])
-                last_model = [models[-1:]]
-                forest = Forest.of(models["_key"], models["_model"], features)
+                models = pa.concat_batches([*last_models, batch.filter(batch["_model"].is_valid())])
+                last_models = [models[-len(places) :]]
+                forest = Forest.of(models["_name"], models["_model"], sources)
                 data = batch.filter(batch["_model"].is_null())
-                margins = forest.margins(data["_key"], data["_values"].flatten())
-                yield data.select(columns).append_column("margin", margins)
+                found = _margins(forest, places, data["_key"], data["_sources"])
+                yield data.select(keep).append_column("margins", found)
 
-        keyed = rows.withColumns({"_key": self._key, "_values": values})
-        salted, copies, on = shard_hot_keys(keyed, self._models, ["_key"])
+        # Counting the keys reads no other column.
+        salted, copies, on = shard_hot_keys(inputs, self._models, ["_key"])
+        schema = StructType([*inputs.select(keep).schema, StructField("margins", margins)])
         return (
             cluster_by(salted.unionByName(copies, allowMissingColumns=True), on)
-            # Each model comes just before its rows.
-            .sortWithinPartitions("_key", F.isnull("_model"))
-            .mapInArrow(score, StructType([*rows.schema, StructField("margin", DoubleType())]))
+            # A key's models come just before its rows.
+            .sortWithinPartitions(*on, F.isnull("_model"))
+            .mapInArrow(score, schema)
         )
+
+
+def _margins(forest: Forest, places: list[str], keys: pa.Array, sources: pa.Array) -> pa.Array:
+    """A struct of each row's margin under every version."""
+    names = [pc.binary_join_element_wise(place, keys.cast(pa.string()), ":") for place in places]
+    return pc.make_struct(*[forest.margins(name, sources.flatten()) for name in names])

@@ -13,11 +13,9 @@ from panelcast.operators.models.settings import Hyperparameters, ModelSpec
 from panelcast.operators.models.training import train_models
 
 
-def _test_variants(models: DataFrame, rows: DataFrame, spec: ModelSpec, variant: str) -> DataFrame:
-    """Models with their errors on the rows of the same partition and `variant`."""
-    by = ["partition_id", variant]
-    scored = Scorer(models, spec.features, by).add_margin(rows.where(spec.is_labelled()))
-    errors = measure_errors(scored, by, spec.label)
+def _with_errors(models: DataFrame, scored: DataFrame, by: list[str], label: str) -> DataFrame:
+    """Models with their errors on the rows that they scored."""
+    errors = measure_errors(scored, by, label)
     return models.drop("test_rows").join(errors.withColumnRenamed("num_rows", "test_rows"), by)
 
 
@@ -29,11 +27,11 @@ def cross_validate(
     fold_column: str = "fold_id",
 ) -> DataFrame:
     """Per partition and fold, the errors of a model trained on the partition's other folds."""
-    rows = spec.partitioned(rows.where(F.col(fold_column).isin(*folds)))
-    other_folds = F.array_remove(F.lit(list(folds)), F.col(fold_column))
-    training = rows.withColumn(fold_column, F.explode(other_folds))
-    models = train_models(training, spec, [settings], ["partition_id", fold_column])
-    return _test_variants(models, rows, spec, fold_column).select(
+    by = ["partition_id", fold_column]
+    rows = spec.partitioned(rows.where(spec.is_labelled() & F.col(fold_column).isin(*folds)))
+    models = train_models(rows, spec, [settings], by, folds=folds)
+    scored = Scorer(models, spec.features, by).add_margin(rows, [*by, spec.label])
+    return _with_errors(models, scored, by, spec.label).select(
         "partition_id",
         fold_column,
         F.col("num_rows").alias("train_rows"),
@@ -54,13 +52,15 @@ def rank_settings(
     Ties go to the shallower trees, then to the smaller learning rate.
     """
     models = train_models(spec.partitioned(training), spec, candidates)
-    trials = spec.partitioned(test).withColumn(
-        "setting_no", F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1)))
-    )
+    trials = models.withColumnRenamed("setting_no", "model_version")
+    scorer = Scorer(trials, spec.features, versions=range(len(candidates)))
+    labelled = spec.partitioned(test.where(spec.is_labelled()))
+    scored = scorer.add_margin(labelled, ["partition_id", spec.label])
     by_loss = Window.partitionBy("partition_id").orderBy(
         "log_loss", "max_depth", "eta", "setting_no"
     )
-    tested = _test_variants(models, trials, spec, "setting_no")
+    by = ["partition_id", "setting_no"]
+    tested = _with_errors(models, scored.withColumnRenamed("model_version", by[1]), by, spec.label)
     return tested.withColumn("place", F.row_number().over(by_loss))
 
 

@@ -15,13 +15,29 @@ from panelcast.sources.schemas import FEATURES
 MAX_DEPTH = 12
 
 
+def compute_features(
+    rows: DataFrame, features: Sequence[str], expressions: Mapping[str, str]
+) -> DataFrame:
+    """Set columns to SQL expressions, all over the same row, in which missing features are null."""
+    if not expressions:
+        return rows
+    present = {name: finite_or_null(F.col(name)) for name in features}
+    columns = {name: F.col("_row")[name] for name in rows.columns}
+    columns |= {name: finite_or_null(F.expr(text)) for name, text in expressions.items()}
+    cleaned = rows.withColumns({"_row": F.struct(*rows.columns), **present})
+    return cleaned.select([column.alias(name) for name, column in columns.items()])
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     """The columns of a dataset, and how its rows are divided among models.
 
     `partition_by` is a column name or SQL expression, or a number of partitions to deal the ids
-    into by their remainder. `shifts` are added to features before scaling; they are stored with
-    each model, so that evaluation and scoring apply the same ones as training.
+    into by their remainder.
+
+    `transform` maps features to SQL expressions that replace them. An expression sees the whole
+    untransformed row, with the features as doubles that are null where missing. `shifts` are then
+    added before scaling. Both are stored with each model, so only training needs to be told them.
     """
 
     partition_by: str | int = 2
@@ -29,12 +45,15 @@ class ModelSpec:
     features: Sequence[str] = FEATURES
     label: str = "has_diabetes"
     shifts: Mapping[str, float] = field(default_factory=lambda: {"age": 10})
+    transform: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if isinstance(self.partition_by, int) and self.partition_by < 1:
             raise ValueError(f"{self.partition_by} is no number of partitions")
         if not self.features or len(set(self.features)) < len(self.features):
             raise ValueError(f"features must be given, each once: {self.features}")
+        if unknown := set(self.transform) - set(self.features):
+            raise ValueError(f"only features can be transformed, not {sorted(unknown)}")
 
     @property
     def input_columns(self) -> list[str]:
@@ -60,6 +79,10 @@ class ModelSpec:
         """Whether a row's label is one of the two classes."""
         return F.col(self.label).isin(0, 1)
 
+    def transformed(self, rows: DataFrame) -> DataFrame:
+        """The rows with `transform` applied to their features."""
+        return compute_features(rows, self.features, self.transform)
+
     def shift(self, feature: str) -> float:
         """What is added to a feature before it is scaled."""
         return float(self.shifts.get(feature, 0))

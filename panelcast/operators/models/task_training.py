@@ -44,7 +44,7 @@ def _fit_pack(
         sizes.append(np.bincount(held_out, minlength=2))
         quantiles.append(exact_quantiles(rows.filter(~held_out)))
         binned.append(bin_rows(rows, group, quantiles[-1]))
-    boosted = boost(TaskRows(np.concatenate(binned)), np.array(sizes), settings)
+    boosted = boost(TaskRows(np.concatenate(binned)), np.array(sizes), [settings] * len(sizes))
     keys = pack.select(by).take(bounds[:-1])
     return fitted_batch(keys, np.array(sizes), np.array(quantiles), boosted)
 
@@ -52,14 +52,11 @@ def _fit_pack(
 class TaskRows(BinnedRows):
     """`boosting.TrainingRows` in memory, which remember how far down the growing tree they are."""
 
-    overlap = 1
-
     def __init__(self, rows: np.ndarray):
         super().__init__(rows)
         self._return_to_roots()
 
-    def best_splits(self, growing: Sequence[TreeSet]) -> list[np.ndarray]:
-        (trees,) = growing
+    def best_splits(self, trees: TreeSet) -> np.ndarray:
         if trees.depth == 0:
             histograms = self._histograms_of(trees, trees.frontier)
         else:
@@ -71,7 +68,7 @@ class TaskRows(BinnedRows):
         splits = best_splits(histograms)
         made, self._parents = splits[splits["gains"]], histograms[splits["gains"]]
         self._lighter = 2 * np.arange(len(made)) + (2 * made["yes_sums"] > made["sums"])[:, 1]
-        return [splits]
+        return splits
 
     def add_trees(self, trees: TreeSet) -> None:
         self.margin += trees.nodes["leaf"].take(self._reach(trees))

@@ -1,7 +1,7 @@
 """Training a scaler and a boosted-tree classifier for every group, whatever its size.
 
 Groups are counted first. Small ones go to `task_training`. Large ones are never brought together
-and go to `cluster_training`. Both use every row and give the same kind of model.
+and go to `cluster_training`. Both use every row and give exactly the same model.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from panelcast.operators.models.artefacts import to_artefact
 from panelcast.operators.models.cluster_training import fit_across_cluster
 from panelcast.operators.models.settings import Hyperparameters, ModelSpec
 from panelcast.operators.models.task_training import fit_in_tasks
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import materialize, scratch_folder, scratch_scope
+from panelcast.sources.tables import replace_table
 
 ROWS_PER_TASK = 1_000_000
 
@@ -30,6 +31,7 @@ def train_models(
     candidates: Sequence[Hyperparameters],
     by: Sequence[str] = ("partition_id",),
     held_out: Column | None = None,
+    folds: Sequence[int] = (),
 ) -> DataFrame:
     """Train and store a model per group of labelled rows and per candidate setting.
 
@@ -37,34 +39,47 @@ def train_models(
     trees; they only tell a candidate with `patience` when to stop. The result has `by`, the
     candidate's `setting_no`, `eta` and `max_depth`, the columns of a model table, `test_rows`,
     `n_trees`, and, if they were measured, the `train_loss` and `test_loss` after each tree.
+
+    With `folds`, the last of `by` is a row's fold, and each fold's model learns from the others.
     """
-    by = list(by)
-    prepared = materialize(
-        rows.where(spec.is_labelled())
-        .dropna(subset=by)
-        .select(
-            *by,
-            F.struct([spec.shifted(name).alias(name) for name in spec.features]).alias("features"),
-            (F.col(spec.label) == 1).alias("label"),
-            (F.lit(False) if held_out is None else held_out.eqNullSafe(True)).alias("held_out"),
-        )
+    by, spark = list(by), rows.sparkSession
+    examples = spec.transformed(rows.where(spec.is_labelled()).dropna(subset=by)).select(
+        *by,
+        F.struct([spec.shifted(name).alias(name) for name in spec.features]).alias("features"),
+        (F.col(spec.label) == 1).alias("label"),
+        (F.lit(False) if held_out is None else held_out.eqNullSafe(True)).alias("held_out"),
     )
+    result = f"{scratch_folder(spark)}/models"
+    with scratch_scope(spark):
+        stored = materialize(examples)
+        examples, count = stored.rows, stored.count
+        if folds:
+            other_folds = F.array_remove(F.lit(list(folds)), F.col(by[-1]))
+            examples = examples.withColumn(by[-1], F.explode(other_folds))
+            count *= len(folds) - 1
+        fits = _fit_groups(examples, count, by, candidates)
+        models = [_as_models(fit, by, spec, number, candidates[number]) for number, fit in fits]
+        return replace_table(reduce(DataFrame.union, models), result).rows
+
+
+def _fit_groups(
+    rows: DataFrame, count: int, by: list[str], candidates: Sequence[Hyperparameters]
+) -> list[tuple[int, DataFrame]]:
+    """Pairs of a candidate's number and the rows fitted with it, by size of group."""
 
     def tasks_for(row_count: int) -> int:
         return max(core_count(rows), math.ceil(row_count / ROWS_PER_TASK))
 
-    small, large_rows, fits = prepared.rows, 0, []
+    small, large_rows, fits = rows, 0, []
     limit = TASK_GROUP_ROWS.of(rows)
-    if prepared.count > limit:
-        sizes = prepared.rows.groupBy(by).count()
+    if count > limit:
+        sizes = rows.groupBy(by).count()
         large = materialize(sizes.where(F.col("count") > limit), size=F.sum("count"))
         if large.count:
             groups, large_rows = large.rows.select(by), large.measures["size"]
-            fits += enumerate(fit_across_cluster(small, groups, candidates, tasks_for(large_rows)))
-            small = join_lookup(small, groups, by, "left_anti")
-    fits += enumerate(fit_in_tasks(small, by, candidates, tasks_for(prepared.count - large_rows)))
-    models = [_as_models(fitted, by, spec, number, candidates[number]) for number, fitted in fits]
-    return materialize(reduce(DataFrame.union, models)).rows
+            fits += enumerate(fit_across_cluster(rows, groups, candidates, tasks_for(large_rows)))
+            small = join_lookup(rows, groups, by, "left_anti")
+    return [*fits, *enumerate(fit_in_tasks(small, by, candidates, tasks_for(count - large_rows)))]
 
 
 def _as_models(

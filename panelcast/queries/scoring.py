@@ -60,14 +60,16 @@ def scratch_job_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row's true label beside the class that the one shared model gives it."""
     scorer = Scorer(of_version(stored_models(spark, data_dir), "shared"))
-    scored = scorer.add_margin(ALL_TOGETHER.partitioned(labelled(spark, data_dir).load(spark)))
+    rows = ALL_TOGETHER.partitioned(labelled(spark, data_dir).load(spark))
+    scored = scorer.add_margin(rows, ["patient_id", "has_diabetes"])
     return scored.select("patient_id", "has_diabetes", predicted_class().alias("prediction"))
 
 
 def clinic_models_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every examination's probability and class under its own clinic's model."""
     scorer = Scorer(of_version(stored_models(spark, data_dir), "clinic_b"))
-    scored = scorer.add_margin(BY_CLINIC.partitioned(examinations(spark, data_dir).load(spark)))
+    rows = BY_CLINIC.partitioned(examinations(spark, data_dir).load(spark))
+    scored = scorer.add_margin(rows, ["patient_id", "clinic"])
     return scored.select(
         "patient_id",
         "clinic",

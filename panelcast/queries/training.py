@@ -7,7 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.numbers import snap_to_zero
+from panelcast.operators.balance import join_lookup
 from panelcast.operators.models.artefacts import parse_artefact
+from panelcast.operators.models.inspection import model_inputs
 from panelcast.operators.models.scoring import Scorer, predicted_class, probability
 from panelcast.operators.models.selection import cross_validate
 from panelcast.operators.models.settings import Hyperparameters
@@ -28,6 +31,11 @@ from panelcast.sources.scratch import scratch_folder
 
 TUNING_CANDIDATES = [Hyperparameters(eta, max_depth) for eta in (0.1, 0.2) for max_depth in (3, 6)]
 PATIENCE = 10
+ENGINEERED_FEATURES = {
+    "age": "age + 10",
+    "pl_glc_conc": "CASE WHEN pl_glc_conc > 0 THEN ln(pl_glc_conc) END",
+    "two_hour_ser_ins": "CASE WHEN pl_glc_conc > 0 THEN two_hour_ser_ins / pl_glc_conc END",
+}
 
 
 def micromodel_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +72,8 @@ def shared_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = configured_settings()
     model = modelling.train(training, empty_store(spark), "shared_2", ALL_TOGETHER, settings)
     (trained_rows,) = model.select("num_rows").first() or (0,)
-    held_out = labelled(spark, data_dir, HELD_OUT_FOLDS).load(spark)
-    scored = Scorer(model).add_margin(ALL_TOGETHER.partitioned(held_out))
+    held_out = ALL_TOGETHER.partitioned(labelled(spark, data_dir, HELD_OUT_FOLDS).load(spark))
+    scored = Scorer(model).add_margin(held_out, ["patient_id", "has_diabetes"])
     return scored.select(
         "patient_id",
         "has_diabetes",
@@ -75,6 +83,26 @@ def shared_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def micromodel_stored_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows under models that bring their own feature engineering to every later job."""
+    engineered = replace(BY_PARITY, shifts={}, transform=ENGINEERED_FEATURES)
+    training, store = labelled(spark, data_dir, TRAINING_FOLDS), empty_store(spark)
+    models = modelling.train(training, store, "engineered", engineered, configured_settings())
+
+    held_out = labelled(spark, data_dir, HELD_OUT_FOLDS)
+    reports = modelling.evaluate(held_out, models, ["engineered"], BY_PARITY, scratch_folder(spark))
+    scaled = {
+        "scaled_glucose": snap_to_zero(F.col("inputs.pl_glc_conc.scaled")),
+        "scaled_insulin": snap_to_zero(F.col("inputs.two_hour_ser_ins.scaled")),
+    }
+    shown = ["patient_id", "partition_id", "has_diabetes", *scaled]
+    rows = model_inputs(held_out.load(spark), models, BY_PARITY).withColumns(scaled)
+    errors = reports["partition_metrics"].select("partition_id", "mae")
+    judged = join_lookup(rows, errors, ["partition_id"], "left")
+    scored = Scorer(models).add_margin(judged, [*shown, "mae"])
+    return scored.select(*shown, predicted_class().alias("prediction"), "mae")
+
+
 def micromodel_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial of the whole cycle on one dataset: partition, train, store, reload, score, judge."""
     dataset, store = labelled(spark, data_dir), empty_store(spark)

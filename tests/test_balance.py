@@ -33,6 +33,13 @@ def test_hot_keys_are_cut_into_shards(skewed, lookup):
     assert sum(sizes) == 3000 and max(sizes) < 600
 
 
+@pytest.mark.usefixtures("beyond_broadcast")
+def test_thousands_of_hot_keys_are_all_split(spark):
+    rows = spark.range(250_000).withColumn("key", F.col("id") % 2500)
+    salted, copies, on = shard_hot_keys(rows, spark.range(2500).toDF("key"), ["key"])
+    assert salted.select(on).distinct().count() == copies.count() == 4 * 2500
+
+
 @pytest.mark.usefixtures("beyond_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_sharded_joins_equal_plain_joins(skewed, lookup, how):

@@ -39,13 +39,19 @@ def test_the_whole_contest_is_one_python_pass_without_a_join(spark, tiny_dir, pl
         (forecasts.forecast_baselines, 0),
         (scoring.clinic_models_score, 1),
         (scoring.approx_model_auc, 1),
-        (scoring.model_version_compare, 2),
+        (scoring.model_version_compare, 1),
     ],
 )
 def test_no_model_is_applied_twice(spark, tiny_dir, plan_of, query, passes):
     assert re.findall(r"\w+Python", plan_of(query(spark, tiny_dir))) == ["ArrowEvalPython"] * passes
 
 
+@pytest.mark.usefixtures("beyond_broadcast")
+def test_versions_too_large_to_broadcast_are_scored_in_one_pass(spark, tiny_dir, plan_of):
+    plan = plan_of(scoring.model_version_compare(spark, tiny_dir))
+    assert plan.count("MapInArrow") == 1 and "from_json" not in plan
+
+
 def test_artefacts_are_parsed_once(spark, tiny_dir, plan_of):
     assert plan_of(monitoring.model_feature_usage(spark, tiny_dir)).count("from_json") == 1
 

@@ -36,6 +36,8 @@ def with_split(**changes):
 USABLE = {
     "plain": artefact(),
     "no trees": artefact(trees=[]),
+    "whole numbers with a point": artefact(format=1.0, trees=[[SPLIT | {"yes": 1.0}, LEAF, LEAF]]),
+    "with a transform": artefact(format=2, transform={"a": "a + b"}),
     "extra fields": artefact(note={"trees": "é"}, trees=[[{"cover": [1], "leaf": -2.5e-3}]]),
     "reordered": "\n " + json.dumps(json.loads(artefact()), sort_keys=True, indent=2) + "\r\n",
 }
@@ -48,6 +50,8 @@ DAMAGED = {
     "trailing brace": artefact() + "}",
     "trailing field": artefact() + ',"more":1',
     "two objects": f"{artefact()},{artefact()}",
+    "closes a list": artefact() + '],"x":[{}',
+    "transform lacking": artefact(format=2),
     "in a list": f"[{artefact()}]",
     "single quotes": artefact().replace('"', "'"),
     "other case": artefact().replace("trees", "Trees"),
@@ -110,6 +114,23 @@ def test_every_row_gets_the_margin_of_its_own_model(spark, limits):
     assert found == [(row["id"], expected(row)) for row in sorted(rows, key=lambda row: row["id"])]
 
 
+@pytest.mark.usefixtures("small_batches")
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES.setting: 0, ROWS_PER_SHARD.setting: 5}])
+def test_each_model_applies_its_own_transform_once(spark, limits):
+    trees = [[SPLIT | {"missing": 3}, {"leaf": 1}, {"leaf": 2}, {"leaf": 3}]]
+    stored = [
+        ("p", "old", artefact(trees=trees, transform={"c": "an extra field"})),
+        ("p", "new", artefact(trees=trees, format=2, transform={"c": "1 - c", "a": "c"})),
+        ("q", "new", artefact(trees=trees, format=2, transform={"c": "least(a, c) + 1"})),
+    ]
+    models = frame(spark, "partition_id string, model_version string, model_artefact string", stored)
+    rows = [(1, "p", 9.0, 0.0, 0.0), (2, "q", 0.0, 0.0, 0.0), (3, "q", math.nan, 0.0, math.inf)]
+    data = frame(spark, "id int, partition_id string, a double, b double, c double", rows * 20)
+    with using_settings(spark, limits):
+        scored = Scorer(models, FEATURES, versions=["old", "new"]).add_margins(data, ["id"])
+    assert tuples(scored) == [(1, [1, 2])] * 20 + [(2, [None, 2])] * 20 + [(3, [None, 3])] * 20
+
+
 def test_metrics_of_mixed_and_constant_labels(spark):
     pairs = {
         "mixed": [(1, 2.0), (0, -2.0), (1, 0.0), (0, -2.0), (1, None)],
@@ -146,6 +167,9 @@ METADATA = {
     '{"Num_Rows": 5}': (True, None, None, None),
     " {} ": (True, None, None, None),
     '{"num_rows": 5, "hyper_parameters": {e}}': (False, None, None, None),
+    '{"num_rows": 5}],"x":[{}': (False, None, None, None),
+    '{"num_rows": 5},{"_seal": 1}]': (False, None, None, None),
+    '{"num_rows": 6.0}': (True, 6, None, None),
     **dict.fromkeys(
         [None, "", "null", "5", '""', "[]", "[{}]", '{"num_rows": 5', '{"num_rows": 5}}', "{},{}"],
         (False, None, None, None),

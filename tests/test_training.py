@@ -2,17 +2,20 @@
 
 import json
 import math
+import re
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from panelcast.limits import TASK_GROUP_ROWS
+from panelcast.limits import COLLECT_BYTES, TASK_GROUP_ROWS
 from panelcast.operators.models import cluster_training
 from panelcast.operators.models.settings import Hyperparameters, ModelSpec
 from panelcast.operators.models.training import train_models
+from panelcast.queries import training
 from panelcast.session import using_settings
 from tests.builders import frame, tuples
 from tests.models import depth, margin
@@ -107,41 +110,55 @@ def test_tiny_and_odd_partitions_get_sound_models(spark):
     assert all(scaler["min"] == scaler["max"] == 0 for scaler in parsed["no values"]["features"])
 
 
-@pytest.fixture
-def one_tree_at_a_time(monkeypatch):
-    """Makes the cluster finish each tree before it starts the next, as a task does."""
-    cluster_rows = cluster_training.ClusterRows
-    monkeypatch.setattr(
-        cluster_training, "ClusterRows", lambda blocks, width, _: cluster_rows(blocks, width, 1)
-    )
+def continuous_rows(partition, count, seed):
+    """Like `noisy_rows`, but all values of `a` differ, and half of those of `b`."""
+    jitter = np.random.default_rng(seed).normal(size=(count, 2))
+    return [
+        row | {"a": row["a"] + a, "b": row["b"] + max(b, 0)}
+        for row, (a, b) in zip(noisy_rows(partition, count, seed), jitter)
+    ]
+
 
+def test_size_decides_only_where_a_model_is_trained(spark):
+    rows, settings = continuous_rows("p", 3000, seed=6), replace(FEW_TREES, patience=4)
+    in_task = train(spark, rows, settings, F.col("is_test"), task_rows=3000)
+    assert train(spark, rows, settings, F.col("is_test"), task_rows=2999) == in_task
+    assert max(map(depth, json.loads(in_task["p"].model_artefact)["trees"])) == 3
 
-@pytest.mark.usefixtures("one_tree_at_a_time", "small_batches")
-def test_training_across_the_cluster_gives_the_same_models(spark, monkeypatch):
+    other = [row | {"b": None} for row in continuous_rows("other", 5000, seed=7)]
+    shuffled = {COLLECT_BYTES.setting: 0, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with using_settings(spark, shuffled):
+        beside = train(spark, other + rows[::-1], settings, F.col("is_test"), task_rows=2999)
+    assert beside == in_task | train(spark, other, settings, F.col("is_test"))
+
+
+@pytest.mark.usefixtures("small_batches")
+def test_candidates_share_their_passes_and_many_large_groups_take_turns(spark, monkeypatch, caplog):
     sizes = {"hot": 900, "large": 400, "larger": 500, "small": 60}
-    rows = [row for name, count in sizes.items() for row in noisy_rows(name, count, count)]
-    in_tasks = train(spark, rows)
-    assert max(map(depth, json.loads(in_tasks["hot"].model_artefact)["trees"])) == 3
-    # The three large partitions then need two waves, and their margins are stored on the way.
-    monkeypatch.setattr(cluster_training, "NODES_PER_WAVE", 128)
-    monkeypatch.setattr(cluster_training, "TREES_PER_CHECKPOINT", 2)
-    assert train(spark, rows, task_rows=100) == in_tasks
-
-
-def test_overlapping_trees_predict_as_well_and_track_their_loss(spark):
-    rows, settings = noisy_rows("p", 4000, seed=6), Hyperparameters(0.2, 4, n_trees=12, patience=12)
-    in_task, overlapping = (
-        train(spark, rows, settings, held_out=F.col("is_test"), task_rows=limit)["p"]
-        for limit in (4000, 3999)
-    )
-    assert overlapping.model_artefact != in_task.model_artefact
-    assert overlapping.test_loss == pytest.approx(in_task.test_loss, rel=0.01)
-    held_out = [row for row in rows if row["is_test"]]
-    against = [margin(overlapping.model_artefact, row) * (1 - 2 * row["y"]) for row in held_out]
-    assert min(overlapping.test_loss) == pytest.approx(np.logaddexp(0, against).mean())
-
-
-@pytest.mark.usefixtures("one_tree_at_a_time")
+    rows = frame(spark, COLUMNS, [r for name, n in sizes.items() for r in continuous_rows(name, n, n)])
+    candidates = [FEW_TREES, Hyperparameters(eta=0.9, max_depth=1, n_trees=2)]
+    in_tasks = tuples(train_models(rows, SPEC, candidates))
+    monkeypatch.setattr(cluster_training, "NODES_PER_WAVE", 150)
+    with using_settings(spark, {TASK_GROUP_ROWS.setting: 100}), caplog.at_level("INFO", "panelcast"):
+        assert tuples(train_models(rows, SPEC, candidates)) == in_tasks
+    assert caplog.text.count("boosting across") == 2
+
+
+def test_the_shared_model_is_the_same_when_fitted_by_many_tasks(spark, tiny_dir, monkeypatch, caplog):
+    monkeypatch.setattr(training, "configured_settings", lambda: Hyperparameters(n_trees=4))
+    in_task = tuples(training.shared_model_train(spark, tiny_dir))
+    with using_settings(spark, {TASK_GROUP_ROWS.setting: 100}), caplog.at_level("INFO", "panelcast"):
+        assert tuples(training.shared_model_train(spark, tiny_dir)) == in_task
+    assert int(re.search(r"boosting across (\d+) tasks", caplog.text)[1]) > 1
+
+
+def test_training_leaves_only_its_models_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    train(spark, noisy_rows("p", 50, seed=1))
+    assert [path.name for path in set(shared.glob("*/*")) - before] == ["models"]
+
+
 @pytest.mark.parametrize("options", [{}, {"task_rows": 100}], ids=["task", "cluster"])
 def test_boosting_stops_once_held_out_rows_stop_gaining(spark, options):
     rows = noisy_rows("p", 120, seed=3)
