@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.models.metrics import measure_errors
 from panelcast.operators.models.predictions import predict
-from panelcast.operators.models.scoring import Scorer
+from panelcast.operators.models.scoring import Scorer, predicted_class
 from panelcast.operators.models.settings import ModelSpec
-from panelcast.sources.schemas import PATIENT_FEATURES
+from panelcast.sources import files
+from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import SlicedTable
 from panelcast.streaming.base import StreamJob
 
@@ -56,8 +56,9 @@ class EvaluationStream(StreamJob):
     """Errors per partition and month, from examinations and the diagnoses that follow them.
 
     Either side may arrive first and any time late, so no row can ever be forgotten. A join of the
-    two streams would hold them all in the state store. Instead each batch is added to a table and
-    joined with the rows of that table that lie near it in time.
+    two streams would hold them all in the state store. Instead each batch is added to a table
+    with a folder per period of thirty days, and joined only with the periods next to its own rows.
+    An examination is scored once, as it arrives. Repeats are counted, and the counts multiplied.
     """
 
     def __init__(
@@ -65,57 +66,80 @@ class EvaluationStream(StreamJob):
     ):
         super().__init__(spark, inbox, folder)
         self._scorer, self._spec = Scorer(models, spec.features), spec
-        events = (
-            f"{PATIENT_FEATURES}, has_diabetes int, diagnosed_at timestamp_ntz, day int, "
-            "batch_no bigint"
-        )
         counts = (
             "partition_id string, diagnosis_month date, num_rows bigint, n_positive bigint, "
             "n_errors bigint, batch_no bigint"
         )
-        self._events = SlicedTable(spark, f"{folder}/events", events, "batch_no")
+        self._events = f"{folder}/events"
         self._counts = SlicedTable(spark, f"{folder}/error_counts", counts, "batch_no")
 
     def read(self) -> DataFrame:
         return (
             self._counts.read()
             .groupBy("partition_id", "diagnosis_month")
-            .agg(*[F.sum(name).alias(name) for name in COUNTS])
+            .agg(*_totals())
             .withColumn("mae", F.col("n_errors") / F.col("num_rows"))
         )
 
     def _stream(self) -> DataFrame:
         diagnoses = self._arrivals("patient_diagnoses").where(self._spec.is_labelled())
-        day = F.unix_date(F.to_date(F.coalesce("recorded_at", "diagnosed_at")))
-        events = self._arrivals("patient_features").unionByName(diagnoses, allowMissingColumns=True)
-        return events.withColumn("day", day)
+        return self._arrivals("patient_features").unionByName(diagnoses, allowMissingColumns=True)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        self._events.replace(batch.withColumn("batch_no", F.lit(batch_no)), [batch_no])
-        groups = {
-            "partition_id": self._spec.partition_id(),
-            "diagnosis_month": F.trunc(F.to_date("diagnosed_at"), "month"),
-            "batch_no": F.lit(batch_no),
-        }
-        pairs = self._pairs_completed_by(batch_no).withColumns(groups)
-        scored = self._scorer.add_margin(pairs)
-        self._counts.replace(measure_errors(scored, list(groups), self._spec.label), [batch_no])
-
-    def _pairs_completed_by(self, batch_no: int) -> DataFrame:
-        """Every pair belongs to the batch in which the second of its rows arrived."""
-        new = self._events.read([batch_no])
-        reach = new.agg(F.min("day") - FOLLOW_UP.days, F.max("day") + FOLLOW_UP.days).first()
-        nearby = self._events.read().where(F.col("day").between(*reach))
-        earlier = nearby.where(F.col("batch_no") < batch_no)
-        return _follow_ups(new, earlier.union(new)).union(_follow_ups(earlier, new))
+        events = self._count_events(batch).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        stored = materialize(events, periods=F.collect_set("period"))
+        new = stored.rows
+        writer = new.hint("rebalance", "period").write.partitionBy("period", "batch_no")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._events, mode="overwrite")
+
+        periods = {period + step for period in stored.measures["periods"] for step in (-1, 0, 1)}
+        folders = [f"{self._events}/period={period}" for period in sorted(periods)]
+        nearby = [files.literal(folder) for folder in folders if files.exists(self.spark, folder)]
+        if not nearby:
+            return
+        known = self.spark.read.schema(new.schema).option("basePath", self._events).parquet(*nearby)
+        earlier = known.where(F.col("batch_no") < batch_no)
+        # Every pair belongs to the batch in which the second of its rows arrived.
+        pairs = _follow_ups(new, earlier.unionByName(new)).union(_follow_ups(earlier, new))
+        totals = pairs.groupBy("partition_id", "diagnosis_month").agg(*_totals())
+        self._counts.replace(totals.withColumn("batch_no", F.lit(batch_no)), [batch_no])
+
+    def _count_events(self, batch: DataFrame) -> DataFrame:
+        """Per patient and time, the `rows` and `positives`; diagnoses have no `partition_id`."""
+        examined = self._spec.partitioned(batch.where(F.isnotnull("recorded_at")))
+        scored = self._scorer.add_margin(examined, ["patient_id", "recorded_at", "partition_id"])
+        predicted = scored.select("patient_id", "recorded_at", "partition_id", predicted_class())
+        diagnosed = batch.select("patient_id", "diagnosed_at", F.lit(None), self._spec.label)
+        return (
+            predicted.union(diagnosed)
+            .toDF("patient_id", "time", "partition_id", "class")
+            .dropna(subset=["time", "class"])
+            .groupBy("patient_id", "time", "partition_id")
+            .agg(F.count("*").alias("rows"), F.sum("class").alias("positives"))
+            .withColumn("period", F.floor(F.unix_date(F.to_date("time")) / FOLLOW_UP.days))
+        )
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in COUNTS]
 
 
 def _follow_ups(examined: DataFrame, diagnosed: DataFrame) -> DataFrame:
-    """Pair the examinations among some events with the diagnoses among others that follow them."""
-    diagnosis = ["has_diabetes", "diagnosed_at"]
-    recorded_at = F.col("recorded_at")
+    """Count the pairs of examinations among some events and following diagnoses among others."""
+    time, period, is_diagnosis = F.col("time"), F.col("period"), F.isnull("partition_id")
+    labels = diagnosed.where(is_diagnosis).select("patient_id", period, time, "rows", "positives")
+    labels = labels.toDF("patient_id", "period", "diagnosed_at", "labels", "positive_labels")
+    rows, predicted, actual = F.col("rows"), F.col("positives"), F.col("positive_labels")
     return (
-        examined.drop(*diagnosis)
-        .join(diagnosed.select("patient_id", *diagnosis), "patient_id")
-        .where(F.col("diagnosed_at").between(recorded_at, recorded_at + FOLLOW_UP))
+        examined.where(~is_diagnosis)
+        .withColumn("period", F.explode(F.array(period, period + 1)))
+        .join(labels, ["patient_id", "period"])
+        .where(F.col("diagnosed_at").between(time, time + FOLLOW_UP))
+        .select(
+            "partition_id",
+            F.trunc(F.to_date("diagnosed_at"), "month").alias("diagnosis_month"),
+            (rows * F.col("labels")).alias("num_rows"),
+            (rows * actual).alias("n_positive"),
+            (predicted * (F.col("labels") - actual) + (rows - predicted) * actual).alias("n_errors"),
+        )
     )

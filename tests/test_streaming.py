@@ -150,3 +150,21 @@ def test_a_partner_exactly_thirty_days_from_its_batch_is_found(place, even_model
         put_in_inbox(job, {"patient_features": features, "patient_diagnoses": diagnoses})
         job.catch_up()
     assert tuples(job.read(), "diagnosis_month", "num_rows") == [(date(2024, 3, 1), 2)]
+
+
+def test_a_very_late_row_reads_only_the_periods_next_to_its_batch(place, even_model, tmp_path):
+    job = EvaluationStream(*place, even_model, SPEC)
+    days = [datetime(year, 6, 1) for year in (2020, 2022, 2024)]
+    examined = [{"patient_id": 2, "recorded_at": day} for day in days]
+    put_in_inbox(job, {"patient_features": examined, "patient_diagnoses": []})
+    job.catch_up()
+    _, between, _ = sorted(tmp_path.glob("job/events/*/*/part-*"))
+    # Damaged on purpose: the next batch would fail if it opened this file.
+    between.write_bytes(b"not parquet")
+    diagnosed = [(2, 1, days[0]), (2, 0, days[2])]
+    put_in_inbox(job, {"patient_diagnoses": diagnosed})
+    job.catch_up()
+    assert tuples(job.read(), "diagnosis_month", "num_rows", "n_errors") == [
+        (date(2020, 6, 1), 1, 0),
+        (date(2024, 6, 1), 1, 1),
+    ]
