@@ -1,8 +1,9 @@
-"""Run the forecast and model jobs. An input is a Parquet path, or `table:NAME` in the catalog."""
+"""Run the forecast and model jobs. A table is a Parquet path, or `table:NAME` in the catalog."""
 
 from __future__ import annotations
 
 import logging
+import shlex
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -10,8 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.forecast.panel import check_source
+from panelcast.operators.forecast.panel import RENEWALS, Measures
 from panelcast.operators.forecast.requests import ForecastRequest
+from panelcast.operators.forecast.scripts import Script
 from panelcast.operators.methods import BASELINES, CONTESTANTS
 from panelcast.operators.models.predictions import SCRATCH
 from panelcast.operators.models.settings import Hyperparameters, ModelSpec
@@ -30,7 +32,9 @@ FORECASTERS = {forecaster.name: forecaster for forecaster in (*CONTESTANTS, *BAS
 def prepare_panel(spark: SparkSession, args: Namespace) -> None:
     """Roll raw units up to the monthly panel, in a folder or a catalog table bucketed by key."""
     facts = open_source(spark, args.source)
-    panel = preparation.prepare_panel(facts, args.cutoff, args.horizon, args.keys)
+    panel = preparation.prepare_panel(
+        facts, args.cutoff, args.horizon, args.keys, measures=_measures(args)
+    )
     if is_path(args.output):
         replace_table(panel, args.output)
     else:
@@ -40,15 +44,29 @@ def prepare_panel(spark: SparkSession, args: Namespace) -> None:
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast and publish one budget case."""
     methods = [FORECASTERS[name] for name in args.forecasters]
-    request, target = _request(args), _published(spark, args)
-    forecasting.run_forecast(args.source, target, request, args.work_dir, args.run_time, methods)
+    run = args.source, _published(spark, args), _request(args), args.work_dir, args.run_time
+    forecasting.run_forecast(*run, methods, measures=_measures(args))
 
 
 def forecast_cases(spark: SparkSession, args: Namespace) -> None:
     """Forecast and publish every valid row of a table of budget cases."""
     methods = [FORECASTERS[name] for name in args.forecasters]
     cases, target = open_source(spark, args.cases), _published(spark, args)
-    forecasting.run_budget_cases(args.source, target, cases, args.work_dir, args.run_time, methods)
+    run = args.source, target, cases, args.work_dir, args.run_time
+    forecasting.run_budget_cases(*run, methods, _measures(args))
+
+
+def forecast_scripts(spark: SparkSession, args: Namespace) -> None:
+    """Forecast and publish one budget case with stand-alone programs as the models."""
+    scripts = [Script(name, shlex.split(line), name in args.dated) for name, line in args.script]
+    run = args.source, _published(spark, args), _request(args), scripts, args.work_dir
+    forecasting.run_scripts(*run, args.run_time, _measures(args))
+
+
+def retire_cases(spark: SparkSession, args: Namespace) -> None:
+    """Clear the published cases that a table of budget cases no longer requests."""
+    retired = PublishedForecasts(spark, args.target).retire(open_source(spark, args.cases))
+    print("retired:", *retired)
 
 
 def publish_returns(spark: SparkSession, args: Namespace) -> None:
@@ -99,9 +117,13 @@ def _request(args: Namespace) -> ForecastRequest:
     return ForecastRequest(args.cutoff, args.horizon, args.valid_months, args.budget_case)
 
 
+def _measures(args: Namespace) -> Measures:
+    return Measures(**{name: getattr(args, name, usual) for name, usual in vars(RENEWALS).items()})
+
+
 def _published(spark: SparkSession, args: Namespace) -> PublishedForecasts:
-    keys = check_source(open_source(spark, args.source), args.keys).select(args.keys)
-    return PublishedForecasts(spark, args.target, keys.schema.toNullable().toDDL())
+    source = open_source(spark, args.source)
+    return PublishedForecasts.for_source(source, args.target, args.keys, _measures(args))
 
 
 def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
@@ -113,7 +135,8 @@ def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
 def _spec(args: Namespace) -> ModelSpec:
     partition_by = int(args.partition_by) if args.partition_by.isdigit() else args.partition_by
     shifts = ModelSpec().shifts | {name: float(amount) for name, amount in args.shift}
-    return ModelSpec(partition_by, args.id_column, args.features, args.label, shifts)
+    columns = args.id_column, args.features, args.label
+    return ModelSpec(partition_by, *columns, shifts, dict(args.transform))
 
 
 def _models(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -122,27 +145,32 @@ def _models(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each command's function ends up in the argument `job`."""
-    source, request, run, methods, model = (ArgumentParser(add_help=False) for _ in range(5))
+    source, rate, request, run, methods, model = (ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("--source", required=True, help="raw subscription units")
     source.add_argument("--keys", nargs="+", default=list(SERIES_KEY), help="columns of a series")
+    for name, usual in vars(RENEWALS).items():
+        rate.add_argument(f"--{name}", default=usual, help=f"SQL expression; default: {usual}")
     request.add_argument("--cutoff", required=True, help="first day to forecast, yyyy-MM-dd")
     request.add_argument("--horizon", type=int, default=ForecastRequest.horizon)
     request.add_argument("--valid-months", type=int, default=ForecastRequest.valid_months)
     request.add_argument("--budget-case", type=int, help="default: yyyyMM0 of the cutoff")
-    run.add_argument("--target", required=True, help="folder of the published table")
+    run.add_argument("--target", required=True, help="the published table")
     run.add_argument("--work-dir", required=True, help="folder for the run's stages")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
     default_methods = [forecaster.name for forecaster in CONTESTANTS]
     methods.add_argument("--forecasters", nargs="+", choices=FORECASTERS, default=default_methods)
     model.add_argument("--sql", required=True, help="the dataset")
     model.add_argument("--view", nargs=2, action="append", default=[], metavar=("NAME", "INPUT"))
-    model.add_argument("--models", required=True, help="folder of the model table")
+    model.add_argument("--models", required=True, help="the model table")
     model.add_argument("--version", default=SCRATCH)
     model.add_argument("--partition-by", default="2", help="a column, or a number of partitions")
     model.add_argument("--id-column", default=ModelSpec.id_column)
     model.add_argument("--features", nargs="+", default=ModelSpec.features)
     model.add_argument("--label", default=ModelSpec.label)
     model.add_argument("--shift", nargs=2, action="append", default=[], metavar=("FEATURE", "BY"))
+    model.add_argument(
+        "--transform", nargs=2, action="append", default=[], metavar=("FEATURE", "EXPRESSION")
+    )
 
     parser = ArgumentParser(prog="panelcast", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -155,9 +183,15 @@ def build_parser() -> ArgumentParser:
             command.add_argument(option, required=True)
         return command
 
-    add(prepare_panel, [source, request], "--output")
-    add(forecast, [source, request, run, methods])
-    add(forecast_cases, [source, run, methods], "--cases")
+    add(prepare_panel, [source, rate, request], "--output")
+    add(forecast, [source, rate, request, run, methods])
+    add(forecast_cases, [source, rate, run, methods], "--cases")
+    scripts = add(forecast_scripts, [source, rate, request, run])
+    scripts.add_argument(
+        "--script", nargs=2, action="append", required=True, metavar=("NAME", "COMMAND")
+    )
+    scripts.add_argument("--dated", nargs="+", default=[], help="scripts that use dates")
+    add(retire_cases, [], "--target", "--cases")
     add(publish_returns, [source, request, run], "--returns", "--register")
     add(load_patients, [], "--lines", "--output")
     training = add(train, [model])

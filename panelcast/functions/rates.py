@@ -16,10 +16,16 @@ def renewal_rate(renewals: Column, expirations: Column) -> Column:
 def rounded_rate(renewals: Column, expirations: Column) -> Column:
     """`renewal_rate` as decimal(7,3), halves away from zero; null if it does not fit.
 
-    The division is decimal because a binary quotient can fall on the wrong side of a half.
+    Whole units are divided as decimals, as a binary quotient can fall on the wrong side of a half.
     """
     exact = renewal_rate(renewals.cast("decimal(19,0)"), expirations.cast("decimal(19,0)"))
-    return F.round(exact, 3).try_cast("decimal(7,3)")
+    whole = [units == units.try_cast("bigint") for units in (renewals, expirations)]
+
+    def rounded(rate: Column) -> Column:
+        return F.round(rate, 3).try_cast("decimal(7,3)")
+
+    fractional = rounded(renewal_rate(renewals, expirations))
+    return F.when(whole[0] & whole[1], rounded(exact)).otherwise(fractional)
 
 
 def valid_rate(forecast: Column) -> Column:

@@ -5,10 +5,8 @@ Series numbers mean nothing outside their budget case, so everything here matche
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,17 +14,17 @@ from panelcast.functions.labels import fails, first_label
 from panelcast.functions.months import month_number
 from panelcast.functions.numbers import ratio, snap_to_zero, sum_where, total_where
 from panelcast.operators.forecast.panel import before_month, in_scope, key_hash
-from panelcast.operators.forecast.requests import ForecastRequest
+from panelcast.operators.forecast.requests import ForecastRequest, valid_horizons
 from panelcast.sources.schemas import PRODUCT_HIERARCHY, SERIES_KEY
 
 # By how many units a stored volume may differ from its rate times its expiries.
 VOLUME_TOLERANCE = 0.001
 
 
-def audit_published(published: DataFrame, requests: Sequence[ForecastRequest]) -> DataFrame:
+def audit_published(published: DataFrame, cases: DataFrame) -> DataFrame:
     """Per budget case, count the rows that a finished run would not have written.
 
-    `n_outside_horizon` is null for a case that is not among `requests`.
+    `n_outside_horizon` is null for a case that has no valid request among `cases`.
     """
     rate, expiries, renewal = map(F.col, ("renewal_rate", "expiries", "renewal"))
     faults = {
@@ -34,11 +32,6 @@ def audit_published(published: DataFrame, requests: Sequence[ForecastRequest]) -
         "n_null_volume": expiries.isNull() | renewal.isNull(),
         "n_mismatch": F.abs(renewal - rate * expiries) > VOLUME_TOLERANCE,
     }
-    bounds = ("budget_case", "cutoff_month", "end_month")
-    horizons = published.sparkSession.createDataFrame(
-        pa.table({name: [getattr(request, name) for request in requests] for name in bounds}),
-        "budget_case bigint, cutoff_month int, end_month int",
-    )
     month = month_number(F.col("renewal_month"))
     is_outside = (month < F.col("cutoff_month")) | (month >= F.col("end_month"))
     row_checks = (
@@ -47,7 +40,7 @@ def audit_published(published: DataFrame, requests: Sequence[ForecastRequest]) -
             F.count("*").alias("n_rows"),
             *[F.count_if(fault).alias(name) for name, fault in faults.items()],
         )
-        .join(horizons, "budget_case", "left")
+        .join(valid_horizons(cases), "budget_case", "left")
         .groupBy("budget_case")
         .agg(
             F.count_distinct("run_date").alias("n_run_dates"),

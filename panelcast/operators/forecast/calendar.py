@@ -40,15 +40,28 @@ def series_calendar(series: DataFrame) -> DataFrame:
     return _calendar(series.sparkSession, *(bounds or (None, None, 0)))
 
 
+def case_calendars(series: DataFrame) -> DataFrame:
+    """The calendar of every `budget_case` among prepared series."""
+    start, origin = F.col("calendar_start"), F.col("origin")
+    bounds = series.select("budget_case", start, origin, "horizon").distinct()
+    months = F.explode(F.sequence(start, origin + F.col("horizon") - 1))
+    columns = _numbering(F.col("month"), start, origin)
+    return bounds.withColumn("month", months).select("budget_case", *columns)
+
+
 def _calendar(
     spark: SparkSession, start: int | None, origin: int | None, horizon: int
 ) -> DataFrame:
     if start is None:
         start = origin = horizon = 0
-    month = F.col("id").cast("int")
-    return spark.range(start, origin + horizon, numPartitions=1).select(
+    months = spark.range(start, origin + horizon, numPartitions=1)
+    return months.select(_numbering(F.col("id").cast("int"), F.lit(start), F.lit(origin)))
+
+
+def _numbering(month: Column, start: Column, origin: Column) -> list[Column]:
+    return [
         month_start(month).alias("renewal_month"),
         (month - start + 1).alias("t"),
-        F.lit(origin - start).alias("act_max_t"),
-        F.lit(origin - start + 1).alias("origin_t"),
-    )
+        (origin - start).alias("act_max_t"),
+        (origin - start + 1).alias("origin_t"),
+    ]

@@ -27,17 +27,20 @@ FALLBACK = "Fallback"
 FALLBACK_MONTHS = 6
 
 
-def rank_candidates(candidates: Column, decimals: int | None = None) -> Column:
+def rank_candidates(candidates: Column, decimals: int | None = None, tolerance: float = 0) -> Column:
     """Give each candidate a `model_rnk` by ascending error, then name.
 
-    With `decimals`, errors that agree to that many places count as equal.
+    With `decimals`, errors that agree to that many places count as equal. With `tolerance`, so do
+    all errors that are at most that far above the least.
     """
 
-    def standing(candidate: Column) -> Column:
-        error = candidate["rmse"] if decimals is None else F.round(candidate["rmse"], decimals)
-        return F.struct(error.alias("error"), candidate["model_name"].alias("name"))
-
     def ranked(candidate: Column, field: Column) -> Column:
+        def standing(entry: Column) -> Column:
+            error = entry["rmse"] if decimals is None else F.round(entry["rmse"], decimals)
+            if tolerance:
+                error = F.greatest(error, F.array_min(field["rmse"]) + tolerance)
+            return F.struct(error.alias("error"), entry["model_name"].alias("name"))
+
         ahead = F.filter(
             field, lambda rival: rival["rmse"].isNotNull() & (standing(rival) < standing(candidate))
         )
@@ -47,7 +50,9 @@ def rank_candidates(candidates: Column, decimals: int | None = None) -> Column:
     return let(candidates, lambda field: F.transform(field, lambda entry: ranked(entry, field)))
 
 
-def hold_contest(series: DataFrame, candidates: Column, decimals: int | None = None) -> DataFrame:
+def hold_contest(
+    series: DataFrame, candidates: Column, decimals: int | None = None, tolerance: float = 0
+) -> DataFrame:
     """Rank an array of (model_name, rmse, forecasts) and match each forecast to its expiries."""
 
     def with_volumes(candidate: Column, expiries: Column) -> Column:
@@ -63,7 +68,7 @@ def hold_contest(series: DataFrame, candidates: Column, decimals: int | None = N
         F.concat("future", "history"),
         lambda months: F.map_from_arrays(months["month"], months["expiration_units"]),
     )
-    ranked = rank_candidates(candidates, decimals)
+    ranked = rank_candidates(candidates, decimals, tolerance)
     return series.withColumn(
         "candidates",
         let(by_month, lambda units: F.transform(ranked, lambda entry: with_volumes(entry, units))),

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType
 
 from panelcast.functions.months import month_start
 from panelcast.operators.forecast.requests import ForecastRequest
@@ -45,6 +48,59 @@ def in_scope() -> Column:
     return reduce(operator.and_, flags, is_evaluated() & F.col("renewal_month").isNotNull())
 
 
+@dataclass(frozen=True)
+class Measures:
+    """What a source's rate is made of, as SQL expressions over its columns.
+
+    A month's rate is the sum of `numerator` over the sum of `denominator`, of the rows that are in
+    `scope` and whose date `month` lies in it. Denominators are known in advance, and forecast rates
+    are applied to them.
+    """
+
+    month: str
+    numerator: str
+    denominator: str
+    scope: str = "true"
+
+    def units(self, source: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+        """The rows that count, as the keys, `renewal_month` and `UNITS` of type bigint or double.
+
+        Raises a ValueError if the source does not fit the description.
+        """
+        if self == RENEWALS:
+            check_source(source, keys)
+        if not keys or {key.lower() for key in keys} & {"renewal_month", *UNITS}:
+            raise ValueError(f"need key columns, none named renewal_month or any of {UNITS}")
+        try:
+            counted = require_columns(source, keys, "the source").where(self.scope)
+            rows = counted.select(
+                *keys,
+                F.expr(self.month).cast("date").alias("renewal_month"),
+                F.expr(self.denominator).alias("expiration_units"),
+                F.expr(self.numerator).alias("renewal_units"),
+            )
+        except AnalysisException as error:
+            reason = error.getMessage().splitlines()[0]
+            raise ValueError(f"the source does not fit its description: {reason}") from None
+        types = {name: rows.schema[name].dataType for name in UNITS}
+        if not all(isinstance(data_type, NumericType) for data_type in types.values()):
+            raise ValueError("the numerator and the denominator must be numbers")
+        widened = {
+            name: F.col(name).cast("bigint" if isinstance(data_type, IntegralType) else "double")
+            for name, data_type in types.items()
+        }
+        return rows.where(F.isnotnull("renewal_month")).withColumns(widened)
+
+
+RENEWALS = Measures(
+    month="renewal_month",
+    numerator="renewal_units",
+    denominator="expiration_units",
+    scope=f"customer_type <> '{EXCLUDED_CUSTOMER_TYPE}'"
+    + "".join(f" AND {flag} = {value}" for flag, value in REQUIRED_FLAGS.items()),
+)
+
+
 def before_month(number: int) -> Column:
     """Whether `renewal_month` precedes a numbered month, in a form that reaches the file scan."""
     return F.col("renewal_month") < month_start(number)

@@ -7,17 +7,18 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelcast.functions.months import month_number_of
+from panelcast.functions.months import month_number, month_number_of
 
 MAX_HORIZON = 120
 MAX_VALID_MONTHS = 6
-MAX_REQUESTS = 100_000
+DATE_FORM = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def parse_cutoff(cutoff: date | str | None) -> date:
     """A month's first day, given as a date or as yyyy-MM-dd text."""
-    if isinstance(cutoff, str) and re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", cutoff):
+    if isinstance(cutoff, str) and re.fullmatch(DATE_FORM, cutoff):
         try:
             cutoff = date.fromisoformat(cutoff)
         except ValueError as error:
@@ -70,15 +71,27 @@ class ForecastRequest:
         return self.cutoff_month + self.horizon
 
 
+def valid_horizons(cases: DataFrame) -> DataFrame:
+    """`budget_case`, `cutoff_month` and `end_month` of the rows that make a `ForecastRequest`."""
+    text = F.col("cutoff").cast("string")
+    cutoff = F.when(text.rlike(rf"\A(?!0000){DATE_FORM}\z"), text.try_cast("date"))
+    return cases.where(
+        (F.dayofmonth(cutoff) == 1)
+        & F.col("horizon").between(1, MAX_HORIZON)
+        & F.col("valid_months").between(1, MAX_VALID_MONTHS)
+    ).select(
+        "budget_case",
+        month_number(cutoff).alias("cutoff_month"),
+        (month_number(cutoff) + F.col("horizon")).alias("end_month"),
+    )
+
+
 def read_requests(cases: DataFrame) -> tuple[list[ForecastRequest], dict[int, str]]:
     """Split a table of budget cases into valid requests and the reasons for refusing the others.
 
-    The table is configuration, a row per planning scenario. One of implausible size is refused.
+    The table is configuration: each row is a run that the calling process has to start.
     """
-    columns = cases.select("cutoff", "horizon", "valid_months", "budget_case")
-    listed = columns.take(MAX_REQUESTS + 1)
-    if len(listed) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} budget cases are requested at once")
+    listed = cases.select("cutoff", "horizon", "valid_months", "budget_case").collect()
     requests, rejections = [], {}
     for case in sorted(listed, key=lambda case: case.budget_case):
         try:

@@ -14,7 +14,7 @@ from panelcast.functions.labels import fails, first_label
 from panelcast.functions.months import month_number
 from panelcast.functions.numbers import finite_or_null
 from panelcast.operators.balance import join_lookup
-from panelcast.operators.forecast.contest import hold_contest, is_covered, rank_candidates
+from panelcast.operators.forecast.contest import champion, hold_contest, rank_candidates
 from panelcast.operators.forecast.panel import series_key
 
 # The models that may report, and how each tags a forecast month.
@@ -118,14 +118,13 @@ def returned_ranking(returns: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def returned_contest(series: DataFrame, tagged: DataFrame, register: DataFrame) -> DataFrame:
-    """The contest of the outside models over the prepared series that have a full key.
+def registered_returns(tagged: DataFrame, register: DataFrame) -> DataFrame:
+    """The register with each series' latest returns as the array `returned`; null without any.
 
-    `series_id` is the series' `series_ref`, null if it is not registered. `candidates` is null if
-    nothing came back for it. Each candidate also counts its forecasts, of any day, in
-    `n_forecasts`; only those for a month's first day can become volumes.
+    Each model's entry also tells whether it `reported` an error, and counts its forecasts of any
+    day in `n_forecasts`. Only those for a month's first day are among its `forecasts`.
     """
-    day = F.col("renewal_month")
+    day, is_error = F.col("renewal_month"), F.col("row_kind") == "rmse"
     forecast = F.struct(month_number(day).alias("month"), F.col("retval").alias("forecast"))
 
     def candidate(name: str) -> Column:
@@ -133,9 +132,10 @@ def returned_contest(series: DataFrame, tagged: DataFrame, register: DataFrame)
         forecasts = F.collect_list(F.when(own & (F.dayofmonth(day) == 1), forecast))
         return F.struct(
             F.lit(name).alias("model_name"),
-            F.max(F.when(own & (F.col("row_kind") == "rmse"), F.col("retval"))).alias("rmse"),
+            F.max(F.when(own & is_error, F.col("retval"))).alias("rmse"),
             F.sort_array(forecasts).alias("forecasts"),
             F.count(F.when(own, day)).alias("n_forecasts"),
+            F.bool_or(own & is_error).alias("reported"),
         )
 
     returned = (
@@ -143,18 +143,32 @@ def returned_contest(series: DataFrame, tagged: DataFrame, register: DataFrame)
         .groupBy("series_ref")
         .agg(F.array([candidate(name) for name in OUTSIDE_MODELS]).alias("returned"))
     )
+    return register.join(returned, "series_ref", "left")
+
+
+def registered_ranking(registered: DataFrame) -> DataFrame:
+    """`returned_ranking` from `registered_returns`, which spares another scan of the returns."""
+    reported = F.filter("returned", lambda candidate: candidate["reported"])
+    ranked = registered.select("series_ref", F.inline(rank_candidates(reported)))
+    return ranked.select("series_ref", "model_name", "rmse", "model_rnk")
+
+
+def returned_contest(series: DataFrame, registered: DataFrame) -> DataFrame:
+    """The contest of `registered_returns` over the prepared series that have a full key.
+
+    `series_id` is the series' `series_ref`, null if it is not registered. `candidates` is null if
+    nothing came back for it.
+    """
     keys = series.schema["series_key"].dataType.names
-    registered = (
-        register.dropna(subset=keys)
-        .join(returned, "series_ref", "left")
-        .select(series_key(keys), F.col("series_ref").alias("series_id"), "returned")
+    registered = registered.dropna(subset=keys).select(
+        series_key(keys), F.col("series_ref").alias("series_id"), "returned"
     )
     entries = series.where("has_full_key").drop("series_id").join(registered, "series_key", "left")
     return hold_contest(entries, F.col("returned")).drop("returned")
 
 
 def one_entry_per_series(contest: DataFrame) -> DataFrame:
-    """Should a key be registered twice, keep one entry: a covered one, then the lowest number."""
-    preference = Window.partitionBy("series_key").orderBy(is_covered().desc(), "series_id")
+    """Should a key be registered twice, keep one entry: one with a champion, then the lowest."""
+    preference = Window.partitionBy("series_key").orderBy(champion().isNull(), "series_id")
     entries = contest.withColumn("entry_no", F.row_number().over(preference))
     return entries.where(F.col("entry_no") == 1).drop("entry_no")

@@ -125,9 +125,10 @@ def _one_row_per_series(units: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     month_of_year = F.month("renewal_month") - 1
     years = (
-        units.withColumn("month_of_year", month_of_year)
+        units.select(series_key(keys), "renewal_month", *UNITS)
+        .withColumn("month_of_year", month_of_year)
         .withColumn("january", month_number(F.col("renewal_month")) - month_of_year)
-        .groupBy(series_key(keys), "january")
+        .groupBy("series_key", "january")
         .agg(F.array([F.expr(entry(month)) for month in range(12)]).alias("months"))
     )
     months = F.sort_array(F.array_compact(F.flatten(F.collect_list("months"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,20 +15,24 @@ from pyspark.sql import functions as F
 from panelcast import __version__
 from panelcast.operators.forecast import contest as contests
 from panelcast.operators.forecast import returns as outside
-from panelcast.operators.forecast.calendar import series_calendar
+from panelcast.operators.forecast.calendar import case_calendars, origin_period, series_calendar
 from panelcast.operators.forecast.fitting import (
     Forecaster,
     fit_contest,
     fit_forecasters,
     forecast_rows,
 )
-from panelcast.operators.forecast.panel import check_source
+from panelcast.operators.forecast.panel import RENEWALS, Measures
 from panelcast.operators.forecast.requests import ForecastRequest, check_lengths, read_requests
+from panelcast.operators.forecast.scripts import Script, run_script, script_contest
 from panelcast.operators.forecast.series import (
     dense_history,
     is_long_enough,
+    panel_rows,
     prepare_series,
     rate_history,
+    series_from_units,
+    series_numbers,
     with_origin,
 )
 from panelcast.operators.methods import CONTESTANTS
@@ -41,6 +46,7 @@ log = logging.getLogger(__name__)
 
 # How many budget cases share one pass over the source.
 CASES_PER_PASS = 16
+SCRIPT_NAME = re.compile("[a-z0-9_-]+")
 
 
 @dataclass(frozen=True)
@@ -98,27 +104,80 @@ def run_forecast(
     run_time: datetime | None = None,
     forecasters: Sequence[Forecaster] = CONTESTANTS,
     report: Reporter = log_stage,
+    measures: Measures = RENEWALS,
 ) -> RunReport:
     """Fit the forecasters to every series, keep the best, and publish the requested cases.
 
+    The target's keys and `measures` describe the source; see `PublishedForecasts.for_source`.
     Every stage is stored under `work_dir`. After a stop, call it again with the same arguments:
     if `source` is the path of a Parquet table that has not changed, finished stages are reused.
     Forecasters are told apart by name, so rename one whose logic has changed.
     """
     spark = target.spark
     requests = [requests] if isinstance(requests, ForecastRequest) else list(requests)
-    facts, identity = check_source(open_source(spark, source), target.keys), None
+    units, identity = _units(source, target, measures), None
     if is_path(source):
-        names = [forecaster.name for forecaster in forecasters]
-        identity = repr((__version__, files_version(spark, source), target.keys, requests, names))
+        settings = target.keys, measures, requests, [forecaster.name for forecaster in forecasters]
+        identity = repr((__version__, files_version(spark, source), settings))
 
     def fit() -> DataFrame:
-        return fit_contest(prepare_series(facts, requests, target.keys), forecasters)
+        return fit_contest(series_from_units(units, requests, target.keys), forecasters)
 
     stages = Stages(spark, work_dir, identity, report)
     with scratch_scope(spark):
         contest = stages.keep("contest", fit)
+    return _publish_contest(contest, stages, target, requests, run_time)
+
+
+def run_scripts(
+    source: DataFrame | str,
+    target: PublishedForecasts,
+    request: ForecastRequest,
+    scripts: Sequence[Script],
+    work_dir: str,
+    run_time: datetime | None = None,
+    measures: Measures = RENEWALS,
+) -> RunReport:
+    """Like `run_forecast`, with stand-alone programs as the models. Ties go by their names.
+
+    What each printed is stored as `returns_<name>` under `work_dir`. If one fails or prints
+    nonsense, the run stops before anything is published.
+    """
+    names = [script.name.lower() for script in scripts]
+    if not names or len(set(names)) < len(names) or not all(map(SCRIPT_NAME.fullmatch, names)):
+        raise ValueError(f"scripts must be given, each under its own plain name: {names}")
+    units, stages = _units(source, target, measures), Stages(target.spark, work_dir)
+    with scratch_scope(target.spark):
+        series = series_from_units(units, [request], target.keys)
+        arguments = origin_period(series), request.horizon, request.valid_months
+        printed = stages.keep_all(
+            **{f"returns_{each.name}": run_script(series, each, arguments) for each in scripts}
+        )
+        entries = script_contest(series, scripts, list(printed.values()))
+        contest = stages.keep_all(contest=entries)["contest"]
+    return _publish_contest(contest, stages, target, [request], run_time)
+
+
+def _units(source: DataFrame | str, target: PublishedForecasts, measures: Measures) -> DataFrame:
+    units = measures.units(open_source(target.spark, source), target.keys)
+    unit_type = units.schema["expiration_units"].dataType
+    if unit_type != target.schema["expiries"].dataType:
+        raise ValueError(f"the target's unit type must be {unit_type.simpleString()}")
+    return units
+
+
+def _publish_contest(
+    contest: DataFrame,
+    stages: Stages,
+    target: PublishedForecasts,
+    requests: Sequence[ForecastRequest],
+    run_time: datetime | None,
+) -> RunReport:
+    """Store every stage that can be unfolded from a contest, and then publish its winners."""
     stored = stages.keep_all(
+        panel=panel_rows(contest),
+        calendar=case_calendars(contest),
+        series=series_numbers(contest),
         rate_history=rate_history(contest),
         dense_history=dense_history(contest),
         model_forecasts=contests.model_forecasts(contest),
@@ -137,6 +196,7 @@ def run_budget_cases(
     work_dir: str,
     run_time: datetime | None = None,
     forecasters: Sequence[Forecaster] = CONTESTANTS,
+    measures: Measures = RENEWALS,
 ) -> dict[int, str]:
     """Run every valid row of a table of budget cases; return why the others were rejected."""
     requests, rejections = read_requests(cases)
@@ -144,7 +204,7 @@ def run_budget_cases(
         log.warning("budget case %s is rejected: %s", case, reason)
     for together in batched(requests, CASES_PER_PASS):
         folder = f"{work_dir}/cases-{together[0].budget_case}-{together[-1].budget_case}"
-        run_forecast(source, target, together, folder, run_time, forecasters)
+        run_forecast(source, target, together, folder, run_time, forecasters, measures=measures)
     return rejections
 
 
@@ -165,11 +225,11 @@ def publish_returns(
     with scratch_scope(target.spark):
         series = prepare_series(facts, [request], target.keys, numbered=False)
         tagged = outside.read_tags(returns, series_calendar(series))
-        entries = outside.returned_contest(series, tagged, register)
+        registered = materialize(outside.registered_returns(tagged, register)).rows
         stored = stages.keep_all(
             rejected_returns=outside.rejected_returns(tagged, register),
-            model_scores=outside.returned_ranking(returns, register),
-            contest=outside.one_entry_per_series(entries),
+            model_scores=outside.registered_ranking(registered),
+            contest=outside.one_entry_per_series(outside.returned_contest(series, registered)),
         )
     volumes = contests.chosen_volumes(stored["contest"])
     stages.record("published", target.publish(volumes, [request.budget_case], run_time))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from panelcast.sources.merging import LatestRows, MergeTable
 from panelcast.sources.schemas import PARTITION_MODELS
 from panelcast.sources.tables import SlicedTable
 
+MODEL_KEY = ["model_version", "partition_id"]
+
 
 class ModelStore(MergeTable):
     """One model per partition and version. Writing a version leaves all others untouched."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, PARTITION_MODELS, "model_version")
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark, target, PARTITION_MODELS, "model_version")
 
     def load(self, version: str) -> DataFrame:
         """The models of one version; no other version's files are opened."""
@@ -34,25 +37,39 @@ class ModelStore(MergeTable):
         def keep_others(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, "partition_id", "left_anti").unionByName(new)
 
-        self.merge(uuid.uuid4().hex, self._as_version(models, version), keep_others, [version])
+        new = _one_per_partition(self._as_version(models, version))
+        self.merge(uuid.uuid4().hex, new, keep_others, [version])
         return self.load(version)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add models, unless a partition would then have two of the same version."""
+        self.recover()
+        _one_per_partition(self.read().select(MODEL_KEY).union(self._typed(rows).select(MODEL_KEY)))
+        super().append(rows)
+
+    def replace(self, rows: DataFrame, slices: Collection[str]) -> int:
+        return super().replace(_one_per_partition(rows), slices)
+
     def _as_version(self, models: DataFrame, version: str) -> DataFrame:
-        counts = models.groupBy("partition_id").count()
-        if fault := counts.where((F.col("count") > 1) | F.isnull("partition_id")).first():
-            raise ValueError(
-                f"version {version!r} cannot hold {fault['count']} models"
-                f" for partition {fault.partition_id!r}"
-            )
         return models.withColumn("model_version", F.lit(version)).select(self.schema.names)
 
 
+def _one_per_partition(models: DataFrame) -> DataFrame:
+    counts = models.groupBy(MODEL_KEY).count()
+    if fault := counts.where((F.col("count") > 1) | F.isnull("partition_id")).first():
+        raise ValueError(
+            f"version {fault.model_version!r} cannot hold {fault['count']} models"
+            f" for partition {fault.partition_id!r}"
+        )
+    return models
+
+
 class PredictionStore(SlicedTable):
     """The predictions of every scoring job, one slice per job id."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: ModelSpec, id_type: str = "bigint"):
+    def __init__(self, spark: SparkSession, target: str, spec: ModelSpec, id_type: str = "bigint"):
         columns = f"job_id string, {spec.id_column} {id_type}, {spec.label} int, json_report string"
-        super().__init__(spark, path, columns, "job_id")
+        super().__init__(spark, target, columns, "job_id")
 
 
 class CurrentPredictions(LatestRows):

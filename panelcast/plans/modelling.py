@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.balance import join_lookup
+from panelcast.operators.custom import GroupLogic
 from panelcast.operators.models import metrics
 from panelcast.operators.models.artefacts import parse_artefact
+from panelcast.operators.models.custom_models import Trainer, apply_artefacts, train_custom
 from panelcast.operators.models.inspection import metadata_report, of_version, score_versions
 from panelcast.operators.models.predictions import predict
 from panelcast.operators.models.scoring import Scorer, predicted_class
@@ -138,6 +140,35 @@ def score(
     return predictions.read([job_id])
 
 
+def train_own(
+    dataset: Dataset, store: ModelStore, version: str, partition_by: str, trainer: Trainer
+) -> DataFrame:
+    """Like `train`, for a caller's own kind of model. `partition_by` is a column or expression."""
+    rows = dataset.load(store.spark, trainer.reads)
+    with scratch_scope(store.spark):
+        trained = train_custom(ModelSpec(partition_by).partitioned(rows), trainer)
+        return store.save(materialize(trained).rows, version)
+
+
+def apply_own(
+    dataset: Dataset,
+    store: ModelStore,
+    version: str,
+    partition_by: str,
+    logic: GroupLogic,
+    schema: str,
+    reads: Sequence[str] = (),
+    row_by_row: bool = False,
+) -> DataFrame:
+    """Score or evaluate with a stored version of a caller's own models; see `apply_artefacts`.
+
+    The logic sees `partition_id` and the columns that it `reads`, by default all.
+    """
+    rows = ModelSpec(partition_by).partitioned(dataset.load(store.spark, reads))
+    shown = rows.select(*dict.fromkeys(["partition_id", *reads])) if reads else rows
+    return apply_artefacts(shown, store.load(version), logic, schema, row_by_row)
+
+
 def try_out(
     dataset: Dataset,
     store: ModelStore,
@@ -155,7 +186,7 @@ def try_out(
     rows = replace_table(labelled, f"{report_dir}/partitioned_dataset").rows
     scorer = Scorer(store.save(train_models(rows, spec, [settings]), version), spec.features)
     shown = [spec.id_column, "partition_id", spec.label]
-    scored = materialize(scorer.add_margin(rows).select(*shown, "margin")).rows
+    scored = materialize(scorer.add_margin(rows, shown)).rows
     errors = metrics.measure_errors(scored, ["partition_id"], spec.label)
     stored = replace_table(errors, f"{report_dir}/partition_metrics").rows
     return join_lookup(scored, stored, ["partition_id"], "left").select(

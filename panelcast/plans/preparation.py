@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from panelcast.operators.forecast import series as prepared
 from panelcast.operators.forecast.calendar import series_calendar
 from panelcast.operators.forecast.contest import fallback_rows
-from panelcast.operators.forecast.panel import UNITS, check_source, in_scope, series_key
+from panelcast.operators.forecast.panel import RENEWALS, UNITS, Measures, series_key
 from panelcast.operators.forecast.requests import ForecastRequest
 from panelcast.sources.files import literal
-from panelcast.sources.merging import MergeTable
+from panelcast.sources.merging import DeliveryLog
 from panelcast.sources.schemas import MONTHLY_TOTALS, SERIES_KEY
 from panelcast.sources.tables import refuse_foreign_folder
 
@@ -26,10 +26,11 @@ def prepare_panel(
     horizon: int = 12,
     keys: Sequence[str] = SERIES_KEY,
     view: str = "renewal_panel",
+    measures: Measures = RENEWALS,
 ) -> DataFrame:
     """Roll raw units up to the monthly panel and keep it for the session under the name `view`."""
     request = ForecastRequest(cutoff, horizon)
-    series = prepared.prepare_series(facts, [request], keys, numbered=False)
+    series = prepared.series_from_units(measures.units(facts, keys), [request], keys, numbered=False)
     panel = prepared.panel_rows(series).drop("budget_case")
     panel.createOrReplaceTempView(view)
     return panel
@@ -87,38 +88,28 @@ def export_model_input(series: DataFrame, folder: str) -> DataFrame:
     return series.sparkSession.read.csv(literal(folder), rows.schema, header=True, mode="FAILFAST")
 
 
-class MonthlyTotals:
-    """Stored totals per series and month. A delivery rewrites only the years it touches."""
+class MonthlyTotals(DeliveryLog):
+    """Stored totals per series and month, with the first and last delivery that added to each."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, f"{MONTHLY_TOTALS}, renewal_year int", "renewal_year")
-
-    def read(self) -> DataFrame:
-        """The current totals, with the first and last delivery that added to each."""
-        return self._table.read().drop("renewal_year")
+        super().__init__(spark, path, MONTHLY_TOTALS, _add_totals)
 
     def absorb(self, delivery: int, facts: DataFrame) -> bool:
         """Add a numbered delivery of source rows. Returns False if it was absorbed before."""
-        counted = check_source(facts).where(in_scope()).select(*SERIES_KEY, "renewal_month", *UNITS)
-        changes = counted.withColumns(
+        changes = RENEWALS.units(facts).withColumns(
             {
                 "renewal_month": F.trunc("renewal_month", "month"),
                 "n_rows": F.lit(1),
                 "first_delivery": F.lit(delivery),
                 "last_delivery": F.lit(delivery),
-                "renewal_year": F.year("renewal_month"),
             }
         )
-        return self._table.merge(delivery, changes, _add_totals)
+        return self.add(delivery, changes)
 
 
-def _add_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(changes)
-        .groupBy(*SERIES_KEY, "renewal_month", "renewal_year")
-        .agg(
-            *[F.sum(name).alias(name) for name in (*UNITS, "n_rows")],
-            F.min("first_delivery").alias("first_delivery"),
-            F.max("last_delivery").alias("last_delivery"),
-        )
+def _add_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SERIES_KEY, "renewal_month").agg(
+        *[F.sum(name).alias(name) for name in (*UNITS, "n_rows")],
+        F.min("first_delivery").alias("first_delivery"),
+        F.max("last_delivery").alias("last_delivery"),
     )

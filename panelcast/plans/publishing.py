@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.forecast.panel import REQUIRED_FLAGS
+from panelcast.operators.forecast.panel import RENEWALS, REQUIRED_FLAGS, Measures
 from panelcast.sources.schemas import PUBLISHED_MEASURES, SERIES_KEY_COLUMNS
 from panelcast.sources.tables import SlicedTable
 
@@ -16,8 +16,24 @@ from panelcast.sources.tables import SlicedTable
 class PublishedForecasts(SlicedTable):
     """Forecast renewal units per budget case, series and month."""
 
-    def __init__(self, spark: SparkSession, path: str, key_columns: str = SERIES_KEY_COLUMNS):
-        super().__init__(spark, path, f"{key_columns}, {PUBLISHED_MEASURES}", "budget_case")
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        key_columns: str = SERIES_KEY_COLUMNS,
+        unit_type: str = "bigint",
+    ):
+        columns = f"{key_columns}, {PUBLISHED_MEASURES.format(unit_type=unit_type)}"
+        super().__init__(spark, target, columns, "budget_case")
+
+    @classmethod
+    def for_source(
+        cls, source: DataFrame, target: str, keys: Sequence[str], measures: Measures = RENEWALS
+    ) -> PublishedForecasts:
+        """The table whose key and unit columns have the types of a described source."""
+        units = measures.units(source, keys)
+        key_columns = units.select(*keys).schema.toNullable().toDDL()
+        return cls(source.sparkSession, target, key_columns, dict(units.dtypes)["expiration_units"])
 
     @property
     def keys(self) -> list[str]:
@@ -38,3 +54,14 @@ class PublishedForecasts(SlicedTable):
         stamps = {flag: F.lit(value) for flag, value in REQUIRED_FLAGS.items()}
         stamps["run_date"] = F.lit(run_time.isoformat()).cast("timestamp_ntz")
         return self.replace(volumes.withColumns(stamps), cases)
+
+    def retire(self, requested: DataFrame) -> list[int]:
+        """Empty every case that has rows but is no `budget_case` of `requested`, and return them.
+
+        The other cases' files are not touched. After a stop, call it again to retire the rest.
+        """
+        stored = self.read().select("budget_case").distinct()
+        unwanted = stored.join(requested, "budget_case", "left_anti")
+        retired = sorted(case for (case,) in unwanted.collect())
+        self.clear(retired)
+        return retired

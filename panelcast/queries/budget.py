@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.forecast import budget
 from panelcast.operators.forecast.panel import actual_totals
-from panelcast.operators.forecast.requests import read_requests
 from panelcast.queries.scenario import CURRENT_CASE, JULY_CASE, OCTOBER_CASE, renewal_facts
 from panelcast.sources.datasets import read_table
 
@@ -21,8 +20,8 @@ def _actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per case, the repeated, inconsistent and misfiled rows."""
-    requests, _ = read_requests(read_table(spark, data_dir, "budget_cases"))
-    return budget.audit_published(_published(spark, data_dir), requests)
+    cases = read_table(spark, data_dir, "budget_cases")
+    return budget.audit_published(_published(spark, data_dir), cases)
 
 
 def budget_case_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ LABELLED_ROWS = f"""
     FROM patient_features JOIN patient_diagnoses USING (patient_id)
     WHERE has_diabetes IN (0, 1)
 """
-IN_FOLDS = " AND fold_id BETWEEN :first_fold AND :last_fold"
 
 
 def configured_settings() -> Hyperparameters:
@@ -36,15 +35,20 @@ def configured_settings() -> Hyperparameters:
 def labelled(spark: SparkSession, data_dir: str, folds: range | None = None) -> Dataset:
     """Examinations paired with their patients' diagnoses; without `folds`, of any fold or none."""
     register_tables(spark, data_dir, "patient_features", "patient_diagnoses")
-    if folds is None:
-        return Dataset(LABELLED_ROWS)
-    return Dataset(LABELLED_ROWS + IN_FOLDS, {"first_fold": folds[0], "last_fold": folds[-1]})
+    return _in_folds(LABELLED_ROWS, folds)
 
 
-def examinations(spark: SparkSession, data_dir: str) -> Dataset:
-    """Every examination, labelled or not."""
+def examinations(spark: SparkSession, data_dir: str, folds: range | None = None) -> Dataset:
+    """Examinations, labelled or not; without `folds`, of any fold or none."""
     register_tables(spark, data_dir, "patient_features")
-    return Dataset("SELECT * FROM patient_features")
+    return _in_folds("SELECT * FROM patient_features", folds)
+
+
+def _in_folds(sql: str, folds: range | None) -> Dataset:
+    if folds is None:
+        return Dataset(sql)
+    chosen = f"SELECT * FROM ({sql}) WHERE fold_id BETWEEN :first_fold AND :last_fold"
+    return Dataset(chosen, {"first_fold": folds[0], "last_fold": folds[-1]})
 
 
 def stored_models(spark: SparkSession, data_dir: str) -> DataFrame:

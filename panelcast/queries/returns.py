@@ -38,7 +38,7 @@ def _returned_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def _contest(series: DataFrame, data_dir: str) -> DataFrame:
     returns, register = _returns_and_register(series.sparkSession, data_dir)
     tagged = outside.read_tags(returns, series_calendar(series))
-    return outside.returned_contest(series, tagged, register)
+    return outside.returned_contest(series, outside.registered_returns(tagged, register))
 
 
 def _tagged_and_register(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -46,7 +46,16 @@ VOLUME_STEPS = f"""
         FROM keyed JOIN panel USING ({KEY}, renewal_month)
         LEFT JOIN ranking USING (series_ref, model_name)
     ),
-    champions AS (SELECT * FROM volumes WHERE model_rnk = 1)"""
+    counting_refs AS (
+        SELECT * FROM series_register
+        QUALIFY row_number() OVER (
+            PARTITION BY {KEY}
+            ORDER BY series_ref NOT IN (SELECT series_ref FROM ranking WHERE model_rnk = 1), series_ref
+        ) = 1
+    ),
+    champions AS (
+        SELECT * FROM volumes SEMI JOIN counting_refs USING (series_ref) WHERE model_rnk = 1
+    )"""
 
 DECODED_RETURNS = f"WITH {VOLUME_STEPS} SELECT * FROM decoded"
 MODEL_VOLUMES = f"WITH {VOLUME_STEPS} SELECT * EXCLUDE (retval, model_rnk) FROM volumes"
@@ -82,7 +91,7 @@ PUBLISHED_CHAMPIONS = f"""
     SELECT {KEY}, renewal_month, series_ref AS series_id, 1 AS is_primary_product,
            0 AS is_free_revenue, model_name, renewal_rate, expiries, renewal,
            2024010::BIGINT AS budget_case, TIMESTAMP '2024-07-11 06:00:00' AS run_date
-    FROM chosen LEFT JOIN series_register USING ({KEY})
+    FROM chosen LEFT JOIN counting_refs USING ({KEY})
 """
 
 UNCOVERED_SERIES = f"""
@@ -102,7 +111,7 @@ UNCOVERED_SERIES = f"""
                 WHEN champion_rows = 0 THEN 'unscored'
                 WHEN champion_forecasts = 0 THEN 'no_forecast' ELSE 'no_exposure' END AS reason,
            coalesce(months, 0) AS fallback_rows
-    FROM uncovered LEFT JOIN series_register USING ({KEY}) LEFT JOIN returned USING (series_ref)
+    FROM uncovered LEFT JOIN counting_refs USING ({KEY}) LEFT JOIN returned USING (series_ref)
     LEFT JOIN (SELECT {KEY}, count(*) AS months FROM fallback GROUP BY ALL) USING ({KEY})
 """
 

@@ -1,18 +1,48 @@
-"""Whole forecast runs, each publishing into a copy of the published table."""
+"""Whole runs, each changing a copy of the published table or a new one."""
 
 from __future__ import annotations
 
+import uuid
 from contextlib import suppress
 from datetime import timedelta
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.forecast.panel import Measures
+from panelcast.operators.forecast.requests import ForecastRequest
+from panelcast.operators.forecast.scripts import Script
 from panelcast.operators.methods import THETA
-from panelcast.plans.forecasting import run_budget_cases, run_forecast
+from panelcast.operators.models.predictions import SCRATCH
+from panelcast.plans import modelling
+from panelcast.plans.forecasting import run_budget_cases, run_forecast, run_scripts
+from panelcast.plans.model_tables import ModelStore, PredictionStore
+from panelcast.plans.publishing import PublishedForecasts
+from panelcast.queries import cohorts
 from panelcast.queries.scenario import CURRENT_CASE, RUN_TIME, published_copy, renewal_facts
 from panelcast.sources.datasets import read_table, table_path
-from panelcast.sources.scratch import scratch_folder
+from panelcast.sources.scratch import materialize, scratch_folder
+
+# The share of the shipped value that comes back.
+RETURNED_VALUE = Measures(
+    month="l_shipdate",
+    numerator="CASE WHEN l_returnflag = 'R' THEN l_extendedprice ELSE 0 END",
+    denominator="l_extendedprice",
+    scope="l_linestatus = 'F' AND l_extendedprice > 0 AND l_extendedprice < double('inf')",
+)
+
+SLICE_TOTALS = """
+    SELECT 'forecasts' AS target, string(budget_case) AS slice_id, count(*) AS n_rows,
+           sum(renewal) AS total
+    FROM IDENTIFIER(:forecasts) GROUP BY budget_case
+    UNION ALL
+    SELECT 'models', model_version, count(*), sum(num_rows)
+    FROM IDENTIFIER(:models) GROUP BY model_version
+    UNION ALL
+    SELECT 'predictions', job_id, count(*), sum(has_diabetes)
+    FROM IDENTIFIER(:predictions) GROUP BY job_id
+"""
 
 
 class _PlannedStop(Exception):
@@ -76,3 +106,76 @@ def budget_cases_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(contents, "budget_case", "left")
         .fillna(0, ["n_rows", "n_series"])
     )
+
+
+def budget_case_retire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear the cases that are no longer requested, and show what is left of every case."""
+    target = published_copy(spark, data_dir)
+    sizes = target.read().groupBy("budget_case").agg(F.count("*").alias("rows_before"))
+    before = materialize(sizes).rows
+    retired = target.retire(read_table(spark, data_dir, "budget_cases"))
+    after = (
+        target.read()
+        .groupBy("budget_case")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct(F.struct(*target.keys)).alias("n_series"),
+            *_volume_totals(),
+        )
+    )
+    outcome = F.when(F.col("budget_case").isin(retired), "retired").otherwise("kept")
+    return (
+        before.select("budget_case", outcome.alias("outcome"), "rows_before")
+        .join(after, "budget_case", "left")
+        .fillna(0, ["n_rows", "n_series"])
+    )
+
+
+def custom_source_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same run on another source: the value that each supplier can expect to get back."""
+    source, folder = read_table(spark, data_dir, "lineitem"), scratch_folder(spark)
+    target = PublishedForecasts.for_source(source, f"{folder}/table", ["l_suppkey"], RETURNED_VALUE)
+    request, work_dir = ForecastRequest("2000-07-01"), f"{folder}/stages"
+    run_forecast(source, target, request, work_dir, RUN_TIME, [THETA], measures=RETURNED_VALUE)
+    return target.read([request.budget_case]).select(
+        "l_suppkey",
+        F.col("renewal_month").alias("ship_month"),
+        "model_name",
+        F.col("renewal_rate").alias("return_rate"),
+        F.col("expiries").alias("shipped_value"),
+        F.col("renewal").alias("returned_value"),
+        "budget_case",
+    )
+
+
+def forecaster_scripts_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current case as published after a contest of three stand-alone programs."""
+    program, folder = files(__package__) / "baseline_script.py", scratch_folder(spark)
+    scripts = [Script.from_python(rule, program, rule) for rule in ("drift", "last", "mean")]
+    target, facts = PublishedForecasts(spark, f"{folder}/table"), renewal_facts(spark, data_dir)
+    run_scripts(facts, target, CURRENT_CASE, scripts, f"{folder}/stages", RUN_TIME)
+    return target.read([CURRENT_CASE.budget_case]).select(
+        *target.keys, "renewal_month", "model_name", "renewal_rate", "expiries", "renewal"
+    )
+
+
+def named_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL finds in three catalog tables after a forecast, a training and a scoring job."""
+    database = f"panelcast_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=scratch_folder(spark))
+    names = {table: f"{database}.{table}" for table in ("forecasts", "models", "predictions")}
+    spec = cohorts.BY_PARITY
+    forecasts = PublishedForecasts(spark, f"table:{names['forecasts']}")
+    models = ModelStore(spark, f"table:{names['models']}")
+    predictions = PredictionStore(spark, f"table:{names['predictions']}", spec)
+    forecasts.take_over(read_table(spark, data_dir, "budget_forecasts"))
+    models.append(cohorts.stored_models(spark, data_dir))
+    predictions.append(read_table(spark, data_dir, "patient_predictions"))
+
+    facts = renewal_facts(spark, data_dir)
+    run_forecast(facts, forecasts, CURRENT_CASE, scratch_folder(spark), RUN_TIME, [THETA])
+    training = cohorts.labelled(spark, data_dir, cohorts.TRAINING_FOLDS)
+    modelling.train(training, models, SCRATCH, spec, cohorts.configured_settings())
+    examinations = cohorts.examinations(spark, data_dir)
+    modelling.score(examinations, models.load("v2"), "v2", spec, predictions, SCRATCH)
+    return spark.sql(SLICE_TOTALS, args=names)

@@ -1,7 +1,9 @@
-"""The results of `runs` in DuckDB's SQL, for the runs whose only model is Theta."""
+"""The results of `runs` in DuckDB's SQL, for the runs whose models SQL can state."""
 
-from panelcast.queries.forecasts_sql import THETA_STEPS
+from panelcast.queries.datasets_sql import LABELLED_ROWS
+from panelcast.queries.forecasts_sql import BASELINE_FORECASTS, THETA_STEPS
 from panelcast.queries.preparation_sql import KEY, stages, valid
+from panelcast.queries.scoring_sql import JOB_PREDICTIONS
 
 
 def theta_run(cutoff: str = "2024-04-01", horizon: int = 12) -> str:
@@ -27,3 +29,75 @@ RESTARTED_TABLE = f"""
     )
     GROUP BY budget_case, renewal_month
 """
+
+RETIRED_CASES = f"""
+    SELECT budget_case, if(kept, 'kept', 'retired') AS outcome, count(*) AS rows_before,
+           count(*) FILTER (kept) AS n_rows, count(DISTINCT ({KEY})) FILTER (kept) AS n_series,
+           (sum(expiries) FILTER (kept))::BIGINT AS total_expiries,
+           sum(renewal) FILTER (kept) AS total_renewal
+    FROM (SELECT *, budget_case IN (SELECT budget_case FROM budget_cases) AS kept
+          FROM budget_forecasts)
+    GROUP BY budget_case, kept
+"""
+
+RETURNED_VALUE_FORECAST = f"""
+    WITH totals AS (
+        SELECT l_suppkey AS series_id, date_trunc('month', l_shipdate)::DATE AS ship_month,
+               date_diff('month', DATE '2000-07-01', l_shipdate) AS t,
+               sum(l_extendedprice) AS shipped_value,
+               sum(if(l_returnflag = 'R', l_extendedprice, 0)) AS returned
+        FROM lineitem
+        WHERE l_linestatus = 'F' AND isfinite(l_extendedprice) AND l_extendedprice > 0
+        GROUP BY ALL
+    ),
+    calendar AS (
+        SELECT max(t) + 1 AS origin, unnest(generate_series(min(t), max(t) + 12)) AS t
+        FROM totals WHERE totals.t < 0
+    ),
+    dense AS (
+        SELECT series_id, t, origin, coalesce(returned / shipped_value, 0) AS renewal_rate,
+               origin - first_t AS dense_months
+        FROM (SELECT series_id, min(t) AS first_t FROM totals GROUP BY ALL)
+        JOIN calendar ON t >= first_t AND t < origin LEFT JOIN totals USING (series_id, t)
+    ),
+    {THETA_STEPS},
+    means AS (SELECT series_id, avg(renewal_rate) AS mean FROM dense WHERE t >= origin - 6 GROUP BY 1)
+    SELECT series_id AS l_suppkey, ship_month, if(forecast IS NULL, 'Fallback', 'Theta') AS model_name,
+           {valid("coalesce(forecast, mean)")} AS return_rate, shipped_value,
+           return_rate * shipped_value AS returned_value, 2000070::BIGINT AS budget_case
+    FROM totals JOIN means USING (series_id) JOIN calendar USING (t)
+    LEFT JOIN (SELECT * FROM predicted WHERE held_out = 0) USING (series_id, t)
+    WHERE t >= origin
+"""
+
+BASELINE_CHAMPIONS = f"""
+    WITH tied AS (
+        SELECT * FROM ({BASELINE_FORECASTS})
+        QUALIFY rmse <= min(rmse) OVER (PARTITION BY series_id) + 1e-12
+    ),
+    winners AS (SELECT * FROM tied QUALIFY model_name = min(model_name) OVER (PARTITION BY series_id)),
+    {stages()}
+    SELECT {KEY}, renewal_month, coalesce(model_name, 'Fallback') AS model_name,
+           rate AS renewal_rate, expiries, rate * expiries AS renewal
+    FROM (
+        SELECT *, if(forecast IS NULL, renewal_rate, {valid("forecast")}) AS rate
+        FROM fallback JOIN series USING ({KEY}) LEFT JOIN winners USING (series_id, renewal_month)
+    )
+"""
+
+SLICE_TOTALS = f"""
+    SELECT target, slice_id, count(*) AS n_rows, sum(amount) AS total
+    FROM (
+        SELECT 'forecasts' AS target, budget_case::VARCHAR AS slice_id, renewal AS amount
+        FROM budget_forecasts WHERE budget_case <> 2024040
+        UNION ALL SELECT 'forecasts', '2024040', renewal FROM ({theta_run()})
+        UNION ALL SELECT 'models', model_version, num_rows
+        FROM partition_models WHERE model_version <> 'cli'
+        UNION ALL SELECT 'models', 'cli', count(*)
+        FROM ({LABELLED_ROWS} AND fold_id BETWEEN 1 AND 4) GROUP BY parity
+        UNION ALL SELECT 'predictions', job_id, has_diabetes
+        FROM patient_predictions WHERE job_id <> 'cli'
+        UNION ALL SELECT 'predictions', 'cli', has_diabetes FROM ({JOB_PREDICTIONS})
+    )
+    GROUP BY target, slice_id
+"""

@@ -35,9 +35,9 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_glob(spark, folder, pattern))
 
 
-def names_after(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """What follows `prefix` in the names of a folder's entries that start with it."""
-    entries = _glob(spark, folder, f"{prefix}*")
+def names_after(spark: SparkSession, folder: str, prefix: str, within: str = ".") -> list[str]:
+    """What follows `prefix` in the names that start with it, in a folder or subfolders `within`."""
+    entries = _glob(spark, folder, f"{within}/{prefix}*")
     return sorted(entry.getPath().getName().removeprefix(prefix) for entry in entries)
 
 

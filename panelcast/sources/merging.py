@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Sequence
-from typing import Any
+from itertools import count
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.sources import files
-from panelcast.sources.tables import SlicedTable, read_back, replace_table
+from panelcast.sources.tables import SlicedTable, read_back, refuse_foreign_folder, replace_table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -18,6 +20,15 @@ DELIVERY_NAME = re.compile(r"[A-Za-z0-9_.-]{1,128}")
 READY = "_READY-"
 
 
+def _check_name(delivery: str | int) -> None:
+    if not DELIVERY_NAME.fullmatch(str(delivery)):
+        raise ValueError(f"delivery name {delivery!r} must match {DELIVERY_NAME.pattern}")
+
+
+def _receipt(table_path: str, delivery: str | int) -> str:
+    return f"{table_path}/_merged/delivery-{delivery}"
+
+
 class MergeTable(SlicedTable):
     """A sliced table whose new content is computed from its old content.
 
@@ -38,8 +49,7 @@ class MergeTable(SlicedTable):
         A caller who knows those `slices` saves a pass over the changes.
         Returns False, and changes nothing, if a delivery of this name was merged before.
         """
-        if not DELIVERY_NAME.fullmatch(str(delivery)):
-            raise ValueError(f"delivery name {delivery!r} must match {DELIVERY_NAME.pattern}")
+        _check_name(delivery)
         self.recover()
         if self.has_merged(delivery):
             return False
@@ -52,7 +62,7 @@ class MergeTable(SlicedTable):
 
     def has_merged(self, delivery: str | int) -> bool:
         """Whether a delivery of this name is in the table."""
-        return files.exists(self.spark, self._receipt_path(delivery))
+        return files.exists(self.spark, _receipt(self.path, delivery))
 
     def recover(self) -> None:
         """Finish a merge that was stopped after its result was complete."""
@@ -77,18 +87,105 @@ class MergeTable(SlicedTable):
     def _pending_path(self) -> str:
         return f"{self.path}/_pending/rows"
 
-    def _receipt_path(self, delivery: str | int) -> str:
-        return f"{self.path}/_merged/delivery-{delivery}"
-
     def _slices_of(self, rows: DataFrame) -> list[Any]:
         return [value for (value,) in rows.select(self.slice_by).distinct().collect()]
 
     def _swap_in(self, delivery: str | int, pending: DataFrame, slices: Collection[Any]) -> None:
         super().replace(pending, slices)
-        files.touch(self.spark, self._receipt_path(delivery))
+        files.touch(self.spark, _receipt(self.path, delivery))
+
+
+class Segment(NamedTuple):
+    """The deliveries numbered `first` to `last` in order of arrival, reduced into one folder."""
+
+    first: int
+    last: int
+    rows: int
+    folder: int
+    last_delivery: str
+
+
+class DeliveryLog:
+    """A table that takes a delivery at the cost of the delivery, however large it has grown.
+
+    `reduce` condenses rows to one per key, and must give the same whether or not parts of its
+    input were reduced before. Each delivery is reduced and written once, as a segment. Reading
+    reduces the segments together. Whenever the newest segments have grown as large as the one
+    before them they are merged with it, so the number of segments, and the times that a row is
+    rewritten, grow only with the logarithm of the table's size.
 
+    A segment counts once its marker file exists, so a stop at any point loses or doubles nothing.
+    One writer at a time. Read the table through `read`, or `compact` it for other programs.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame]
+    ):
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+        self._reduce = reduce
+        self._folders = SlicedTable(spark, path, f"{schema}, segment int", "segment")
 
-class LatestRows:
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows_of(self._segments())
+
+    def add(self, delivery: str | int, rows: DataFrame) -> bool:
+        """Take a delivery. Returns False, and changes nothing, if that name was added before."""
+        _check_name(delivery)
+        segments = self._segments()
+        if segments:
+            files.touch(self.spark, _receipt(self.path, segments[-1].last_delivery))
+        if files.exists(self.spark, _receipt(self.path, delivery)):
+            return False
+        number = segments[-1].last + 1 if segments else 0
+        due = [self._write(self._reduced(rows), number, number, str(delivery))]
+        while segments and segments[-1].rows <= sum(segment.rows for segment in due):
+            due.insert(0, segments.pop())
+        self._merge(due)
+        return True
+
+    def compact(self) -> None:
+        """Merge all segments into one, after which the folder reads as a plain Parquet table."""
+        self._merge(self._segments())
+        folders = set(map(int, files.names_after(self.spark, self.path, "segment=")))
+        self._folders.clear(folders - {segment.folder for segment in self._segments()})
+
+    def _segments(self) -> list[Segment]:
+        """The segments that no merged one has superseded, oldest first."""
+        marked = []
+        for marker in files.names_after(self.spark, self.path, READY, within="segment=*"):
+            *numbers, delivery = marker.split("-", len(Segment._fields) - 1)
+            marked.append(Segment(*map(int, numbers), delivery))
+        current: list[Segment] = []
+        for segment in sorted(marked, key=lambda segment: (segment.first, -segment.last)):
+            if not current or segment.first > current[-1].last:
+                current.append(segment)
+        return current
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return self._reduce(rows).select([F.col(f.name).cast(f.dataType) for f in self.schema])
+
+    def _rows_of(self, segments: list[Segment]) -> DataFrame:
+        rows = self._folders.read([segment.folder for segment in segments]).drop("segment")
+        return self._reduced(rows) if len(segments) > 1 else rows
+
+    def _write(self, rows: DataFrame, first: int, last: int, delivery: str) -> Segment:
+        refuse_foreign_folder(self.spark, self.path, "segment=*")
+        taken = {segment.folder for segment in self._segments()}
+        folder = next(number for number in count() if number not in taken)
+        path = f"{self.path}/segment={folder}"
+        segment = Segment(first, last, replace_table(rows, path).count, folder, delivery)
+        files.touch(self.spark, f"{path}/{READY}{'-'.join(map(str, segment))}")
+        return segment
+
+    def _merge(self, segments: list[Segment]) -> None:
+        if len(segments) > 1:
+            newest = segments[-1]
+            self._write(self._rows_of(segments), segments[0].first, newest.last, newest.last_delivery)
+            self._folders.clear([segment.folder for segment in segments])
+
+
+class LatestRows(DeliveryLog):
     """A stored table with one row per key: of all those delivered, the greatest by `precedence`.
 
     The order of deliveries therefore makes no difference.
@@ -102,24 +199,13 @@ class LatestRows:
         keys: Sequence[str],
         precedence: Sequence[str],
     ):
-        # Any sizeable delivery touches keys all over the table, so slicing would save nothing.
-        self._table = MergeTable(spark, path, f"{schema}, slice int", "slice")
-        self._keys = list(keys)
-        others = [name for name in self._table.schema.names if name not in (*keys, *precedence)]
-        self._values = [*precedence, *others]
+        def latest(rows: DataFrame) -> DataFrame:
+            others = [name for name in self.schema.names if name not in (*keys, *precedence)]
+            greatest = F.max(F.struct(*precedence, *others)).alias("latest")
+            return rows.groupBy(*keys).agg(greatest).select(*keys, "latest.*")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._table.read().drop("slice")
+        super().__init__(spark, path, schema, latest)
 
     def upsert(self, delivery: str | int, rows: DataFrame) -> bool:
         """Update known keys and insert new ones. Returns False for a delivery merged before."""
-        return self._table.merge(delivery, rows.withColumn("slice", F.lit(0)), self._latest, [0])
-
-    def _latest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(changes)
-            .groupBy(self._keys)
-            .agg(F.max(F.struct(self._values)).alias("latest"))
-            .select(*self._keys, "latest.*")
-        )
+        return self.add(delivery, rows)

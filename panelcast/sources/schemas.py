@@ -51,7 +51,7 @@ FORECASTER_RETURNS = (
 )
 PUBLISHED_MEASURES = (
     "renewal_month date, series_id bigint, is_primary_product int, is_free_revenue int, "
-    "model_name string, renewal_rate double, expiries bigint, renewal double, "
+    "model_name string, renewal_rate double, expiries {unit_type}, renewal double, "
     "budget_case bigint, run_date timestamp_ntz"
 )
 SERIES_KEY_COLUMNS = _ddl(SERIES_KEY_TYPES)

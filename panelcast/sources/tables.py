@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcast.sources import files
+from panelcast.sources.catalog import CatalogEntry
+from panelcast.sources.datasets import CATALOG_PREFIX, is_path
 
 UNSAFE_IN_FOLDER_NAME = "[^A-Za-z0-9_-]"
 READABLE_LENGTH = 40
@@ -20,7 +23,7 @@ DIGEST_LENGTH = 24
 
 # Spark reads up to 4096 rows of a row group at once, which of these bulky values would be
 # gigabytes. A table that has such a column gets row groups of at most this many rows.
-ROW_GROUP_ROWS = {"model_artefact": 64, "row_block": 16}
+ROW_GROUP_ROWS = {"model_artefact": 64, "_model": 64, "row_block": 16}
 
 
 @dataclass(frozen=True)
@@ -92,33 +95,49 @@ class SlicedTable:
 
     Text values stay in the data files and name their folder through a digest. That keeps 'v2' and
     'V2' apart on any file system and lets empty or very long values survive the round trip.
+
+    `target` is a folder, or `table:NAME` for a table in the catalog, which the first write creates
+    and after each write shows the new rows to SQL.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, slice_by: str):
+    def __init__(self, spark: SparkSession, target: str, schema: StructType | str, slice_by: str):
         self.spark = spark
-        self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.slice_by = slice_by
         self._sliced_by_text = isinstance(self.schema[slice_by].dataType, StringType)
         self._folder_column = f"{slice_by}_folder" if self._sliced_by_text else slice_by
+        fields = [field for field in self.schema if field.name != self._folder_column]
+        folder_type = StringType() if self._sliced_by_text else self.schema[slice_by].dataType
+        self._stored_schema = StructType([*fields, StructField(self._folder_column, folder_type)])
+        self._target, self._entry = target, None
+        if not is_path(target):
+            name = target.removeprefix(CATALOG_PREFIX)
+            self._entry = CatalogEntry(spark, name, self._stored_schema)
+
+    @cached_property
+    def path(self) -> str:
+        """The table's folder. Asking for it creates a catalog table that is absent."""
+        return self._entry.location() if self._entry else self._target
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return (not self._entry or self._entry.exists()) and files.exists(self.spark, self.path)
 
     def read(self, slices: Collection[Any] | None = None) -> DataFrame:
         """The whole table, or only the given slices. What was never written is empty."""
         if slices is None:
-            paths = [self.path] if files.exists(self.spark, self.path) else []
+            paths = [self.path] if self.exists() else []
         else:
             paths = self._existing_folders(slices)
         if not paths:
             return self._no_rows()
-        fields = list(self.schema)
-        if self._sliced_by_text:
-            fields.append(StructField(self._folder_column, StringType()))
-        reader = self.spark.read.schema(StructType(fields)).option("basePath", self.path)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
         return reader.parquet(*map(files.literal, paths)).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their slices, creating the table if it is absent."""
         self._writer(rows, self._folder_of_row()).mode("append").parquet(self.path)
+        self._announce()
 
     def replace(self, rows: DataFrame, slices: Collection[Any]) -> int:
         """Make `rows` the whole content of `slices` and return how many there are.
@@ -147,6 +166,11 @@ class SlicedTable:
     def _empty(self, slices: Collection[Any]) -> None:
         for folder in self._existing_folders(slices):
             replace_table(self._no_rows().drop(self._folder_column), folder)
+        self._announce()
+
+    def _announce(self) -> None:
+        if self._entry and self.exists():
+            self._entry.refresh()
 
     def _no_rows(self) -> DataFrame:
         nulls = dict.fromkeys(self.schema.names, F.lit(None))
@@ -175,6 +199,8 @@ class SlicedTable:
         return F.concat(readable, F.lit("-"), F.sha2(value, 256).substr(1, DIGEST_LENGTH))
 
     def _existing_folders(self, slices: Collection[Any]) -> list[str]:
+        if not self.exists():
+            return []
         names = [f"{self._folder_column}={self._folder_name(value)}" for value in set(slices)]
         folders = [f"{self.path}/{name}" for name in sorted(names)]
         return [folder for folder in folders if files.exists(self.spark, folder)]

@@ -1,10 +1,12 @@
 """The commands, from their arguments to the tables they leave."""
 
 import shlex
+import sys
 
 import pytest
 
 from panelcast.cli import main
+from panelcast.queries import baseline_script
 from tests.builders import facts, series_facts, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -83,6 +85,19 @@ def test_following_totals_picks_up_where_it_stopped(spark, tmp_path):
     assert tuples(totals, "expiration_units", "n_rows") == [(200, 2)]
 
 
+def test_a_script_forecasts_a_described_rate_into_a_named_table(spark, tmp_path):
+    facts(spark, series_facts("a", [0.25] * 12, 1)).createOrReplaceTempView("units")
+    run(
+        f"forecast-scripts {FROM_CATALOG} --target table:lapses --work-dir {tmp_path}/work "
+        f"--numerator 'expiration_units - renewal_units' "
+        f"--script last '{sys.executable} {baseline_script.__file__} last'"
+    )
+    assert tuples(spark.table("lapses"), "model_name", "renewal") == [("last", 75)]
+    spark.sql("SELECT 1 AS budget_case").createOrReplaceTempView("cases")
+    run("retire-cases --target table:lapses --cases table:cases")
+    assert spark.table("lapses").count() == 0
+
+
 def test_a_refused_run_says_why_and_writes_nothing(spark, tmp_path, capsys):
     facts(spark, []).drop("renewal_units").createOrReplaceTempView("units")
     with pytest.raises(SystemExit, match="2"):

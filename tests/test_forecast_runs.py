@@ -1,6 +1,7 @@
 """Whole runs: choosing champions, publishing, restarting, and finishing outside forecasts."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelcast.operators.forecast.fitting import Forecaster
+from panelcast.operators.forecast.panel import Measures
 from panelcast.operators.forecast.requests import ForecastRequest
-from panelcast.operators.methods import BASELINES
+from panelcast.operators.methods import ARIMA, BASELINES
 from panelcast.plans.forecasting import publish_returns, run_budget_cases, run_forecast
 from panelcast.plans.publishing import PublishedForecasts
 from panelcast.queries import forecasts, runs
@@ -59,6 +61,7 @@ def test_ties_go_by_name_and_failed_fits_cannot_win(spark, target, work_dir):
     for stage in set(report.row_counts) - {"published"}:
         assert spark.read.parquet(f"{work_dir}/{stage}").count() == report.row_counts[stage]
     assert report.row_counts["dense_history"] == 19
+    assert (report.row_counts["panel"], report.row_counts["calendar"]) == (21, 22)
 
 
 def test_a_series_on_which_every_fit_fails_falls_back(spark, target, work_dir):
@@ -131,7 +134,7 @@ def test_each_case_has_its_own_settings_and_rejected_ones_stay(spark, target, wo
 
 
 def test_outside_champions_are_neither_topped_up_nor_replaced(spark, target, work_dir):
-    companies = {1: "partial", 2: "silent", 3: "twice", 4: "twice"}
+    companies = {1: "partial", 2: "silent", 3: "twice", 4: "twice", 5: "silent"}
     register = frame(
         spark,
         f"series_ref bigint, {SERIES_KEY_COLUMNS}",
@@ -150,6 +153,8 @@ def test_outside_champions_are_neither_topped_up_nor_replaced(spark, target, wor
         (1, "arima", "RMSE", 0.0),
         (1, "ARIMA", None, 0.0),
         (9, "ARIMA", "RMSE", 0.0),
+        (5, "Theta", "RMSE", 0.0),
+        (5, "Theta", "2024-04-01", 0.9),
     ]
     returns = frame(spark, FORECASTER_RETURNS, [(number, *row) for number, row in enumerate(sent)])
     names = ("partial", "silent", "twice", "unregistered")
@@ -173,6 +178,43 @@ def test_outside_champions_are_neither_topped_up_nor_replaced(spark, target, wor
     ]
 
 
+CLAIMS = Measures("booked_on", "paid - refunded", "insured", scope="state <> 'void'")
+CLAIM_COLUMNS = "branch int, booked_on date, paid double, refunded int, insured double, state string"
+
+
+def test_any_source_can_be_described(spark, tmp_path, work_dir):
+    rows = [(7, month(-back).replace(day=9), 1.125, 1, 0.25, "open") for back in range(12)]
+    rows += [(7, month(-1), 9.0, 0, 9.0, state) for state in ("void", None)]
+    source = frame(spark, CLAIM_COLUMNS, rows)
+    target = PublishedForecasts.for_source(source, str(tmp_path / "out"), ["branch"], CLAIMS)
+    run_forecast(source, target, APRIL, work_dir, NOON, [ARIMA], measures=CLAIMS)
+    assert tuples(target.read(), "branch", "renewal_month", "model_name", "expiries", "renewal") == [
+        (7, month(0), "ARIMA", 0.25, pytest.approx(0.125))
+    ]
+
+
+@pytest.mark.parametrize("part", ["month", "numerator", "denominator", "scope"])
+def test_a_description_that_names_an_absent_column_writes_nothing(spark, tmp_path, work_dir, part):
+    source = frame(spark, CLAIM_COLUMNS, [])
+    target = PublishedForecasts.for_source(source, str(tmp_path / "out"), ["branch"], CLAIMS)
+    with pytest.raises(ValueError, match="absent"):
+        run_forecast(source, target, APRIL, work_dir, measures=replace(CLAIMS, **{part: "absent"}))
+    assert not any(tmp_path.iterdir())
+
+
+def test_retiring_touches_only_cases_that_are_not_requested(spark, target, tmp_path):
+    rows = facts(spark, [fact("a", 0, 1, 1)]).withColumns(
+        dict.fromkeys(["series_id", "model_name", "renewal_rate", "expiries", "renewal"], F.lit(1))
+    )
+    target.publish(rows.withColumn("budget_case", F.explode(F.lit([1, 2, 2, 3]))), [1, 2, 3])
+    kept = sorted(tmp_path.glob("published/budget_case=2/part-*"))
+    requested = frame(spark, "budget_case bigint", [(2,), (9,)])
+    assert [target.retire(requested) for _ in range(2)] == [[1, 3], []]
+    assert tuples(target.read(), "budget_case") == [(2,), (2,)]
+    assert sorted(tmp_path.glob("published/budget_case=2/part-*")) == kept
+    assert target.retire(requested.limit(0)) == [2] and target.read().collect() == []
+
+
 def test_the_run_publishes_each_series_best_model(spark, untidy_dir):
     published = runs.renewal_forecast_run(spark, untidy_dir)
     assert_same_rows(

@@ -13,6 +13,8 @@ from panelcast.queries import (
     forecasts_sql,
     monitoring,
     monitoring_sql,
+    naive_bayes,
+    naive_bayes_sql,
     preparation,
     preparation_sql,
     returns,
@@ -29,6 +31,11 @@ from tests.comparison import assert_same_rows, run_sql
 
 EQUIVALENT_SQL = {
     runs.forecast_run_restart: runs_sql.RESTARTED_TABLE,
+    runs.budget_case_retire: runs_sql.RETIRED_CASES,
+    runs.custom_source_forecast: runs_sql.RETURNED_VALUE_FORECAST,
+    runs.forecaster_scripts_run: runs_sql.BASELINE_CHAMPIONS,
+    runs.named_table_publish: runs_sql.SLICE_TOTALS,
+    naive_bayes.custom_model_train_score: naive_bayes_sql.BAYES_PROBABILITIES,
     preparation.renewal_panel_prepare: preparation_sql.PANEL,
     preparation.month_calendar: preparation_sql.MONTH_CALENDAR,
     preparation.series_ids: preparation_sql.SERIES_IDS,
@@ -130,6 +137,7 @@ def test_query_equals_its_sql(spark, request, tables, query):
     [
         returns.forecaster_returns_rejected,
         custom_logic.partition_map,
+        naive_bayes.custom_model_train_score,
         datasets.partition_assign,
         datasets.partition_minmax_scale,
         scoring.micromodel_score,

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelcast.sources import files
-from panelcast.sources.merging import LatestRows, MergeTable
+from panelcast.sources.merging import DeliveryLog, LatestRows, MergeTable
 from panelcast.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from panelcast.sources.tables import SlicedTable, replace_table
 from tests.builders import frame, tuples
@@ -81,6 +81,74 @@ def test_a_stopped_merge_counts_once(spark, tmp_path, monkeypatch, stop_before,
     assert untouched and sorted(tmp_path.glob("name_folder=b-*/part-*")) == untouched
 
 
+def totals_log(spark, path):
+    def total(rows):
+        return rows.groupBy("name").agg(F.sum("amount").alias("amount"))
+
+    return DeliveryLog(spark, str(path), COLUMNS, total)
+
+
+def test_a_small_delivery_rewrites_nothing_that_is_larger(spark, tmp_path):
+    table = totals_log(spark, tmp_path)
+    table.add("bulk", frame(spark, COLUMNS, [(str(number), 1) for number in range(500)]))
+    bulk = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/part-*")}
+    for number in range(9):
+        table.add(f"late-{number}", frame(spark, COLUMNS, [(str(number), 10)]))
+        assert spark.read.parquet(str(tmp_path)).count() == 501 + number
+    assert bulk and all(file.stat().st_mtime_ns == written for file, written in bulk.items())
+    assert len(list(tmp_path.glob("*/_READY*"))) == 3
+    expected = sorted((str(number), 11 if number < 9 else 1) for number in range(500))
+    assert tuples(table.read()) == expected
+    table.compact()
+    assert tuples(spark.read.parquet(str(tmp_path)), "name", "amount") == expected
+
+
+@pytest.mark.parametrize("stop_at", ["_READY-1-1", "_READY-0-1", "clear"])
+@pytest.mark.parametrize("offered_next", [[2, 3], [3, 2]])
+def test_a_stopped_delivery_counts_once(spark, tmp_path, monkeypatch, stop_at, offered_next):
+    deliveries = {1: [("a", 1), ("b", 1)], 2: [("a", 10), ("c", 10)], 3: [("a", 100)]}
+    touch = files.touch
+
+    def offer(number):
+        totals_log(spark, tmp_path).add(number, frame(spark, COLUMNS, deliveries[number]))
+
+    def stop(*_):
+        raise InterruptedError
+
+    def touch_or_stop(spark, path):
+        (stop if stop_at in path.removeprefix(str(tmp_path)) else touch)(spark, path)
+
+    offer(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", touch_or_stop)
+        patch.setattr(SlicedTable, "clear", stop)
+        offer(2)
+    for number in [*offered_next, 1, 2, 3]:
+        offer(number)
+    assert tuples(totals_log(spark, tmp_path).read()) == [("a", 111), ("b", 1), ("c", 10)]
+
+
+@pytest.mark.parametrize("name", ["sliced", "default.`other_sliced`"])
+def test_a_named_table_is_created_and_shows_each_write_to_sql(spark, name):
+    table = SlicedTable(spark, f"table:{name}", COLUMNS, "name")
+    table.clear(["v2"])
+    assert table.read().collect() == [] and not spark.catalog.tableExists(name)
+    steps = [([("v2", 1), ("V2", 1), ("", 1)], ["v2", "V2", ""]), ([("v2", 2)], ["v2"]), ([], [""])]
+    expected = {}
+    for rows, slices in steps:
+        table.replace(frame(spark, COLUMNS, rows), slices)
+        expected = {key: value for key, value in expected.items() if key not in slices} | dict(rows)
+        assert tuples(spark.sql(f"SELECT name, amount FROM {name}")) == sorted(expected.items())
+
+
+def test_a_named_table_of_another_layout_is_left_alone(spark):
+    rows = frame(spark, COLUMNS, [("a", 1)])
+    rows.write.saveAsTable("flat")
+    with pytest.raises(FileExistsError, match="flat exists"):
+        SlicedTable(spark, "table:flat", COLUMNS, "amount").replace(rows.limit(0), [1])
+    assert tuples(spark.table("flat")) == [("a", 1)]
+
+
 def test_an_older_row_never_overwrites_a_newer_one(spark, tmp_path):
     table = LatestRows(spark, str(tmp_path), COLUMNS, ["name"], ["amount"])
     assert table.upsert("new", frame(spark, COLUMNS, [("a", 5), (None, 5)]))

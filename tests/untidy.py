@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,6 +24,7 @@ FAULTS = {
     "patient_diagnoses": (["has_diabetes"], True),
     "partition_models": (["num_rows", "partition_metadata"], False),
     "scoring_jobs": ([], False),
+    "lineitem": (["l_suppkey", "l_shipdate", "l_extendedprice", "l_returnflag"], True),
     "patient_predictions": (["has_diabetes", "json_report"], True),
 }
 
@@ -76,6 +77,13 @@ ODDITIES = {
         {"clinic": ""},
         {"clinic": "no readings", "pl_glc_conc": -3},
     ],
+    "lineitem": [
+        *[{"l_extendedprice": price, "l_linestatus": "F"} for price in (NAN, INFINITY, -5.0)],
+        *[
+            {"l_suppkey": -1, "l_shipdate": datetime(2000, month, 9), "l_linestatus": "F"}
+            for month in (5, 8)
+        ],
+    ],
     "patient_predictions": [{"job_id": ""}, {"job_id": "a/b=c*"}, {"has_diabetes": 7}],
 }
 
