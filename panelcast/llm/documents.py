@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.balance import join_lookup
 from panelcast.session import using_settings
 from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import Stored
@@ -55,6 +56,7 @@ def attach(
 ) -> DataFrame:
     """Join findings, whose column `document` is a `document_key`, to their documents.
 
+    The findings are stored and measured. If they fit a broadcast, the texts are not shuffled.
     With `drop_repeats`, only one of the rows with the same id and text takes part: the one whose
     other columns come first when written as JSON.
     """
@@ -69,5 +71,6 @@ def attach(
             .drop(rank)
         )
     replaced = [name for name in findings.columns if name != "document"]
-    joined = keyed.drop(*replaced).join(findings.withColumnRenamed("document", key), key, how)
-    return joined.drop(key)
+    lookup = findings.withColumnRenamed("document", key)
+    with using_settings(docs.sparkSession, STORE_SETTINGS):
+        return join_lookup(keyed.drop(*replaced), lookup, [key], how).drop(key)

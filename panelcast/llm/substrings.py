@@ -44,6 +44,10 @@ DOCUMENT = "document struct<doc_id: bigint, digest: bigint>"
 FACTORS = f"{DOCUMENT}, start int, end int, source_id bigint, source_start int"
 
 
+def _keyed(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(document_key().alias("document"), valid_text().alias("text"), *columns)
+
+
 def _spans_per_document(rows: DataFrame) -> DataFrame:
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     return rows.groupBy("document").agg(spans).withColumn("spans", merge_spans(F.col("spans")))
@@ -78,7 +82,7 @@ def _shared_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _blocks(texts: DataFrame, min_words: int, block_windows: int) -> DataFrame:
+def _blocks(docs: DataFrame, min_words: int, block_windows: int) -> DataFrame:
     """The shared stretches as numbered blocks, which overlap so that every window is in one."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,8 +102,8 @@ def _blocks(texts: DataFrame, min_words: int, block_windows: int) -> DataFrame:
                 }
             )
 
-    stretches = store(_shared_stretches(texts, min_words)).rows
-    blocks = texts.join(stretches, "document").mapInArrow(cut, f"{DOCUMENT}, start int, text string")
+    marked = attach(docs, _shared_stretches(_keyed(docs), min_words), "inner")
+    blocks = _keyed(marked, "spans").mapInArrow(cut, f"{DOCUMENT}, start int, text string")
     return store(blocks.withColumn("block", F.monotonically_increasing_id())).rows
 
 
@@ -166,10 +170,8 @@ def duplicate_factors(docs: DataFrame, min_words: int = 50, block_windows: int =
     """
     if min_words < 1 or block_windows < 1:
         raise ValueError("min_words and block_windows must be at least 1")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        document_key().alias("document"), valid_text().alias("text")
-    )
-    blocks = _blocks(texts, min_words, block_windows)
+    identified = docs.select("doc_id", "text").dropna(subset="doc_id")
+    blocks = _blocks(identified, min_words, block_windows)
     sources = blocks.select("block", "document.doc_id", "start", "text").toDF(
         "reference", "source_id", "source_start", "source_text"
     )
@@ -207,7 +209,7 @@ def remove_repeated_passages(
     spans = F.col("spans")
     pieces = matches(F.col("text"), rf"\G{SPACE}*+{WORD}{SPACE}*")
     removed = F.aggregate(spans, F.lit(0), lambda total, cut: total + cut["end"] - cut["start"])
-    return attach(docs, store(found).rows).withColumns(
+    return attach(docs, found).withColumns(
         {
             "text": F.when(spans.isNull(), F.col("text")).otherwise(replace_spans(pieces, spans, "")),
             "spans": F.coalesce(spans, F.array()),
