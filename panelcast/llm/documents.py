@@ -51,26 +51,24 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach(
-    docs: DataFrame, findings: DataFrame, how: str = "left", drop_repeats: bool = False
-) -> DataFrame:
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """One of the rows with the same id and text: the first by its other columns written as JSON."""
+    rank = unused_name(docs, "_rank")
+    return (
+        docs.withColumn(rank, F.to_json(F.struct("*").dropFields("text")))
+        .withColumn(rank, F.row_number().over(Window.partitionBy(document_key()).orderBy(rank)))
+        .where(F.col(rank) == 1)
+        .drop(rank)
+    )
+
+
+def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join findings, whose column `document` is a `document_key`, to their documents.
 
     The findings are stored and measured. If they fit a broadcast, the texts are not shuffled.
-    With `drop_repeats`, only one of the rows with the same id and text takes part: the one whose
-    other columns come first when written as JSON.
     """
-    key, rank = unused_name(docs, "_document"), unused_name(docs, "_rank")
-    keyed = docs.withColumn(key, document_key())
-    if drop_repeats:
-        repeats = Window.partitionBy(key).orderBy(rank)
-        keyed = (
-            keyed.withColumn(rank, F.to_json(F.struct("*").dropFields("text")))
-            .withColumn(rank, F.row_number().over(repeats))
-            .where(F.col(rank) == 1)
-            .drop(rank)
-        )
+    key = unused_name(docs, "_document")
     replaced = [name for name in findings.columns if name != "document"]
-    lookup = findings.withColumnRenamed("document", key)
+    keyed = docs.withColumn(key, document_key()).drop(*replaced)
     with using_settings(docs.sparkSession, STORE_SETTINGS):
-        return join_lookup(keyed.drop(*replaced), lookup, [key], how).drop(key)
+        return join_lookup(keyed, findings.withColumnRenamed("document", key), [key], how).drop(key)

@@ -18,11 +18,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.llm.documents import attach, document_key, store, whole_text
+from panelcast.llm.documents import attach, document_key, store, whole_text, without_repeats
 from panelcast.llm.expressions import WORD, constant
 from panelcast.operators.balance import join_lookup
+from panelcast.sources.tables import Stored
 
-RESULT_COLUMNS = ("document", "doc_id", "epoch", "draw", "n_tokens", "used_tokens")
+RESULT_COLUMNS = ("epoch", "draw", "n_tokens", "used_tokens")
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class Level:
     def __post_init__(self):
         if not all(0 <= weight < math.inf for weight in [self.default, *self.weights.values()]):
             raise ValueError(f"the weights of {self.column} must be finite and not negative")
-        if self.column.lower() in RESULT_COLUMNS:
+        if self.column.lower() in ("doc_id", *RESULT_COLUMNS):
             raise ValueError(f"{self.column} is a result column and cannot be a level")
 
     def weight_of(self, value: Column) -> Column:
@@ -122,15 +123,21 @@ def _draw(seed: int, epoch: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, "document.doc_id"), 11) / 2.0**53
 
 
-def _selection(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
+def _sized(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> Stored:
+    """Each distinct `document` that has tokens, with its leaf's `path` and its `size`."""
     tokens = F.regexp_count(whole_text(), F.lit(WORD)) if tokens is None else tokens
     path = F.array(*[F.col(level.column).cast("string") for level in mixture.levels])
     measured = docs.select(
         document_key().alias("document"), path.alias("path"), tokens.cast("bigint").alias("size")
     )
+    once = measured.groupBy("document").agg(
+        F.min("path").alias("path"), F.max("size").alias("size"), F.count("*").alias("count")
+    )
+    return store(once.where("size > 0"), repeated=F.bool_or(F.col("count") > 1))
+
+
+def _selection(sized: DataFrame, mixture: Mixture) -> DataFrame:
     size, last_epoch = F.col("size"), F.col("last_epoch")
-    once = measured.groupBy("document").agg(F.min("path").alias("path"), F.max(size).alias("size"))
-    sized = store(once.where(size > 0)).rows
     totals = F.count("*").alias("n_documents"), F.sum(size).alias("n_tokens")
     leaves = plan_budgets(sized.groupBy("path").agg(*totals), mixture).select(
         "path",
@@ -156,7 +163,7 @@ def _selection(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> Data
         .where(used > 0)
         .select(
             "document",
-            *[F.col("path")[i].alias(level.column) for i, level in enumerate(mixture.levels)],
+            "path",
             "epoch",
             _draw(mixture.seed, F.col("epoch")).alias("draw"),
             size.alias("n_tokens"),
@@ -176,10 +183,13 @@ def select_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = No
     read. Rows of the same id and text are one document, in the first of their leaves. Tied draws,
     as of null ids, are ordered by id and text digest.
     """
-    selection = _selection(docs, mixture, tokens)
-    return selection.select("document.doc_id", "*").drop("document")
+    selection = _selection(_sized(docs, mixture, tokens).rows, mixture)
+    levels = [F.col("path")[i].alias(level.column) for i, level in enumerate(mixture.levels)]
+    return selection.select("document.doc_id", *levels, *RESULT_COLUMNS)
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
     """`select_mixture` with all the documents' columns. Texts stay whole."""
-    return attach(docs, _selection(docs, mixture, tokens), "inner", drop_repeats=True)
+    sized = _sized(docs, mixture, tokens)
+    distinct = without_repeats(docs) if sized.measures["repeated"] else docs
+    return attach(distinct, _selection(sized.rows, mixture).drop("path"), "inner")

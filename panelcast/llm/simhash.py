@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components, spanning_links
-from panelcast.llm.documents import attach, document_key, store
+from panelcast.llm.documents import attach, document_key, store, without_repeats
 from panelcast.llm.words import map_texts, ranges, slices
 from panelcast.operators.balance import join_sharded
 from panelcast.operators.batches import starts_of
@@ -165,11 +165,14 @@ def drop_near_duplicates(
 
     Of several rows with that id, one stays. Rows without a component stay once per fingerprint.
     """
-    component = F.col("component_id")
+    component, document = F.col("component_id"), F.col("document")
+    groups = _groups(docs, shingle_words, max_distance)
+    distinct = store(groups.groupBy(groups.columns).count(), repeated=F.bool_or(F.col("count") > 1))
     firsts = (
-        _groups(docs, shingle_words, max_distance)
-        .where(component.eqNullSafe(F.col("document.doc_id")))
+        distinct.rows.where(component.eqNullSafe(document["doc_id"]))
         .groupBy(component, F.when(component.isNull(), F.col("fingerprint")))
-        .agg(F.min("document").alias("document"))
+        .agg(F.min(document).alias("document"))
     )
-    return attach(docs, firsts.select("document"), "left_semi", drop_repeats=True)
+    later = distinct.rows.select(document).join(firsts, "document", "left_anti")
+    kept = attach(docs, later, "left_anti")
+    return without_repeats(kept) if distinct.measures["repeated"] else kept
