@@ -62,14 +62,15 @@ class SecretModel(NamedTuple):
 
     log_ratios: list[list[float]]
     min_length: int = 20
-    threshold: float = 0.5
+    threshold: float = 0.8
 
 
 def labelled_samples(docs: DataFrame, max_documents: int = 1000, seed: int = 0) -> DataFrame:
     """Training rows (`value`, `is_random`) for a corpus that comes without any.
 
     The phrases of up to `max_documents` distinct texts, drawn by hash, are spelled as identifiers
-    in the usual styles. Each is paired with a digest in one of the usual alphabets of keys.
+    in the usual styles, or give way to a ruler of one repeated character. Each is paired with a
+    digest in one of the usual alphabets of keys.
     """
     texts = docs.select(F.xxhash64(F.lit(seed), "text").alias("draw"), "text")
     drawn = texts.select("draw").distinct().orderBy("draw").limit(max_documents)
@@ -80,11 +81,14 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1000, seed: int = 0)
     def joined(phrase: Column | str, separator: str) -> Column:
         return F.replace(phrase, F.lit(" "), F.lit(separator))
 
+    number = F.pmod(F.hash("draw", "phrase"), F.lit(10_000))
     identifiers = [
         *(joined("phrase", separator) for separator in ("", "_", "-", "/")),
         joined(F.upper("phrase"), "_"),
         joined(F.initcap("phrase"), ""),
-        F.concat_ws("_", joined("phrase", "_"), F.pmod(F.hash("draw", "phrase"), F.lit(10_000))),
+        joined(F.overlay(F.initcap("phrase"), F.lower(F.left("phrase", F.lit(1))), 1), ""),
+        F.concat_ws("_", joined("phrase", "_"), number),
+        F.repeat(F.substring(F.lit(ALPHABET), number % len(ALPHABET) + 1, 1), 12),
     ]
     digest = F.sha2(F.concat_ws(":", "draw", "place"), 256)
     base64 = F.base64(F.unhex(digest)).substr(1, 32)
