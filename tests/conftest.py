@@ -72,3 +72,14 @@ def untidy_dir(tiny_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory):
     return untidy.write_tables(tiny_dir, tmp_path_factory.mktemp("empty"), lambda name, rows: [])
+
+
+@pytest.fixture
+def run_on(spark, tiny_dir, tmp_path_factory):
+    """Runs a ready-made query on the given rows; all other tables are empty."""
+
+    def run(query, **tables):
+        folder = tmp_path_factory.mktemp("tables")
+        return query(spark, untidy.write_tables(tiny_dir, folder, lambda name, _: tables.get(name, [])))
+
+    return run
