@@ -4,8 +4,8 @@ Texts are lower-cased, stripped of ASCII punctuation and cut into word shingles.
 its length in bytes, each time that it occurs. For every size of item, each window of that many
 shingles gets a weighted SimHash. Multi-index hashing finds all items within the Hamming radius:
 one of the fingerprint's blocks then differs in at most `radius // blocks` bits, and the index holds
-every such variant. See Norouzi et al. 2012, "Fast Search in Hamming Space with Multi-Index Hashing".
-The exact weighted Jaccard similarity of the shingles decides on each candidate.
+every such variant. See Norouzi et al. 2012, "Fast Search in Hamming Space with Multi-Index
+Hashing". The exact weighted Jaccard similarity of the shingles decides on each candidate.
 
 A window is not fingerprinted if too little of its weight occurs in any item to reach that
 similarity, which changes no result. The index is broadcast, so the corpus is only scanned.
@@ -207,8 +207,8 @@ def _within_radius(
 
 
 def _weighted_set(source: Shingles | ItemIndex, start: int, end: int) -> Counter:
-    weighted = Counter()
-    for shingle, weight in zip(source.hashes[start:end].tolist(), source.weights[start:end].tolist()):
+    weighted, part = Counter(), slice(start, end)
+    for shingle, weight in zip(source.hashes[part].tolist(), source.weights[part].tolist()):
         weighted[shingle] += weight
     return weighted
 
@@ -277,7 +277,9 @@ def find_contamination(
 
     found = []
     for shared in indexes:
-        listed = docs.select(document_key().alias("document"), _matches(shared, matching).alias("m"))
+        listed = docs.select(
+            document_key().alias("document"), _matches(shared, matching).alias("m")
+        )
         found.append(store(listed.select("document", F.explode("m").alias("match"))).rows)
         shared.destroy()
     merged = reduce(DataFrame.union, found).groupBy("document")

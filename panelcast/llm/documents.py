@@ -29,7 +29,7 @@ def whole_text() -> Column:
 
 
 def document_key() -> Column:
-    """A document's id with a digest of its text. Unlike the id alone, it joins if the id is null."""
+    """A document's id with a digest of its text. It joins even where the id is null."""
     return F.struct(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("digest")
     )

@@ -55,7 +55,9 @@ def merge_spans(spans: Column) -> Column:
 
     def unite(starts: Column, reach: Column) -> Column:
         opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(reach, i - 1)))
-        closing = F.filter(reach, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True)))
+        closing = F.filter(
+            reach, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True))
+        )
         return F.zip_with(opening, closing, span)
 
     bounds = let(spans, lambda given: span(given["start"], running(given["end"], F.greatest)))

@@ -89,7 +89,9 @@ def fingerprint_documents(
         shifts = accumulate((bits for bits, _ in DEALS), initial=0)
         subsets = [_subset_signatures(codes, shift, *deal) for shift, deal in zip(shifts, DEALS)]
         whole = F.array(F.coalesce(_signature(codes), "digest"))
-        return F.struct(F.size(codes).alias("n_terms"), F.concat(whole, *subsets).alias("signatures"))
+        return F.struct(
+            F.size(codes).alias("n_terms"), F.concat(whole, *subsets).alias("signatures")
+        )
 
     signed = F.inline(F.transform(F.array(F.array_distinct("codes")), sign))
     return texts.select(*[F.col(name).alias(key) for key, name in zip(keys, carried)], signed)
@@ -101,7 +103,8 @@ def likeness(left: Column, right: Column) -> Column:
         left, right, lambda a, b: F.when(a.isNotNull() | b.isNotNull(), a.eqNullSafe(b))
     )
     return let(
-        F.array_compact(agreement), lambda votes: F.size(F.array_remove(votes, False)) / F.size(votes)
+        F.array_compact(agreement),
+        lambda votes: F.size(F.array_remove(votes, False)) / F.size(votes),
     )
 
 

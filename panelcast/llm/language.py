@@ -77,7 +77,7 @@ def train_language_model(
     sizes = dict(labelled.groupBy("lang").count().limit(most_languages + 1).collect())
     if len(sizes) > most_languages:
         raise ValueError(
-            f"over {most_languages} languages: lower feature_bits or raise {BROADCAST_BYTES.setting}"
+            f"too many languages: lower feature_bits or raise {BROADCAST_BYTES.setting}"
         )
     languages = sorted(sizes)
 

@@ -72,7 +72,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of the patterns' finds."""
+    """Each document's secrets as kind:start:end, with counts and a digest of the known forms."""
     docs = read_documents(spark, data_dir)
 
     def listed(secrets: Column) -> Column:

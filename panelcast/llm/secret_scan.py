@@ -112,7 +112,9 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1000, seed: int = 0)
 
 def _codes(value: Column) -> Column:
     """Each character's place in `ALPHABET`, or -1."""
-    return F.transform(F.split(value, ""), lambda character: F.instr(F.lit(ALPHABET), character) - 1)
+    return F.transform(
+        F.split(value, ""), lambda character: F.instr(F.lit(ALPHABET), character) - 1
+    )
 
 
 def _log_probabilities(pairs: Counter) -> list[list[float]]:
@@ -144,7 +146,8 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     pairs = let(
         _codes(F.col("value")),
         lambda codes: F.transform(
-            codes, lambda code, i: F.struct(F.get(codes, i - 1).alias("before"), code.alias("after"))
+            codes,
+            lambda code, i: F.struct(F.get(codes, i - 1).alias("before"), code.alias("after")),
         ),
     )
     counted = (

@@ -64,9 +64,10 @@ def _shared_stretches(texts: DataFrame, min_words: int) -> DataFrame:
             anchors, windows = fold_windows(*runs, min_words - anchor_words + 1, np.minimum)
             places = places_within(windows).astype(np.int32)
             first = np.flatnonzero((anchors != np.roll(anchors, 1)) | (places == 0))
+            row = np.arange(len(batch)).repeat(windows)[first]
             yield pa.record_batch(
                 {
-                    "document": batch["document"].take(np.arange(len(batch)).repeat(windows)[first]),
+                    "document": batch["document"].take(row),
                     "anchor": anchors[first].view(np.int64),
                     "start": places[first],
                     "end": places[np.roll(first, -1) - 1] + 1,
@@ -208,10 +209,11 @@ def remove_repeated_passages(
     found = _spans_per_document(duplicate_factors(docs, min_words, block_windows))
     spans = F.col("spans")
     pieces = matches(F.col("text"), rf"\G{SPACE}*+{WORD}{SPACE}*")
+    rest = replace_spans(pieces, spans, "")
     removed = F.aggregate(spans, F.lit(0), lambda total, cut: total + cut["end"] - cut["start"])
     return attach(docs, found).withColumns(
         {
-            "text": F.when(spans.isNull(), F.col("text")).otherwise(replace_spans(pieces, spans, "")),
+            "text": F.when(spans.isNull(), F.col("text")).otherwise(rest),
             "spans": F.coalesce(spans, F.array()),
             "n_removed": F.coalesce(removed, F.lit(0)).cast("bigint"),
         }

@@ -75,7 +75,8 @@ def hamming_components(fingerprints, distance):
 
 
 def pattern_secrets(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    assign += "([A-Za-z0-9+/_.=-]+)"
     rules = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),

@@ -5,15 +5,21 @@ import random
 from tests.builders import frame
 
 COLUMNS = "doc_id bigint, text string, lang string, source string"
-SYLLABLES = {"en": "th he in er an re on at", "de": "sch ei ung ä ö ber keit zu", "el": "κα λη με ρο"}
+SYLLABLES = {
+    "en": "th he in er an re on at", "de": "sch ei ung ä ö ber keit zu", "el": "κα λη με ρο"
+}
 
 
 def prose(seed, words, lang="en"):
     chance, syllables = random.Random(seed), SYLLABLES[lang].split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words)
+    )
 
 
 def corpus(spark, texts):
     """Documents from texts, which are numbered from 0, or from tuples of their columns."""
-    rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    rows = [
+        text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)
+    ]
     return frame(spark, COLUMNS, rows)

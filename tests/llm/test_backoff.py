@@ -31,6 +31,8 @@ def test_scores_equal_the_definition(spark, order, counted):
     texts = [None, "", " \n", "own own own own", "twin text", "twin\ttext", "b " * 70_000]
     texts += babble(1, 80)
     reference = None if counted is None else corpus(spark, counted)
-    found = tuples(score_with_backoff(corpus(spark, texts), reference, order), "doc_id", "log_score")
+    found = tuples(
+        score_with_backoff(corpus(spark, texts), reference, order), "doc_id", "log_score"
+    )
     expected = brute_force.backoff_scores(texts, counted, order)
     assert [score for _, score in found] == pytest.approx(expected)

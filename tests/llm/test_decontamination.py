@@ -36,7 +36,9 @@ def texts():
 
 def test_with_any_distance_allowed_the_similarity_alone_decides(spark, texts):
     best = {
-        (doc_id, item_id): brute_force.best_similarity(*map(brute_force.item_shingles, (text, item)))
+        (doc_id, item_id): brute_force.best_similarity(
+            *map(brute_force.item_shingles, (text, item))
+        )
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(ITEMS)
     }

@@ -59,6 +59,8 @@ def test_likeness_falls_with_the_share_of_common_terms(spark, lexicon):
     signed = fingerprint_documents(corpus(spark, texts), lexicon)
     first = F.lit(signed.where("doc_id = 0").first().signatures)
     own = F.col("signatures")
-    _, shares, written = zip(*tuples(signed.select("doc_id", likeness(first, own), fingerprint_text(own))))
+    _, shares, written = zip(
+        *tuples(signed.select("doc_id", likeness(first, own), fingerprint_text(own)))
+    )
     assert 1 == shares[0] > shares[1] > 0.7 > shares[2] > shares[3] == 0
     assert len(set(written)) == 4

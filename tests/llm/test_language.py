@@ -43,7 +43,8 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark):
 def test_unseen_texts_are_identified_from_all_of_their_text(spark, model):
     rows = [(0, prose(99, 5, lang).upper(), "misleading") for lang in SYLLABLES]
     rows += [(1, f"{prose(1, 3000)} {prose(2, 9000, 'de')}"), (2, None), (2, ""), (2, "12 ?!")]
-    assert tuples(identify_languages(corpus(spark, rows), model), "doc_id", "lang_pred", "score") == [
+    result = tuples(identify_languages(corpus(spark, rows), model), "doc_id", "lang_pred", "score")
+    assert result == [
         *[(0, lang, pytest.approx(1)) for lang in sorted(SYLLABLES)],
         (1, "de", 1),
         *[(2, "und", 0)] * 3,

@@ -14,7 +14,9 @@ from tests.llm.samples import corpus, prose
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1])
 def test_the_filters_lose_no_block(spark, threshold):
     chance, tokens = random.Random(1), [f"w{number}" for number in range(24)]
-    templates = [Template(f"t{n}", "f", " ".join(chance.choices(tokens, k=n))) for n in (1, 3, 6, 14)]
+    templates = [
+        Template(f"t{n}", "f", " ".join(chance.choices(tokens, k=n))) for n in (1, 3, 6, 14)
+    ]
     texts = [" ".join(chance.choices(tokens, range(1, 25), k=length)) for length in range(60)]
     expected = [
         (doc_id, *match)
@@ -38,7 +40,8 @@ def test_each_notice_gets_its_own_label_however_it_is_wrapped(spark):
 def test_a_reworded_notice_scores_lower_and_distant_ones_both_count(spark):
     reworded = TEMPLATES[1].text.replace("hereby", "herewith")
     apart = f"Licensed under CC BY-SA. {prose(1, 200)} Licensed under CC BY."
-    assert tuples(scan_licenses(corpus(spark, [reworded, apart])), "doc_id", "licenses", "score") == [
+    result = tuples(scan_licenses(corpus(spark, [reworded, apart])), "doc_id", "licenses", "score")
+    assert result == [
         (0, ["mit"], 23 / 24),
         (1, ["cc-by", "cc-by-sa"], 1),
     ]

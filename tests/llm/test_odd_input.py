@@ -63,7 +63,9 @@ KEPT_BY_STAGES = [4, 4, 7, 7, 3]
 def odd(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("odd") / "documents")
     extra = dict.fromkeys([*WORKING_NAMES, *RESULT_NAMES], F.lit("mine"))
-    corpus(spark, ROWS).withColumns({"n_chars": F.lit(None).cast("long"), **extra}).write.parquet(path)
+    corpus(spark, ROWS).withColumns(
+        {"n_chars": F.lit(None).cast("long"), **extra}
+    ).write.parquet(path)
     return spark.read.parquet(path)
 
 

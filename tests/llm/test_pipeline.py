@@ -20,7 +20,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     docs = corpus(spark, [*clean.values(), *planted])
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    frame(spark, "item_id long, text string", [(0, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(
+        spark, "item_id long, text string", [(0, item)]
+    ).write.parquet(f"{tmp_path}/benchmark.parquet")
 
     mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     masked = f"{prose(103, 9, 'de')} [REDACTED]"

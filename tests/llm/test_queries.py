@@ -13,7 +13,9 @@ from tests.llm import brute_force
 
 @pytest.fixture(scope="module")
 def docs(small_dir):
-    return {row["doc_id"]: row for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()}
+    return {
+        row["doc_id"]: row for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
+    }
 
 
 @pytest.fixture
@@ -120,7 +122,9 @@ def test_contamination_report(report, small_dir):
     for row, text in rows:
         shingles = brute_force.item_shingles(text)
         suspects = {} if known.isdisjoint(shingles) else items
-        found = [i for i in sorted(suspects) if brute_force.best_similarity(shingles, items[i]) >= 0.8]
+        found = [
+            i for i in sorted(suspects) if brute_force.best_similarity(shingles, items[i]) >= 0.8
+        ]
         assert row["items"] == ",".join(map(str, found))
         assert (row.contaminated, row.n_items) == (bool(found), len(found))
     assert any(row.contaminated for row, _ in rows)

@@ -41,7 +41,9 @@ def test_patterns_agree_with_plain_regular_expressions(spark, model):
 
 def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     chance = random.Random(4)
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits]
+    alphabets = [
+        string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits
+    ]
     keys = ["".join(chance.choices(each, k=32)) for each in [*alphabets, "0123456789ABCDEF"] * 50]
     names = [prose(seed, 5).replace(" ", joint) for seed in range(100, 130) for joint in ("", "_")]
     names += ["getElementsByClassName", "MAXIMUM_RETRY_INTERVAL", "internationalization"]

@@ -14,7 +14,9 @@ from tests.llm.samples import corpus, prose
 
 def links_among(spark, fingerprints, *settings):
     signed = np.array(fingerprints, np.uint64).view(np.int64).tolist()
-    return tuples(hamming_links(frame(spark, "node long, fingerprint long", enumerate(signed)), *settings))
+    return tuples(
+        hamming_links(frame(spark, "node long, fingerprint long", enumerate(signed)), *settings)
+    )
 
 
 @pytest.mark.parametrize("distance", [1, 3, 4])
@@ -42,7 +44,9 @@ def test_a_crowded_segment_is_tiled_and_gives_far_fewer_links_than_pairs(spark):
 
 def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
     chain = random.Random(2).sample(range(40), 40)
-    edges = [*zip(chain, chain[1:]), *[(999, n) for n in range(100, 160)], (7, 7), (-1, 60), (60, -1)]
+    edges = [
+        *zip(chain, chain[1:]), *[(999, n) for n in range(100, 160)], (7, 7), (-1, 60), (60, -1)
+    ]
     roots = connected_components(frame(spark, "a long, b long", [*edges, (None, 5)]))
     expected = brute_force.smallest_reachable({end for edge in edges for end in edge}, edges)
     assert tuples(roots) == sorted(pair for pair in expected.items() if pair[0] != pair[1])

@@ -46,8 +46,12 @@ def test_every_factor_can_be_copied_from_its_earlier_source(spark):
 
 def test_boundaries_layout_and_odd_rows(spark):
     words = prose(1, 120).split()
-    head, tail, short, own = (" ".join(words[a:b]) for a, b in [(0, 60), (20, 70), (0, 49), (70, 120)])
-    rows = [(None, head), (1, head), (1, head), (2, tail), (4, short), (5, f"{own} {own}"), (6, None)]
+    head, tail, short, own = (
+        " ".join(words[a:b]) for a, b in [(0, 60), (20, 70), (0, 49), (70, 120)]
+    )
+    rows = [
+        (None, head), (1, head), (1, head), (2, tail), (4, short), (5, f"{own} {own}"), (6, None)
+    ]
     # After the factor from the first text, only ten words are left: too few, but for the boundary.
     rows.append((3, f" before\n{'\t'.join(words[:70])}\n\nafter\n"))
     cleaned = remove_repeated_passages(corpus(spark, rows))
