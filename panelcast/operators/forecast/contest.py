@@ -27,7 +27,9 @@ FALLBACK = "Fallback"
 FALLBACK_MONTHS = 6
 
 
-def rank_candidates(candidates: Column, decimals: int | None = None, tolerance: float = 0) -> Column:
+def rank_candidates(
+    candidates: Column, decimals: int | None = None, tolerance: float = 0
+) -> Column:
     """Give each candidate a `model_rnk` by ascending error, then name.
 
     With `decimals`, errors that agree to that many places count as equal. With `tolerance`, so do

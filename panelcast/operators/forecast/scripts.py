@@ -87,12 +87,15 @@ def run_script(series: DataFrame, script: Script, arguments: Sequence[int]) -> D
         command = [sys.executable if part == PYTHON else part for part in script.command]
         for batch in batches:
             lines = "".join(batch["lines"].to_pylist()).encode()
-            ended = subprocess.run([*command, *map(str, arguments)], input=lines, capture_output=True)
+            ended = subprocess.run(
+                [*command, *map(str, arguments)], input=lines, capture_output=True
+            )
             if ended.returncode:
                 said = ended.stderr.decode(errors="replace")[-ERROR_TEXT_SHOWN:]
                 raise RuntimeError(f"{script.name} ended with status {ended.returncode}: {said}")
             rows = _parse(script, ended.stdout)
-            yield from rows.append_column("line_no", pa.array(range(len(rows)), "int64")).to_batches()
+            numbers = pa.array(range(len(rows)), pa.int64())
+            yield from rows.append_column("line_no", numbers).to_batches()
 
     lines = F.array_join(F.transform(dense_rates(), line), "").alias("lines")
     eligible = fill_cores(series.where(is_long_enough())).select(lines)
@@ -115,10 +118,12 @@ def script_contest(
             F.collect_list(F.when(~is_error, F.struct("month", "forecast"))).alias("forecasts"),
         )
         name = f"_answer_{number}"
-        entries = entries.join(latest.groupBy("series_id").agg(answer.alias(name)), "series_id", "left")
+        answers = latest.groupBy("series_id").agg(answer.alias(name))
+        entries = entries.join(answers, "series_id", "left")
         candidates.append(_candidate(script, F.col(name)))
     field = F.when(is_long_enough(), F.array(candidates))
-    return hold_contest(entries, field, tolerance=TIE_TOLERANCE).select(*series.columns, "candidates")
+    contest = hold_contest(entries, field, tolerance=TIE_TOLERANCE)
+    return contest.select(*series.columns, "candidates")
 
 
 def _candidate(script: Script, answer: Column) -> Column:

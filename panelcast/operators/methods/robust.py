@@ -15,7 +15,9 @@ NORMAL_MEDIAN = 0.6745
 def row_medians(values: np.ndarray) -> np.ndarray:
     """Each row's median, as a column. NaN, which pads the rows, is skipped."""
     counts = np.isfinite(values).sum(axis=1, keepdims=True)
-    middle = np.take_along_axis(np.sort(values), np.hstack([(counts - 1) // 2, counts // 2]), axis=1)
+    middle = np.take_along_axis(
+        np.sort(values), np.hstack([(counts - 1) // 2, counts // 2]), axis=1
+    )
     return middle.mean(axis=1, keepdims=True)
 
 

@@ -64,7 +64,9 @@ def spread_quantiles(rows: DataFrame, by: str) -> DataFrame:
     return (
         ranged.join(ranges, [*cell, "range"])
         .withColumn("rank", rank)
-        .withColumn("times", quantiles_up_to(F.col("rank")) - quantiles_up_to(F.col("rank") - count))
+        .withColumn(
+            "times", quantiles_up_to(F.col("rank")) - quantiles_up_to(F.col("rank") - count)
+        )
         .where(F.col("times") > 0)
         .groupBy(cell)
         .agg(F.sort_array(repeated).alias("quantiles"))

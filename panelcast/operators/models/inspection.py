@@ -105,7 +105,9 @@ def feature_usage(models: DataFrame, features: Sequence[str] = FEATURES) -> Data
     )
 
 
-def model_inputs(rows: DataFrame, models: DataFrame, spec: ModelSpec, how: str = "left") -> DataFrame:
+def model_inputs(
+    rows: DataFrame, models: DataFrame, spec: ModelSpec, how: str = "left"
+) -> DataFrame:
     """Add `partition_id`, and in `inputs` what the partition's model makes of each feature.
 
     That is a struct of the `value` after the stored transform and shift, the trained `min` and
@@ -173,7 +175,7 @@ def compare_versions(
     scorer = Scorer(models, spec.features, versions=[version_a, version_b])
     labelled = spec.partitioned(rows.where(spec.is_labelled()))
     classes = scorer.add_margins(labelled, ["partition_id", spec.label]).withColumns(
-        {name: predicted_class(F.col("margins")[i]) for i, name in enumerate(["class_a", "class_b"])}
+        {f"class_{name}": predicted_class(F.col("margins")[i]) for i, name in enumerate("ab")}
     )
 
     def differences(one: str, other: str) -> Column:

@@ -47,7 +47,8 @@ class Scorer:
         self._features, self._versions = list(features), list(versions)
         self._key = F.to_json(F.struct(*by)) if len(by) > 1 else F.col(*by).cast("string")
         # A model is named by the place of its version, followed by its key.
-        self._places, place = [str(self._versions.index(v) + 1) for v in versions] or ["1"], F.lit(1)
+        self._places = [str(self._versions.index(version) + 1) for version in versions] or ["1"]
+        place = F.lit(1)
         if versions:
             models = models.where(F.col("model_version").isin(self._versions))
             place = F.array_position(F.lit(self._versions), F.col("model_version"))
@@ -81,8 +82,9 @@ class Scorer:
 
     def add_margins(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """Like `add_margin`, but with the margins of all versions in one array `margins`."""
-        keep, shared, places = list(rows.columns if keep is None else keep), self._shared, self._places
-        margins = StructType([StructField(str(index), DoubleType()) for index in range(len(places))])
+        keep = list(rows.columns if keep is None else keep)
+        shared, places = self._shared, self._places
+        margins = StructType([StructField(str(i), DoubleType()) for i in range(len(places))])
         inputs = with_sources(rows, self._features, self._expressions).select(
             *keep, self._key.alias("_key"), "_sources"
         )

@@ -30,7 +30,9 @@ def prepare_panel(
 ) -> DataFrame:
     """Roll raw units up to the monthly panel and keep it for the session under the name `view`."""
     request = ForecastRequest(cutoff, horizon)
-    series = prepared.series_from_units(measures.units(facts, keys), [request], keys, numbered=False)
+    series = prepared.series_from_units(
+        measures.units(facts, keys), [request], keys, numbered=False
+    )
     panel = prepared.panel_rows(series).drop("budget_case")
     panel.createOrReplaceTempView(view)
     return panel

@@ -30,7 +30,9 @@ ADDED_VARIANCE = 0.01
 
 def _values(chunk: pd.DataFrame) -> np.ndarray:
     """A column of ones, which counts the rows, and then the features with NaN where missing."""
-    values = np.column_stack([np.ones(len(chunk)), *(chunk[name].to_numpy(float) for name in FEATURES)])
+    values = np.column_stack(
+        [np.ones(len(chunk)), *(chunk[name].to_numpy(float) for name in FEATURES)]
+    )
     return np.where(np.isfinite(values), values, np.nan)
 
 

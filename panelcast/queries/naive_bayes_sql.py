@@ -8,7 +8,8 @@ _EACH_FEATURE = f"unnest({FEATURE_NAMES}) AS feature, unnest({FEATURE_VALUES}) A
 BAYES_PROBABILITIES = f"""
     WITH training AS ({LABELLED_ROWS} AND fold_id BETWEEN 1 AND 4),
     priors AS (
-        SELECT clinic, count(*) AS trained_rows, avg(has_diabetes) AS share FROM training GROUP BY ALL
+        SELECT clinic, count(*) AS trained_rows, avg(has_diabetes) AS share
+        FROM training GROUP BY ALL
     ),
     normals AS (
         SELECT clinic, feature, has_diabetes, avg(value) AS mean, var_pop(value) + 0.01 AS variance

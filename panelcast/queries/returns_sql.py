@@ -50,7 +50,8 @@ VOLUME_STEPS = f"""
         SELECT * FROM series_register
         QUALIFY row_number() OVER (
             PARTITION BY {KEY}
-            ORDER BY series_ref NOT IN (SELECT series_ref FROM ranking WHERE model_rnk = 1), series_ref
+            ORDER BY series_ref NOT IN (SELECT series_ref FROM ranking WHERE model_rnk = 1),
+                     series_ref
         ) = 1
     ),
     champions AS (

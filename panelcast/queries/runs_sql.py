@@ -61,8 +61,11 @@ RETURNED_VALUE_FORECAST = f"""
         JOIN calendar ON t >= first_t AND t < origin LEFT JOIN totals USING (series_id, t)
     ),
     {THETA_STEPS},
-    means AS (SELECT series_id, avg(renewal_rate) AS mean FROM dense WHERE t >= origin - 6 GROUP BY 1)
-    SELECT series_id AS l_suppkey, ship_month, if(forecast IS NULL, 'Fallback', 'Theta') AS model_name,
+    means AS (
+        SELECT series_id, avg(renewal_rate) AS mean FROM dense WHERE t >= origin - 6 GROUP BY ALL
+    )
+    SELECT series_id AS l_suppkey, ship_month,
+           if(forecast IS NULL, 'Fallback', 'Theta') AS model_name,
            {valid("coalesce(forecast, mean)")} AS return_rate, shipped_value,
            return_rate * shipped_value AS returned_value, 2000070::BIGINT AS budget_case
     FROM totals JOIN means USING (series_id) JOIN calendar USING (t)
@@ -75,7 +78,9 @@ BASELINE_CHAMPIONS = f"""
         SELECT * FROM ({BASELINE_FORECASTS})
         QUALIFY rmse <= min(rmse) OVER (PARTITION BY series_id) + 1e-12
     ),
-    winners AS (SELECT * FROM tied QUALIFY model_name = min(model_name) OVER (PARTITION BY series_id)),
+    winners AS (
+        SELECT * FROM tied QUALIFY model_name = min(model_name) OVER (PARTITION BY series_id)
+    ),
     {stages()}
     SELECT {KEY}, renewal_month, coalesce(model_name, 'Fallback') AS model_name,
            rate AS renewal_rate, expiries, rate * expiries AS renewal

@@ -25,10 +25,14 @@ class CatalogEntry:
         partition = self.schema.names[-1]
         layout = f"({self.schema.toDDL()}) USING parquet PARTITIONED BY (`{partition}`)"
         self._run(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {layout}")
-        details = {key: value for key, value, _ in self._run("DESC EXTENDED IDENTIFIER(:name)").collect()}
+        details = {
+            key: value for key, value, _ in self._run("DESC EXTENDED IDENTIFIER(:name)").collect()
+        }
         columns = self.spark.catalog.listColumns(self.name)
         found = {(column.name.lower(), column.dataType, column.isPartition) for column in columns}
-        wanted = {(f.name.lower(), f.dataType.simpleString(), f.name == partition) for f in self.schema}
+        wanted = {
+            (f.name.lower(), f.dataType.simpleString(), f.name == partition) for f in self.schema
+        }
         if found != wanted or details.get("Provider", "").lower() != "parquet":
             raise FileExistsError(f"table {self.name} exists, but is not {layout}")
         return details["Location"]

@@ -181,7 +181,9 @@ class DeliveryLog:
     def _merge(self, segments: list[Segment]) -> None:
         if len(segments) > 1:
             newest = segments[-1]
-            self._write(self._rows_of(segments), segments[0].first, newest.last, newest.last_delivery)
+            self._write(
+                self._rows_of(segments), segments[0].first, newest.last, newest.last_delivery
+            )
             self._folders.clear([segment.folder for segment in segments])
 
 

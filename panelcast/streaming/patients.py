@@ -130,6 +130,7 @@ def _follow_ups(examined: DataFrame, diagnosed: DataFrame) -> DataFrame:
     labels = diagnosed.where(is_diagnosis).select("patient_id", period, time, "rows", "positives")
     labels = labels.toDF("patient_id", "period", "diagnosed_at", "labels", "positive_labels")
     rows, predicted, actual = F.col("rows"), F.col("positives"), F.col("positive_labels")
+    errors = predicted * (F.col("labels") - actual) + (rows - predicted) * actual
     return (
         examined.where(~is_diagnosis)
         .withColumn("period", F.explode(F.array(period, period + 1)))
@@ -140,6 +141,6 @@ def _follow_ups(examined: DataFrame, diagnosed: DataFrame) -> DataFrame:
             F.trunc(F.to_date("diagnosed_at"), "month").alias("diagnosis_month"),
             (rows * F.col("labels")).alias("num_rows"),
             (rows * actual).alias("n_positive"),
-            (predicted * (F.col("labels") - actual) + (rows - predicted) * actual).alias("n_errors"),
+            errors.alias("n_errors"),
         )
     )

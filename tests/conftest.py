@@ -80,6 +80,8 @@ def run_on(spark, tiny_dir, tmp_path_factory):
 
     def run(query, **tables):
         folder = tmp_path_factory.mktemp("tables")
-        return query(spark, untidy.write_tables(tiny_dir, folder, lambda name, _: tables.get(name, [])))
+        return query(
+            spark, untidy.write_tables(tiny_dir, folder, lambda name, _: tables.get(name, []))
+        )
 
     return run

@@ -40,7 +40,8 @@ def test_accuracy_pairs_every_repeat_and_skips_nulls_and_the_future(run_on):
     rows += [published("a", -1, 1, None), published("a", 0, 1, 7.0), published("a", -2, 1, 2.0)]
     facts = [fact("a", -1, 1, 1), fact("a", date(2024, 3, 9), 1, 3), fact("b", -1, 1, 13)]
     facts += [fact("null", -1, 1, None), fact("a", 0, 1, 1), fact("a", -2, 1, 0)]
-    assert tuples(run_on(budget.budget_case_accuracy, budget_forecasts=rows, renewal_facts=facts)) == [
+    result = tuples(run_on(budget.budget_case_accuracy, budget_forecasts=rows, renewal_facts=facts))
+    assert result == [
         (OCTOBER, "x", month(-2), 1, 2, 0, 2, 2, None),
         (OCTOBER, "x", month(-1), 3, 21, 21, 12, pytest.approx(math.sqrt(18)), 12 / 21),
     ]
@@ -61,7 +62,8 @@ def test_cases_are_compared_by_key_over_the_months_that_both_have(run_on):
     new += [("same", -1, 1, 0.1 + 0.2)]
     rows = [published(*row, case=JULY) for row in old] + [published(*row) for row in new]
     found = run_on(budget.budget_case_compare, budget_forecasts=rows)
-    assert tuples(found, "company", "presence", "old_expiries", "new_expiries", "renewal_change") == [
+    result = tuples(found, "company", "presence", "old_expiries", "new_expiries", "renewal_change")
+    assert result == [
         ("blank", "both", None, 1, 1),
         ("both", "both", 20, 5, 1),
         ("gone", "dropped", 3, None, -2),
@@ -101,7 +103,8 @@ def test_the_outlook_is_nine_actual_months_plus_three_forecast_ones(run_on):
     facts += [fact(None, date(2023, 1, 1), 1, 5), fact("null", date(2022, 5, 1), 1, None)]
     rows = [published("a", date(2023, 12, 1), 1, 3.0, case) for case in (OCTOBER, OCTOBER, JULY)]
     rows += [published("late", date(2024, 1, 1), 1, 3.0)]
-    assert tuples(run_on(budget.budget_year_outlook, budget_forecasts=rows, renewal_facts=facts)) == [
+    result = tuples(run_on(budget.budget_year_outlook, budget_forecasts=rows, renewal_facts=facts))
+    assert result == [
         (None, "x", 0, 5, 0, 5, None),
         ("a", "x", 10, 9, 6, 15, 1.5),
         ("null", "x", 0, 0, 0, 0, None),

@@ -89,7 +89,9 @@ def test_chunked_logic_answers_before_it_has_read_everything(readings):
     def first_only(chunks):
         return next(chunks)[["t"]].head(1)
 
-    numbered = custom.map_partitions(readings, "key", ["t"], running_count, "place int", View.CHUNKS)
+    numbered = custom.map_partitions(
+        readings, "key", ["t"], running_count, "place int", View.CHUNKS
+    )
     assert tuples(numbered) == [(*row, row[1]) for row in tuples(readings)]
     firsts = custom.reduce_partitions(readings, "key", ["t"], first_only, "t int", View.CHUNKS)
     assert tuples(firsts) == [(None, 0), ("a", 0), ("b", 0)]
@@ -101,13 +103,17 @@ def test_a_partition_of_many_batches_is_never_held_whole(spark):
         tracemalloc.start()
         for chunk in chunks:
             sizes += len(chunk)
-            held = max(held, pa.total_allocated_bytes() - before + tracemalloc.get_traced_memory()[0])
+            held = max(
+                held, pa.total_allocated_bytes() - before + tracemalloc.get_traced_memory()[0]
+            )
         tracemalloc.stop()
         return {"size": [sizes], "held": [held]}
 
     rows = spark.range(3_000_000).withColumn("key", F.lit(1))
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000}):
-        found = custom.reduce_partitions(rows, "key", ["id"], measure, "size int, held int", View.CHUNKS)
+        found = custom.reduce_partitions(
+            rows, "key", ["id"], measure, "size int, held int", View.CHUNKS
+        )
         ((_, size, held),) = tuples(found)
     assert size == 3_000_000 and held < size
 

@@ -15,7 +15,9 @@ def outside_run(sent, series=4):
     """Registered series at a rate of 0.5 on ten units, and what was sent back for them."""
     names = ("return_id", "series_ref", "model_name", "tag", "retval")
     return {
-        "renewal_facts": [fact(str(ref), at, 10, 5) for ref in range(series) for at in range(-13, 1)],
+        "renewal_facts": [
+            fact(str(ref), at, 10, 5) for ref in range(series) for at in range(-13, 1)
+        ],
         "series_register": [fact(str(ref), 0, 0, 0, series_ref=ref) for ref in range(series)],
         "forecaster_returns": [dict(zip(names, (number, *row))) for number, row in enumerate(sent)],
     }
@@ -25,7 +27,9 @@ def test_wins_count_each_series_once_by_its_latest_finite_error(run_on):
     errors = [(0, "Theta", 0.1), (0, "Theta", 0.1), (0, "ARIMA", 0.0), (0, "ARIMA", 0.2)]
     errors += [(1, "Theta", 0.3), (1, "Prophet", 0.3), (2, "ARIMA", math.nan), (9, "ARIMA", 0.1)]
     tables = outside_run([(ref, model, "RMSE", error) for ref, model, error in errors])
-    assert tuples(run_on(returns.model_wins, **tables)) == [("Prophet", 1, 0.5, 1), ("Theta", 1, 0.5, 2)]
+    assert tuples(run_on(returns.model_wins, **tables)) == [
+        ("Prophet", 1, 0.5, 1), ("Theta", 1, 0.5, 2)
+    ]
 
 
 def test_zeroed_forecasts_are_told_apart_and_noise_is_forgiven(run_on):
@@ -84,7 +88,9 @@ def test_a_dropped_row_gets_only_its_first_reason(run_on):
 def test_filled_months_count_towards_the_route_to_the_models(run_on):
     facts = [fact("old", -10, 1, 1), fact("old", 0, None, 1), fact("old", 12, 5, 1)]
     facts += [fact(None, -20, 1, 1), *[fact("unborn", 11, 4, 1)] * 2]
-    found = run_on(preparation.series_routing, renewal_facts=facts + series_facts("new", [1] * 9, 2))
+    found = run_on(
+        preparation.series_routing, renewal_facts=facts + series_facts("new", [1] * 9, 2)
+    )
     assert tuples(found, "company", *found.columns[-5:]) == [
         (None, "null_key", 1, 0, 0, None),
         ("new", "fallback", 9, 9, 2, 200),

@@ -178,8 +178,8 @@ def test_outside_champions_are_neither_topped_up_nor_replaced(spark, target, wor
     ]
 
 
-CLAIMS = Measures("booked_on", "paid - refunded", "insured", scope="state <> 'void'")
-CLAIM_COLUMNS = "branch int, booked_on date, paid double, refunded int, insured double, state string"
+CLAIMS = Measures("booked", "paid - refunded", "insured", scope="state <> 'void'")
+CLAIM_COLUMNS = "branch int, booked date, paid double, refunded int, insured double, state string"
 
 
 def test_any_source_can_be_described(spark, tmp_path, work_dir):
@@ -188,7 +188,8 @@ def test_any_source_can_be_described(spark, tmp_path, work_dir):
     source = frame(spark, CLAIM_COLUMNS, rows)
     target = PublishedForecasts.for_source(source, str(tmp_path / "out"), ["branch"], CLAIMS)
     run_forecast(source, target, APRIL, work_dir, NOON, [ARIMA], measures=CLAIMS)
-    assert tuples(target.read(), "branch", "renewal_month", "model_name", "expiries", "renewal") == [
+    result = tuples(target.read(), "branch", "renewal_month", "model_name", "expiries", "renewal")
+    assert result == [
         (7, month(0), "ARIMA", 0.25, pytest.approx(0.125))
     ]
 

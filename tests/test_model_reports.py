@@ -18,7 +18,8 @@ def model(partition, version="clinic_b", base=1, trees=(), **other):
     """Its features are listed backwards, so that feature 0 is age and feature 2 is bmi."""
     scalers = [{"name": name, "shift": 10, "min": 30, "max": 50} for name in reversed(FEATURES)]
     artefact = json.dumps({"format": 1, "features": scalers, "base": base, "trees": trees} | other)
-    return {"partition_id": partition, "model_version": version, "num_rows": 7, "model_artefact": artefact}
+    key = {"partition_id": partition, "model_version": version}
+    return key | {"num_rows": 7, "model_artefact": artefact}
 
 
 def exam(patient, clinic="a", fold=0, **features):
@@ -30,9 +31,13 @@ def labels(*pairs, **other):
 
 
 def test_coverage_names_the_first_thing_that_is_lacking(run_on):
-    models = [model("a", trees=[[LEAF]]), model("bad", format=0), model("idle"), model("A", "clinic_a")]
+    models = [
+        model("a", trees=[[LEAF]]), model("bad", format=0), model("idle"), model("A", "clinic_a")
+    ]
     exams = [exam(1), exam(1), exam(2, "A"), exam(3, None)]
-    assert tuples(run_on(monitoring.model_coverage, partition_models=models, patient_features=exams)) == [
+    assert tuples(
+        run_on(monitoring.model_coverage, partition_models=models, patient_features=exams)
+    ) == [
         (None, "no_model", 1, None, None),
         ("A", "no_model", 1, None, None),
         ("a", "covered", 2, 7, 1),
@@ -71,7 +76,9 @@ def test_the_first_version_wins_a_tie_and_the_only_usable_one_always(run_on):
 
 def test_drift_is_strict_and_measured_after_the_shift(run_on):
     exams = [exam(1, age=age, bmi=math.inf) for age in (0, 0, 20, 40, 41, None)] + [exam(2, "A")]
-    found = run_on(monitoring.scaler_range_drift, partition_models=[model("a")], patient_features=exams)
+    found = run_on(
+        monitoring.scaler_range_drift, partition_models=[model("a")], patient_features=exams
+    )
     assert tuples(found) == [
         ("a", name, 30, 50, *((5, 2, 1, 0.6) if name == "age" else (0, 0, 0, None)))
         for name in sorted(FEATURES)
@@ -86,11 +93,15 @@ def test_job_accuracy_multiplies_repeats_on_both_sides(run_on):
         patient_diagnoses=labels((1, 1), (1, 1), (1, 0), (2, 0), (2, 1), (3, 9)),
         scoring_jobs=[{"job_id": "job", "model_version": "v"}, {"job_id": "idle"}],
     )
-    assert tuples(found) == [("JOB", None, 1, 0, 0, 0, 0, 0, None), ("job", "v", 5, 8, 4, 2, 1, 1, 3 / 8)]
+    assert tuples(found) == [
+        ("JOB", None, 1, 0, 0, 0, 0, 0, None), ("job", "v", 5, 8, 4, 2, 1, 1, 3 / 8)
+    ]
 
 
 def test_statistics_count_zeros_as_values_and_nan_as_missing(run_on):
-    exams = [exam(1, None, bmi=bmi, age=30) for bmi in (0.0, 0.0, 4.0, 4.0, math.nan, -math.inf, None)]
+    exams = [
+        exam(1, None, bmi=bmi, age=30) for bmi in (0.0, 0.0, 4.0, 4.0, math.nan, -math.inf, None)
+    ]
     assert tuples(run_on(datasets.partition_data_stats, patient_features=exams))[:3] == [
         (None, "age", 7, 0, 0, 30, 30, 30, 0),
         (None, "blood_p", 7, 7, 0, None, None, None, None),

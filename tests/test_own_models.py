@@ -40,7 +40,9 @@ def test_an_artefact_returns_unchanged_to_its_own_partition(spark, sales, store)
     def echo(chunks, artefact):
         return {"size": [sum(map(len, chunks))], "artefact": [artefact]}
 
-    store.append(frame(spark, PARTITION_MODELS, [("gone", "own", 1, "", ""), ("hot", "v", 1, "", "")]))
+    store.append(
+        frame(spark, PARTITION_MODELS, [("gone", "own", 1, "", ""), ("hot", "v", 1, "", "")])
+    )
     known = Dataset("SELECT * FROM sales WHERE shop IS NULL OR shop <> ''")
     modelling.train_own(known, store, "own", "shop", Trainer(["amount"], fit, settings={"k": 2}))
     assert tuples(store.read(), "model_version", "partition_id", "partition_metadata") == [

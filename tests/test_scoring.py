@@ -123,7 +123,9 @@ def test_each_model_applies_its_own_transform_once(spark, limits):
         ("p", "new", artefact(trees=trees, format=2, transform={"c": "1 - c", "a": "c"})),
         ("q", "new", artefact(trees=trees, format=2, transform={"c": "least(a, c) + 1"})),
     ]
-    models = frame(spark, "partition_id string, model_version string, model_artefact string", stored)
+    models = frame(
+        spark, "partition_id string, model_version string, model_artefact string", stored
+    )
     rows = [(1, "p", 9.0, 0.0, 0.0), (2, "q", 0.0, 0.0, 0.0), (3, "q", math.nan, 0.0, math.inf)]
     data = frame(spark, "id int, partition_id string, a double, b double, c double", rows * 20)
     with using_settings(spark, limits):

@@ -135,19 +135,25 @@ def test_size_decides_only_where_a_model_is_trained(spark):
 @pytest.mark.usefixtures("small_batches")
 def test_candidates_share_their_passes_and_many_large_groups_take_turns(spark, monkeypatch, caplog):
     sizes = {"hot": 900, "large": 400, "larger": 500, "small": 60}
-    rows = frame(spark, COLUMNS, [r for name, n in sizes.items() for r in continuous_rows(name, n, n)])
+    rows = frame(
+        spark, COLUMNS, [r for name, n in sizes.items() for r in continuous_rows(name, n, n)]
+    )
     candidates = [FEW_TREES, Hyperparameters(eta=0.9, max_depth=1, n_trees=2)]
     in_tasks = tuples(train_models(rows, SPEC, candidates))
     monkeypatch.setattr(cluster_training, "NODES_PER_WAVE", 150)
-    with using_settings(spark, {TASK_GROUP_ROWS.setting: 100}), caplog.at_level("INFO", "panelcast"):
+    caplog.set_level("INFO", "panelcast")
+    with using_settings(spark, {TASK_GROUP_ROWS.setting: 100}):
         assert tuples(train_models(rows, SPEC, candidates)) == in_tasks
     assert caplog.text.count("boosting across") == 2
 
 
-def test_the_shared_model_is_the_same_when_fitted_by_many_tasks(spark, tiny_dir, monkeypatch, caplog):
+def test_the_shared_model_is_the_same_when_fitted_by_many_tasks(
+    spark, tiny_dir, monkeypatch, caplog
+):
     monkeypatch.setattr(training, "configured_settings", lambda: Hyperparameters(n_trees=4))
     in_task = tuples(training.shared_model_train(spark, tiny_dir))
-    with using_settings(spark, {TASK_GROUP_ROWS.setting: 100}), caplog.at_level("INFO", "panelcast"):
+    caplog.set_level("INFO", "panelcast")
+    with using_settings(spark, {TASK_GROUP_ROWS.setting: 100}):
         assert tuples(training.shared_model_train(spark, tiny_dir)) == in_task
     assert int(re.search(r"boosting across (\d+) tasks", caplog.text)[1]) > 1
 
