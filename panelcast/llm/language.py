@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double"
 # A feature and the number of its text in a slice share one 32-bit sort key.
 MAX_FEATURE_BITS = 19
+POINTS_AT_ONCE = 1 << 21
 MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -42,18 +43,25 @@ def ngram_counts(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sparse matrix of texts by features, as (row, feature, count) in row order.
 
-    Texts are lower-cased and get a space at either end, so that every row has an entry.
+    Texts are lower-cased and get a space at either end, so that every row has an entry. A very long
+    text is counted stretch by stretch, and may list a feature once for each.
     """
     padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
     points = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), np.uint32)
     row_keys = np.arange(len(texts), dtype=np.uint32) << feature_bits
     rows = row_keys.repeat(pc.utf8_length(padded).to_numpy())
-    hashes, keys = np.full(len(points) + 1, MULTIPLIER), []
-    for last in range(longest_ngram):
-        hashes = (hashes[:-1] ^ points[last:]) * MULTIPLIER
-        within_text = rows[last:] == rows[: len(hashes)]
-        keys.append((rows[last:] | hashes >> (32 - feature_bits))[within_text])
-    cells, counts = np.unique(np.concatenate(keys), return_counts=True)
+
+    def count_from(start: int) -> tuple[np.ndarray, np.ndarray]:
+        hashes, keys = np.full(min(len(points), POINTS_AT_ONCE), MULTIPLIER), []
+        for last in range(start, start + longest_ngram):
+            ends, end_rows = points[last:][:POINTS_AT_ONCE], rows[last:][:POINTS_AT_ONCE]
+            hashes = (hashes[: len(ends)] ^ ends) * MULTIPLIER
+            within_text = end_rows == rows[start:][: len(ends)]
+            keys.append((end_rows | hashes >> (32 - feature_bits))[within_text])
+        return np.unique(np.concatenate(keys), return_counts=True)
+
+    stretches = map(count_from, range(0, len(points), POINTS_AT_ONCE))
+    cells, counts = map(np.concatenate, zip(*stretches))
     return cells >> feature_bits, cells & ((1 << feature_bits) - 1), counts
 
 

@@ -3,10 +3,17 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelcast.limits import BROADCAST_BYTES
-from panelcast.llm.language import identify_languages, keep_identified, train_language_model
+from panelcast.llm.language import (
+    identify_languages,
+    keep_identified,
+    ngram_counts,
+    train_language_model,
+)
 from panelcast.session import using_settings
 from tests.builders import tuples
 from tests.llm.samples import SYLLABLES, corpus, prose
@@ -51,6 +58,12 @@ def test_unseen_texts_are_identified_from_all_of_their_text(spark, model):
     ]
 
 
+def test_a_text_of_several_stretches_loses_no_ngram():
+    _, features, counts = ngram_counts(pa.array(["abc" * 1_000_000]), 3, 19)
+    totals = np.bincount(features, counts)
+    assert sorted(totals[totals > 0]) == [1, 1, 1, 1, 2, *[999_999] * 3, *[1_000_000] * 6]
+
+
 def test_a_tie_goes_to_the_first_name_and_is_too_unsure_to_keep(spark):
     docs = corpus(spark, [(0, "same", "b"), (1, "same", "a")])
     tied = train_language_model(docs)
