@@ -3,10 +3,14 @@
 Each stage is a function of `(spark, docs, sf_dir)` and works on all that the one before it kept.
 All but the last return the columns that they were given, whatever those are named. No rows in
 give no rows out.
+
+    python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,9 @@ from panelcast.llm.recipe import TRAINING_MIXTURE, with_domain
 from panelcast.llm.secret_scan import labelled_samples, redact_secrets, train_secret_model
 from panelcast.llm.simhash import drop_near_duplicates
 from panelcast.operators.balance import fill_cores
+from panelcast.session import build_session
 from panelcast.sources.datasets import read_table
+from panelcast.sources.tables import replace_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, fill_cores(docs), sf_dir)).rows
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the mixture")
+    args = parser.parse_args()
+    replace_table(run(build_session(), args.input), args.output)
