@@ -73,7 +73,7 @@ def shard_hot_keys(
         return counted.withColumn(SHARD, shard).drop(KEY_HASH, SHARDS)
 
     shards = F.coalesce(SHARDS, F.lit(1))
-    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    hashable = [f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type]
     return (
         sharded(rows, F.pmod(F.hash(F.spark_partition_id(), *hashable), shards)),
         sharded(lookup, F.explode(F.sequence(F.lit(0), shards - 1))),

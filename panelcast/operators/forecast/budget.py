@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.labels import fails, first_label
 from panelcast.functions.months import month_number
 from panelcast.functions.numbers import ratio, snap_to_zero, sum_where, total_where
+from panelcast.operators.balance import join_sharded
 from panelcast.operators.forecast.panel import before_month, in_scope, key_hash
 from panelcast.operators.forecast.requests import ForecastRequest, valid_horizons
 from panelcast.sources.schemas import PRODUCT_HIERARCHY, SERIES_KEY
@@ -66,10 +67,10 @@ def audit_published(published: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def _beside_actuals(published: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Pair published rows with actual renewals. Adaptive execution splits a much repeated row."""
+    """Pair published rows with actual renewals. A much repeated row is spread over tasks."""
     on = [*SERIES_KEY, "renewal_month"]
     known = actuals.select(*on, "renewal_units").where(F.isnotnull("renewal_units"))
-    pairs = published.where(F.isnotnull("renewal")).join(known, on)
+    pairs = join_sharded(published.where(F.isnotnull("renewal")), known, on)
     return pairs.withColumn("miss", F.col("renewal") - F.col("renewal_units"))
 
 
