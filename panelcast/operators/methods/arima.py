@@ -28,6 +28,8 @@ MONTHS_PER_COEFFICIENT = 4
 MIN_VARIANCE = 1e-12
 # Rates come rounded to three decimals, so smaller deviations mean nothing.
 MIN_NOISE = 1e-3
+# Months count in full up to this many standard deviations, so ordinary series are fitted unbiased.
+STRAY_LIMIT = 3
 WIDTH_STEP = 32
 
 # Each entry is (p, q, constant): where the search starts, and the moves it may then make. A move
@@ -131,7 +133,7 @@ def _estimate(sample: Sample, orders: np.ndarray) -> Arma:
 def _sample(series: np.ndarray) -> Sample:
     """Weigh the months, and let the residuals of a long autoregression stand in for the shocks."""
     deviations = series - row_medians(series)
-    trust = huber_weights(deviations, noise_level(deviations, MIN_NOISE))
+    trust = huber_weights(deviations, STRAY_LIMIT * noise_level(deviations, MIN_NOISE))
     level = np.nansum(trust * series, axis=1) / trust.sum(axis=1)
     doubt = np.where(np.isnan(series), 0, 1 - trust)
 
@@ -147,14 +149,18 @@ def _sample(series: np.ndarray) -> Sample:
     return Sample(series, level, innovations, equation_weights(MAX_ORDER))
 
 
-def _search(series: np.ndarray, allows_constant: np.ndarray) -> Arma:
-    """Move every series to its best neighbouring orders until none of them improves."""
+def _search(series: np.ndarray, d: np.ndarray) -> Arma:
+    """Move every series to its best neighbouring orders until none of them improves.
+
+    Undifferenced rates always have a mean, and twice differenced ones never a constant.
+    """
     sample = _sample(series)
-    best = _estimate(sample, np.zeros((len(series), 3), int))
+    best = _estimate(sample, (d == 0)[:, None] * (0, 0, 1))
     untried = np.ones((len(series), MAX_ORDER + 1, MAX_ORDER + 1, 2), bool)
-    untried[~allows_constant, :, :, 1] = untried[:, 0, 0, 0] = False
+    untried[d == 0, :, :, 0] = untried[d == MAX_DIFFERENCES, :, :, 1] = False
     searching = np.arange(len(series))
-    proposals = np.where(allows_constant[:, None, None], STARTS, STARTS * (1, 1, 0))
+    untried[searching, *best.orders.T] = False
+    proposals = np.where(d[:, None, None] < MAX_DIFFERENCES, STARTS, STARTS * (1, 1, 0))
     while True:
         wanted = np.zeros_like(untried)
         p, q, constant = proposals.transpose(2, 0, 1)
@@ -195,7 +201,7 @@ def _fit(series: np.ndarray, steps: int) -> dict[str, np.ndarray]:
         last_values.append(series[:, -1:])
         d += (d == done) & _needs_differencing(series)
         series = np.where(d[:, None] > done, np.diff(series, prepend=np.nan), series)
-    model = _search(series, d < MAX_DIFFERENCES)
+    model = _search(series, d)
     forecast = _extend(series, model, steps)
     for done, last in reversed(list(enumerate(last_values))):
         forecast = np.where(d[:, None] > done, last + forecast.cumsum(axis=1), forecast)

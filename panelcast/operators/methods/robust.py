@@ -6,8 +6,6 @@ a single such month would decide the whole fit. The values themselves are never
 
 import numpy as np
 
-# Residuals within this many standard deviations count in full.
-HUBER_LIMIT = 1.345
 # The median of a standard normal variable's magnitude.
 NORMAL_MEDIAN = 0.6745
 
@@ -26,6 +24,6 @@ def noise_level(residuals: np.ndarray, least: float) -> np.ndarray:
     return np.maximum(row_medians(np.abs(residuals)) / NORMAL_MEDIAN, least)
 
 
-def huber_weights(residuals: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """1 for ordinary residuals, less the further out one lies, and 0 for NaN."""
-    return np.nan_to_num(1 / np.maximum(np.abs(residuals) / (HUBER_LIMIT * noise), 1))
+def huber_weights(residuals: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """1 for residuals within the limit, less the further out one lies, and 0 for NaN."""
+    return np.nan_to_num(1 / np.maximum(np.abs(residuals) / limit, 1))

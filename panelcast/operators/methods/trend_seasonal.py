@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.batches import leading_values, series_matrices, solve_each
 from panelcast.operators.forecast.fitting import Forecaster
-from panelcast.operators.methods.robust import HUBER_LIMIT, huber_weights, noise_level, row_medians
+from panelcast.operators.methods.robust import huber_weights, noise_level, row_medians
 
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_SPAN = 0.8
@@ -26,6 +26,8 @@ MIN_SEASONAL_MONTHS = 24
 # A short series has about as many terms as months, so its residuals understate the noise. At
 # least half a percent of its scale is assumed, or the fit would follow mere rounding.
 MIN_NOISE = 0.005
+# Residuals within this many standard deviations count in full.
+HUBER_LIMIT = 1.345
 # A month's offset costs as much as this many outlying years that it would explain.
 OFFSET_COST = 1.5
 REWEIGHTINGS = 12
@@ -60,7 +62,7 @@ def _forecast(series: np.ndarray, steps: int) -> np.ndarray:
     for _ in range(REWEIGHTINGS):
         precision[:, hinges] = 1 / (CHANGEPOINT_SCALE * sizes[:, hinges])
         precision[:, offsets] = OFFSET_COST * HUBER_LIMIT / (noise * sizes[:, offsets])
-        weighted = past.T * huber_weights(residuals, noise)[:, None]
+        weighted = past.T * huber_weights(residuals, HUBER_LIMIT * noise)[:, None]
         moments = np.einsum("skt,st->sk", weighted, scaled)
         weights = solve_each(weighted @ past, moments, noise**2 * precision)
         residuals, sizes = scaled - np.einsum("sk,tk->st", weights, past), np.abs(weights) + 1e-9
