@@ -268,6 +268,9 @@ def find_contamination(
     nothing. Repeated items count once, and an item with a null id is reported with it.
 
     A benchmark too large to broadcast is searched for in parts, with a scan for each.
+
+    Every row gives one row, also a repeated one or one without an id; no rows give none. Texts of
+    any length are read whole. Other columns stay, unless a result column takes their name.
     """
     context = docs.sparkSession.sparkContext
     parts = _benchmark_parts(benchmark, matching)

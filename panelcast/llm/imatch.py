@@ -68,6 +68,9 @@ def fingerprint_documents(
     text has no term gives null. A text with no lexicon term at all is signed by the hash of the
     text itself, so that such texts do not all look alike. Null keys are values like any other.
     Documents already partitioned by some of the keys are not shuffled again.
+
+    A null text is an empty one, and texts of any length are read whole. No other column is read, so
+    none can clash, and an empty table gives no rows.
     """
     carried = [f"key_{index}" for index in range(len(keys))]
     terms = docs.select(

@@ -135,6 +135,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is read. Of equally likely languages the first by name wins. A text that is null
     or has no letter gets 'und' and 0, as does every text if the model knows no language.
+
+    Every row gives one row, also a repeated one or one without an id; no rows give none. Texts of
+    any length are read whole. Other columns stay, unless a result column takes their name.
     """
     return with_fields(docs, _prediction(docs, model))
 

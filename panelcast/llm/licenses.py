@@ -136,6 +136,9 @@ def scan_licenses(
     Where templates of one family match at about the same place, the highest containment counts,
     then the most shared tokens; all that tie stay. `score` is the best containment, or 1 if there
     is a phrase. A text without either, such as a null one, gets empty lists and 0.
+
+    Every row gives one row, also a repeated one or one without an id; no rows give none. Texts of
+    any length are read whole. Other columns stay, unless a result column takes their name.
     """
     reach = 2 * max((len(_words_of(template.text)) for template in templates), default=0)
     rivals = Window.partitionBy("document", "family").orderBy("start").rangeBetween(-reach, reach)

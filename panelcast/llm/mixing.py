@@ -181,7 +181,8 @@ def select_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = No
 
     `tokens` counts a document's tokens, by default as its words. Documents without tokens are never
     read. Rows of the same id and text are one document, in the first of their leaves. Tied draws,
-    as of null ids, are ordered by id and text digest.
+    as of null ids, are ordered by id and text digest. No other column is read, so none can clash,
+    and an empty table gives no rows.
     """
     selection = _selection(_sized(docs, mixture, tokens).rows, mixture)
     levels = [F.col("path")[i].alias(level.column) for i, level in enumerate(mixture.levels)]

@@ -131,6 +131,9 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
     Only the text is read. Examples tied with the last neighbour vote too; those with a cosine of
     0 or less never do. A text with no voter, such as a null or empty one, gets the mean label of
     all examples. If the model has no examples, every score is 0.5.
+
+    Every row gives one row, also a repeated one or one without an id; no rows give none. Texts of
+    any length are read whole. Other columns stay, unless a result column takes their name.
     """
     if neighbours < 1:
         raise ValueError("neighbours must be at least 1")

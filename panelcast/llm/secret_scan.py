@@ -224,7 +224,11 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """Add `secrets`, the text's `secret_spans`. A null or empty text has none."""
+    """Add `secrets`, the text's `secret_spans`. A null or empty text has none.
+
+    Every row gives one row, also a repeated one or one without an id; no rows give none. Texts of
+    any length are read whole. Other columns stay, unless a result column takes their name.
+    """
     return docs.withColumn("secrets", secret_spans(whole_text(), model))
 
 

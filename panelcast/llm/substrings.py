@@ -205,6 +205,9 @@ def remove_repeated_passages(
     ASCII white space and compared exactly, and all windows are judged on the input. A repeat
     within one document stays, and rows with the same id do not remove from each other. A row with
     a null id neither loses words nor makes others lose any. A null text stays null.
+
+    Every row gives one row, also a repeated one or one without an id; no rows give none. Texts of
+    any length are read whole. Other columns stay, unless a result column takes their name.
     """
     found = _spans_per_document(duplicate_factors(docs, min_words, block_windows))
     spans = F.col("spans")
