@@ -1,19 +1,25 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al. 2014, "Connected Components in MapReduce and Beyond". No step adds links, and
-the number of steps grows with the logarithm of a component's size, not with its diameter.
+the number of steps grows with the logarithm of a component's size, not with its diameter. Between
+steps, each task also replaces its own links by stars, which saves several steps on dense groups.
 """
 
 from __future__ import annotations
 
-from itertools import cycle
+from collections.abc import Iterable, Iterator
+from itertools import batched, cycle
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.documents import store
-from panelcast.operators.balance import join_sharded
+from panelcast.operators.balance import core_count, join_sharded
+
+LINKS_PER_TASK = 1_000_000
+BATCHES_AT_ONCE = 100
 
 
 def spanning_links(links: np.ndarray) -> np.ndarray:
@@ -29,6 +35,12 @@ def spanning_links(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
 
 
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in map(pa.concat_batches, batched(batches, BATCHES_AT_ONCE)):
+        node, root = spanning_links(np.array([ends.to_numpy() for ends in links.columns]))
+        yield pa.record_batch({"node": node, "root": root})
+
+
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move the smaller end of every link to that end's smallest neighbour."""
     roots = nodes.withColumnRenamed("node", "root")
@@ -49,16 +61,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The smallest nodes themselves get no row. Repeated edges, loops and null ends are ignored.
     Every step is stored, so a lost executor costs only the step in progress.
     """
-    ends, node, root = edges.columns, F.col("node"), F.col("root")
+    node, root = F.col("node"), F.col("root")
+    ends = [F.col(name).cast("bigint") for name in edges.columns]
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    steps = cycle([_large_star, _small_star])
-    while True:
-        links = store(links.where(node > root).distinct()).rows
-        neighbours = links.union(links.select("root", "node")).groupBy("node")
+    stored = store(links.where(node > root))
+    for step in cycle([_large_star, _small_star]):
+        # There are far fewer links than the texts for which the session's partitions are sized.
+        tasks = max(core_count(edges), stored.count // LINKS_PER_TASK)
+        neighbours = stored.rows.union(stored.rows.select(root, node)).groupBy(node)
+        extremes = F.min(root).alias("smallest"), F.max(root).alias("largest")
+        is_child = F.col("smallest") < node
         nodes = store(
-            neighbours.agg(F.min(root).alias("smallest"), F.count("*").alias("count")),
-            unsettled=F.count_if((F.col("smallest") < node) & (F.col("count") > 1)),
+            neighbours.agg(*extremes, F.count("*").alias("count")).coalesce(tasks),
+            unsettled=F.count_if(is_child & (F.col("smallest") < F.col("largest"))),
         )
         if not nodes.measures["unsettled"]:
-            return links
-        links = next(steps)(links, nodes.rows)
+            return nodes.rows.where(is_child).select(node, F.col("smallest").alias("root"))
+        links = step(stored.rows, nodes.rows).distinct().coalesce(tasks)
+        stored = store(links.mapInArrow(_contract, "node bigint, root bigint"))
