@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from panelcast.functions.arrays import array_rmse, first_match
 from panelcast.functions.labels import first_label
 from panelcast.functions.months import month_start
-from panelcast.functions.numbers import NOISE, snap_to_zero, total_where
+from panelcast.functions.numbers import NOISE, approx_quantiles, snap_to_zero, total_where
 from panelcast.functions.rates import rate_verdict, renewal_rate, valid_rate
+from panelcast.operators.balance import join_lookup
 from panelcast.operators.forecast.contest import (
     FALLBACK,
     champion,
@@ -129,8 +130,10 @@ def compare_in_hindsight(contest: DataFrame, later: DataFrame, months: int = 3)
     )
 
 
-def backtest(series: DataFrame, later: DataFrame, forecasters: Sequence[Forecaster]) -> DataFrame:
-    """Errors of the forecasters and of the fallback, by cutoff and months ahead.
+def backtest_pairs(
+    series: DataFrame, later: DataFrame, forecasters: Sequence[Forecaster]
+) -> DataFrame:
+    """Each `rate` that the forecasters and the fallback would have given, beside the real units.
 
     `series` is prepared at the cutoffs to test, and `later` at one that reveals what happened.
     """
@@ -144,7 +147,7 @@ def backtest(series: DataFrame, later: DataFrame, forecasters: Sequence[Forecast
         "outcomes",
         lambda entry: (entry["month"] - F.col("origin")).between(0, F.col("horizon") - 1),
     )
-    pairs = (
+    return (
         fitted.select("cutoff_month", "origin", ahead.alias("ahead"), by_model.alias("by_model"))
         # The outer forms keep Spark from fitting once more just to test whether there are rows.
         .select("*", F.explode_outer("by_model").alias("model_name", "rates"))
@@ -152,11 +155,15 @@ def backtest(series: DataFrame, later: DataFrame, forecasters: Sequence[Forecast
         .where((expired > 0) & renewed.isNotNull() & F.col("rates").isNotNull())
         .withColumn("rate", valid_rate(F.get("rates", step)))
     )
-    rate = F.col("rate")
+
+
+def backtest_errors(pairs: DataFrame) -> DataFrame:
+    """The errors of `backtest_pairs` by cutoff, model and months ahead."""
+    rate, expired, renewed = map(F.col, ("rate", "expiration_units", "renewal_units"))
     return pairs.groupBy(
         month_start(F.col("cutoff_month")).alias("cutoff"),
         "model_name",
-        (step + 1).alias("months_ahead"),
+        (F.col("month") - F.col("origin") + 1).alias("months_ahead"),
     ).agg(
         F.count("*").alias("n_pairs"),
         F.sqrt(F.avg(F.pow(rate - renewed / expired, 2))).alias("rate_rmse"),
@@ -164,3 +171,35 @@ def backtest(series: DataFrame, later: DataFrame, forecasters: Sequence[Forecast
         F.sum(renewed).alias("actual_units"),
         F.sum(F.abs(rate * expired - renewed)).alias("abs_error_units"),
     )
+
+
+def with_intervals(volumes: DataFrame, pairs: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """Add `renewal_low` and `renewal_high`, which should enclose about `coverage` of the outcomes.
+
+    The band holds the middle of the model's misses in `backtest_pairs` for months of like size, as
+    a rate over few units is far less certain. It stays within 0 and the expiries, and is null
+    without expiries or without any such pair; `n_pairs` says how many there are.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError("coverage must lie between 0 and 1")
+
+    def size_class(units: str) -> Column:
+        return F.floor(F.log2(units) / 2)
+
+    miss = F.col("renewal_units") / F.col("expiration_units") - F.col("rate")
+    by, tail = ["model_name", "size_class"], (1 - coverage) / 2
+    bands = (
+        pairs.withColumn("size_class", size_class("expiration_units"))
+        .groupBy(by)
+        .agg(approx_quantiles(miss, [tail, 1 - tail]).alias("band"), F.count("*").alias("n_pairs"))
+    )
+
+    def bound(end: int) -> Column:
+        rate = F.col("renewal_rate") + F.col("band")[end]
+        return F.when(rate < 0, 0).when(rate > 1, 1).otherwise(rate) * F.col("expiries")
+
+    return (
+        join_lookup(volumes.withColumn("size_class", size_class("expiries")), bands, by, "left")
+        .withColumns({"renewal_low": bound(0), "renewal_high": bound(1)})
+        .drop("size_class", "band")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import approx_quantiles, ratio, snap_to_zero
-from panelcast.operators.models.scoring import predicted_class
+from panelcast.operators.models.scoring import predicted_class, probability
 
 ERROR_METRICS = ("mae", "mse", "r2")
 
@@ -63,6 +63,24 @@ def overall_errors(partitions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, by: Sequence[str], label: str, bands: int = 10) -> DataFrame:
+    """Per group and band of predicted probability, how often class 1 was foretold and occurred.
+
+    Bands are equally wide and numbered from 1; each holds its lower end, and the last also 1.
+    """
+    band = F.least(F.floor(probability() * bands) + 1, F.lit(bands)).cast("int").alias("band")
+    return (
+        scored.where(F.col("margin").isNotNull())
+        .groupBy(*by, band)
+        .agg(
+            F.count("*").alias("num_rows"),
+            F.avg(probability()).alias("mean_probability"),
+            F.avg(label).alias("positive_share"),
+            F.avg(F.pow(probability() - F.col(label), 2)).alias("brier_score"),
+        )
+    )
+
+
 def estimate_auc(scored: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     """The area under the ROC curve per group, ties counting half; null if a class is absent.
 

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from panelcast.functions.numbers import snap_to_zero
 from panelcast.operators.balance import fill_cores
 from panelcast.operators.forecast.calendar import origin_period
-from panelcast.operators.forecast.contest import fallback_rows
-from panelcast.operators.forecast.diagnostics import backtest, model_skill
+from panelcast.operators.forecast.contest import chosen_volumes, fallback_rows
+from panelcast.operators.forecast.diagnostics import (
+    backtest_errors,
+    backtest_pairs,
+    model_skill,
+    with_intervals,
+)
 from panelcast.operators.forecast.fitting import (
     Forecaster,
     fit_contest,
@@ -21,6 +26,7 @@ from panelcast.operators.methods import ARIMA, BASELINES, CONTESTANTS, THETA, TR
 from panelcast.operators.methods.theta import search_theta
 from panelcast.plans.forecasting import forecast_rates, rank_forecasters
 from panelcast.queries.scenario import BACKTEST_CASES, CURRENT_CASE, current_series, renewal_facts
+from panelcast.sources.schemas import SERIES_KEY
 from panelcast.sources.scratch import scratch_folder
 
 
@@ -86,9 +92,24 @@ def fallback_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fallback_rows(current_series(spark, data_dir, numbered=False)).drop("budget_case")
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far off Theta and the fallback would have been at four earlier cutoffs."""
+def _backtested(spark: SparkSession, data_dir: str, numbered: bool) -> tuple[DataFrame, DataFrame]:
+    """The current series, and Theta's and the fallback's record at four earlier cutoffs."""
     cases = [*BACKTEST_CASES, CURRENT_CASE]
-    series = prepare_series(renewal_facts(spark, data_dir), cases, numbered=False)
+    series = prepare_series(renewal_facts(spark, data_dir), cases, numbered=numbered)
     is_current = F.col("budget_case") == CURRENT_CASE.budget_case
-    return backtest(series.where(~is_current), series.where(is_current), [THETA])
+    current = series.where(is_current)
+    return current, backtest_pairs(series.where(~is_current), current, [THETA])
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off Theta and the fallback would have been at four earlier cutoffs."""
+    _, pairs = _backtested(spark, data_dir, numbered=False)
+    return backtest_errors(pairs)
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Theta's renewal units with a low and a high figure, between which four in five should end."""
+    current, pairs = _backtested(spark, data_dir, numbered=True)
+    figures = ("expiries", "renewal_low", "renewal", "renewal_high", "n_pairs")
+    bounded = with_intervals(chosen_volumes(fit_contest(current, [THETA])), pairs)
+    return bounded.select(*SERIES_KEY, "renewal_month", "model_name", *figures)

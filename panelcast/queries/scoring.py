@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.models.inspection import compare_versions, of_version, score_versions
-from panelcast.operators.models.metrics import ERROR_METRICS, estimate_auc
+from panelcast.operators.models.metrics import ERROR_METRICS, calibration, estimate_auc
 from panelcast.operators.models.predictions import SCRATCH
 from panelcast.operators.models.scoring import Scorer, predicted_class, probability
 from panelcast.plans import modelling
@@ -106,3 +106,10 @@ def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled(spark, data_dir, HELD_OUT_FOLDS).load(spark)
     scored = score_versions(rows, stored_models(spark, data_dir), ["v1", "v2"], BY_PARITY)
     return estimate_auc(scored, ["model_version", "partition_id"], BY_PARITY.label)
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the clinic versions' probabilities can be taken at face value on held-out rows."""
+    rows = labelled(spark, data_dir, HELD_OUT_FOLDS).load(spark)
+    scored = score_versions(rows, stored_models(spark, data_dir), CLINIC_VERSIONS, BY_CLINIC)
+    return calibration(scored, ["model_version"], BY_CLINIC.label)

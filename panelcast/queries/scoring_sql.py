@@ -155,3 +155,12 @@ VERSION_COMPARISON = f"""
            if(errors_b IS NULL OR errors_a <= errors_b, 'clinic_a', 'clinic_b') AS better_version
     FROM classes WHERE coalesce(a, b) IS NOT NULL GROUP BY clinic
 """
+
+CALIBRATION = f"""
+    SELECT model_version, least(floor(p * 10) + 1, 10)::INT AS band, count(*) AS num_rows,
+           avg(p) AS mean_probability, avg(has_diabetes) AS positive_share,
+           avg(pow(p - has_diabetes, 2)) AS brier_score
+    FROM (SELECT *, 1 / (1 + exp(-margin)) AS p
+          FROM ({scored(_HELD_OUT_ROWS, "clinic", "clinic_a", "clinic_b")}))
+    WHERE p IS NOT NULL GROUP BY ALL
+"""

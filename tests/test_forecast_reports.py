@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 
 from panelcast.queries import forecasts, preparation, returns
-from tests.builders import fact, series_facts, tuples
+from panelcast.queries.preparation_sql import KEY, stages
+from tests.builders import fact, month, series_facts, tuples
+from tests.comparison import run_sql
 
 QUARTER = ("2024-01-01", "2024-02-01", "2024-03-01")
 
@@ -66,6 +68,30 @@ def test_a_backtest_sees_no_renewals_from_its_cutoff_on(run_on):
     ]
 
 
+def test_intervals_come_from_earlier_misses_in_months_of_like_size(run_on):
+    facts = [fact("long", at, 10, 5) for at in range(-13, -3)]
+    facts += [fact("long", at, 100, renewed) for at, renewed in [(-3, 25), (-2, 50), (-1, 90)]]
+    facts += [fact("new", -1, 4, 3), fact("new", 0, 64, None), fact("new", 1, 63, None)]
+    found = run_on(forecasts.forecast_intervals, renewal_facts=facts)
+    assert tuples(found, "renewal_month", *found.columns[-4:]) == [
+        (month(0), 32, 48, 64, 3),
+        (month(1), None, 47.25, None, None),
+    ]
+
+
+def test_about_four_in_five_later_outcomes_lie_in_their_interval(spark, small_dir):
+    (found,) = run_sql(
+        f"""
+        WITH {stages("2024-07-01")}
+        SELECT avg((tot_renewal_units BETWEEN renewal_low AND renewal_high)::INT) AS share
+        FROM intervals JOIN history USING ({KEY}, renewal_month)
+        """,
+        small_dir,
+        intervals=forecasts.forecast_intervals(spark, small_dir).toArrow(),
+    ).to_pylist()
+    assert 0.72 < found["share"] < 0.88
+
+
 def test_a_dropped_row_gets_only_its_first_reason(run_on):
     faults = {
         "no_month": {"renewal_month": None},

@@ -74,6 +74,16 @@ def test_the_first_version_wins_a_tie_and_the_only_usable_one_always(run_on):
     ]
 
 
+def test_calibration_bands_hold_their_lower_end_and_the_last_holds_certainty(run_on):
+    models = [model("even", base=0), model("sure", base=800)]
+    exams = [exam(patient, "even") for patient in (0, 1, 1, 1)] + [exam(0, "sure"), exam(1, "none")]
+    tables = {"patient_features": exams, "patient_diagnoses": labels((0, 0), (1, 1))}
+    assert tuples(run_on(scoring.model_calibration, partition_models=models, **tables)) == [
+        ("clinic_b", 6, 4, 0.5, 0.75, 0.25),
+        ("clinic_b", 10, 1, 1, 0, 1),
+    ]
+
+
 def test_drift_is_strict_and_measured_after_the_shift(run_on):
     exams = [exam(1, age=age, bmi=math.inf) for age in (0, 0, 20, 40, 41, None)] + [exam(2, "A")]
     found = run_on(

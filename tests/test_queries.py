@@ -85,6 +85,7 @@ EQUIVALENT_SQL = {
     scoring.micromodel_evaluate: scoring_sql.PARTITION_ERRORS,
     scoring.global_metrics: scoring_sql.GLOBAL_ERRORS,
     scoring.model_version_compare: scoring_sql.VERSION_COMPARISON,
+    scoring.model_calibration: scoring_sql.CALIBRATION,
     monitoring.model_metadata_report: monitoring_sql.METADATA_REPORT,
     monitoring.model_version_replace: monitoring_sql.PROMOTED_MODELS,
     monitoring.model_coverage: monitoring_sql.MODEL_COVERAGE,
@@ -109,6 +110,7 @@ WITHOUT_SQL = [
     forecasts.arima_model_orders,
     forecasts.forecast_model_contest,
     forecasts.forecast_model_skill,
+    forecasts.forecast_intervals,
     datasets.approx_feature_quantiles,
     training.micromodel_train,
     training.micromodel_lifecycle,
