@@ -19,6 +19,7 @@ import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +42,12 @@ from panelcast.sources.tables import Stored
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_ROW_GROUP = 4
+# A block's word codes are compressed once, and then only pass through Spark as bytes.
+CODEC = "zstd"
 NGRAMS_PER_SHARD = 1 << 21
 SHARDS_PER_PARTITION = 4
 
-BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, vocabulary array<bigint>, codes array<int>"
+BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, vocabulary array<bigint>, codes binary"
 NGRAMS = "shard bigint, block bigint, ngrams array<bigint>, times array<int>"
 COUNTS = "shard bigint, ngrams array<bigint>, times array<bigint>"
 ANSWERS = "shard bigint, block bigint, times array<bigint>"
@@ -65,20 +68,24 @@ def _blocks(docs: DataFrame) -> Stored:
                 "doc_ids": batch["doc_id"],
                 "lengths": words.counts,
                 "vocabulary": hash_strings(words.vocabulary).view(np.int64),
-                "codes": words.codes,
             }
-            yield pa.record_batch({name: nested(x, [len(x)]) for name, x in arrays.items()})
+            columns = {name: nested(values, [len(values)]) for name, values in arrays.items()}
+            codes = pa.compress(words.codes, CODEC, asbytes=True)
+            yield pa.record_batch(columns | {"codes": [codes]})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     blocks = texts.mapInArrow(encode, BLOCKS).withColumn("block", F.monotonically_increasing_id())
     with using_settings(docs.sparkSession, {"parquet.block.row.count.limit": BLOCKS_PER_ROW_GROUP}):
-        return store(blocks, words=F.coalesce(F.sum(F.size("codes")), F.lit(0)))
+        words = F.aggregate("lengths", F.lit(0).cast("bigint"), add)
+        return store(blocks, words=F.zeroifnull(F.sum(words)))
 
 
 def _ngrams_of(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
     """A block's n-grams in reading order, and how many each of its texts has."""
-    words = _flat(block, "vocabulary").view(np.uint64)[_flat(block, "codes")]
-    ngrams, per_text = fold_windows(words, _flat(block, "lengths"), order)
+    lengths = _flat(block, "lengths")
+    codes = pa.decompress(block["codes"][0].as_buffer(), lengths.sum() * np.int32().nbytes, CODEC)
+    words = _flat(block, "vocabulary").view(np.uint64)[np.frombuffer(codes, np.int32)]
+    ngrams, per_text = fold_windows(words, lengths, order)
     return ngrams.view(np.int64), per_text
 
 
@@ -127,7 +134,8 @@ def _counts_by_word(block: pa.Table, answers: pa.Table, order: int, leave_out: b
     """The count of the n-gram that ends at each word of a block; 0 where there is none."""
     ngrams, per_text = _ngrams_of(block, order)
     _, entry = np.unique(ngrams, return_inverse=True)
-    times = _flat(answers.filter(pc.equal(answers["order"], order)).sort_by("shard"), "times")[entry]
+    in_order = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
+    times = _flat(in_order, "times")[entry]
     if leave_out:
         in_text = np.arange(len(per_text)).repeat(per_text) * len(entry) + entry
         _, own, own_times = np.unique(in_text, return_inverse=True, return_counts=True)
@@ -172,7 +180,7 @@ def score_with_backoff(
     Words are split at ASCII white space and compared exactly. A word's score is the count of the
     longest known n-gram that ends in it, divided by the count of that n-gram without the word,
     times `backoff` for each word dropped. An unknown word backs off once more and counts as seen
-    once. A row's own n-grams are left out, as they would always be known; those of its copies count.
+    once. A row's own n-grams would always be known and are left out; those of its copies count.
 
     Returns only `doc_id`, `n_words`, `n_unknown`, `n_backoffs`, `log_score` (the sum of natural
     logarithms) and `perplexity`. A text without words has zeros and a null perplexity.
