@@ -9,7 +9,10 @@ See Brants et al. 2007, "Large Language Models in Machine Translation". For each
 The counts then go back to their texts, where the log scores of the words are summed per document.
 
 Texts travel in blocks of a few megabytes. A block lists each of its n-grams once, so the most
-frequent word costs one entry per block, and its entries for one shard share a row as arrays.
+frequent word costs one entry per block, and its entries for one shard share a row as arrays. If
+there are very many blocks, they are dealt into lanes that sum their n-grams first and get their
+counts back in turn, so that no task sees every block's entry for a frequent n-gram.
+
 Nothing is broadcast, sampled or pruned at a loss: the tables grow with the corpus.
 """
 
@@ -44,13 +47,12 @@ BLOCK_BYTES = 4 << 20
 BLOCKS_PER_ROW_GROUP = 4
 # A block's word codes are compressed once, and then only pass through Spark as bytes.
 CODEC = "zstd"
+BLOCKS_PER_LANE = 1 << 16
 NGRAMS_PER_SHARD = 1 << 21
 SHARDS_PER_PARTITION = 4
 
 BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, vocabulary array<bigint>, codes binary"
 NGRAMS = "shard bigint, block bigint, ngrams array<bigint>, times array<int>"
-COUNTS = "shard bigint, ngrams array<bigint>, times array<bigint>"
-ANSWERS = "shard bigint, block bigint, times array<bigint>"
 SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backoffs bigint, log_score double"
 
 
@@ -104,30 +106,50 @@ def _explode(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     return blocks.drop("doc_ids").mapInArrow(explode, NGRAMS)
 
 
-def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
-    """One row per shard, with its n-grams in ascending order and their times in the corpus."""
+def _count_table(rows: DataFrame, by: list[str], min_count: int = 1) -> DataFrame:
+    """One row per group, with its distinct n-grams and their summed times."""
 
-    def count(rows: pa.Table) -> pa.Table:
-        ngrams, entry = np.unique(_flat(rows, "ngrams"), return_inverse=True)
-        times = np.bincount(entry, _flat(rows, "times")).astype(np.int64)
+    def count(group: pa.Table) -> pa.Table:
+        ngrams, entry = np.unique(_flat(group, "ngrams"), return_inverse=True)
+        times = np.bincount(entry, _flat(group, "times")).astype(np.int64)
         kept = times >= min_count
         lists = {"ngrams": ngrams[kept], "times": times[kept]}
         lists = {name: nested(values, [len(values)]) for name, values in lists.items()}
-        return pa.table({"shard": rows["shard"][:1]} | lists)
+        return pa.table({name: group[name][:1] for name in by} | lists)
+
+    return rows.groupBy(by).applyInArrow(count, _with_times(rows, [*by, "ngrams"]))
+
+
+def _join_counts(rows: DataFrame, table: DataFrame, by: list[str], keep: list[str]) -> DataFrame:
+    """The columns to `keep`, with the table's `times` for each of a row's n-grams, or 0."""
+
+    def look_up(group: pa.Table, counts: pa.Table) -> pa.Table:
+        places = pc.index_in(pc.list_flatten(group["ngrams"]), pa.array(_flat(counts, "ngrams")))
+        times = np.append(_flat(counts, "times"), 0)[places.fill_null(-1).to_numpy()]
+        sizes = pc.list_value_length(group["ngrams"]).to_numpy()
+        return group.select(keep).append_column("times", nested(times, sizes))
 
-    return exploded.groupBy("shard").applyInArrow(count, COUNTS)
+    joined = rows.groupBy(by).cogroup(table.groupBy(by))
+    return joined.applyInArrow(look_up, _with_times(rows, keep))
 
 
-def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
-    """Replace each exploded n-gram by its count in the table, or by 0."""
+def _with_times(rows: DataFrame, columns: list[str]) -> str:
+    return f"{rows.select(columns).schema.toNullable().toDDL()}, times array<bigint>"
 
-    def look_up(rows: pa.Table, shard: pa.Table) -> pa.Table:
-        places = pc.index_in(pc.list_flatten(rows["ngrams"]), pa.array(_flat(shard, "ngrams")))
-        times = np.append(_flat(shard, "times"), 0)[places.fill_null(-1).to_numpy()]
-        sizes = pc.list_value_length(rows["ngrams"]).to_numpy()
-        return rows.select(["shard", "block"]).append_column("times", nested(times, sizes))
 
-    return exploded.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(look_up, ANSWERS)
+def _answers(wanted: DataFrame, counted: DataFrame | None, lanes: int) -> DataFrame:
+    """The counts of the `wanted` n-grams among the `counted` ones, or else among themselves."""
+    by, asked = ["shard"], wanted
+    if lanes > 1:
+        by, lane = ["shard", "lane"], F.pmod(F.hash("block"), F.lit(lanes))
+        wanted = wanted.withColumn("lane", lane)
+        asked = _count_table(wanted, by)
+        counted = counted and _count_table(counted.withColumn("lane", lane), by)
+    # An n-gram that occurs once is unknown to every row but its own, which leaves it out.
+    table = _count_table(counted or asked, ["shard"], min_count=1 if counted else 2)
+    if lanes > 1:
+        table = _join_counts(asked, table, ["shard"], [*by, "ngrams"])
+    return _join_counts(wanted, table, by, ["shard", "block"])
 
 
 def _counts_by_word(block: pa.Table, answers: pa.Table, order: int, leave_out: bool) -> np.ndarray:
@@ -194,15 +216,12 @@ def score_with_backoff(
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_words = max(corpus_words, scored.measures["words"])
     shards = max(SHARDS_PER_PARTITION * partitions, most_words // NGRAMS_PER_SHARD)
+    lanes = math.ceil(max(scored.count, counted.count) / BLOCKS_PER_LANE)
 
     def counts_of(size: int) -> DataFrame:
-        wanted = _explode(scored.rows, size, shards)
-        if leave_out:
-            # An n-gram that occurs once is unknown to every row but its own, which leaves it out.
-            table = _count_table(wanted, min_count=2)
-        else:
-            table = _count_table(_explode(counted.rows, size, shards), min_count=1)
-        return store(_join_counts(wanted, table)).rows.withColumn("order", F.lit(size))
+        known = None if leave_out else _explode(counted.rows, size, shards)
+        answers = _answers(_explode(scored.rows, size, shards), known, lanes)
+        return store(answers).rows.withColumn("order", F.lit(size))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         counts = [_counts_by_word(block, answers, n, leave_out) for n in range(1, order + 1)]

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from panelcast.llm import backoff
 from panelcast.llm.backoff import score_with_backoff
 from tests.builders import tuples
 from tests.llm import brute_force
@@ -36,3 +37,13 @@ def test_scores_equal_the_definition(spark, order, counted):
     )
     expected = brute_force.backoff_scores(texts, counted, order)
     assert [score for _, score in found] == pytest.approx(expected)
+
+
+@pytest.mark.usefixtures("small_batches")
+@pytest.mark.parametrize("counted", [None, babble(4, 90)])
+def test_dealing_blocks_into_lanes_changes_no_score(spark, monkeypatch, counted):
+    monkeypatch.setattr(backoff, "BLOCKS_PER_LANE", 4)
+    texts, reference = babble(3, 90), counted and corpus(spark, counted)
+    found = tuples(score_with_backoff(corpus(spark, texts), reference, 2), "doc_id", "log_score")
+    expected = brute_force.backoff_scores(texts, counted, 2)
+    assert [score for _, score in found] == pytest.approx(expected)
