@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.documents import store
+from panelcast.llm.documents import store, store_only
 from panelcast.llm.words import (
     fold_windows,
     hash_strings,
@@ -194,21 +194,7 @@ def _sum_scores(
     )
 
 
-def score_with_backoff(
-    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4
-) -> DataFrame:
-    """Score each row by the n-gram counts of `corpus`, or else by those of all other rows.
-
-    Words are split at ASCII white space and compared exactly. A word's score is the count of the
-    longest known n-gram that ends in it, divided by the count of that n-gram without the word,
-    times `backoff` for each word dropped. An unknown word backs off once more and counts as seen
-    once. A row's own n-grams would always be known and are left out; those of its copies count.
-
-    Returns only `doc_id`, `n_words`, `n_unknown`, `n_backoffs`, `log_score` (the sum of natural
-    logarithms) and `perplexity`. A text without words has zeros and a null perplexity.
-    """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("need order >= 1 and 0 < backoff <= 1")
+def _scores(docs: DataFrame, corpus: DataFrame | None, order: int, backoff: float) -> DataFrame:
     leave_out = corpus is None
     scored = _blocks(docs)
     counted = scored if leave_out else _blocks(corpus)
@@ -233,3 +219,21 @@ def score_with_backoff(
     scores = scored.rows.groupBy("block").cogroup(answers.groupBy("block"))
     perplexity = F.exp(F.try_divide(-F.col("log_score"), "n_words"))
     return scores.applyInArrow(score, SCORES).withColumn("perplexity", perplexity)
+
+
+def score_with_backoff(
+    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4
+) -> DataFrame:
+    """Score each row by the n-gram counts of `corpus`, or else by those of all other rows.
+
+    Words are split at ASCII white space and compared exactly. A word's score is the count of the
+    longest known n-gram that ends in it, divided by the count of that n-gram without the word,
+    times `backoff` for each word dropped. An unknown word backs off once more and counts as seen
+    once. A row's own n-grams would always be known and are left out; those of its copies count.
+
+    Returns only `doc_id`, `n_words`, `n_unknown`, `n_backoffs`, `log_score` (the sum of natural
+    logarithms) and `perplexity`. A text without words has zeros and a null perplexity.
+    """
+    if order < 1 or not 0 < backoff <= 1:
+        raise ValueError("need order >= 1 and 0 < backoff <= 1")
+    return store_only(docs.sparkSession, lambda: _scores(docs, corpus, order, backoff))

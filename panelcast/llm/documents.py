@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.balance import join_lookup
 from panelcast.session import using_settings
-from panelcast.sources.scratch import materialize
-from panelcast.sources.tables import Stored
+from panelcast.sources.scratch import materialize, scratch_folder, scratch_scope
+from panelcast.sources.tables import Stored, replace_table
 
 STORE_SETTINGS = {
     # Once a step's result is stored, nothing reads its shuffle files again.
@@ -23,6 +25,15 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
         return materialize(rows, **measures)
 
 
+def store_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `build` returns, and then free all that it stored on the way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(spark):
+        rows = build()
+        with using_settings(spark, STORE_SETTINGS):
+            return replace_table(rows, path).rows
+
+
 def whole_text() -> Column:
     """A document's text, empty if it is null."""
     return F.coalesce(F.col("text"), F.lit(""))

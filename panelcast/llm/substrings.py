@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.documents import attach, document_key, store
+from panelcast.llm.documents import attach, document_key, store, store_only
 from panelcast.llm.expressions import SPACE, WORD, matches, merge_spans, replace_spans
 from panelcast.llm.words import (
     GOLDEN_RATIO,
@@ -209,7 +209,10 @@ def remove_repeated_passages(
     Every row gives one row, also a repeated one or one without an id; no rows give none. Texts of
     any length are read whole. Other columns stay, unless a result column takes their name.
     """
-    found = _spans_per_document(duplicate_factors(docs, min_words, block_windows))
+    found = store_only(
+        docs.sparkSession,
+        lambda: _spans_per_document(duplicate_factors(docs, min_words, block_windows)),
+    )
     spans = F.col("spans")
     pieces = matches(F.col("text"), rf"\G{SPACE}*+{WORD}{SPACE}*")
     rest = replace_spans(pieces, spans, "")
