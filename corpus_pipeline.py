@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontamination import drop_contaminated
-from panelcast.llm.documents import store
+from panelcast.llm.documents import store_only
 from panelcast.llm.language import keep_identified, train_language_model
 from panelcast.llm.mixing import mix_documents
 from panelcast.llm.recipe import TRAINING_MIXTURE, with_domain
@@ -67,11 +67,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, fill_cores(docs), sf_dir)).rows
-    return docs
+    """Apply all stages to `documents`.
+
+    Each result is written to the shared folder and reread, and freed once the next is written.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return store_only(spark, lambda: stage(spark, fill_cores(after(count - 1)), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":
