@@ -1,5 +1,7 @@
 """The whole pipeline on a corpus with one planted case for each stage."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -24,7 +26,11 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
         spark, "item_id long, text string", [(0, item)]
     ).write.parquet(f"{tmp_path}/benchmark.parquet")
 
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("_SUCCESS"))
     mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
+
     masked = f"{prose(103, 9, 'de')} [REDACTED]"
     # The planted documents have a domain to themselves, so whatever is left of them is read twice.
     survivors = [row for row in mixed if row.doc_id >= 100]
