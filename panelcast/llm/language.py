@@ -16,10 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.limits import BROADCAST_BYTES
+from panelcast.limits import Limit
 from panelcast.llm.documents import unused_name, with_fields
 from panelcast.llm.words import map_texts, text_batches, valid_text
 
+# The largest matrix that is broadcast: 1,024 languages at the usual number of features.
+MODEL_BYTES = Limit("spark.panelcast.languageModelBytes", 256 << 20)
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double"
 # A feature and the number of its text in a slice share one 32-bit sort key.
@@ -81,11 +83,11 @@ def train_language_model(
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     labelled = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
     width = 1 << feature_bits
-    most_languages = BROADCAST_BYTES.of(docs) // (width * np.float32().nbytes)
+    most_languages = MODEL_BYTES.of(docs) // (width * np.float32().nbytes)
     sizes = dict(labelled.groupBy("lang").count().limit(most_languages + 1).collect())
     if len(sizes) > most_languages:
         raise ValueError(
-            f"too many languages: lower feature_bits or raise {BROADCAST_BYTES.setting}"
+            f"too many languages: lower feature_bits or raise {MODEL_BYTES.setting}"
         )
     languages = sorted(sizes)
 

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelcast.limits import BROADCAST_BYTES
 from panelcast.llm.language import (
+    MODEL_BYTES,
     identify_languages,
     keep_identified,
     ngram_counts,
@@ -83,5 +83,5 @@ def test_without_labels_nothing_is_determined(spark):
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):
-    with using_settings(spark, {BROADCAST_BYTES.setting: 1 << 18}), pytest.raises(ValueError):
+    with using_settings(spark, {MODEL_BYTES.setting: 1 << 18}), pytest.raises(ValueError):
         train_language_model(corpus(spark, [(0, "a", "x"), (1, "b", "y")]))

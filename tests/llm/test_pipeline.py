@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -9,7 +10,9 @@ from tests.builders import frame
 from tests.llm.samples import corpus, prose
 
 
-def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
+@pytest.mark.parametrize("plan", ["spark", "beyond_broadcast"])
+def test_every_stage_takes_effect_and_clean_documents_pass(spark, request, tmp_path, plan):
+    request.getfixturevalue(plan)
     item = prose(500, 30)
     clean = {n: (n, prose(n, 40, lang), lang, "src0") for n, lang in enumerate(["en", "de"] * 20)}
     planted = [
