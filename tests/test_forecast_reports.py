@@ -34,6 +34,26 @@ def test_wins_count_each_series_once_by_its_latest_finite_error(run_on):
     ]
 
 
+def test_an_uncovered_series_gets_its_first_reason_and_its_fallback_rows(run_on):
+    sent = [(1, "Theta", "RMSE", math.inf), (1, "Theta", QUARTER[0], 0.5)]
+    sent += [(ref, "Theta", "RMSE", 0.1) for ref in (2, 3, 4)] + [(2, "Prophet", QUARTER[0], 0.5)]
+    sent += [
+        (3, "Theta", "2024-01-15", 0.5), (4, "Theta", QUARTER[0], None), (0, "Theta", "?", 1.0)
+    ]
+    tables = outside_run(sent, series=5)
+    tables["renewal_facts"] += [fact(name, -12, 1, 1) for name in ("short", "unlisted", None)]
+    tables["series_register"].append(fact("short", 0, 0, 0, series_ref=7))
+    found = run_on(returns.uncovered_series, **tables)
+    assert tuples(found, "company", "dense_months", "reason", "fallback_rows") == [
+        ("0", 10, "not_returned", 4),
+        ("1", 10, "unscored", 4),
+        ("2", 10, "no_forecast", 4),
+        ("3", 10, "no_exposure", 4),
+        ("short", 9, "short", 0),
+        ("unlisted", 9, "unregistered", 0),
+    ]
+
+
 def test_zeroed_forecasts_are_told_apart_and_noise_is_forgiven(run_on):
     sent = [(0, "Theta", "RMSE", 0.1)]
     sent += [(0, "Theta", *entry) for entry in zip(QUARTER, (1 + 1e-10, math.inf, 1.02))]
