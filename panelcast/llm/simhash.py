@@ -130,12 +130,14 @@ def hamming_links(nodes: DataFrame, max_distance: int = 3, tile_size: int = 512)
     return once.select("left", "right").mapInArrow(link, "node bigint, other bigint")
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Every row's `document`, `fingerprint` and `component_id`."""
+def _fingerprinted(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"need shingle_words >= 1 and 0 <= max_distance < {BITS}")
-    columns = document_key().alias("document"), simhash(shingle_words).alias("fingerprint")
-    prints = store(docs.select(*columns)).rows
+    return docs.select(document_key(), simhash(shingle_words)).toDF("document", "fingerprint")
+
+
+def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Add `component_id` to stored rows of `document` and `fingerprint`."""
     summary = F.min("document.doc_id").alias("node"), F.count("*").alias("count")
     nodes = store(prints.groupBy("fingerprint").agg(*summary)).rows
     roots = connected_components(hamming_links(nodes.dropna(subset="node"), max_distance))
@@ -154,7 +156,8 @@ def near_duplicate_groups(
     id reachable. All texts without words are linked, through the fingerprint 0. A row with a null
     id links nothing: it gets the component of an equal fingerprint, or else null.
     """
-    groups = _groups(docs, shingle_words, max_distance)
+    prints = store(_fingerprinted(docs, shingle_words, max_distance)).rows
+    groups = _with_components(prints, max_distance)
     return groups.select("document.doc_id", "fingerprint", "component_id")
 
 
@@ -166,13 +169,14 @@ def drop_near_duplicates(
     Of several rows with that id, one stays. Rows without a component stay once per fingerprint.
     """
     component, document = F.col("component_id"), F.col("document")
-    groups = _groups(docs, shingle_words, max_distance)
-    distinct = store(groups.groupBy(groups.columns).count(), repeated=F.bool_or(F.col("count") > 1))
+    copies = _fingerprinted(docs, shingle_words, max_distance).groupBy(document, "fingerprint")
+    distinct = store(copies.count(), repeated=F.bool_or(F.col("count") > 1))
+    groups = store(_with_components(distinct.rows.drop("count"), max_distance)).rows
     firsts = (
-        distinct.rows.where(component.eqNullSafe(document["doc_id"]))
+        groups.where(component.eqNullSafe(document["doc_id"]))
         .groupBy(component, F.when(component.isNull(), F.col("fingerprint")))
         .agg(F.min(document).alias("document"))
     )
-    later = distinct.rows.select(document).join(firsts, "document", "left_anti")
+    later = groups.select(document).join(firsts, "document", "left_anti")
     kept = attach(docs, later, "left_anti")
     return without_repeats(kept) if distinct.measures["repeated"] else kept
