@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components, spanning_links
-from panelcast.llm.documents import attach, document_key, store, without_repeats
+from panelcast.llm.documents import attach, document_key, store, store_only, without_repeats
 from panelcast.llm.words import map_texts, ranges, slices
 from panelcast.operators.balance import join_sharded
 from panelcast.operators.batches import starts_of
@@ -140,7 +140,10 @@ def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add `component_id` to stored rows of `document` and `fingerprint`."""
     summary = F.min("document.doc_id").alias("node"), F.count("*").alias("count")
     nodes = store(prints.groupBy("fingerprint").agg(*summary)).rows
-    roots = connected_components(hamming_links(nodes.dropna(subset="node"), max_distance))
+    roots = store_only(
+        prints.sparkSession,
+        lambda: connected_components(hamming_links(nodes.dropna(subset="node"), max_distance)),
+    )
     labels = nodes.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
