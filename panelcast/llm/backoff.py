@@ -27,7 +27,7 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from panelcast.llm.documents import store, store_only
@@ -50,9 +50,13 @@ CODEC = "zstd"
 BLOCKS_PER_LANE = 1 << 16
 NGRAMS_PER_SHARD = 1 << 21
 SHARDS_PER_PARTITION = 4
+# Counts from this one on do not fit the byte in which the others return to their blocks.
+LARGE = 255
 
 BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, vocabulary array<bigint>, codes binary"
 NGRAMS = "shard bigint, block bigint, ngrams array<bigint>, times array<int>"
+COUNTS = "ngrams array<bigint>, times array<bigint>"
+ANSWERS = "shard bigint, block bigint, small binary, large array<bigint>"
 SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backoffs bigint, log_score double"
 
 
@@ -117,24 +121,35 @@ def _count_table(rows: DataFrame, by: list[str], min_count: int = 1) -> DataFram
         lists = {name: nested(values, [len(values)]) for name, values in lists.items()}
         return pa.table({name: group[name][:1] for name in by} | lists)
 
-    return rows.groupBy(by).applyInArrow(count, _with_times(rows, [*by, "ngrams"]))
+    keys = rows.select(by).schema.toNullable().toDDL()
+    return rows.groupBy(by).applyInArrow(count, f"{keys}, {COUNTS}")
 
 
-def _join_counts(rows: DataFrame, table: DataFrame, by: list[str], keep: list[str]) -> DataFrame:
-    """The columns to `keep`, with the table's `times` for each of a row's n-grams, or 0."""
+def _look_up(group: pa.Table, counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The count of every n-gram in a group's rows, 0 if it has none, and how many each row has."""
+    places = pc.index_in(pc.list_flatten(group["ngrams"]), pa.array(_flat(counts, "ngrams")))
+    times = np.append(_flat(counts, "times"), 0)[places.fill_null(-1).to_numpy()]
+    return times, pc.list_value_length(group["ngrams"]).to_numpy()
 
-    def look_up(group: pa.Table, counts: pa.Table) -> pa.Table:
-        places = pc.index_in(pc.list_flatten(group["ngrams"]), pa.array(_flat(counts, "ngrams")))
-        times = np.append(_flat(counts, "times"), 0)[places.fill_null(-1).to_numpy()]
-        sizes = pc.list_value_length(group["ngrams"]).to_numpy()
-        return group.select(keep).append_column("times", nested(times, sizes))
 
-    joined = rows.groupBy(by).cogroup(table.groupBy(by))
-    return joined.applyInArrow(look_up, _with_times(rows, keep))
+def _for_lanes(group: pa.Table, counts: pa.Table) -> pa.Table:
+    return group.drop_columns("times").append_column("times", nested(*_look_up(group, counts)))
 
 
-def _with_times(rows: DataFrame, columns: list[str]) -> str:
-    return f"{rows.select(columns).schema.toNullable().toDDL()}, times array<bigint>"
+def _for_blocks(group: pa.Table, counts: pa.Table) -> pa.Table:
+    """Most counts are small, so each takes one byte, and only the large ones are listed too."""
+    times, sizes = _look_up(group, counts)
+    small, is_large = nested(np.minimum(times, LARGE).astype(np.uint8), sizes), times >= LARGE
+    _, offsets, _, content = small.buffers()
+    answers = {
+        "small": pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, content]),
+        "large": nested(times[is_large], np.add.reduceat(is_large, starts_of(sizes), dtype=int)),
+    }
+    return pa.table({"shard": group["shard"], "block": group["block"]} | answers)
+
+
+def _cogroup(left: DataFrame, right: DataFrame, by: list[str]) -> PandasCogroupedOps:
+    return left.groupBy(by).cogroup(right.groupBy(by))
 
 
 def _answers(wanted: DataFrame, counted: DataFrame | None, lanes: int) -> DataFrame:
@@ -148,8 +163,8 @@ def _answers(wanted: DataFrame, counted: DataFrame | None, lanes: int) -> DataFr
     # An n-gram that occurs once is unknown to every row but its own, which leaves it out.
     table = _count_table(counted or asked, ["shard"], min_count=1 if counted else 2)
     if lanes > 1:
-        table = _join_counts(asked, table, ["shard"], [*by, "ngrams"])
-    return _join_counts(wanted, table, by, ["shard", "block"])
+        table = _cogroup(asked, table, ["shard"]).applyInArrow(_for_lanes, asked.schema)
+    return _cogroup(wanted, table, by).applyInArrow(_for_blocks, ANSWERS)
 
 
 def _counts_by_word(block: pa.Table, answers: pa.Table, order: int, leave_out: bool) -> np.ndarray:
@@ -157,7 +172,9 @@ def _counts_by_word(block: pa.Table, answers: pa.Table, order: int, leave_out: b
     ngrams, per_text = _ngrams_of(block, order)
     _, entry = np.unique(ngrams, return_inverse=True)
     in_order = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
-    times = _flat(in_order, "times")[entry]
+    listed = np.frombuffer(b"".join(in_order["small"].to_numpy()), np.uint8).astype(np.int64)
+    listed[listed == LARGE] = _flat(in_order, "large")
+    times = listed[entry]
     if leave_out:
         in_text = np.arange(len(per_text)).repeat(per_text) * len(entry) + entry
         _, own, own_times = np.unique(in_text, return_inverse=True, return_counts=True)
@@ -216,7 +233,7 @@ def _scores(docs: DataFrame, corpus: DataFrame | None, order: int, backoff: floa
 
     # One order at a time, the largest first, so that only one shuffle takes up disk at once.
     answers = reduce(DataFrame.union, map(counts_of, range(order, 0, -1)))
-    scores = scored.rows.groupBy("block").cogroup(answers.groupBy("block"))
+    scores = _cogroup(scored.rows, answers, ["block"])
     perplexity = F.exp(F.try_divide(-F.col("log_score"), "n_words"))
     return scores.applyInArrow(score, SCORES).withColumn("perplexity", perplexity)
 
