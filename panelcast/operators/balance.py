@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import unused_name
 from panelcast.limits import BROADCAST_BYTES, ROWS_PER_SHARD
 from panelcast.sources.scratch import materialize
 
@@ -18,6 +19,8 @@ OVERHEAD_PER_VALUE = 32
 # Shards grow once there would be more than this many, which bounds the table of hot keys.
 MOST_SHARDS = 1_000_000
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def core_count(rows: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
@@ -42,6 +45,13 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(core_count(rows), *keys) if _is_small(rows) else rows.repartition(*keys)
 
 
+def key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that `rows` has, so that both sides of a join agree."""
+    # A stored struct has nullable fields, which Spark will not cast to ones that are not.
+    types = rows.select(*keys).schema.toNullable()
+    return F.xxhash64(*[F.col(key).cast(field.dataType) for key, field in zip(keys, types)])
+
+
 def shard_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -52,8 +62,7 @@ def shard_hot_keys(
     `counts` has the keys and their `count` of rows. Passing it saves computing the rows twice.
     """
     rows_per_shard, count = ROWS_PER_SHARD.of(rows), F.col("count")
-    # Cast, so that equal keys hash alike on both sides.
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    key_hash = key_digest(rows, keys)
     if counts is None:
         by_hash = rows.groupBy(key_hash.alias(KEY_HASH)).count()
     else:
@@ -64,20 +73,21 @@ def shard_hot_keys(
         return rows, lookup, list(keys)
 
     shard_size = max(rows_per_shard, hot.measures["total"] / MOST_SHARDS)
+    salt, salts, hot_hash = (unused_name(rows, name) for name in (SHARD, SHARDS, KEY_HASH))
     shard_counts = hot.rows.where(count > shard_size).select(
-        KEY_HASH, F.ceil(count / shard_size).cast("int").alias(SHARDS)
+        F.col(KEY_HASH).alias(hot_hash), F.ceil(count / shard_size).cast("int").alias(salts)
     )
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
-        counted = side.join(F.broadcast(shard_counts), key_hash == F.col(KEY_HASH), "left")
-        return counted.withColumn(SHARD, shard).drop(KEY_HASH, SHARDS)
+        counted = side.join(F.broadcast(shard_counts), key_hash == F.col(hot_hash), "left")
+        return counted.withColumn(salt, shard).drop(hot_hash, salts)
 
-    shards = F.coalesce(SHARDS, F.lit(1))
+    shards = F.coalesce(salts, F.lit(1))
     hashable = [f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type]
     return (
         sharded(rows, F.pmod(F.hash(F.spark_partition_id(), *hashable), shards)),
         sharded(lookup, F.explode(F.sequence(F.lit(0), shards - 1))),
-        [*keys, SHARD],
+        [*keys, salt],
     )
 
 
@@ -93,19 +103,23 @@ def join_sharded(
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. `counts` is as for `shard_hot_keys`.
     """
     salted, copies, on = shard_hot_keys(rows, lookup, keys, counts)
-    return salted.join(copies, on, how).drop(SHARD)
+    return salted.join(copies, on, how).drop(*on[len(keys) :])
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    if_large: Join = join_sharded,
 ) -> DataFrame:
     """Join skewed rows to a table of unknown size that has one row per key.
 
     The table is computed once and measured. It is broadcast if it is small, and joined with
-    `join_sharded` otherwise.
+    `if_large` otherwise.
     """
     content = F.octet_length(F.struct(*lookup.columns).cast("string"))
     stored = materialize(lookup, size=F.sum(content + OVERHEAD_PER_VALUE * len(lookup.columns)))
     if (stored.measures["size"] or 0) <= BROADCAST_BYTES.of(rows):
         return rows.join(F.broadcast(stored.rows), list(keys), how)
-    return join_sharded(rows, stored.rows, keys, how)
+    return if_large(rows, stored.rows, keys, how)

@@ -79,3 +79,18 @@ def test_packs_hold_whole_groups_and_stay_small(spark):
     found = tuples(map_group_packs(rows.repartition(1), ["key"], measure, schema))
     assert [(key, size) for key, size, _ in found] == list(sizes.items())
     assert max(surplus for _, _, surplus in found) <= 7
+
+
+@pytest.mark.usefixtures("beyond_broadcast")
+@pytest.mark.parametrize("copies", [1, 100])
+def test_columns_named_like_the_salt_survive(spark, copies):
+    rows = frame(spark, "key int, _shard int, _Shards int, _key_hash int", [(1, 2, 3, 4)] * copies)
+    joined = join_lookup(rows, frame(spark, "key int, found int", [(1, 5)]), ["key"])
+    assert tuples(joined) == [(1, 2, 3, 4, 5)] * copies
+
+
+@pytest.mark.usefixtures("beyond_broadcast")
+def test_a_hot_key_may_be_a_struct_with_fields_that_are_never_null(spark):
+    rows = spark.range(100).select("id", F.struct(F.lit(1).alias("part")).alias("key"))
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert tuples(joined, "id", "count") == [(number, 100) for number in range(100)]
