@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from enum import Enum, auto
 from functools import partial
 from itertools import chain, pairwise
-from typing import Any
+from typing import Any, Protocol
 
 import numpy as np
 import pandas as pd
@@ -42,6 +42,16 @@ class View(Enum):
     FOLDED = auto()
 
 
+class ChunkLogic(Protocol):
+    """Logic that is handed one group piece by piece, and keeps only what it needs of them."""
+
+    def add(self, chunk: pd.DataFrame) -> GroupOutput:
+        """Take the group's next rows, and return the result rows that are known by now."""
+
+    def finish(self) -> GroupOutput:
+        """Return the remaining result rows."""
+
+
 def transform_rows(rows: DataFrame, logic: RowLogic) -> DataFrame:
     """Replace each row by `logic(row)`, which maps a struct to a struct of the same type.
 
@@ -121,6 +131,32 @@ def register_group_function(spark: SparkSession, name: str, logic: GroupLogic, s
     spark.udtf.register(name, F.arrow_udtf(GroupFunction, returnType=declared))
 
 
+def register_chunk_function(
+    spark: SparkSession, name: str, start: Callable[..., ChunkLogic], schema: str
+) -> None:
+    """Like `register_group_function`, for groups of any size: a task holds one chunk at a time.
+
+    `start(*arguments)` makes the logic anew for each group.
+    """
+    declared = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(declared)
+
+    class ChunkFunction:
+        def __init__(self) -> None:
+            self.logic: ChunkLogic | None = None
+
+        def eval(self, piece: pa.RecordBatch, *arguments: pa.Array) -> Iterator[pa.RecordBatch]:
+            if self.logic is None:
+                self.logic = start(*[argument[0].as_py() for argument in arguments])
+            yield from conform_all(self.logic.add(piece.to_pandas(use_threads=False)), arrow_schema)
+
+        def terminate(self) -> Iterator[pa.RecordBatch]:
+            if self.logic is not None:
+                yield from conform_all(self.logic.finish(), arrow_schema)
+
+    spark.udtf.register(name, F.arrow_udtf(ChunkFunction, returnType=declared))
+
+
 def reduce_partitions(
     rows: DataFrame,
     by: str,

@@ -149,6 +149,28 @@ def test_sql_chooses_the_input_grouping_order_and_arguments(spark, readings):
     assert tuples(found) == [(None, 7), (None, 8), ("a", 18), ("a", 19)]
 
 
+def test_sql_can_hand_over_a_group_chunk_by_chunk(spark, readings):
+    class Numbering:
+        def __init__(self, first):
+            self.next = first
+
+        def add(self, chunk):
+            assert len(chunk) <= 7
+            first, self.next, self.key = self.next, self.next + len(chunk), chunk["key"][:1]
+            return chunk[["key", "t"]].assign(place=range(first, self.next))
+
+        def finish(self):
+            return {"key": self.key, "t": [None], "place": [self.next]}
+
+    custom.register_chunk_function(spark, "numbered", Numbering, "key string, t int, place int")
+    statement = "SELECT * FROM numbered(TABLE({rows}) PARTITION BY (key) ORDER BY (t), 100)"
+    found = spark.sql(statement, rows=readings)
+    numbered = [(key, t, 100 + t) for key, t, _ in tuples(readings)]
+    assert tuples(found.where("t IS NOT NULL")) == numbered
+    assert tuples(found.where("t IS NULL"), "key", "place") == [(None, 109), ("a", 120), ("b", 101)]
+    assert spark.sql(statement, rows=readings.where("t < 0")).collect() == []
+
+
 def test_reducing_logic_sees_copies_folded_and_may_return_nothing(readings):
     def summary(partition):
         if len(partition) > 1:
