@@ -178,7 +178,8 @@ def _counts_by_word(block: pa.Table, answers: pa.Table, order: int, leave_out: b
     if leave_out:
         in_text = np.arange(len(per_text)).repeat(per_text) * len(entry) + entry
         _, own, own_times = np.unique(in_text, return_inverse=True, return_counts=True)
-        times -= own_times[own]
+        # The table has no entry for an n-gram that occurs once.
+        times = np.maximum(times - own_times[own], 0)
     lengths = _flat(block, "lengths")
     counts = np.zeros(lengths.sum())
     counts[ranges(starts_of(lengths) + order - 1, per_text)] = times

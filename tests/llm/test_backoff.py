@@ -47,3 +47,8 @@ def test_dealing_blocks_into_lanes_changes_no_score(spark, monkeypatch, counted)
     found = tuples(score_with_backoff(corpus(spark, texts), reference, 2), "doc_id", "log_score")
     expected = brute_force.backoff_scores(texts, counted, 2)
     assert [score for _, score in found] == pytest.approx(expected)
+
+
+def test_words_that_no_other_row_has_are_unknown_however_often_they_occur(spark):
+    scored = score_with_backoff(corpus(spark, ["shared once twice twice", "shared", "alone"]))
+    assert tuples(scored, "doc_id", "n_unknown") == [(0, 3), (1, 0), (2, 1)]
