@@ -6,10 +6,16 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from panelcast.llm import queries
+from panelcast.llm import queries, queries_sql
 from panelcast.llm.license_templates import PHRASES
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm import brute_force
 
+EQUIVALENT_SQL = {
+    queries.language_model_scores: queries_sql.BACKOFF_SCORES,
+    queries.repeated_passage_report: queries_sql.UNREPEATED_WORDS,
+}
+
 
 @pytest.fixture(scope="module")
 def docs(small_dir):
@@ -128,3 +134,8 @@ def test_contamination_report(report, small_dir):
         assert row["items"] == ",".join(map(str, found))
         assert (row.contaminated, row.n_items) == (bool(found), len(found))
     assert any(row.contaminated for row, _ in rows)
+
+
+@pytest.mark.parametrize("query", EQUIVALENT_SQL)
+def test_report_equals_its_sql(spark, small_dir, query):
+    assert_same_rows(query(spark, small_dir).toArrow(), run_sql(EQUIVALENT_SQL[query], small_dir))
