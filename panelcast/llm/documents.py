@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import unused_name
+from panelcast.llm.sieve import join_sifted
 from panelcast.operators.balance import join_lookup
 from panelcast.session import using_settings
 from panelcast.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -46,14 +48,6 @@ def document_key() -> Column:
     )
 
 
-def unused_name(docs: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once."""
     name = unused_name(docs, "_result")
@@ -76,10 +70,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join findings, whose column `document` is a `document_key`, to their documents.
 
-    The findings are stored and measured. If they fit a broadcast, the texts are not shuffled.
+    The findings are stored and measured. If they fit a broadcast, the texts are not shuffled. If
+    only a filter of their keys does, the texts that pass it are.
     """
     key = unused_name(docs, "_document")
     replaced = [name for name in findings.columns if name != "document"]
     keyed = docs.withColumn(key, document_key()).drop(*replaced)
+    lookup = findings.withColumnRenamed("document", key)
     with using_settings(docs.sparkSession, STORE_SETTINGS):
-        return join_lookup(keyed, findings.withColumnRenamed("document", key), [key], how).drop(key)
+        return join_lookup(keyed, lookup, [key], how, if_large=join_sifted).drop(key)

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import unused_name
 from panelcast.limits import Limit
-from panelcast.llm.documents import unused_name, with_fields
+from panelcast.llm.documents import with_fields
 from panelcast.llm.words import map_texts, text_batches, valid_text
 
 # The largest matrix that is broadcast: 1,024 languages at the usual number of features.
@@ -86,9 +87,7 @@ def train_language_model(
     most_languages = MODEL_BYTES.of(docs) // (width * np.float32().nbytes)
     sizes = dict(labelled.groupBy("lang").count().limit(most_languages + 1).collect())
     if len(sizes) > most_languages:
-        raise ValueError(
-            f"too many languages: lower feature_bits or raise {MODEL_BYTES.setting}"
-        )
+        raise ValueError(f"too many languages: lower feature_bits or raise {MODEL_BYTES.setting}")
     languages = sorted(sizes)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

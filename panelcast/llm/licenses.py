@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import let
-from panelcast.llm.documents import attach, document_key, unused_name, whole_text, with_fields
+from panelcast.functions.names import unused_name
+from panelcast.llm.documents import attach, document_key, whole_text, with_fields
 from panelcast.llm.expressions import constant, matches
 from panelcast.llm.license_templates import PHRASES, TEMPLATES, Template
 
