@@ -5,6 +5,7 @@ Series numbers mean nothing outside their budget case, so everything here matche
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -138,6 +139,33 @@ def compare_cases(published: DataFrame, old_case: int, new_case: int) -> DataFra
     )
 
 
+def bridge_cases(
+    published: DataFrame, old_case: int, new_case: int, by: Sequence[str] = ("pnl_group",)
+) -> DataFrame:
+    """Why the forecast units changed between two cases, per `by` and month that both cover.
+
+    `old_renewal` and the five changes add up to `new_renewal`. For a series in both cases,
+    `volume_change` is its change in expiries at the old rate, and `rate_change` the rest. If a null
+    figure or no positive old expiries rule that out, its whole change is `unexplained_change`.
+    """
+    presence, change = F.col("presence"), F.col("renewal_change")
+    old_rate = ratio(F.col("old_renewal"), F.col("old_expiries"))
+    more_expiries = F.col("new_expiries") - F.col("old_expiries")
+    volume = F.when(F.isnotnull("new_renewal"), more_expiries * old_rate)
+    steps = {
+        "old_renewal": F.col("old_renewal"),
+        "added_change": F.when(presence == "added", change),
+        "dropped_change": F.when(presence == "dropped", change),
+        "volume_change": volume,
+        "rate_change": change - volume,
+        "unexplained_change": F.when((presence == "both") & volume.isNull(), change),
+        "new_renewal": F.col("new_renewal"),
+    }
+    totals = [snap_to_zero(F.zeroifnull(F.sum(step))).alias(name) for name, step in steps.items()]
+    compared = compare_cases(published, old_case, new_case)
+    return compared.groupBy(*by, "renewal_month").agg(F.count("*").alias("n_series"), *totals)
+
+
 def roll_up(published: DataFrame) -> DataFrame:
     """Totals for every node of the product hierarchy, per budget case and month.
 

@@ -40,6 +40,12 @@ def budget_case_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.compare_cases(published, JULY_CASE.budget_case, OCTOBER_CASE.budget_case)
 
 
+def budget_case_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change from the July to the October case, split into series, volume and rate effects."""
+    published = _published(spark, data_dir)
+    return budget.bridge_cases(published, JULY_CASE.budget_case, OCTOBER_CASE.budget_case)
+
+
 def budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecasts totalled up the product hierarchy."""
     return budget.roll_up(_published(spark, data_dir))

@@ -67,6 +67,24 @@ CASE_COMPARISON = f"""
     )
 """
 
+CASE_BRIDGE = f"""
+    WITH effects AS (
+        SELECT *, CASE WHEN old_expiries > 0 AND new_renewal IS NOT NULL
+                       THEN old_renewal * (new_expiries - old_expiries) / old_expiries END AS volume
+        FROM ({CASE_COMPARISON})
+    )
+    SELECT pnl_group, renewal_month, count(*) AS n_series,
+           coalesce(sum(old_renewal), 0) AS old_renewal,
+           coalesce(sum(new_renewal) FILTER (presence = 'added'), 0) AS added_change,
+           coalesce(sum(-old_renewal) FILTER (presence = 'dropped'), 0) AS dropped_change,
+           coalesce(sum(volume), 0) AS volume_change,
+           coalesce(sum(new_renewal - old_renewal - volume), 0) AS rate_change,
+           coalesce(sum(renewal_change) FILTER (presence = 'both' AND volume IS NULL), 0)
+               AS unexplained_change,
+           coalesce(sum(new_renewal), 0) AS new_renewal
+    FROM effects GROUP BY pnl_group, renewal_month
+"""
+
 _HIERARCHY = "pnl_group, pnl_category, pnl_line, pnl_subline"
 HIERARCHY_TOTALS = f"""
     SELECT budget_case, renewal_month,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.models import features
+from panelcast.operators.models.stability import stability_index
 from panelcast.plans.intake import load_patients, store_partitioned
 from panelcast.queries.cohorts import ALL_FOLDS, BY_PARITY, TRAINING_FOLDS, labelled
 from panelcast.sources.datasets import read_table
@@ -13,6 +14,8 @@ from panelcast.sources.schemas import FEATURES
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.tables import replace_table
 
+FIRST_RECENT_YEAR = 2024
+
 
 def patient_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed intake records, which are also stored as features and diagnoses."""
@@ -46,6 +49,12 @@ def partition_data_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.describe_features(rows, "clinic", FEATURES)
 
 
+def clinic_feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each clinic's features have shifted since 2024, to choose the models to retrain."""
+    rows = read_table(spark, data_dir, "patient_features")
+    return stability_index(rows, "clinic", FEATURES, F.year("recorded_at") >= FIRST_RECENT_YEAR)
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of every feature in both training partitions."""
     rows = BY_PARITY.partitioned(training_set_query(spark, data_dir))

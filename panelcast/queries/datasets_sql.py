@@ -86,3 +86,30 @@ CLINIC_STATISTICS = f"""
            {snapped("avg(value)")} AS mean_value, {snapped("stddev_pop(value)")} AS stddev_value
     FROM ({CLINIC_VALUES}) GROUP BY clinic, feature
 """
+
+FEATURE_STABILITY = f"""
+    WITH readings AS (
+        SELECT clinic, year(recorded_at) >= 2024 AS recent,
+               unnest({FEATURE_NAMES}) AS feature, unnest({FEATURE_VALUES}) AS value
+        FROM patient_features WHERE recorded_at IS NOT NULL
+    ),
+    standardised AS (
+        SELECT *, coalesce(value - avg(value) FILTER (NOT recent) OVER own, 0)
+                  / greatest(stddev_pop(value) FILTER (NOT recent) OVER own, 1e-6) AS z,
+               CASE WHEN value IS NULL THEN 3
+                    ELSE least(greatest(floor(2 * z + 1e-6), -3), 2) END AS own_band
+        FROM readings WINDOW own AS (PARTITION BY clinic, feature)
+    ),
+    shares AS (
+        SELECT clinic, feature, count(*) FILTER (NOT recent) AS n_earlier,
+               count(*) FILTER (recent) AS n_recent,
+               (count(*) FILTER (NOT recent AND own_band = band) + 0.5) / (n_earlier + 3.5) AS p,
+               (count(*) FILTER (recent AND own_band = band) + 0.5) / (n_recent + 3.5) AS q
+        FROM (SELECT *, unnest(range(-3, 4)) AS band FROM standardised)
+        GROUP BY clinic, feature, band
+    )
+    SELECT clinic, feature, n_earlier, n_recent,
+           CASE WHEN n_earlier > 0 AND n_recent > 0 THEN sum((q - p) * ln(q / p)) END
+               AS stability_index
+    FROM shares GROUP BY clinic, feature, n_earlier, n_recent
+"""

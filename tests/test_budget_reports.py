@@ -72,6 +72,17 @@ def test_cases_are_compared_by_key_over_the_months_that_both_have(run_on):
     ]
 
 
+def test_the_bridge_leads_from_the_old_total_to_the_new(run_on):
+    old = [("both", 0, 10, 5.0), ("gone", 0, 3, 2.0), ("none", 0, 0, 0.0), ("blank", 0, 8, 4.0)]
+    new = [*[("both", 0, 10, 8.0)] * 2, ("new", 0, 9, 7.0), ("none", 0, 2, 1.0)]
+    new += [("blank", 0, 9, None), ("both", 1, 1, 1.0)]
+    rows = [published(*row, case=JULY) for row in old] + [published(*row) for row in new]
+    # Ten more expiries at the old rate of 0.5 give 5 units, and a rate of 0.8 on all 20 gives 6.
+    assert tuples(run_on(budget.budget_case_bridge, budget_forecasts=rows)) == [
+        ("x", month(0), 5, 11, 7, -2, 5, 6, -3, 24)
+    ]
+
+
 def test_rollup_weighs_by_units_and_takes_empty_text_as_a_value(run_on):
     rows = [published("a", 0, 10, 2.0, pnl_subline="")] * 2
     rows += [published("b", 0, 60, 36.0, pnl_subline="")]

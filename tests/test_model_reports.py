@@ -2,6 +2,9 @@
 
 import json
 import math
+from datetime import datetime
+
+import pytest
 
 from panelcast.queries import datasets, monitoring, scoring
 from panelcast.sources.schemas import FEATURES
@@ -130,3 +133,18 @@ def test_held_out_rows_are_scaled_by_the_training_range_without_clipping(run_on)
         ("0", 4, 1, None),
         ("1", 0, None, None),
     ]
+
+
+def test_stability_sees_shifts_within_the_range_and_values_that_go_missing(run_on):
+    earlier, recent = {"recorded_at": datetime(2023, 12, 31)}, {"recorded_at": datetime(2024, 1, 1)}
+    exams = [exam(1, None, age=age, bmi=0.1, blood_p=70) | earlier for age in (20, 40)]
+    exams += [exam(1, None, age=30, bmi=math.nan, blood_p=70) | recent] * 2
+    exams += [exam(1, "new", age=30) | recent]
+    rows = tuples(run_on(datasets.clinic_feature_stability, patient_features=exams))
+    # The counts of three bands go from 1, 0, 1 to 0, 2, 0, and those of two from 2, 0 to 0, 2.
+    assert rows[:3] == [
+        (None, "age", 2, 2, pytest.approx((2 * math.log(3) + 2 * math.log(5)) / 5.5)),
+        (None, "blood_p", 2, 2, 0),
+        (None, "bmi", 2, 2, pytest.approx(4 * math.log(5) / 5.5)),
+    ]
+    assert rows[len(FEATURES) :] == [("new", name, 0, 1, None) for name in sorted(FEATURES)]

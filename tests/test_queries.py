@@ -65,6 +65,7 @@ EQUIVALENT_SQL = {
     budget.budget_case_accuracy: budget_sql.CASE_ACCURACY,
     budget.budget_worst_series: budget_sql.WORST_SERIES,
     budget.budget_case_compare: budget_sql.CASE_COMPARISON,
+    budget.budget_case_bridge: budget_sql.CASE_BRIDGE,
     budget.budget_rollup: budget_sql.HIERARCHY_TOTALS,
     budget.budget_latest_forecast: budget_sql.LATEST_FORECAST,
     budget.budget_year_outlook: budget_sql.YEAR_OUTLOOK,
@@ -77,6 +78,7 @@ EQUIVALENT_SQL = {
     datasets.training_set_query: datasets_sql.TRAINING_SET,
     datasets.partition_minmax_scale: datasets_sql.SCALED_FEATURES,
     datasets.partition_data_stats: datasets_sql.CLINIC_STATISTICS,
+    datasets.clinic_feature_stability: datasets_sql.FEATURE_STABILITY,
     datasets.partition_assign: datasets_sql.NUMBERED_ROWS,
     scoring.micromodel_score: scoring_sql.JOB_PREDICTIONS,
     scoring.scratch_job_rescore: scoring_sql.RESCORED_JOBS,
