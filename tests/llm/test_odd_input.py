@@ -98,3 +98,10 @@ def test_stage(spark, odd, tiny_dir, number):
     else:
         assert 1 <= len(found) <= KEPT_BY_STAGES[number]
     assert stage(spark, odd.where("doc_id > 99"), tiny_dir).collect() == []
+
+
+@pytest.mark.usefixtures("beyond_broadcast")
+@pytest.mark.parametrize(("name", "count"), [("licenses", 101), ("mixing", 2)])
+def test_a_much_repeated_row_is_salted_when_its_findings_are_shuffled(spark, name, count):
+    docs = corpus(spark, [*[TWIN] * 100, (4, prose(4, 60), "en", "a")])
+    assert OPERATORS[name][0](docs).count() == count
