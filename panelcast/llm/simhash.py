@@ -7,11 +7,17 @@ equality join on all one-wildcard variants finds them. Their fingerprints are th
 Copies cost nothing extra: only distinct fingerprints take part, and only distinct segments are
 indexed, so that a variant has two rows at most. Fingerprints that share a segment are compared
 in tiles of bounded size, and a task passes on a spanning forest of its links, not all pairs.
+
+Near copies can crowd a segment with distinct fingerprints. Two crowded segments are therefore not
+compared: their fingerprints form a cell, whose remaining bits are cut and indexed in the same way.
+At three bits, two such cuts leave 256 fingerprints to a segment at most, so the comparisons that
+one fingerprint takes part in are bounded however large its group is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -29,6 +35,11 @@ from panelcast.operators.batches import starts_of
 BITS = 64
 SEED = 42
 PAIRS_AT_ONCE = 1 << 20
+# Up to this many tiles, comparing a segment's fingerprints costs less than indexing them again.
+CROWDED_TILES = 4
+# Narrower segments are within one bit of so many others that cutting them would save nothing.
+LEAST_SEGMENT_BITS = 8
+SEGMENT = ["low", "value"]
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> np.ndarray:
@@ -53,14 +64,29 @@ def simhash(shingle_words: int = 3) -> Column:
     return map_texts(fingerprints, "bigint")
 
 
-def _segments(max_distance: int) -> Column:
-    """A fingerprint's segments, each as its bit range and the value of those bits in place."""
-    count = max_distance // 2 + 1
-    segments = []
-    for low, high in pairwise(BITS * index // count for index in range(count + 1)):
-        mask = F.shiftleft(F.shiftrightunsigned(F.lit(-1).cast("bigint"), BITS - high + low), low)
-        value = F.col("fingerprint").bitwiseAND(mask).alias("value")
-        segments.append(F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"), value))
+def _ones(count: int) -> Column:
+    return F.lit((1 << count) - 1 if count < BITS else -1).cast("bigint")
+
+
+def _segments(width: int, count: int) -> Column:
+    """The lowest `width` of `bits` as segments: a bit range, its `value`, and the `rest` closed up.
+
+    A value has the segment's bits in place, flipped where `cell` is set. That keeps the distances
+    within a cell and sets cells apart. Cells that meet by chance only add candidates.
+    """
+    bits, segments = F.col("bits"), []
+    for low, high in pairwise(width * index // count for index in range(count + 1)):
+        own = bits.bitwiseAND(F.shiftleft(_ones(high - low), low))
+        below = bits.bitwiseAND(_ones(low))
+        above = F.shiftrightunsigned(bits.bitwiseAND(F.bitwise_not(_ones(high))), high - low)
+        segments.append(
+            F.struct(
+                F.lit(low).alias("low"),
+                F.lit(high).alias("high"),
+                own.bitwiseXOR(F.col("cell")).alias("value"),
+                below.bitwiseOR(above).alias("rest"),
+            )
+        )
     return F.array(*segments)
 
 
@@ -81,6 +107,55 @@ def _close_segments(segments: DataFrame) -> DataFrame:
     return apart.union(shared).toDF("low", "left_value", "left_tiles", "right_value", "right_tiles")
 
 
+def _tile_pairs(members: DataFrame, segments: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The members of pairs of segments, as pairs of tiles `left` and `right`."""
+    tiles = store(
+        join_sharded(members, segments.select(*SEGMENT, "tiles"), SEGMENT, counts=segments)
+        .groupBy(*SEGMENT, F.pmod(F.hash("fingerprint"), "tiles").alias("tile"))
+        .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
+    ).rows
+    for side in ("left", "right"):
+        place = ["low", f"{side}_value", f"{side}_tile"]
+        each_tile = F.explode(F.sequence(F.lit(0), F.col(f"{side}_tiles") - 1))
+        pairs = pairs.withColumn(f"{side}_tile", each_tile).join(tiles.toDF(*place, side), place)
+    once = pairs.where("left_value != right_value OR left_tile <= right_tile")
+    return once.select("left", "right")
+
+
+def _cells(members: DataFrame, segments: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The members of each pair of segments as one `cell`, with the `bits` that are left to cut."""
+    ends = F.array_distinct(F.array("left_value", "right_value"))
+    cell = F.xxhash64("low", "left_value", "right_value").alias("cell")
+    cells = (
+        pairs.select("low", cell, F.explode(ends).alias("value"))
+        .groupBy(SEGMENT)
+        .agg(F.collect_list("cell").alias("cells"))
+    )
+    return join_sharded(members, cells, SEGMENT, counts=segments).select(
+        "fingerprint", "node", F.col("rest").alias("bits"), F.explode("cells").alias("cell")
+    )
+
+
+def candidate_tiles(nodes: DataFrame, max_distance: int = 3, tile_size: int = 512) -> DataFrame:
+    """Pairs of tiles, arrays of (`fingerprint`, `node`), in which all close fingerprints meet."""
+    count, width = max_distance // 2 + 1, BITS
+    entries = nodes.selectExpr("fingerprint", "node", "fingerprint AS bits", "0L AS cell")
+    tiles = F.ceil(F.col("count") / tile_size).cast("int")
+    both_crowded = F.least("left_tiles", "right_tiles") > CROWDED_TILES
+    found = []
+    while True:
+        members = entries.select("fingerprint", "node", F.inline(_segments(width, count)))
+        counted = members.groupBy("high", *SEGMENT).count().withColumn("tiles", tiles)
+        stored = store(counted, crowded=F.bool_or(F.col("tiles") > CROWDED_TILES))
+        segments, pairs = stored.rows, _close_segments(stored.rows)
+        width -= width // count
+        if not stored.measures["crowded"] or width // count < LEAST_SEGMENT_BITS:
+            return reduce(DataFrame.union, found, _tile_pairs(members, segments, pairs))
+        pairs = store(pairs).rows
+        found.append(_tile_pairs(members, segments, pairs.where(~both_crowded)))
+        entries = store(_cells(members, segments, pairs.where(both_crowded))).rows
+
+
 def _verified(left: pa.ListArray, right: pa.ListArray, max_distance: int) -> np.ndarray:
     """The nodes of the close fingerprints in pairs of tiles, as two rows."""
     left_sizes, right_sizes = left.value_lengths().to_numpy(), right.value_lengths().to_numpy()
@@ -99,23 +174,6 @@ def hamming_links(nodes: DataFrame, max_distance: int = 3, tile_size: int = 512)
 
     `nodes` has a `node` for each distinct bigint `fingerprint`. `tile_size` sizes the work only.
     """
-    segment = ["low", "value"]
-    members = nodes.select("fingerprint", "node", F.inline(_segments(max_distance)))
-    counted = members.groupBy("high", *segment).count()
-    tile_count = F.ceil(F.col("count") / tile_size).cast("int")
-    segments = store(counted.withColumn("tiles", tile_count)).rows
-    tiles = store(
-        join_sharded(members, segments.select(*segment, "tiles"), segment, counts=segments)
-        .groupBy(*segment, F.pmod(F.hash("fingerprint"), "tiles").alias("tile"))
-        .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
-    ).rows
-
-    pairs = _close_segments(segments)
-    for side in ("left", "right"):
-        place = ["low", f"{side}_value", f"{side}_tile"]
-        each_tile = F.explode(F.sequence(F.lit(0), F.col(f"{side}_tiles") - 1))
-        pairs = pairs.withColumn(f"{side}_tile", each_tile).join(tiles.toDF(*place, side), place)
-    once = pairs.where("left_value != right_value OR left_tile <= right_tile")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +185,8 @@ def hamming_links(nodes: DataFrame, max_distance: int = 3, tile_size: int = 512)
                 forest = spanning_links(np.hstack([forest, found]))
             yield pa.record_batch({"node": forest[0], "other": forest[1]})
 
-    return once.select("left", "right").mapInArrow(link, "node bigint, other bigint")
+    candidates = candidate_tiles(nodes, max_distance, tile_size)
+    return candidates.mapInArrow(link, "node bigint, other bigint")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

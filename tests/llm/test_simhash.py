@@ -4,19 +4,27 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from panelcast.llm.simhash import (
+    candidate_tiles,
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_groups,
+)
 from tests.builders import frame, tuples
 from tests.llm import brute_force
 from tests.llm.samples import corpus, prose
 
 
-def links_among(spark, fingerprints, *settings):
+def nodes_of(spark, fingerprints):
     signed = np.array(fingerprints, np.uint64).view(np.int64).tolist()
-    return tuples(
-        hamming_links(frame(spark, "node long, fingerprint long", enumerate(signed)), *settings)
-    )
+    return frame(spark, "node long, fingerprint long", enumerate(signed))
+
+
+def links_among(spark, fingerprints, *settings):
+    return tuples(hamming_links(nodes_of(spark, fingerprints), *settings))
 
 
 @pytest.mark.parametrize("distance", [1, 3, 4])
@@ -42,6 +50,35 @@ def test_a_crowded_segment_is_tiled_and_gives_far_fewer_links_than_pairs(spark):
     assert len(links) < 512 * 129 / 2 / 5
 
 
+@pytest.mark.parametrize("distance", [3, 4])
+def test_cutting_crowded_segments_again_loses_no_close_pair(spark, distance):
+    chance = random.Random(distance)
+    centre, unsteady = chance.getrandbits(64), [0, 1, 2, 3, 7, 15, 16, 21, 31, 32, 42, 47, 48, 63]
+    flips = [chance.sample(unsteady, chance.randint(0, 6)) for _ in range(500)]
+    fingerprints = sorted({centre ^ sum(1 << bit for bit in bits) for bits in flips})
+    met = (
+        candidate_tiles(nodes_of(spark, fingerprints), distance, tile_size=3)
+        .select(F.explode("left.node").alias("a"), "right")
+        .select("a", F.explode("right.node").alias("b"))
+        .select(F.least("a", "b"), F.greatest("a", "b"))
+    )
+    close = {
+        (a, b)
+        for b, later in enumerate(fingerprints)
+        for a, earlier in enumerate(fingerprints[:b])
+        if (earlier ^ later).bit_count() <= distance
+    }
+    assert close and close <= set(map(tuple, met.distinct().collect()))
+
+
+def test_a_crowded_segment_is_not_compared_pair_by_pair(spark):
+    chance = random.Random(5)
+    fingerprints = sorted({chance.getrandbits(32) for _ in range(4000)})
+    tiles = candidate_tiles(nodes_of(spark, fingerprints))
+    (comparisons,) = tiles.agg(F.sum(F.size("left") * F.size("right"))).first()
+    assert comparisons < 5 * len(fingerprints)
+
+
 def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
     chain = random.Random(2).sample(range(40), 40)
     edges = [
