@@ -11,7 +11,9 @@ The counts then go back to their texts, where the log scores of the words are su
 Texts travel in blocks of a few megabytes. A block lists each of its n-grams once, so the most
 frequent word costs one entry per block, and its entries for one shard share a row as arrays. If
 there are very many blocks, they are dealt into lanes that sum their n-grams first and get their
-counts back in turn, so that no task sees every block's entry for a frequent n-gram.
+counts back in turn, so that no task sees every block's entry for a frequent n-gram. Shards are then
+sized for one lane, and only the lanes' sums are cut into the finer parts of the whole table. Rows
+thus stay as well filled as for a single lane, however large the corpus is.
 
 Nothing is broadcast, sampled or pruned at a loss: the tables grow with the corpus.
 """
@@ -64,6 +66,10 @@ def _flat(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     return pc.list_flatten(table[name]).to_numpy()
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
 def _blocks(docs: DataFrame) -> Stored:
     """The words of the texts, in numbered blocks. Storing them fixes their numbers and contents."""
 
@@ -100,7 +106,7 @@ def _explode(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     shard_width = (1 << 64) // shards
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        for block in _rows(batches):
             ngrams, times = np.unique(_ngrams_of(block, order)[0], return_counts=True)
             shard, sizes = np.unique(ngrams // shard_width, return_counts=True)
             columns = {"shard": shard, "block": pa.repeat(block["block"][0], len(shard))}
@@ -125,6 +131,23 @@ def _count_table(rows: DataFrame, by: list[str], min_count: int = 1) -> DataFram
     return rows.groupBy(by).applyInArrow(count, f"{keys}, {COUNTS}")
 
 
+def _in_parts(sums: DataFrame, parts: int) -> DataFrame:
+    """Cut each row of a count table into up to `parts` rows, by the n-grams' hashes."""
+    keys = sums.drop("ngrams", "times").schema.toNullable()
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            ngrams, times = _flat(row, "ngrams"), _flat(row, "times")
+            by_part = np.argsort(ngrams % parts)
+            part, sizes = np.unique(ngrams % parts, return_counts=True)
+            columns = {name: pa.repeat(row[name][0], len(part)) for name in keys.names}
+            lists = {"ngrams": ngrams[by_part], "times": times[by_part]}
+            lists = {name: nested(values, sizes) for name, values in lists.items()}
+            yield pa.record_batch(columns | {"part": part} | lists)
+
+    return sums.mapInArrow(cut, f"{keys.toDDL()}, part bigint, {COUNTS}")
+
+
 def _look_up(group: pa.Table, counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The count of every n-gram in a group's rows, 0 if it has none, and how many each row has."""
     places = pc.index_in(pc.list_flatten(group["ngrams"]), pa.array(_flat(counts, "ngrams")))
@@ -152,19 +175,27 @@ def _cogroup(left: DataFrame, right: DataFrame, by: list[str]) -> PandasCogroupe
     return left.groupBy(by).cogroup(right.groupBy(by))
 
 
-def _answers(wanted: DataFrame, counted: DataFrame | None, lanes: int) -> DataFrame:
-    """The counts of the `wanted` n-grams among the `counted` ones, or else among themselves."""
-    by, asked = ["shard"], wanted
-    if lanes > 1:
-        by, lane = ["shard", "lane"], F.pmod(F.hash("block"), F.lit(lanes))
-        wanted = wanted.withColumn("lane", lane)
-        asked = _count_table(wanted, by)
-        counted = counted and _count_table(counted.withColumn("lane", lane), by)
+def _with_counts(wanted: DataFrame, counted: DataFrame | None, by: list[str]) -> PandasCogroupedOps:
+    """Join the `wanted` n-grams to the count table of the `counted` ones, or else of themselves."""
     # An n-gram that occurs once is unknown to every row but its own, which leaves it out.
-    table = _count_table(counted or asked, ["shard"], min_count=1 if counted else 2)
-    if lanes > 1:
-        table = _cogroup(asked, table, ["shard"]).applyInArrow(_for_lanes, asked.schema)
-    return _cogroup(wanted, table, by).applyInArrow(_for_blocks, ANSWERS)
+    table = _count_table(wanted, by, min_count=2) if counted is None else _count_table(counted, by)
+    return _cogroup(wanted, table, by)
+
+
+def _answers(wanted: DataFrame, counted: DataFrame | None, lanes: int) -> DataFrame:
+    """The counts of the `wanted` n-grams, for each block and shard."""
+    if lanes <= 1:
+        return _with_counts(wanted, counted, ["shard"]).applyInArrow(_for_blocks, ANSWERS)
+    by_lane, lane = ["shard", "lane"], F.pmod(F.hash("block"), F.lit(lanes))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return _in_parts(_count_table(rows.withColumn("lane", lane), by_lane), lanes)
+
+    asked = summed(wanted)
+    joined = _with_counts(asked, None if counted is None else summed(counted), ["shard", "part"])
+    table = joined.applyInArrow(_for_lanes, asked.schema)
+    returned = _cogroup(wanted.withColumn("lane", lane), table, by_lane)
+    return returned.applyInArrow(_for_blocks, ANSWERS)
 
 
 def _counts_by_word(block: pa.Table, answers: pa.Table, order: int, leave_out: bool) -> np.ndarray:
@@ -219,8 +250,8 @@ def _scores(docs: DataFrame, corpus: DataFrame | None, order: int, backoff: floa
     corpus_words = counted.measures["words"]
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_words = max(corpus_words, scored.measures["words"])
-    shards = max(SHARDS_PER_PARTITION * partitions, most_words // NGRAMS_PER_SHARD)
-    lanes = math.ceil(max(scored.count, counted.count) / BLOCKS_PER_LANE)
+    lanes = math.ceil(max(scored.count, counted.count, 1) / BLOCKS_PER_LANE)
+    shards = max(SHARDS_PER_PARTITION * partitions, most_words // lanes // NGRAMS_PER_SHARD)
 
     def counts_of(size: int) -> DataFrame:
         known = None if leave_out else _explode(counted.rows, size, shards)
