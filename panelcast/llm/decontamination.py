@@ -13,7 +13,7 @@ similarity, which changes no result. The index is broadcast, so the corpus is on
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -106,6 +106,19 @@ class ItemIndex(NamedTuple):
     sieve: np.ndarray
 
 
+class Candidate(NamedTuple):
+    """A window within the radius of an item, with its similarity or else an upper bound on it."""
+
+    similarity: float
+    start: int
+    length: int
+    distance: int
+
+    def merit(self) -> tuple[float, int]:
+        """Higher for the more similar window, and of two equally similar ones for the first."""
+        return self.similarity, -self.start
+
+
 def _prefix_sums(values: np.ndarray) -> np.ndarray:
     sums = np.zeros((len(values) + 1, *values.shape[1:]), np.int64)
     np.cumsum(values, axis=0, out=sums[1:])
@@ -167,8 +180,9 @@ def _occurs_in_items(hashes: np.ndarray, index: ItemIndex) -> np.ndarray:
 
 
 def _windows(shingles: Shingles, index: ItemIndex, min_similarity: float) -> Iterator[tuple]:
-    """Yield (item size, starts, lengths, fingerprints) for all windows that could match.
+    """Yield (item size, starts, lengths, fingerprints, best cases) for windows that could match.
 
+    A window's best case, the share of its weight that any item has, bounds its similarity.
     A text with fewer shingles than an item is one window.
     """
     hashes, weights, counts = shingles
@@ -190,7 +204,8 @@ def _windows(shingles: Shingles, index: ItemIndex, min_similarity: float) -> Ite
             able = ((remaining >= size) | opens_text) & (best_case >= min_similarity)
             if able.any():
                 first, last = starts[able], ends[able]
-                yield size, tile[first], last - first, _fingerprints(votes[last] - votes[first])
+                prints = _fingerprints(votes[last] - votes[first])
+                yield size, tile[first], last - first, prints, best_case[able]
 
 
 def _within_radius(
@@ -214,28 +229,42 @@ def _weighted_set(source: Shingles | ItemIndex, start: int, end: int) -> Counter
     return weighted
 
 
+def _best_window(candidates: list[Candidate], shingles: Shingles, item: Counter) -> Candidate:
+    """Verify the most promising windows first, until no other can beat the best of them.
+
+    Many overlapping windows are near a long item, but a copy of it is verified only once.
+    """
+    best = None
+    for window in sorted(candidates, key=Candidate.merit, reverse=True):
+        if best and window.merit() < best.merit():
+            break
+        own = _weighted_set(shingles, window.start, window.start + window.length)
+        common = (own & item).total()
+        verified = window._replace(similarity=common / (own.total() + item.total() - common))
+        best = max(best or verified, verified, key=Candidate.merit)
+    return best
+
+
 def _find(texts: pa.Array, index: ItemIndex, matching: Matching) -> pa.Array:
     shingles = shingles_of(texts, matching.shingle_words)
     bounds = _prefix_sums(shingles.counts)
-    verified = []
-    for size, starts, lengths, prints in _windows(shingles, index, matching.min_similarity):
+    near = defaultdict(list)
+    for size, starts, lengths, prints, limits in _windows(shingles, index, matching.min_similarity):
+        owners = (bounds.searchsorted(starts, side="right") - 1).tolist()
+        windows = list(zip(limits.tolist(), starts.tolist(), lengths.tolist()))
         for window, item, distance in _within_radius(prints, size, index, matching):
-            start, length = int(starts[window]), int(lengths[window])
-            ours = _weighted_set(shingles, start, start + length)
-            theirs = _weighted_set(index, *index.bounds[item : item + 2])
-            common = (ours & theirs).total()
-            similarity = common / (ours.total() + theirs.total() - common)
-            if similarity >= matching.min_similarity:
-                verified.append((-similarity, start, length, item, distance))
-
-    best = [{} for _ in range(len(texts))]
-    for negated, start, length, item, distance in sorted(verified):
-        text = bounds.searchsorted(start, side="right") - 1
-        first = start - int(bounds[text])
-        last = first + length + matching.shingle_words - 1
-        best[text].setdefault(item, (index.ids[item], first, last, distance, -negated))
+            near[owners[window], item].append(Candidate(*windows[window], distance))
+
+    found = [[] for _ in range(len(texts))]
+    for (text, item), candidates in near.items():
+        weighted = _weighted_set(index, *index.bounds[item : item + 2])
+        best = _best_window(candidates, shingles, weighted)
+        if best.similarity >= matching.min_similarity:
+            first = best.start - int(bounds[text])
+            last = first + best.length + matching.shingle_words - 1
+            found[text].append((index.ids[item], first, last, best.distance, best.similarity))
     fields = [(name, pa.from_numpy_dtype(np.dtype(kind))) for name, kind in MATCH_FIELDS.items()]
-    return pa.array([list(found.values()) for found in best], pa.list_(pa.struct(fields)))
+    return pa.array(found, pa.list_(pa.struct(fields)))
 
 
 def _benchmark_parts(benchmark: DataFrame, matching: Matching) -> list[DataFrame]:

@@ -1,10 +1,13 @@
 """Decontamination against the similarity of every window with every item."""
 
 import random
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from panelcast.limits import BROADCAST_BYTES
+from panelcast.llm import decontamination
 from panelcast.llm.decontamination import Matching, drop_contaminated, find_contamination
 from panelcast.session import using_settings
 from tests.builders import frame, tuples
@@ -67,6 +70,16 @@ def test_case_and_punctuation_hide_nothing_however_deep_in_a_text(spark):
     assert matches_in(spark, [f"{decoys}({disguised}) end"]) == {(0, 2): (2, 30_000, 30_020, 0, 1)}
 
 
+def test_a_copy_of_a_very_long_item_is_verified_once(monkeypatch):
+    item, weigh = prose(1, 20_000), Mock(wraps=decontamination._weighted_set)
+    monkeypatch.setattr(decontamination, "_weighted_set", weigh)
+    index = decontamination._index_items(pa.table({"item_id": [7], "text": [item]}), Matching())
+    text = pa.array([f"{prose(2, 9000)} {item} {prose(3, 900)}"])
+    ((match,),) = decontamination._find(text, index, Matching()).to_pylist()
+    assert tuple(match.values()) == (7, 9000, 29_000, 0, 1)
+    assert weigh.call_count == 2
+
+
 def test_odd_items_and_texts(spark):
     items = [(1, None), (2, ""), (3, "too short"), (None, ITEMS[1]), (4, ITEMS[1]), (4, ITEMS[1])]
     halves = ITEMS[1].split()[:6], ITEMS[1].split()[2:]
