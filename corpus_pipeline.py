@@ -4,18 +4,22 @@ Each stage is a function of `(spark, docs, sf_dir)` and works on all that the on
 All but the last return the columns that they were given, whatever those are named. No rows in
 give no rows out.
 
-    python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+    python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER [--work-dir FOLDER]
 """
 
 from __future__ import annotations
 
+import hashlib
 from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast import __version__
 from panelcast.llm.decontamination import drop_contaminated
-from panelcast.llm.documents import store_only
+from panelcast.llm.documents import store_once, store_only
 from panelcast.llm.language import keep_identified, train_language_model
 from panelcast.llm.mixing import mix_documents
 from panelcast.llm.recipe import TRAINING_MIXTURE, with_domain
@@ -23,8 +27,9 @@ from panelcast.llm.secret_scan import labelled_samples, redact_secrets, train_se
 from panelcast.llm.simhash import drop_near_duplicates
 from panelcast.operators.balance import fill_cores
 from panelcast.session import build_session
-from panelcast.sources.datasets import read_table
-from panelcast.sources.tables import replace_table
+from panelcast.sources.datasets import read_table, table_path
+from panelcast.sources.files import exists, files_version
+from panelcast.sources.stages import Reporter, log_stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,9 +86,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(len(STAGES))
 
 
-if __name__ == "__main__":
+def run_resumable(
+    spark: SparkSession, sf_dir: str, work_dir: str, report: Reporter = log_stage
+) -> DataFrame:
+    """Like `run`, but keep what each cleaning stage leaves under `work_dir`, and report its size.
+
+    A later call on the same input files goes on after the last finished stage. The mixture is
+    always drawn anew, so other weights can be tried without cleaning again. Changed input files
+    get a new subfolder; old ones stay until their owner removes them.
+    """
+    inputs = [files_version(spark, table_path(sf_dir, name)) for name in ("documents", "benchmark")]
+    version = hashlib.sha256(repr((__version__, inputs)).encode()).hexdigest()[:16]
+    *cleaning, (_, mix) = STAGES
+    docs = read_table(spark, sf_dir, "documents")
+    report("documents", docs.count())
+    for name, stage in cleaning:
+        build = partial(stage, spark, fill_cores(docs), sf_dir)
+        docs = store_once(spark, f"{work_dir}/{version}/{name}", build)
+        report(name, docs.count())
+    return mix(spark, fill_cores(docs), sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
     parser = ArgumentParser(description="Turn raw documents into a training mixture.")
     parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="folder for the mixture")
-    args = parser.parse_args()
-    replace_table(run(build_session(), args.input), args.output)
+    parser.add_argument("output", help="new folder for the mixture")
+    parser.add_argument("--work-dir", help="shared folder that keeps finished stages for a rerun")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    if exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    if args.work_dir:
+        mixture = run_resumable(spark, args.input, args.work_dir, report=print)
+    else:
+        mixture = run(spark, args.input)
+    mixture.write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,14 +12,16 @@ from panelcast.functions.names import unused_name
 from panelcast.llm.sieve import join_sifted
 from panelcast.operators.balance import join_lookup
 from panelcast.session import using_settings
+from panelcast.sources import files
 from panelcast.sources.scratch import materialize, scratch_folder, scratch_scope
-from panelcast.sources.tables import Stored, replace_table
+from panelcast.sources.tables import Stored, read_back, replace_table
 
 STORE_SETTINGS = {
     # Once a step's result is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+FINISHED = "_FINISHED-"
 
 
 def store(rows: DataFrame, **measures: Column) -> Stored:
@@ -27,15 +30,31 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
         return materialize(rows, **measures)
 
 
-def store_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store the rows that `build` returns, and then free all that it stored on the way."""
-    path = f"{scratch_folder(spark)}/rows"
+def _store_at(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     with scratch_scope(spark):
         rows = build()
         with using_settings(spark, STORE_SETTINGS):
             return replace_table(rows, path).rows
 
 
+def store_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `build` returns, and then free all that it stored on the way."""
+    return _store_at(spark, f"{scratch_folder(spark)}/rows", build)
+
+
+def store_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """`store_only` under a lasting folder, unless an earlier call has finished doing so.
+
+    Every attempt writes a subfolder of its own, so nothing there is overwritten or removed.
+    """
+    if finished := files.names_after(spark, folder, FINISHED):
+        return read_back(spark, f"{folder}/{finished[0]}")
+    attempt = uuid.uuid4().hex
+    rows = _store_at(spark, f"{folder}/{attempt}", build)
+    files.touch(spark, f"{folder}/{FINISHED}{attempt}")
+    return rows
+
+
 def whole_text() -> Column:
     """A document's text, empty if it is null."""
     return F.coalesce(F.col("text"), F.lit(""))

@@ -42,3 +42,40 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, request, tmp_p
     ]
     assert all(row[:4] == clean[row.doc_id] for row in mixed if row.doc_id < 100)
     assert sum(row.used_tokens for row in mixed) == 0.8 * (40 * 40 + 10)
+
+
+def test_a_stopped_run_resumes_and_new_input_starts_afresh(spark, tmp_path, monkeypatch, capsys):
+    called, broken = [], {"second"}
+
+    def stage(name, dropped):
+        def apply(spark, docs, sf_dir):
+            called.append(name)
+            intact = F.assert_true(F.lit(name not in broken) | (F.col("doc_id") < 3)).isNull()
+            return docs.where(intact & (F.col("doc_id") != dropped))
+
+        return name, apply
+
+    def run_into(output):
+        called.clear()
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/{output}", f"--work-dir={tmp_path}/work"])
+        return sorted(row.doc_id for row in spark.read.parquet(f"{tmp_path}/{output}").collect())
+
+    stages = [stage("first", 0), stage("second", 1), stage("mix", 2)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus(spark, list("abcde")).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "item_id long, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        run_into("stopped")
+
+    broken.clear()
+    capsys.readouterr()
+    assert (run_into("resumed"), called) == ([3, 4], ["second", "mix"])
+    assert capsys.readouterr().out.splitlines() == ["documents 5", "first 4", "second 3"]
+    assert (run_into("mixed_again"), called) == ([3, 4], ["mix"])
+    with pytest.raises(SystemExit):
+        run_into("resumed")
+
+    kept = set((tmp_path / "work").rglob("_SUCCESS"))
+    corpus(spark, [(9, "f")]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert (run_into("grown"), called) == ([3, 4, 9], ["first", "second", "mix"])
+    assert kept < set((tmp_path / "work").rglob("_SUCCESS"))
