@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.models.ablation import feature_ablation
 from panelcast.operators.models.inspection import compare_versions, of_version, score_versions
 from panelcast.operators.models.metrics import ERROR_METRICS, calibration, estimate_auc
 from panelcast.operators.models.predictions import SCRATCH
@@ -113,3 +114,10 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled(spark, data_dir, HELD_OUT_FOLDS).load(spark)
     scored = score_versions(rows, stored_models(spark, data_dir), CLINIC_VERSIONS, BY_CLINIC)
     return calibration(scored, ["model_version"], BY_CLINIC.label)
+
+
+def model_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each clinic's model would lose on held-out rows if a measurement were not taken."""
+    rows = labelled(spark, data_dir, HELD_OUT_FOLDS).load(spark)
+    models = of_version(stored_models(spark, data_dir), "clinic_b")
+    return feature_ablation(rows, models, BY_CLINIC).withColumnRenamed("partition_id", "clinic")

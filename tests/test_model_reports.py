@@ -148,3 +148,21 @@ def test_stability_sees_shifts_within_the_range_and_values_that_go_missing(run_o
         (None, "bmi", 2, 2, pytest.approx(4 * math.log(5) / 5.5)),
     ]
     assert rows[len(FEATURES) :] == [("new", name, 0, 1, None) for name in sorted(FEATURES)]
+
+
+@pytest.mark.parametrize("plan", ["spark", "beyond_broadcast"])
+def test_ablation_charges_only_the_feature_that_a_model_uses(request, run_on, plan):
+    request.getfixturevalue(plan)
+    by_age = [split(0, 1) | {"no": 2}, {"leaf": -1}, {"leaf": 1}]
+    found = run_on(
+        scoring.model_feature_ablation,
+        partition_models=[model("a", base=0, trees=[by_age]), model("bad", format=0)],
+        patient_features=[
+            *[exam(1, age=60), exam(1, age=60), exam(2, age=21), exam(3)],
+            *[exam(1, fold=1, age=60), exam(1, "bad"), exam(1, None), exam(4, age=60)],
+        ],
+        patient_diagnoses=labels((1, 1), (2, 0), (3, 1), (4, None)),
+    )
+    # Without age, two rows move from a margin of 1 to -1, which adds exactly 1 to each one's loss.
+    added = {name: (0, 0) for name in FEATURES} | {"age": (2, pytest.approx(2 / 4))}
+    assert tuples(found) == [("a", name, 4, *added[name]) for name in sorted(FEATURES)]

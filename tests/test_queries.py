@@ -123,6 +123,7 @@ WITHOUT_SQL = [
     training.micromodel_tune,
     training.micromodel_boosting_curve,
     scoring.approx_model_auc,
+    scoring.model_feature_ablation,
 ]
 
 
