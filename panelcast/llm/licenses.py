@@ -1,8 +1,9 @@
 """License scans by an exact set-similarity join of text blocks with notice templates.
 
-For a template of n words, a text's blocks are its runs of 2n words that start at a multiple of n,
-so a notice lies whole in a block however its lines are broken. A block's containment is the share
-of the template's distinct words that it holds.
+For a template of n words, a text's blocks are its runs of 2n words that start at one of the
+template's words; no other run of that length holds more of them. So a notice of up to 2n words lies
+whole in a block wherever it stands and however its lines are broken. A block's containment is the
+share of the template's distinct words that it holds.
 
 Tokens are ordered by their frequency in the whole corpus, rarest first. A block that meets the
 threshold must hold one of the template's first few tokens (prefix filter), enough tokens in all
@@ -34,7 +35,7 @@ TOKEN = "[a-z0-9\x80-\U0010ffff]+"
 # The only character beyond ASCII whose lower case is plain ASCII, and what stands in for it.
 KELVIN, NOT_ASCII = "\N{KELVIN SIGN}", "\N{REPLACEMENT CHARACTER}"
 PREFIXES = """array<struct<
-    template: int, label: string, family: string, stride: int, needed: int,
+    template: int, label: string, family: string, width: int, needed: int,
     template_tokens: array<string>, token: string
 >>"""
 
@@ -66,7 +67,7 @@ def _prefixes(templates: Sequence[Template], order: list[str], threshold: float)
         words = _words_of(text)
         tokens = sorted(set(words), key=rank.get)
         needed = math.ceil(round(threshold * len(tokens), 9))
-        template = {"template": number, "label": label, "family": family, "stride": len(words)}
+        template = {"template": number, "label": label, "family": family, "width": 2 * len(words)}
         template |= {"needed": needed, "template_tokens": tokens}
         entries += [template | {"token": token} for token in tokens[: len(tokens) - needed + 1]]
     return entries
@@ -86,16 +87,18 @@ def match_templates(
     entries = constant(_prefixes(templates, order, threshold), PREFIXES)
     prefixes = docs.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
 
-    stride, needed, tokens = F.col("stride"), F.col("needed"), F.col("block_tokens")
-    last_start = F.col("place") - F.col("place") % stride
-    starts = F.sequence(F.greatest(last_start - stride, F.lit(0)), last_start, stride)
-    block = F.slice("words", F.col("start") + 1, 2 * stride)
+    width, needed, tokens = F.col("width"), F.col("needed"), F.col("block_tokens")
+    first_start = F.greatest(F.col("place") - width + 1, F.lit(0))
+    within_reach = F.slice("words", first_start + 1, F.col("place") - first_start + width)
+    block = F.slice("words", F.col("start") + 1, width)
     # Blocks are cut only around prefix tokens; no other block can pass the prefix filter.
     candidates = (
         docs.select(document_key().alias("document"), _words().alias("words"))
         .select("*", F.posexplode_outer("words").alias("place", "token"))
         .join(F.broadcast(prefixes), "token")
-        .withColumn("start", F.explode(starts))
+        .where(F.size(F.array_intersect(within_reach, "template_tokens")) >= needed)
+        .withColumn("start", F.explode(F.sequence(first_start, "place")))
+        .where(F.array_contains("template_tokens", F.get("words", F.col("start"))))
         .withColumn("block_tokens", F.array_intersect(constant(order, "array<string>"), block))
     )
     long_enough = F.size(tokens) >= needed

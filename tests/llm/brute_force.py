@@ -45,7 +45,7 @@ def template_matches(text, templates, threshold):
     words = license_words(text)
     for number, template in enumerate(templates):
         wanted = license_words(template.text)
-        for start in range(0, len(words), len(wanted)):
+        for start in (place for place, word in enumerate(words) if word in wanted):
             shared = len(set(wanted) & set(words[start : start + 2 * len(wanted)]))
             if Fraction(shared, len(set(wanted))) >= Fraction(str(threshold)):
                 yield number, start, shared

@@ -1,6 +1,7 @@
 """License scans against a comparison of every block with every template."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -37,6 +38,23 @@ def test_each_notice_gets_its_own_label_however_it_is_wrapped(spark):
     assert tuples(found, "doc_id", "licenses", "score") == [*expected, (len(texts), [], 0)]
 
 
+def test_a_notice_with_extra_words_is_found_at_every_offset(spark):
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    notices = {
+        "cc-by": commons.format("Attribution"),
+        "cc-by-nc": commons.format("Attribution-NonCommercial"),
+        "cc-by-sa": commons.format("Attribution-ShareAlike"),
+        "cc-by-nc-sa": commons.format("Attribution-NonCommercial-ShareAlike"),
+        "mit": "Released under the terms of the MIT License.",
+        "gpl-3": "Distributed under the terms of the GNU General Public License, version 3.",
+    }
+    cases = list(product(notices, range(30), (0, 30)))
+    texts = [f"{prose(1, ahead)} {notices[label]} {prose(2, rest)}" for label, ahead, rest in cases]
+    found = scan_licenses(corpus(spark, texts), phrases={})
+    expected = [(number, [label], 1) for number, (label, _, _) in enumerate(cases)]
+    assert tuples(found, "doc_id", "licenses", "score") == expected
+
+
 def test_a_reworded_notice_scores_lower_and_distant_ones_both_count(spark):
     reworded = TEMPLATES[1].text.replace("hereby", "herewith")
     apart = f"Licensed under CC BY-SA. {prose(1, 200)} Licensed under CC BY."
