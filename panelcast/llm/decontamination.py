@@ -1,11 +1,16 @@
-"""Finding benchmark items inside documents, by SimHash over item-sized windows.
+"""Finding benchmark items inside documents, by the shingles and SimHash of item-sized windows.
 
 Texts are lower-cased, stripped of ASCII punctuation and cut into word shingles. A shingle weighs
 its length in bytes, each time that it occurs. For every size of item, each window of that many
-shingles gets a weighted SimHash. Multi-index hashing finds all items within the Hamming radius:
+shingles gets a weighted SimHash. The exact weighted Jaccard similarity of the shingles decides on
+each candidate.
+
+Similar texts can have distant fingerprints, so by default the candidates come from a prefix filter,
+which loses no match: a window that has none of an item's rarest shingles lacks too much of it.
+If a Hamming radius is asked for, multi-index hashing finds all items within it instead:
 one of the fingerprint's blocks then differs in at most `radius // blocks` bits, and the index holds
 every such variant. See Norouzi et al. 2012, "Fast Search in Hamming Space with Multi-Index
-Hashing". The exact weighted Jaccard similarity of the shingles decides on each candidate.
+Hashing".
 
 A window is not fingerprinted if too little of its weight occurs in any item to reach that
 similarity, which changes no result. The index is broadcast, so the corpus is only scanned.
@@ -37,7 +42,7 @@ BITS = 64
 STARTS_PER_TILE = 1 << 13
 SIEVE_BITS = 22
 # Upper bounds on what the index takes per byte of item text, and per entry of the Hamming blocks.
-BYTES_PER_TEXT_BYTE = 12
+BYTES_PER_TEXT_BYTE = 18
 BYTES_PER_ENTRY = 12
 
 PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -47,21 +52,21 @@ MATCH_FIELDS = {"item_id": "i8", "start": "i4", "end": "i4", "distance": "i4", "
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window matches an item: within `radius` bits, and of `min_similarity` or more.
+    """When a window matches an item: of `min_similarity` or more, and within `radius` bits if set.
 
     At a similarity of 0.8, fingerprints differ in about 10 bits, and in over 17 about one time in
-    a hundred. `blocks` only shapes the index.
+    a hundred; those of repetitive texts can differ in half. `blocks` only shapes a radius's index.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 17
+    radius: int | None = None
     blocks: int = 6
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
             raise ValueError("need shingle_words >= 1 and 0 < min_similarity <= 1")
-        if not 3 <= self.blocks <= BITS or not 0 <= self.radius < 4 * self.blocks:
+        if not 3 <= self.blocks <= BITS or not 0 <= (self.radius or 0) < 4 * self.blocks:
             raise ValueError(f"need 3 <= blocks <= {BITS} and 0 <= radius < 4 * blocks")
 
     def bit_ranges(self) -> list[tuple[int, int]]:
@@ -107,7 +112,7 @@ class ItemIndex(NamedTuple):
 
 
 class Candidate(NamedTuple):
-    """A window within the radius of an item, with its similarity or else an upper bound on it."""
+    """A window that may match an item, with its similarity or else an upper bound on it."""
 
     similarity: float
     start: int
@@ -147,15 +152,43 @@ def _fingerprints(votes: np.ndarray) -> np.ndarray:
     return np.packbits(votes > 0).view(np.uint64)
 
 
+def _shingle_keys(hashes: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    return hashes.view(np.int64) ^ sizes
+
+
+def _prefixes(items: Shingles, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and items of each item's rarest shingles, until the rest weighs too little to match."""
+    hashes, weights, sizes = items
+    owners, bounds = np.arange(len(sizes)).repeat(sizes), _prefix_sums(sizes)
+    _, kinds, frequencies = np.unique(hashes, return_inverse=True, return_counts=True)
+    order = np.lexsort((hashes, frequencies[kinds], owners))
+    before = _prefix_sums(weights[order])
+    low, high = before[bounds[owners]], before[bounds[owners + 1]]
+    in_prefix = (high - before[:-1]) / (high - low) >= min_similarity
+    entries = np.stack([_shingle_keys(hashes[order], sizes[owners]), owners])
+    return tuple(np.unique(entries[:, in_prefix], axis=1))
+
+
+def _variants(
+    fingerprints: np.ndarray, sizes: np.ndarray, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and items of every variant of each fingerprint's blocks."""
+    blocks = zip(matching.keys(fingerprints, sizes), matching.flips())
+    variants = np.hstack([keys[:, None] ^ flips for keys, flips in blocks])
+    return variants.ravel(), np.arange(len(sizes)).repeat(variants.shape[1])
+
+
 def _index_items(items: pa.Table, matching: Matching) -> ItemIndex:
     hashes, weights, counts = shingles_of(items["text"].combine_chunks(), matching.shingle_words)
     usable = np.flatnonzero(counts)
     sizes, bounds = counts[usable], _prefix_sums(counts[usable])
     votes = [_votes(hashes[a:b], weights[a:b]).sum(axis=0) for a, b in pairwise(bounds)]
     fingerprints = _fingerprints(np.array(votes))
-    blocks = zip(matching.keys(fingerprints, sizes), matching.flips())
-    variants = np.hstack([keys[:, None] ^ flips for keys, flips in blocks])
-    order = variants.argsort(axis=None)
+    if matching.radius is None:
+        keys, key_items = _prefixes(Shingles(hashes, weights, sizes), matching.min_similarity)
+    else:
+        keys, key_items = _variants(fingerprints, sizes, matching)
+    order = keys.argsort()
     sieve = np.zeros(1 << SIEVE_BITS, bool)
     sieve[hashes >> (BITS - SIEVE_BITS)] = True
     return ItemIndex(
@@ -165,8 +198,8 @@ def _index_items(items: pa.Table, matching: Matching) -> ItemIndex:
         bounds=bounds,
         sizes=np.unique(sizes).tolist(),
         fingerprints=fingerprints,
-        sorted_keys=variants.ravel()[order],
-        key_items=(order // variants.shape[1]).astype(np.int32),
+        sorted_keys=keys[order],
+        key_items=key_items[order].astype(np.int32),
         sorted_hashes=np.sort(hashes),
         sieve=sieve,
     )
@@ -208,18 +241,36 @@ def _windows(shingles: Shingles, index: ItemIndex, min_similarity: float) -> Ite
                 yield size, tile[first], last - first, prints, best_case[able]
 
 
-def _within_radius(
-    fingerprints: np.ndarray, size: int, index: ItemIndex, matching: Matching
-) -> set[tuple[int, int, int]]:
-    """(window, item, distance) for all items of this size within the radius of a fingerprint."""
-    keys = np.concatenate(matching.keys(fingerprints, size))
+def _look_up(keys: np.ndarray, index: ItemIndex) -> tuple[np.ndarray, np.ndarray]:
+    """For every entry under one of the keys, that key's position and the entry's item."""
     low = index.sorted_keys.searchsorted(keys)
     hits = index.sorted_keys.searchsorted(keys, side="right") - low
-    windows = (np.arange(len(keys)) % len(fingerprints)).repeat(hits)
-    items = index.key_items[ranges(low, hits)]
-    distances = np.bitwise_count(fingerprints[windows] ^ index.fingerprints[items])
-    close = distances <= matching.radius
-    return set(zip(windows[close].tolist(), items[close].tolist(), distances[close].tolist()))
+    return np.arange(len(keys)).repeat(hits), index.key_items[ranges(low, hits)]
+
+
+def _sharing_prefix(
+    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, index: ItemIndex
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a window, given in text order, and an item of this size whose prefix it meets."""
+    fresh = np.maximum(starts, np.append(0, ends[:-1]))
+    places = ranges(fresh, ends - fresh)
+    hits, items = _look_up(_shingle_keys(hashes[places], size), index)
+    order = items.argsort(kind="stable")
+    places, items = places[hits[order]], items[order]
+    low, high = ends.searchsorted(places, side="right"), starts.searchsorted(places, side="right")
+    # A window that also holds the item's previous hit is listed there already.
+    low = np.where(np.diff(items, prepend=-1), low, np.maximum(low, np.roll(high, 1)))
+    return ranges(low, high - low), items.repeat(high - low)
+
+
+def _within_radius(
+    fingerprints: np.ndarray, size: int, index: ItemIndex, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a window and an item of this size within the radius, some of them repeated."""
+    hits, items = _look_up(np.concatenate(matching.keys(fingerprints, size)), index)
+    windows = hits % len(fingerprints)
+    close = np.bitwise_count(fingerprints[windows] ^ index.fingerprints[items]) <= matching.radius
+    return windows[close], items[close]
 
 
 def _weighted_set(source: Shingles | ItemIndex, start: int, end: int) -> Counter:
@@ -252,7 +303,12 @@ def _find(texts: pa.Array, index: ItemIndex, matching: Matching) -> pa.Array:
     for size, starts, lengths, prints, limits in _windows(shingles, index, matching.min_similarity):
         owners = (bounds.searchsorted(starts, side="right") - 1).tolist()
         windows = list(zip(limits.tolist(), starts.tolist(), lengths.tolist()))
-        for window, item, distance in _within_radius(prints, size, index, matching):
+        if matching.radius is None:
+            chosen, items = _sharing_prefix(shingles.hashes, starts, starts + lengths, size, index)
+        else:
+            chosen, items = _within_radius(prints, size, index, matching)
+        distances = np.bitwise_count(prints[chosen] ^ index.fingerprints[items])
+        for window, item, distance in set(zip(chosen.tolist(), items.tolist(), distances.tolist())):
             near[owners[window], item].append(Candidate(*windows[window], distance))
 
     found = [[] for _ in range(len(texts))]
@@ -269,7 +325,7 @@ def _find(texts: pa.Array, index: ItemIndex, matching: Matching) -> pa.Array:
 
 def _benchmark_parts(benchmark: DataFrame, matching: Matching) -> list[DataFrame]:
     """The distinct items, in parts whose index is measured to fit a broadcast, or of one item."""
-    entries = sum(map(len, matching.flips()))
+    entries = 0 if matching.radius is None else sum(map(len, matching.flips()))
     size = F.octet_length("text").cast("bigint") * BYTES_PER_TEXT_BYTE + entries * BYTES_PER_ENTRY
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text")).distinct()
 

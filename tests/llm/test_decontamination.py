@@ -53,15 +53,41 @@ def test_with_any_distance_allowed_the_similarity_alone_decides(spark, texts):
         near = matches_in(spark, texts, Matching(5, 0.6, radius, blocks))
         assert all(match.distance <= radius for match in near.values())
         assert all(near[pair] == match for pair, match in found.items() if match.distance <= radius)
-    by_default = set(matches_in(spark, texts))
-    similar, nearly_equal = ({p for p in expected if expected[p] >= least} for least in (0.8, 0.9))
-    assert nearly_equal <= by_default <= similar and len(by_default) > 0.95 * len(similar)
-
-
-def test_a_benchmark_too_large_to_broadcast_is_searched_in_parts(spark, texts):
-    expected = matches_in(spark, texts)
+    assert matches_in(spark, texts) == {pair: found[pair] for pair in best if best[pair] >= 0.8}
+    assert matches_in(spark, texts, Matching(min_similarity=0.6)) == found
+
+
+def test_a_similar_passage_with_a_distant_fingerprint_is_found(spark):
+    # Two shingles take turns, and the more frequent one decides every bit.
+    docs = corpus(spark, ["tock tick " * 30 + "tock"])
+    items = benchmark(spark, [(1, "tick tock " * 30 + "tick")])
+    (match,) = find_contamination(docs, items).first().matches
+    assert match.similarity == 56 / 58 and match.distance > 23
+    assert drop_contaminated(docs, items).isEmpty()
+
+
+@pytest.mark.parametrize("least", [0.3, 0.8, 1])
+def test_no_match_is_lost_among_items_that_share_their_shingles(monkeypatch, least):
+    monkeypatch.setattr(decontamination, "STARTS_PER_TILE", 50)
+    chance, matching = random.Random(2), Matching(shingle_words=2, min_similarity=least)
+    words = ["a", "bb", "cccc"]
+    items = [" ".join(chance.choices(words, k=chance.randint(2, 12))) for _ in range(40)]
+    texts = [" ".join(chance.choices([*words, "x"], k=length)) for length in range(40)]
+    index = decontamination._index_items(pa.table({"item_id": range(40), "text": items}), matching)
+    found = decontamination._find(pa.array(texts), index, matching).to_pylist()
+    for text, matches in zip(texts, found):
+        own, *wanted = (brute_force.item_shingles(each, 2) for each in (text, *items))
+        best = enumerate(brute_force.best_similarity(own, item) for item in wanted)
+        expected = {item_id: similarity for item_id, similarity in best if similarity >= least}
+        assert {match["item_id"]: match["similarity"] for match in matches} == expected
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=17)])
+def test_a_benchmark_too_large_to_broadcast_is_searched_in_parts(spark, texts, matching):
+    expected, items = matches_in(spark, texts, matching), benchmark(spark, enumerate(ITEMS))
     with using_settings(spark, {BROADCAST_BYTES.setting: 25_000}):
-        assert matches_in(spark, texts) == expected
+        assert len(decontamination._benchmark_parts(items, matching)) > 1
+        assert matches_in(spark, texts, matching) == expected
 
 
 def test_case_and_punctuation_hide_nothing_however_deep_in_a_text(spark):
