@@ -2,6 +2,7 @@
 
 One first-order chain is trained on random strings and one on ordinary identifiers. A long run of
 key characters is a secret if the first explains it much better, by mean log-likelihood ratio.
+Words joined to a key would dilute that mean, so every long stretch between separators is tried too.
 
 Training shuffles only counts of character pairs. The model is a table of fixed size inside the
 query plan, so that scanning and redacting are column expressions without a shuffle or any Python.
@@ -46,7 +47,8 @@ PATTERNS = (
 )
 RANDOM_KIND = "random"
 
-CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+SEPARATORS = "+/_-"
+CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, SEPARATORS)
 ALPHABET = "".join(CLASSES)
 KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 # The share of a character's probability that follows from the classes of the two characters alone.
@@ -57,7 +59,8 @@ CLASS_SHARE = 0.4
 class SecretModel(NamedTuple):
     """The log-likelihood ratio of each character after each other, both in `ALPHABET` order.
 
-    A run of `min_length` or more key characters is a secret from a mean ratio of `threshold`.
+    A run of key characters is a secret from a mean ratio of `threshold` over `min_length` or more
+    of them: the whole run, or any stretch of it that separators or the run's ends enclose.
     """
 
     log_ratios: list[list[float]]
@@ -165,17 +168,54 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     return SecretModel([[round(a - b, 3) for a, b in zip(*pair)] for pair in rows])
 
 
+def _ratios(codes: Column, model: SecretModel) -> Column:
+    """Each character's ratio after the one before it; null unless both are key characters."""
+    table = constant(model.log_ratios, "array<array<double>>")
+    return F.transform(codes, lambda code, i: F.get(F.get(table, F.get(codes, i - 1)), code))
+
+
 def randomness(value: Column, model: SecretModel) -> Column:
     """The mean log-likelihood ratio over a string's pairs of key characters; null without any."""
-    table = constant(model.log_ratios, "array<array<double>>")
 
     def mean(ratios: Column) -> Column:
         return F.try_divide(F.aggregate(ratios, F.lit(0.0), add), F.size(ratios))
 
-    def ratios_of(codes: Column) -> Column:
-        return F.transform(codes, lambda code, i: F.get(F.get(table, F.get(codes, i - 1)), code))
+    return let(F.array_compact(let(_codes(value), lambda codes: _ratios(codes, model))), mean)
+
+
+def _has_random_stretch(run: Column, model: SecretModel) -> Column:
+    """Whether some consecutive parts of a run are long and random enough, found in one pass.
+
+    A stretch reaches the threshold if the running sum of the ratios' excess over it is no lower at
+    its last character than at its first. So each end is compared with the lowest sum at any start
+    that lies far enough behind it.
+    """
+    lag, first_separator = max(model.min_length - 1, 1), ALPHABET.index(SEPARATORS)
+
+    def state(ahead: Column, behind: Column, lowest: Column, found: Column) -> Column:
+        sums = ahead.alias("ahead"), behind.alias("behind"), lowest.alias("lowest")
+        return F.struct(*sums, found.alias("found"))
+
+    def search(codes: Column, ratios: Column) -> Column:
+        def excess(place: Column) -> Column:
+            return F.coalesce(F.get(ratios, place) - model.threshold, F.lit(0.0))
+
+        def separates(place: Column) -> Column:
+            return F.coalesce(F.get(codes, place) >= first_separator, F.lit(True))
 
-    return let(F.array_compact(let(_codes(value), ratios_of)), mean)
+        def step(so_far: Column, last: Column) -> Column:
+            first = last - lag
+            ahead, behind = so_far["ahead"] + excess(last), so_far["behind"] + excess(first)
+            lowest = F.least(so_far["lowest"], F.when((first >= 0) & separates(first - 1), behind))
+            found = so_far["found"] | (separates(last + 1) & (ahead >= lowest))
+            return state(ahead, behind, lowest, found)
+
+        start = state(*map(F.lit, (0.0, 0.0, math.inf, False)))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step)["found"]
+
+    return let(
+        _codes(run), lambda codes: let(_ratios(codes, model), lambda ratios: search(codes, ratios))
+    )
 
 
 def _located(text: Column, regex: str) -> Column:
@@ -195,14 +235,15 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
     """The (`kind`, `start`, `end`) of the secrets in a text, in code points from 0.
 
     They are ordered by start, then as in `PATTERNS`, with the model's kind 'random' last. Spans of
-    different kinds may overlap.
+    different kinds may overlap. A 'random' span is the whole run, since a key may hold separators
+    itself and no piece of it should stay.
     """
     candidates = Pattern(RANDOM_KIND, f"{KEY_CHARACTER}{{{model.min_length},}}")
 
     def spans_of(rank: int, pattern: Pattern) -> Column:
         def counts(match: Column) -> Column:
             if pattern is candidates:
-                return randomness(match["value"], model) >= model.threshold
+                return _has_random_stretch(match["value"], model)
             part = F.regexp_extract(match["value"], pattern.regex, pattern.group)
             return F.length(part) >= pattern.min_length
 

@@ -5,7 +5,7 @@ import math
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import xxhash
 
@@ -91,6 +91,18 @@ def pattern_secrets(text):
     return sorted(found, key=lambda secret: secret[1])
 
 
+def is_random(run, model, alphabet):
+    """Whether any stretch between separators is long and random enough."""
+    cuts = [-1, *(match.start() for match in re.finditer("[+/_-]", run)), len(run)]
+    stretches = (run[before + 1 : after] for before, after in combinations(cuts, 2))
+    return any(
+        sum(model.log_ratios[a][b] for a, b in pairwise(map(alphabet.index, stretch)))
+        >= model.threshold * (len(stretch) - 1)
+        for stretch in stretches
+        if len(stretch) >= model.min_length
+    )
+
+
 def ngram_counts(texts, order):
     return Counter(
         ngram

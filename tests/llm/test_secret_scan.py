@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.secret_scan import (
+    ALPHABET,
     labelled_samples,
     randomness,
     redact_secrets,
@@ -53,6 +54,35 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     assert found <= set(keys) and len(found) > 0.97 * len(keys)
 
 
+def test_words_joined_to_a_key_do_not_hide_it(spark, model):
+    # Addresses and keys are made up for the test.
+    path = "example/services/deploy/notifications/internal/settings"
+    keys = [KEY, f"{KEY[:8]}/{KEY[8:16]}-{KEY[16:]}"]
+    runs = [
+        run.replace("/", separator)
+        for key in keys
+        for run in (f"{path}/{key}", f"{key}/{path}", f"{path}/{key}/{path}")
+        for separator in "/_-+"
+    ]
+    runs.append(f"{path}/" * 2000 + KEY)
+    docs = corpus(spark, [f"see https://hooks.{run} now" for run in (path, *runs)])
+    redacted = [text for _, text in tuples(redact_secrets(docs, model, "#"), "doc_id", "text")]
+    assert redacted == [f"see https://hooks.{path} now", *["see https://hooks.# now"] * len(runs)]
+
+
+def test_a_run_is_judged_by_the_best_of_all_its_stretches(spark, model):
+    # Words and pieces of keys, made up for the test.
+    chance = random.Random(5)
+    parts = ["".join(chance.choices(ALPHABET, k=size)) for size in [*range(24)] * 2]
+    parts += prose(1, 100).split()
+    runs = ["/".join(chance.choices(parts, k=chance.randint(1, 8))) for _ in range(400)]
+    expected = [(n,) for n, run in enumerate(runs) if brute_force.is_random(run, model, ALPHABET)]
+    flagged = scan_secrets(corpus(spark, runs), model).where(
+        F.array_contains("secrets.kind", "random")
+    )
+    assert 0 < len(expected) < len(runs) and tuples(flagged, "doc_id") == expected
+
+
 def test_the_chains_follow_the_callers_samples(spark):
     def trained(*samples):
         return train_secret_model(frame(spark, "value string, is_random boolean", samples))
