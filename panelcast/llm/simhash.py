@@ -12,6 +12,9 @@ Near copies can crowd a segment with distinct fingerprints. Two crowded segments
 compared: their fingerprints form a cell, whose remaining bits are cut and indexed in the same way.
 At three bits, two such cuts leave 256 fingerprints to a segment at most, so the comparisons that
 one fingerprint takes part in are bounded however large its group is.
+
+All tables here grow with the corpus, so every join is a merge join. Left to itself, Spark would
+judge a side by its compressed files and broadcast it, however many variants each row then becomes.
 """
 
 from __future__ import annotations
@@ -100,7 +103,7 @@ def _close_segments(segments: DataFrame) -> DataFrame:
     is_set = F.col("variant") == F.col("value")
     ones = variants.where(is_set).select("wildcard", "variant", "low", "tiles")
     zeros = variants.where(~is_set).select("wildcard", "variant", F.col("tiles").alias("others"))
-    apart = ones.join(zeros, ["wildcard", "variant"]).select(
+    apart = ones.join(zeros.hint("merge"), ["wildcard", "variant"]).select(
         "low", "variant", "tiles", F.col("variant").bitwiseXOR(bit), "others"
     )
     shared = segments.where(F.col("count") > 1).select("low", "value", "tiles", "value", "tiles")
@@ -117,7 +120,8 @@ def _tile_pairs(members: DataFrame, segments: DataFrame, pairs: DataFrame) -> Da
     for side in ("left", "right"):
         place = ["low", f"{side}_value", f"{side}_tile"]
         each_tile = F.explode(F.sequence(F.lit(0), F.col(f"{side}_tiles") - 1))
-        pairs = pairs.withColumn(f"{side}_tile", each_tile).join(tiles.toDF(*place, side), place)
+        side_tiles = tiles.toDF(*place, side).hint("merge")
+        pairs = pairs.withColumn(f"{side}_tile", each_tile).join(side_tiles, place)
     once = pairs.where("left_value != right_value OR left_tile <= right_tile")
     return once.select("left", "right")
 
@@ -203,7 +207,7 @@ def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
         prints.sparkSession,
         lambda: connected_components(hamming_links(nodes.dropna(subset="node"), max_distance)),
     )
-    labels = nodes.join(roots, "node", "left").select(
+    labels = nodes.join(roots.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
     return join_sharded(prints, labels, ["fingerprint"], counts=nodes)
@@ -239,6 +243,6 @@ def drop_near_duplicates(
         .groupBy(component, F.when(component.isNull(), F.col("fingerprint")))
         .agg(F.min(document).alias("document"))
     )
-    later = groups.select(document).join(firsts, "document", "left_anti")
+    later = groups.select(document).join(firsts.hint("merge"), "document", "left_anti")
     kept = attach(docs, later, "left_anti")
     return without_repeats(kept) if distinct.measures["repeated"] else kept

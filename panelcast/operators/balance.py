@@ -103,7 +103,8 @@ def join_sharded(
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. `counts` is as for `shard_hot_keys`.
     """
     salted, copies, on = shard_hot_keys(rows, lookup, keys, counts)
-    return salted.join(copies, on, how).drop(*on[len(keys) :])
+    # Compressed files can make a large table look small enough for Spark to broadcast.
+    return salted.join(copies.hint("merge"), on, how).drop(*on[len(keys) :])
 
 
 def join_lookup(

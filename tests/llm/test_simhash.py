@@ -1,6 +1,7 @@
 """SimHash groups and connected components against all-pairs comparisons."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from panelcast.llm.simhash import (
 from tests.builders import frame, tuples
 from tests.llm import brute_force
 from tests.llm.samples import corpus, prose
+from tests.usage import usage_of
 
 
 def nodes_of(spark, fingerprints):
@@ -108,3 +110,12 @@ def test_one_row_of_each_group_stays(spark):
     rows += [(None, c, "x"), (None, c, "x")]
     kept = drop_near_duplicates(corpus(spark, rows))
     assert tuples(kept, "doc_id", "lang") == [(None, "x"), (5, "x"), (7, "x")]
+
+
+def test_neither_variants_nor_tiles_nor_kept_documents_are_broadcast(spark):
+    docs = corpus(spark, [prose(seed % 5, 50) for seed in range(8)])
+    with usage_of(spark) as usage:
+        kept = drop_near_duplicates(docs)
+    broadcast = " ".join(re.findall(r"BroadcastExchange\nInput.*", "".join(usage.plans())))
+    assert usage.plans() and not re.search("variant|_tile|document", broadcast)
+    assert tuples(kept, "doc_id") == [(number,) for number in range(5)]

@@ -94,3 +94,8 @@ def test_a_hot_key_may_be_a_struct_with_fields_that_are_never_null(spark):
     rows = spark.range(100).select("id", F.struct(F.lit(1).alias("part")).alias("key"))
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
     assert tuples(joined, "id", "count") == [(number, 100) for number in range(100)]
+
+
+def test_a_sharded_join_broadcasts_neither_side_however_small_it_looks(skewed, lookup, capsys):
+    join_sharded(skewed, lookup, ["key"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
