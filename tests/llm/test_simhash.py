@@ -119,3 +119,11 @@ def test_neither_variants_nor_tiles_nor_kept_documents_are_broadcast(spark):
     broadcast = " ".join(re.findall(r"BroadcastExchange\nInput.*", "".join(usage.plans())))
     assert usage.plans() and not re.search("variant|_tile|document", broadcast)
     assert tuples(kept, "doc_id") == [(number,) for number in range(5)]
+
+
+def test_grouping_broadcasts_no_table_that_grows_with_the_corpus(spark):
+    docs = corpus(spark, [prose(seed % 2, 50) for seed in range(3)])
+    with usage_of(spark) as usage:
+        groups = tuples(near_duplicate_groups(docs), "doc_id", "component_id")
+    assert usage.plans() and "BroadcastExchange" not in "".join(usage.plans())
+    assert groups == [(0, 0), (1, 1), (2, 0)]
