@@ -24,5 +24,6 @@ BROADCAST_BYTES = Limit("spark.panelcast.broadcastBytes", 64 << 20)
 ROWS_PER_SHARD = Limit("spark.panelcast.rowsPerShard", 200_000)
 # The largest group that one task trains on. Beyond it, spreading the work repays the extra passes.
 TASK_GROUP_ROWS = Limit("spark.panelcast.taskGroupRows", 1_000_000)
-# The partial sums of one training pass are collected up to this size, and shuffled beyond it.
+# All passes of a training run together collect at most this much of partial sums. A pass whose
+# sums exceed its share adds them up by a shuffle.
 COLLECT_BYTES = Limit("spark.panelcast.collectBytes", 16 << 20)

@@ -76,14 +76,23 @@ def fit_across_cluster(
         if numbered.count > wave_size:
             # Stored in order of their groups, so that a wave reads only its own part of the files.
             members = materialize(members).rows
-        for first in range(1, numbered.count + 1, wave_size):
+        waves = range(1, numbered.count + 1, wave_size)
+        collect_limit = COLLECT_BYTES.of(rows) // (len(waves) * _most_passes(candidates))
+        for first in waves:
             in_wave = F.col("group_no").between(first, first + wave_size - 1)
-            fitted = _fit_wave(members.where(in_wave), profiles.where(in_wave), by, candidates)
+            wave = members.where(in_wave), profiles.where(in_wave)
+            fitted = _fit_wave(*wave, by, candidates, collect_limit)
             spark.createDataFrame(pa.table(fitted), schema).write.mode("append").parquet(folder)
     fitted = read_back(spark, folder, schema)
     return [fitted.where(F.col("setting_no") == number) for number in range(len(candidates))]
 
 
+def _most_passes(candidates: Sequence[Hyperparameters]) -> int:
+    """Each round takes a pass per level, and may take one for its losses."""
+    rounds = max(each.n_trees for each in candidates)
+    return rounds * (max(each.max_depth for each in candidates) + 1)
+
+
 def _profile(members: DataFrame, by: list[str]) -> DataFrame:
     """Per group, its numbers of training and held-out rows and the quantiles of the former."""
     trains = ~F.col("held_out")
@@ -102,7 +111,11 @@ def _profile(members: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _fit_wave(
-    members: DataFrame, profiles: DataFrame, by: list[str], candidates: Sequence[Hyperparameters]
+    members: DataFrame,
+    profiles: DataFrame,
+    by: list[str],
+    candidates: Sequence[Hyperparameters],
+    collect_limit: int,
 ) -> pa.RecordBatch:
     """Boost every pair of a group and a candidate as a model of its own, all in step."""
     (wave,) = profiles.toArrow().sort_by("group_no").combine_chunks().to_batches()
@@ -119,9 +132,10 @@ def _fit_wave(
                     yield _as_block(binned)
 
     group_of, setting_of = np.divmod(np.arange(len(wave) * count, dtype=np.int32), count)
+    blocks = members.mapInArrow(to_blocks, BLOCKS)
     with (
         scratch_scope(members.sparkSession),
-        closing(ClusterRows(members.mapInArrow(to_blocks, BLOCKS), quantiles.shape[1])) as rows,
+        closing(ClusterRows(blocks, quantiles.shape[1], collect_limit)) as rows,
     ):
         boosted = boost(rows, sizes[group_of], [candidates[number] for number in setting_of])
     keys = wave.select(by).take(group_of).append_column("setting_no", pa.array(setting_of))
@@ -134,14 +148,14 @@ class ClusterRows:
     They are cached, and also kept in the shared folder in case an executor is lost.
     """
 
-    def __init__(self, blocks: DataFrame, feature_count: int):
+    def __init__(self, blocks: DataFrame, feature_count: int, collect_limit: int):
         folder = scratch_folder(blocks.sparkSession)
         self._paths = [f"{folder}/even", f"{folder}/odd"]
         self._feature_count = feature_count
         self._unsaved: list[TreeSet] = []
         self._blocks = replace_table(blocks, self._paths[0]).rows.persist()
         self._tasks = self._blocks.select(F.spark_partition_id()).distinct().count()
-        self._collect_limit = COLLECT_BYTES.of(blocks)
+        self._collect_limit = collect_limit
         log.info("boosting across %d tasks", self._tasks)
 
     def best_splits(self, trees: TreeSet) -> np.ndarray:
@@ -199,8 +213,8 @@ class ClusterRows:
     def _aggregate(self, measure: Measure, finish: Finish, cells: int) -> bytes:
         """Add up every block's measures by slot, and collect `finish` of them in slot order.
 
-        A task gives at most `cells` sums. They are added here if all tasks' sums are few, which
-        saves a stage, and by a shuffle otherwise.
+        A task gives at most `cells` sums. They are added here if all tasks' sums fit the pass's
+        `collect_limit`, which saves a stage, and by a shuffle otherwise.
         """
         load = self._loader()
 

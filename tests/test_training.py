@@ -15,10 +15,11 @@ from panelcast.limits import COLLECT_BYTES, TASK_GROUP_ROWS
 from panelcast.operators.models import cluster_training
 from panelcast.operators.models.settings import Hyperparameters, ModelSpec
 from panelcast.operators.models.training import train_models
-from panelcast.queries import training
+from panelcast.queries import cohorts, training
 from panelcast.session import using_settings
 from tests.builders import frame, tuples
 from tests.models import depth, margin
+from tests.usage import usage_of
 
 SPEC = ModelSpec(features=("a", "b"), label="y", shifts={"b": 10})
 COLUMNS = "partition_id string, a double, b double, y int, is_test boolean"
@@ -204,3 +205,30 @@ def test_tasks_that_fail_halfway_change_no_model(spark):
 def test_invalid_hyperparameters_are_refused(settings):
     with pytest.raises(ValueError):
         Hyperparameters.from_json(f'{{"hyperParameters": {settings}}}')
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.micromodel_tune,
+    ],
+)
+def test_all_passes_together_keep_to_the_collect_limit(spark, tiny_dir, monkeypatch, query):
+    settings = Hyperparameters(n_trees=6, max_depth=1)
+    # Room for one pass, in which every task sends the root histograms of four models.
+    limit = 34_000 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(training, "TUNING_CANDIDATES", [settings, replace(settings, eta=0.1)])
+    for module in (training, cohorts):
+        monkeypatch.setattr(module, "configured_settings", lambda: settings)
+    boost, collected = cluster_training.boost, []
+
+    def measured_boost(*arguments):
+        with usage_of(spark) as usage:
+            boosted = boost(*arguments)
+        collected.append(usage.collected_bytes())
+        return boosted
+
+    monkeypatch.setattr(cluster_training, "boost", measured_boost)
+    with using_settings(spark, {TASK_GROUP_ROWS.setting: 100, COLLECT_BYTES.setting: limit}):
+        query(spark, tiny_dir)
+    assert collected and sum(collected) < limit
