@@ -2,7 +2,7 @@
 
 Their rows are spread evenly, binned once, and stored as compact blocks. A pass is then one
 aggregation: tasks sum their blocks into a histogram per node, and these are added up by node to
-choose each node's split. All candidate settings share the same passes.
+choose each node's split. All candidate settings share the same blocks and passes.
 
 Bins, tree schedule and sums are exactly those of `task_training`, and so are the models.
 """
@@ -14,25 +14,29 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
+from functools import cache, partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.limits import COLLECT_BYTES
-from panelcast.operators.balance import join_lookup
+from panelcast.operators.balance import core_count, join_lookup
 from panelcast.operators.models.binning import (
     bin_rows,
     fitted_batch,
     fitted_schema,
     spread_quantiles,
 )
+from panelcast.operators.models.blocks import CELLS, Block, Routes
 from panelcast.operators.models.boosting import TreeSet, boost
-from panelcast.operators.models.histograms import BINS, SPLIT, BinnedRows, best_splits, row_layout
+from panelcast.operators.models.histograms import BINS, SPLIT, best_splits
 from panelcast.operators.models.settings import Hyperparameters
 from panelcast.operators.numbering import number_rows
+from panelcast.session import using_settings
 from panelcast.sources.scratch import materialize, scratch_folder, scratch_scope
 from panelcast.sources.tables import read_back, replace_table
 
@@ -42,23 +46,36 @@ log = logging.getLogger(__name__)
 # that is collected or sent to the tasks here.
 NODES_PER_WAVE = 2_000_000
 BATCHES_PER_BLOCK = 5
-# Margins are stored after this many trees; until then every pass walks those trees again.
-TREES_PER_CHECKPOINT = 3
+# A task holds one block at a time, so it can take more rows than one that holds whole groups.
+ROWS_PER_TASK = 4_000_000
+SUM_BYTES_PER_TASK = 16 << 20
+# Margins are stored after this many trees. Only a lost cache makes a task walk them again.
+TREES_PER_CHECKPOINT = 15
+CACHED = StorageLevel.MEMORY_AND_DISK_DESER
+# Blocks are written by evenly loaded tasks, so their files are neither split nor combined.
+TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "16g",
+    "spark.sql.files.openCostInBytes": "16g",
+}
 
 BLOCKS = "row_block binary"
-SUMS = "slot bigint, sums binary"
 
 Batches = Iterable[pa.RecordBatch]
 SlotSums = Iterable[tuple[int, np.ndarray]]
-Measure = Callable[[BinnedRows], SlotSums]
+Measure = Callable[[Iterable[Block]], SlotSums]
 Finish = Callable[[np.ndarray], np.ndarray]
 
 
 def fit_across_cluster(
-    rows: DataFrame, groups: DataFrame, candidates: Sequence[Hyperparameters], tasks: int
+    rows: DataFrame, groups: DataFrame, candidates: Sequence[Hyperparameters], row_count: int
 ) -> list[DataFrame]:
-    """For each candidate, a fitted row for each of the `groups` of (features, label, held_out)."""
-    spark, by = rows.sparkSession, groups.columns
+    """For each candidate, a fitted row for each of the `groups` of (features, label, held_out).
+
+    `row_count` is the number of rows in these groups.
+    """
+    spark, by, cores = rows.sparkSession, groups.columns, core_count(rows)
+    # Every pass waits for its last task, so all cores get equally many.
+    tasks = cores * math.ceil(row_count / (cores * ROWS_PER_TASK))
     schema = fitted_schema(rows.withColumn("setting_no", F.lit(0)), [*by, "setting_no"])
     folder = f"{scratch_folder(spark)}/fitted"
     nodes_per_group = sum(each.n_trees * 2 ** (each.max_depth + 1) for each in candidates)
@@ -127,9 +144,10 @@ def _fit_wave(
             groups = rows["group_no"].to_numpy() - first
             for group in np.unique(groups):
                 binned = bin_rows(rows.filter(groups == group), group, quantiles[group])
-                for model in range(group * count, (group + 1) * count):
-                    binned["group"] = model
-                    yield _as_block(binned)
+                models = group * count + np.arange(count)
+                for held_out in np.unique(binned["held_out"]):
+                    block = Block.of(binned[binned["held_out"] == held_out], models)
+                    yield pa.record_batch({"row_block": [block.to_bytes()]})
 
     group_of, setting_of = np.divmod(np.arange(len(wave) * count, dtype=np.int32), count)
     blocks = members.mapInArrow(to_blocks, BLOCKS)
@@ -145,103 +163,109 @@ def _fit_wave(
 class ClusterRows:
     """`boosting.TrainingRows` as blocks of one group each.
 
-    They are cached, and also kept in the shared folder in case an executor is lost.
+    They are cached with their current margins, and also kept in the shared folder in case an
+    executor is lost. Passes run on an RDD, which spares each of them planning and row conversion.
     """
 
     def __init__(self, blocks: DataFrame, feature_count: int, collect_limit: int):
-        folder = scratch_folder(blocks.sparkSession)
+        self._spark = blocks.sparkSession
+        folder = scratch_folder(self._spark)
         self._paths = [f"{folder}/even", f"{folder}/odd"]
-        self._feature_count = feature_count
-        self._unsaved: list[TreeSet] = []
-        self._blocks = replace_table(blocks, self._paths[0]).rows.persist()
-        self._tasks = self._blocks.select(F.spark_partition_id()).distinct().count()
-        self._collect_limit = collect_limit
-        log.info("boosting across %d tasks", self._tasks)
+        self._feature_count, self._collect_limit = feature_count, collect_limit
+        self._outdated: list[RDD] = []
+        self._blocks, self._unsaved = self._save(blocks), 0
+        log.info("boosting across %d tasks", self._blocks.getNumPartitions())
 
     def best_splits(self, trees: TreeSet) -> np.ndarray:
-        shape = (2, self._feature_count, BINS + 1)
-
-        def histograms(rows: BinnedRows) -> SlotSums:
-            own = np.flatnonzero(trees.nodes["group"][trees.frontier] == rows.group[0])
-            if len(own):
-                at = rows.descend(trees.nodes, rows.group, trees.depth)
-                slots = trees.slots(trees.frontier[own]).take(at)
-                yield from zip(own, rows.histograms(rows.gradients(), slots, len(own)))
-
-        def choose(sums: np.ndarray) -> np.ndarray:
-            return best_splits(sums.reshape(-1, *shape))
-
-        cells = len(trees.frontier) * math.prod(shape)
-        return np.frombuffer(self._aggregate(histograms, choose, cells), SPLIT)
+        def histograms(blocks: Iterable[Block]) -> SlotSums:
+            routes_of, slots = cache(partial(Routes.of, trees)), trees.slots(trees.frontier)
+            owners, totals = trees.nodes["group"][trees.frontier], defaultdict(float)
+            for block in (block for block in blocks if not block.held_out):
+                for model, margin in zip(block.models, block.margins):
+                    own = np.flatnonzero(owners == model)
+                    if len(own):
+                        # Rows outside the frontier are summed in a first slot, which is dropped.
+                        routes = routes_of(model)
+                        first_cells = own.searchsorted(slots[routes.nodes], "right") * CELLS
+                        reached = routes.follow(block.bins, first_cells)
+                        totals[model] += block.histograms(margin, reached, len(own) + 1)[1:]
+            for model, sums in totals.items():
+                yield from zip(np.flatnonzero(owners == model).tolist(), sums)
+
+        cells = len(trees.frontier) * 2 * self._feature_count * CELLS
+        return np.frombuffer(self._aggregate(histograms, best_splits, cells), SPLIT)
 
     def losses(self, group_count: int) -> np.ndarray:
-        def own_losses(rows: BinnedRows) -> SlotSums:
-            yield rows.group[0], rows.losses(group_count)[rows.group[0]]
+        def own_losses(blocks: Iterable[Block]) -> SlotSums:
+            return _add_up(
+                (model, block.losses(margin))
+                for block in blocks
+                for model, margin in zip(block.models.tolist(), block.margins)
+            ).items()
 
         summed = self._aggregate(own_losses, np.asarray, 2 * group_count)
         return np.frombuffer(summed).reshape(group_count, 2)
 
     def add_trees(self, trees: TreeSet) -> None:
-        self._unsaved.append(trees)
-        if len(self._unsaved) < TREES_PER_CHECKPOINT:
-            return
-        load = self._loader()
-        advanced = self._blocks.mapInArrow(lambda batches: map(_as_block, load(batches)), BLOCKS)
-        self._paths.reverse()
-        saved = replace_table(advanced, self._paths[0]).rows
-        self.close()
-        self._blocks, self._unsaved = saved.persist(), []
+        def advance(blocks: Iterable[Block]) -> Iterator[Block]:
+            routes_of = cache(partial(Routes.of, trees))
+            for block in blocks:
+                leaves = [
+                    routes.follow(block.bins, trees.nodes["leaf"][routes.nodes])
+                    for routes in map(routes_of, block.models)
+                ]
+                yield block._replace(margins=block.margins + leaves)
+
+        self._outdated.append(self._blocks)
+        advanced = self._blocks.mapPartitions(advance)
+        self._unsaved = (self._unsaved + 1) % TREES_PER_CHECKPOINT
+        if self._unsaved:
+            self._blocks = advanced.persist(CACHED)
+        else:
+            stored = advanced.map(lambda block: (block.to_bytes(),))
+            self._blocks = self._save(self._spark.createDataFrame(stored, BLOCKS))
 
     def close(self) -> None:
         """Free the cached blocks."""
+        self._free_outdated()
         self._blocks.unpersist()
 
-    def _loader(self) -> Callable[[Batches], Iterator[np.ndarray]]:
-        """A task function that unpacks blocks and brings their margins up to date."""
-        layout, unsaved = row_layout(self._feature_count), list(self._unsaved)
-
-        def load(batches: Batches) -> Iterator[np.ndarray]:
-            for block in (block for batch in batches for block in batch["row_block"]):
-                stored = np.frombuffer(bytearray(block.as_buffer()), layout)
-                rows = BinnedRows(stored)
-                for nodes, depth, _ in unsaved:
-                    stored["margin"] += nodes["leaf"].take(rows.descend(nodes, rows.group, depth))
-                yield stored
+    def _free_outdated(self) -> None:
+        while self._outdated:
+            self._outdated.pop().unpersist()
 
-        return load
+    def _save(self, blocks: DataFrame) -> RDD:
+        """Store blocks, and cache them as read back."""
+        self._paths.reverse()
+        saved = replace_table(blocks, self._paths[0]).rows
+        with using_settings(self._spark, TASK_PER_FILE):
+            return saved.rdd.map(lambda row: Block.from_bytes(row.row_block)).persist(CACHED)
 
     def _aggregate(self, measure: Measure, finish: Finish, cells: int) -> bytes:
-        """Add up every block's measures by slot, and collect `finish` of them in slot order.
+        """Add up every task's measures by slot, and collect `finish` of them in slot order.
 
         A task gives at most `cells` sums. They are added here if all tasks' sums fit the pass's
         `collect_limit`, which saves a stage, and by a shuffle otherwise.
         """
-        load = self._loader()
 
-        def within_task(batches: Batches) -> Iterator[pa.RecordBatch]:
-            parts = (part for block in load(batches) for part in measure(BinnedRows(block)))
-            return _add_up(parts, np.asarray)
+        def across_tasks(parts: SlotSums) -> Iterator[tuple[int, bytes]]:
+            if totals := _add_up(parts):
+                results = finish(np.array(list(totals.values())))
+                yield from zip(totals, (row.tobytes() for row in results))
 
-        def across_tasks(batches: Batches) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            return _add_up(((row["slot"], np.frombuffer(row["sums"])) for row in rows), finish)
-
-        partial_sums = self._blocks.mapInArrow(within_task, SUMS)
-        if self._tasks * cells * np.float64().nbytes <= self._collect_limit:
-            results = pa.Table.from_batches(across_tasks(partial_sums.toArrow().to_batches()))
+        partial_sums, tasks = self._blocks.mapPartitions(measure), self._blocks.getNumPartitions()
+        size = tasks * cells * np.float64().nbytes
+        if size <= self._collect_limit:
+            results = across_tasks(partial_sums.collect())
         else:
-            results = partial_sums.repartition("slot").mapInArrow(across_tasks, SUMS).toArrow()
-        return b"".join(results.sort_by("slot")["sums"].to_pylist())
+            adders = min(math.ceil(size / SUM_BYTES_PER_TASK), tasks)
+            results = partial_sums.partitionBy(adders, int).mapPartitions(across_tasks).collect()
+        self._free_outdated()
+        return b"".join(result for _, result in sorted(results))
 
 
-def _add_up(parts: SlotSums, finish: Finish) -> Iterator[pa.RecordBatch]:
+def _add_up(parts: SlotSums) -> dict[int, np.ndarray]:
     totals = defaultdict(float)
     for slot, sums in parts:
         totals[slot] += sums
-    if totals:
-        results = finish(np.array(list(totals.values())))
-        yield pa.record_batch({"slot": list(totals), "sums": [row.tobytes() for row in results]})
-
-
-def _as_block(rows: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"row_block": [rows.tobytes()]})
+    return totals

@@ -34,6 +34,20 @@ def row_layout(feature_count: int) -> np.dtype:
     return np.dtype([("group", "i4"), *flags, ("margin", "f8"), ("bins", "u1", (feature_count,))])
 
 
+def derivatives(margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's gradient and hessian of the logistic loss."""
+    probability = (1 + np.tanh(margin * 0.5)) * 0.5
+    gradient = np.rint((probability - label) * (1 / GRADIENT_STEP))
+    hessian = np.maximum(np.rint(probability * (1 - probability) * (1 / GRADIENT_STEP)), 1)
+    return gradient * GRADIENT_STEP, hessian * GRADIENT_STEP
+
+
+def row_losses(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Each row's logistic loss."""
+    loss = np.logaddexp(0, np.where(label, -margin, margin))
+    return np.rint(loss / GRADIENT_STEP) * GRADIENT_STEP
+
+
 class BinnedRows:
     """The columns of rows in `row_layout`. Node g of a set of trees is the root for group g."""
 
@@ -56,10 +70,7 @@ class BinnedRows:
 
     def gradients(self) -> np.ndarray:
         """[gradient or hessian, row] at the current margins; 0 for held-out rows."""
-        probability = (1 + np.tanh(self.margin / 2)) / 2
-        gradient = np.rint((probability - self.label) / GRADIENT_STEP)
-        hessian = np.maximum(np.rint(probability * (1 - probability) / GRADIENT_STEP), 1)
-        return np.array([gradient, hessian]) * (GRADIENT_STEP * ~self.held_out)
+        return np.array(derivatives(self.margin, self.label)) * ~self.held_out
 
     def histograms(self, gradients: np.ndarray, slots: np.ndarray, count: int) -> np.ndarray:
         """[slot, gradient or hessian, feature, bin], given each row's slot or -1 to skip it."""
@@ -75,8 +86,7 @@ class BinnedRows:
 
     def losses(self, group_count: int) -> np.ndarray:
         """Summed logistic loss: [group, training or held-out]."""
-        loss = np.logaddexp(0, np.where(self.label, -self.margin, self.margin))
-        loss = np.rint(loss / GRADIENT_STEP) * GRADIENT_STEP
+        loss = row_losses(self.margin, self.label)
         return np.bincount(2 * self.group + self.held_out, loss, 2 * group_count).reshape(-1, 2)
 
 

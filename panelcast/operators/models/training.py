@@ -66,10 +66,6 @@ def _fit_groups(
     rows: DataFrame, count: int, by: list[str], candidates: Sequence[Hyperparameters]
 ) -> list[tuple[int, DataFrame]]:
     """Pairs of a candidate's number and the rows fitted with it, by size of group."""
-
-    def tasks_for(row_count: int) -> int:
-        return max(core_count(rows), math.ceil(row_count / ROWS_PER_TASK))
-
     small, large_rows, fits = rows, 0, []
     limit = TASK_GROUP_ROWS.of(rows)
     if count > limit:
@@ -77,9 +73,10 @@ def _fit_groups(
         large = materialize(sizes.where(F.col("count") > limit), size=F.sum("count"))
         if large.count:
             groups, large_rows = large.rows.select(by), large.measures["size"]
-            fits += enumerate(fit_across_cluster(rows, groups, candidates, tasks_for(large_rows)))
+            fits += enumerate(fit_across_cluster(rows, groups, candidates, large_rows))
             small = join_lookup(rows, groups, by, "left_anti")
-    return [*fits, *enumerate(fit_in_tasks(small, by, candidates, tasks_for(count - large_rows)))]
+    tasks = max(core_count(rows), math.ceil((count - large_rows) / ROWS_PER_TASK))
+    return [*fits, *enumerate(fit_in_tasks(small, by, candidates, tasks))]
 
 
 def _as_models(

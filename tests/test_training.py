@@ -235,3 +235,13 @@ def test_all_passes_together_keep_to_the_collect_limit(spark, tiny_dir, monkeypa
     with using_settings(spark, {TASK_GROUP_ROWS.setting: 100, COLLECT_BYTES.setting: limit}):
         query(spark, tiny_dir)
     assert collected and sum(collected) < limit
+
+
+def test_passes_plan_no_queries_and_stored_margins_change_no_model(spark, monkeypatch):
+    monkeypatch.setattr(cluster_training, "TREES_PER_CHECKPOINT", 2)
+    rows, settings = continuous_rows("p", 600, seed=8), replace(FEW_TREES, n_trees=5, patience=5)
+    with usage_of(spark) as usage:
+        spread = train(spark, rows, settings, F.col("is_test"), task_rows=100)
+    assert spread == train(spark, rows, settings, F.col("is_test"))
+    # Only the three times that blocks are stored and read back take a plan.
+    assert sum("row_block" in plan for plan in usage.plans()) <= 6
