@@ -15,7 +15,7 @@ from panelcast.limits import COLLECT_BYTES, TASK_GROUP_ROWS
 from panelcast.operators.models import cluster_training
 from panelcast.operators.models.settings import Hyperparameters, ModelSpec
 from panelcast.operators.models.training import train_models
-from panelcast.queries import cohorts, training
+from panelcast.queries import cohorts, runs, training
 from panelcast.session import using_settings
 from tests.builders import frame, tuples
 from tests.models import depth, margin
@@ -215,6 +215,7 @@ def test_invalid_hyperparameters_are_refused(settings):
         training.micromodel_train,
         training.micromodel_lifecycle,
         training.shared_model_train,
+        runs.named_table_publish,
     ],
 )
 def test_all_passes_together_keep_to_the_collect_limit(spark, tiny_dir, monkeypatch, query):
