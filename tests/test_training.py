@@ -216,6 +216,7 @@ def test_invalid_hyperparameters_are_refused(settings):
         training.micromodel_lifecycle,
         training.shared_model_train,
         runs.named_table_publish,
+        training.micromodel_stored_transform,
     ],
 )
 def test_all_passes_together_keep_to_the_collect_limit(spark, tiny_dir, monkeypatch, query):
