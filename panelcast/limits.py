@@ -27,3 +27,6 @@ TASK_GROUP_ROWS = Limit("spark.panelcast.taskGroupRows", 1_000_000)
 # All passes of a training run together collect at most this much of partial sums. A pass whose
 # sums exceed its share adds them up by a shuffle.
 COLLECT_BYTES = Limit("spark.panelcast.collectBytes", 16 << 20)
+# A task that groups or sorts its rows reads this much of compressed files. In memory, rows with
+# long repetitive keys take dozens of times as much.
+TASK_INPUT_BYTES = Limit("spark.panelcast.taskInputBytes", 8 << 20)

@@ -94,7 +94,7 @@ class MonthlyTotals(DeliveryLog):
     """Stored totals per series and month, with the first and last delivery that added to each."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, MONTHLY_TOTALS, _add_totals)
+        super().__init__(spark, path, MONTHLY_TOTALS, _add_totals, [*SERIES_KEY, "renewal_month"])
 
     def absorb(self, delivery: int, facts: DataFrame) -> bool:
         """Add a numbered delivery of source rows. Returns False if it was absorbed before."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Collection, Sequence
 from itertools import count
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.limits import ROWS_PER_SHARD
 from panelcast.sources import files
+from panelcast.sources.sizing import small_tasks
 from panelcast.sources.tables import SlicedTable, read_back, refuse_foreign_folder, replace_table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -108,7 +111,7 @@ class Segment(NamedTuple):
 class DeliveryLog:
     """A table that takes a delivery at the cost of the delivery, however large it has grown.
 
-    `reduce` condenses rows to one per key, and must give the same whether or not parts of its
+    `reduce` condenses rows to one per `keys`, and must give the same whether or not parts of its
     input were reduced before. Each delivery is reduced and written once, as a segment. Reading
     reduces the segments together. Whenever the newest segments have grown as large as the one
     before them they are merged with it, so the number of segments, and the times that a row is
@@ -119,10 +122,15 @@ class DeliveryLog:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        reduce: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = (),
     ):
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
-        self._reduce = reduce
+        self._reduce, self._keys = reduce, list(keys)
         self._folders = SlicedTable(spark, path, f"{schema}, segment int", "segment")
 
     def read(self) -> DataFrame:
@@ -138,7 +146,8 @@ class DeliveryLog:
         if files.exists(self.spark, _receipt(self.path, delivery)):
             return False
         number = segments[-1].last + 1 if segments else 0
-        due = [self._write(self._reduced(rows), number, number, str(delivery))]
+        with small_tasks(rows):
+            due = [self._write(self._reduced(rows), number, number, str(delivery))]
         while segments and segments[-1].rows <= sum(segment.rows for segment in due):
             due.insert(0, segments.pop())
         self._merge(due)
@@ -167,7 +176,14 @@ class DeliveryLog:
 
     def _rows_of(self, segments: list[Segment]) -> DataFrame:
         rows = self._folders.read([segment.folder for segment in segments]).drop("segment")
-        return self._reduced(rows) if len(segments) > 1 else rows
+        if len(segments) < 2:
+            return rows
+        if self._keys:
+            # A segment has each key once, so reducing ahead of the shuffle would only fill memory.
+            shards = math.ceil(sum(segment.rows for segment in segments) / ROWS_PER_SHARD.of(rows))
+            tasks = max(shards, self.spark.sparkContext.defaultParallelism)
+            rows = rows.repartition(tasks, *self._keys)
+        return self._reduced(rows)
 
     def _write(self, rows: DataFrame, first: int, last: int, delivery: str) -> Segment:
         refuse_foreign_folder(self.spark, self.path, "segment=*")
@@ -206,7 +222,7 @@ class LatestRows(DeliveryLog):
             greatest = F.max(F.struct(*precedence, *others)).alias("latest")
             return rows.groupBy(*keys).agg(greatest).select(*keys, "latest.*")
 
-        super().__init__(spark, path, schema, latest)
+        super().__init__(spark, path, schema, latest, keys)
 
     def upsert(self, delivery: str | int, rows: DataFrame) -> bool:
         """Update known keys and insert new ones. Returns False for a delivery merged before."""

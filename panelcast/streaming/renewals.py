@@ -19,6 +19,8 @@ from panelcast.operators.forecast.series import series_from_units
 from panelcast.plans.preparation import MonthlyTotals
 from panelcast.sources.merging import LatestRows, MergeTable
 from panelcast.sources.schemas import SERIES_KEY, SERIES_KEY_COLUMNS
+from panelcast.sources.scratch import materialize
+from panelcast.sources.sizing import small_tasks
 from panelcast.sources.tables import SlicedTable
 from panelcast.streaming.base import StreamJob
 
@@ -42,7 +44,10 @@ class TotalsStream(StreamJob):
         return self._arrivals("renewal_facts").where(in_scope())
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        self._totals.absorb(batch_no, batch)
+        # A batch comes in splits of any size. Once stored, it can be summed in small ones.
+        with small_tasks(batch):
+            arrived = materialize(batch.drop("loaded_at")).rows
+        self._totals.absorb(batch_no, arrived)
 
 
 class FallbackStream(StreamJob):
