@@ -40,6 +40,7 @@ from panelcast.plans.publishing import PublishedForecasts
 from panelcast.sources.datasets import is_path, open_source
 from panelcast.sources.files import files_version
 from panelcast.sources.scratch import materialize, scratch_scope
+from panelcast.sources.sizing import small_tasks
 from panelcast.sources.stages import Reporter, Stages, log_stage
 
 log = logging.getLogger(__name__)
@@ -124,9 +125,11 @@ def run_forecast(
         return fit_contest(series_from_units(units, requests, target.keys), forecasters)
 
     stages = Stages(spark, work_dir, identity, report)
-    with scratch_scope(spark):
-        contest = stages.keep("contest", fit)
-    return _publish_contest(contest, stages, target, requests, run_time)
+    # Every series is sorted once per request, to be numbered and again to be published.
+    with small_tasks(units, len(requests)):
+        with scratch_scope(spark):
+            contest = stages.keep("contest", fit)
+        return _publish_contest(contest, stages, target, requests, run_time)
 
 
 def run_scripts(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.forecast.panel import RENEWALS, REQUIRED_FLAGS, Measures
 from panelcast.sources.schemas import PUBLISHED_MEASURES, SERIES_KEY_COLUMNS
+from panelcast.sources.sizing import small_tasks
 from panelcast.sources.tables import SlicedTable
 
 
@@ -42,7 +43,8 @@ class PublishedForecasts(SlicedTable):
 
     def take_over(self, earlier: DataFrame) -> None:
         """Add the rows of an older table, which did not record the model."""
-        self.append(earlier.withColumn("model_name", F.lit(None)))
+        with small_tasks(earlier):
+            self.append(earlier.withColumn("model_name", F.lit(None)))
 
     def publish(
         self, volumes: DataFrame, cases: Collection[int], run_time: datetime | None = None

@@ -57,3 +57,11 @@ def test_stored_segments_are_combined_in_as_many_tasks_as_their_rows_need(spark,
         combined = totals.read()
     assert combined.rdd.getNumPartitions() > 20
     assert tuples(combined.groupBy("n_rows").count()) == [(1, 2 * SERIES - 2), (2, 2)]
+
+
+def test_several_cases_are_forecast_and_published_in_small_tasks(spark, source, tmp_path):
+    target = PublishedForecasts(spark, str(tmp_path / "published"))
+    requests = [APRIL, ForecastRequest("2024-05-01")]
+    with expecting_small_tasks(spark):
+        run_forecast(source, target, requests, str(tmp_path / "work"), forecasters=BASELINES[:1])
+    assert tuples(target.read([APRIL.budget_case]), "renewal") == [(1.0,)] * SERIES
