@@ -21,6 +21,8 @@ from panelcast.operators.forecast.panel import (
 from panelcast.operators.forecast.requests import ForecastRequest
 from panelcast.operators.forecast.series import has_history, is_long_enough
 from panelcast.sources.schemas import SERIES_KEY
+from panelcast.sources.scratch import materialize
+from panelcast.sources.sizing import small_tasks
 
 # Sketches of 2^14 buckets have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -117,12 +119,16 @@ def estimate_active_series(facts: DataFrame, keys: Sequence[str] = SERIES_KEY) -
 
 
 def estimate_rate_spread(facts: DataFrame, request: ForecastRequest) -> DataFrame:
-    """Approximate deciles 1, 5 and 9 of the series' observed rates per product group and month."""
+    """Approximate deciles 1, 5 and 9 of the series' observed rates per product group and month.
+
+    Tasks hold a sum for every series and month that they read, so the report is computed here,
+    in small tasks, and stored.
+    """
     rate = renewal_rate(F.col("renewal_units"), F.col("expiration_units"))
     rates = actual_totals(facts, request).select("pnl_group", "renewal_month", rate.alias("rate"))
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     quantiles = approx_quantiles("rate", list(levels.values()))
-    return (
+    spread = (
         rates.dropna(subset="rate")
         .groupBy("pnl_group", "renewal_month")
         .agg(
@@ -130,3 +136,5 @@ def estimate_rate_spread(facts: DataFrame, request: ForecastRequest) -> DataFram
             *[quantiles[position].alias(name) for position, name in enumerate(levels)],
         )
     )
+    with small_tasks(facts):
+        return materialize(spread).rows

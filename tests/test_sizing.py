@@ -65,3 +65,9 @@ def test_several_cases_are_forecast_and_published_in_small_tasks(spark, source,
     with expecting_small_tasks(spark):
         run_forecast(source, target, requests, str(tmp_path / "work"), forecasters=BASELINES[:1])
     assert tuples(target.read([APRIL.budget_case]), "renewal") == [(1.0,)] * SERIES
+
+
+def test_the_spread_of_rates_is_estimated_in_small_tasks(spark, source):
+    with expecting_small_tasks(spark):
+        spread = tuples(estimate_rate_spread(source, APRIL), "n_series", "p10", "p90")
+    assert spread == [(SERIES, 0.25, 0.25)]
